@@ -11,6 +11,8 @@ value once both are text, so every scalar is first rewritten as a string, and re
 marker in front.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,25 +61,32 @@ def encode_event() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def plain_pieces(payload: Column) -> Column:
-    """The payload split at its quotes if it has the usual spelling, otherwise null."""
-    return F.when(payload.rlike(_PLAIN_PAYLOAD), F.split(payload, '"'))
+@cache
+def decode_event(payload_column: str = "payload") -> Column:
+    """Generator of the five event fields and the ``reason`` to reject them, null if there is none.
+
+    It gives exactly one row per payload. It is a generator because filters cannot be pushed
+    through one, so no later condition makes Spark parse the payload again. For the same reason
+    each parse result is bound once, as the only element of an array.
+    """
+    payload = F.col(payload_column)
+    plain = F.transform(F.array(F.split(payload, '"')), _event_from_pieces)
+    parsed = F.transform(
+        F.array(_json_tokens(payload)), lambda tokens: _event_from_tokens(payload, tokens)
+    )
+    return F.inline_outer(F.when(payload.rlike(_PLAIN_PAYLOAD), plain).otherwise(parsed))
 
 
-def event_from_pieces(pieces: Column) -> Column:
-    """Struct of the event fields and a null ``reason``, from :func:`plain_pieces`."""
-    pieces_per_field = 4
-    texts = [
-        pieces[pieces_per_field * index + 3].alias(column)
-        for index, column in enumerate(TEXT_FIELDS)
-    ]
-    time_ms = F.btrim(F.element_at(pieces, -1), F.lit(":}")).try_cast("bigint")
+def _event_from_pieces(pieces: Column) -> Column:
+    """The event in a plain payload that was split at its quotes, four pieces per text field."""
+    texts = [pieces[4 * index + 3].alias(column) for index, column in enumerate(TEXT_FIELDS)]
+    time_ms = F.btrim(F.element_at(pieces, -1), F.lit(":}")).cast("bigint")
     return F.struct(
         *texts, time_ms.alias("event_time_ms"), F.lit(None).cast("string").alias("reason")
     )
 
 
-def json_tokens(payload: Column) -> Column:
+def _json_tokens(payload: Column) -> Column:
     """Struct of each known field's value as text: strings marked, anything else as written."""
     marked = F.regexp_replace(payload, _STRING, f'"{_MARKER}$1"')
     quoted = F.regexp_replace(marked, f"{_STRING}|{_BARE_SCALAR}{_END_OF_VALUE}", '"$1$2"')
@@ -85,8 +94,7 @@ def json_tokens(payload: Column) -> Column:
     return F.from_json(quoted, ", ".join(f"{name} string" for name in names), _STRICT_JSON)
 
 
-def event_from_tokens(payload: Column, tokens: Column) -> Column:
-    """Struct of the event fields and the ``reason`` to reject them, from :func:`json_tokens`."""
+def _event_from_tokens(payload: Column, tokens: Column) -> Column:
     texts = {column: tokens[_MARKER + name] for column, name in TEXT_FIELDS.items()}
     time_ms = _time_ms(tokens[_MARKER + TIME_FIELD])
 

@@ -32,16 +32,7 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
     ``reason`` is null for a valid event. The event fields of a malformed record mean nothing.
     With ``strict``, a malformed record fails the job with an error that names it.
     """
-    payload, pieces, tokens = F.col("payload"), F.col("_pieces"), F.col("_tokens")
-    event = F.when(pieces.isNotNull(), codec.event_from_pieces(pieces)).otherwise(
-        codec.event_from_tokens(payload, tokens)
-    )
-    decoded = (
-        records.withColumn("_pieces", codec.plain_pieces(payload))
-        .withColumn("_tokens", F.when(pieces.isNull(), codec.json_tokens(payload)))
-        # Filters cannot be pushed through a generator, so they never repeat the parsing.
-        .select(*records.columns, F.inline(F.array(event)))
-    )
+    decoded = records.select("*", codec.decode_event())
     if not strict:
         return decoded
     complaint = F.format_string(
