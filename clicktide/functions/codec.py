@@ -5,7 +5,7 @@ r"""The message format: one JSON object per event.
 A payload is well-formed if it starts with a strict JSON object that has only these fields, no
 nested value and a usable timestamp. Trailing text is ignored and of a repeated field the last wins.
 
-Nearly all payloads are spelled exactly as above and are simply split at their quotes. The rest go
+Nearly all payloads are spelled exactly as above and are simply cut at their quotes. The rest go
 through Spark's JSON parser. That parser respells numbers and cannot tell a string from a nested
 value once both are text, so every scalar is first rewritten as a string, and real strings get a
 marker in front.
@@ -13,7 +13,7 @@ marker in front.
 
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Event column -> field name in a message, in message order.
@@ -34,7 +34,7 @@ NO_USER = "no_user"
 MALFORMED_REASONS = (NOT_OBJECT, UNKNOWN_FIELD, BAD_VALUE)
 REJECT_REASONS = (*MALFORMED_REASONS, NO_USER)
 
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_PAYLOAD = (
     r"\A\{"
     + "".join(f'"{name}":{_PLAIN_TEXT},' for name in TEXT_FIELDS.values())
@@ -47,6 +47,7 @@ _BARE_SCALAR = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]+
 _END_OF_VALUE = r"(?=[ \t\r\n]*+[,}\]])"
 _NUMBER_PARTS = r"\A(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)"
 _MARKER = "s"
+_PARSED = "_parsed"
 _UNPARSED = "unparsed"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -61,29 +62,41 @@ def encode_event() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def decode_payloads(records: DataFrame) -> DataFrame:
+    """Add the five event fields of ``payload`` and the ``reason`` to reject them, if there is one."""
+    return records.select("*", _parse_unless_plain()).select("*", *_event_columns()).drop(_PARSED)
+
+
 @cache
-def decode_event(payload_column: str = "payload") -> Column:
-    """Generator of the five event fields and the ``reason`` to reject them, null if there is none.
+def _parse_unless_plain() -> Column:
+    """Generator of one row per payload: its parsed event, or null if it is spelled plainly.
 
-    It gives exactly one row per payload. It is a generator because filters cannot be pushed
-    through one, so no later condition makes Spark parse the payload again. For the same reason
-    each parse result is bound once, as the only element of an array.
+    Filters cannot be pushed through a generator, so no later condition makes Spark parse the
+    payload again. For the same reason the tokens are bound once, as the only element of an array.
     """
-    payload = F.col(payload_column)
-    plain = F.transform(F.array(F.split(payload, '"')), _event_from_pieces)
+    payload = F.col("payload")
     parsed = F.transform(
         F.array(_json_tokens(payload)), lambda tokens: _event_from_tokens(payload, tokens)
     )
-    return F.inline_outer(F.when(payload.rlike(_PLAIN_PAYLOAD), plain).otherwise(parsed))
+    unless_plain = F.when(payload.rlike(_PLAIN_PAYLOAD), None).otherwise(parsed)
+    return F.explode_outer(unless_plain).alias(_PARSED)
 
 
-def _event_from_pieces(pieces: Column) -> Column:
-    """The event in a plain payload that was split at its quotes, four pieces per text field."""
-    texts = [pieces[4 * index + 3].alias(column) for index, column in enumerate(TEXT_FIELDS)]
-    time_ms = F.btrim(F.element_at(pieces, -1), F.lit(":}")).cast("bigint")
-    return F.struct(
-        *texts, time_ms.alias("event_time_ms"), F.lit(None).cast("string").alias("reason")
-    )
+@cache
+def _event_columns() -> tuple[Column, ...]:
+    """Each field is cut from a plain payload by itself, so a job pays only for those it reads."""
+
+    def piece(delimiter: str, number: int) -> Column:
+        return F.substring_index(F.substring_index("payload", delimiter, number), delimiter, -1)
+
+    plain = {column: piece('"', 4 * number) for number, column in enumerate(TEXT_FIELDS, start=1)}
+    plain["event_time_ms"] = F.substring_index(piece(":", -1), "}", 1).try_cast("bigint")
+    parsed = F.col(_PARSED)
+    fields = [
+        F.when(parsed.isNull(), value).otherwise(parsed[column]).alias(column)
+        for column, value in plain.items()
+    ]
+    return (*fields, parsed["reason"].alias("reason"))
 
 
 def _json_tokens(payload: Column) -> Column:

@@ -46,10 +46,15 @@ def received_ms() -> Column:
     return F.unix_millis("received_at")
 
 
-def to_timestamp(time_ms: Column | str) -> Column:
-    """The time as a timestamp. Times too large for one are clamped, so they cannot stop a job."""
+def clamp_ms(time_ms: Column | str) -> Column:
+    """The time, kept within 285,000 years of 1970 so that a broken clock cannot stop a job."""
     limit = F.lit(_TIMESTAMP_LIMIT_MS)
-    return F.timestamp_millis(F.greatest(F.least(as_column(time_ms), limit), -limit))
+    return F.greatest(F.least(as_column(time_ms), limit), -limit)
+
+
+def to_timestamp(time_ms: Column | str) -> Column:
+    """The clamped time as a timestamp."""
+    return F.timestamp_millis(clamp_ms(time_ms))
 
 
 def interval(duration_ms: int) -> str:

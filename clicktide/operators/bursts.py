@@ -57,7 +57,14 @@ def mark_burst_panes(panes: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
 
 def sliding_click_counts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame:
     """Each user's ``click_count`` in every sliding window that holds one of their clicks."""
-    return with_window_bounds(_click_windows(events, rule), rule.window_ms, "click_count")
+    counts = window_sums(
+        of_type(events, CLICK),
+        "event_time_ms",
+        rule.window_ms,
+        rule.slide_ms,
+        click_count=lambda _: F.lit(1),
+    )
+    return with_window_bounds(counts, rule.window_ms, "click_count")
 
 
 def burst_flags(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame:

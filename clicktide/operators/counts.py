@@ -1,5 +1,7 @@
 """Event counts: running per user, in tumbling and sliding windows, ranked and rolled up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from clicktide.settings import (
 
 ROLLUP_GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 
+_WINDOWS_PER_BLOCK = 6
+
 
 def of_type(events: DataFrame, event_type: str) -> DataFrame:
     """The events whose type is exactly ``event_type``. The filter reaches the file scan."""
@@ -35,6 +39,40 @@ def in_windows(rows: DataFrame, time_column: str, window_ms: int, slide_ms: int)
     return rows.withColumn("window_start_ms", F.explode(starts))
 
 
+def window_sums(
+    rows: DataFrame,
+    time_column: str,
+    window_ms: int,
+    slide_ms: int,
+    **measures: Callable[[Column], Column],
+) -> DataFrame:
+    """Sum up measures per user and ``window_start_ms``, for every window that holds a row.
+
+    A measure maps a window's start to what a row adds to that window. Consecutive windows are
+    summed side by side, as one block. That takes a single shuffle of one row per user and block,
+    where repeating each row for all its windows would shuffle several times as many.
+    """
+    block_ms = min(slide_ms * _WINDOWS_PER_BLOCK, window_ms)
+    time_ms, first_measure = F.col(time_column), next(iter(measures))
+    oldest_block = floor_ms(time_ms - (window_ms - slide_ms), block_ms)
+    blocks = F.sequence(oldest_block, floor_ms(time_ms, block_ms), F.lit(block_ms))
+
+    def window(offset_ms: int) -> Column:
+        start_ms = F.col("block_ms") + offset_ms
+        holds_row = F.col("in_block_ms").between(offset_ms, offset_ms + window_ms - 1)
+        sums = [F.sum(F.when(holds_row, add(start_ms))).alias(name) for name, add in measures.items()]
+        return F.struct(start_ms.alias("window_start_ms"), *sums)
+
+    return (
+        rows.withColumn("block_ms", F.explode(blocks))
+        .withColumn("in_block_ms", time_ms - F.col("block_ms"))
+        .groupBy("user_id", "block_ms")
+        .agg(F.array(*map(window, range(0, block_ms, slide_ms))).alias("windows"))
+        .select("user_id", F.inline("windows"))
+        .where(F.col(first_measure).isNotNull())
+    )
+
+
 def with_window_bounds(counts: DataFrame, window_ms: int, *measures: Column | str) -> DataFrame:
     """Select the user, both bounds of the half-open window, and the given measures."""
     window_end_ms = (F.col("window_start_ms") + window_ms).alias("window_end_ms")

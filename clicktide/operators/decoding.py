@@ -32,7 +32,7 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
     ``reason`` is null for a valid event. The event fields of a malformed record mean nothing.
     With ``strict``, a malformed record fails the job with an error that names it.
     """
-    decoded = records.select("*", codec.decode_event())
+    decoded = codec.decode_payloads(records)
     if not strict:
         return decoded
     complaint = F.format_string(

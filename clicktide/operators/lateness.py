@@ -8,12 +8,12 @@ its end. An event is late for a window that had closed when it arrived.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.events import is_click
 from clicktide.functions.time import as_column, floor_ms, received_ms
-from clicktide.operators.counts import in_windows
+from clicktide.operators.counts import window_sums
 from clicktide.operators.decoding import is_malformed
 from clicktide.operators.timeline import (
     Timeline,
@@ -25,8 +25,10 @@ from clicktide.operators.timeline import (
 from clicktide.settings import ALLOWED_DELAY_MS, BURST_RULE, COUNT_WINDOW_MS, MINUTE_MS, BurstRule
 from clicktide.storage.workspace import materialize
 
-# Stands for the clock of a partition that has not delivered an event yet.
-_NO_CLOCK_MS = -(2**63)
+# A table of ticks with up to this many values, some 64 MB, is scanned by one task and broadcast.
+MAX_TICK_VALUES = 4_000_000
+
+_BEFORE_ALL_TIME_MS = -(2**63)
 
 
 def with_clock(events: DataFrame, start_ms: int | None = None) -> DataFrame:
@@ -35,6 +37,52 @@ def with_clock(events: DataFrame, start_ms: int | None = None) -> DataFrame:
     return clocked.withColumn("clock_ms", F.greatest("clock_ms", F.lit(start_ms)))
 
 
+def with_coarse_clock(
+    events: DataFrame, pane_ms: int, marks_ms: Sequence[int], max_values: int = MAX_TICK_VALUES
+) -> DataFrame:
+    """Add a ``clock_ms`` that has reached the same marks as the true one, without moving events.
+
+    Marks are counted from the start of the event's pane. The clock reaches a moment with the first
+    arrival that is at least as late. So a small table of first arrivals, one per *tick* between
+    two marks, tells when each pane's marks were reached, and every event compares its own arrival
+    with that. If times are too scattered for this table to be small, the true clock is added.
+    """
+    marks_ms = sorted(marks_ms, reverse=True)
+    time_ms, pane = F.col("event_time_ms"), floor_ms("event_time_ms", pane_ms)
+    phases = sorted({0, *(mark % pane_ms for mark in marks_ms)}, reverse=True)
+    tick = F.coalesce(*[F.when(time_ms - pane >= phase, pane + phase) for phase in phases])
+    ticks = events.groupBy(tick.alias("tick_ms")).agg(F.min("arrival_seq").alias("first_seq"))
+    if ticks.count() * (1 + len(marks_ms)) > max_values:
+        return with_clock(events)
+
+    tick_and_pane = F.stack(
+        F.lit(2), "tick_ms", "first_seq", floor_ms("tick_ms", pane_ms), F.lit(None)
+    )
+    latest_first = Window.orderBy(F.desc("tick_ms"))
+    reached_by = [
+        F.min("first_seq").over(latest_first.rangeBetween(Window.unboundedPreceding, -mark))
+        for mark in marks_ms
+    ]
+    panes = (
+        ticks.select(tick_and_pane.alias("tick_ms", "first_seq"))
+        .withColumn("reached_by", F.array(*reached_by))
+        .where(F.col("first_seq").isNull())
+        .distinct()
+    )
+    reached = [
+        F.when(F.col("reached_by")[number] < F.col("arrival_seq"), F.col("tick_ms") + mark)
+        for number, mark in enumerate(marks_ms)
+    ]
+    return events.join(F.broadcast(panes), pane == F.col("tick_ms"), "left").select(
+        *events.columns, F.coalesce(*reached).alias("clock_ms")
+    )
+
+
+def closing_marks(window_ms: int, slide_ms: int, delay_ms: int) -> range:
+    """How long after the start of a pane the clock closes each of the windows that hold it."""
+    return range(slide_ms + delay_ms, window_ms + delay_ms + 1, slide_ms)
+
+
 def final_clock_ms(events: DataFrame) -> int | None:
     """The clock after all events; ``None`` if there are none."""
     return events.agg(F.max("event_time_ms")).first()[0]
@@ -70,13 +118,21 @@ def late_click_losses(
     events: DataFrame, rule: BurstRule = BURST_RULE, delay_ms: int = ALLOWED_DELAY_MS
 ) -> DataFrame:
     """Sliding windows that lost clicks to lateness, and whether that cost them their alert."""
-    late = is_closed(F.col("window_start_ms") + rule.window_ms, "clock_ms", delay_ms)
+
+    def is_late(start_ms: Column) -> Column:
+        return is_closed(start_ms, "clock_ms", rule.window_ms + delay_ms).cast("int")
+
+    marks_ms = closing_marks(rule.window_ms, rule.slide_ms, delay_ms)
     on_time_count, late_count = F.col("on_time_count"), F.col("late_count")
-    clicks = with_clock(events).where(is_click())
     return (
-        in_windows(clicks, "event_time_ms", rule.window_ms, rule.slide_ms)
-        .groupBy("user_id", "window_start_ms")
-        .agg(F.count_if(~late).alias("on_time_count"), F.count_if(late).alias("late_count"))
+        window_sums(
+            with_coarse_clock(events, rule.slide_ms, marks_ms).where(is_click()),
+            "event_time_ms",
+            rule.window_ms,
+            rule.slide_ms,
+            on_time_count=lambda start_ms: 1 - is_late(start_ms),
+            late_count=is_late,
+        )
         .where(late_count > 0)
         .withColumn(
             "alert_missed",
@@ -93,7 +149,7 @@ def delay_sweep(
     """The events and windows that each candidate delay would lose, from one pass."""
     late_counts = [F.count_if(is_closed("window_end_ms", "clock_ms", delay)) for delay in delays_ms]
     losses = (
-        with_clock(events)
+        with_coarse_clock(events, window_ms, [window_ms + delay for delay in delays_ms])
         .withColumn("window_end_ms", _window_end_ms(window_ms))
         .groupBy("user_id", "window_end_ms")
         .agg(F.count("*").alias("events"), F.array(*late_counts).alias("late_counts"))
@@ -196,25 +252,50 @@ def partition_lag(
 ) -> DataFrame:
     """Per topic partition, the events lost if time follows the fastest or the slowest partition.
 
-    A partition's clock stands still until its next event. So the slowest clock at any moment is
-    the smallest that this or any later event meets in its own partition, or a final clock.
+    The events are reduced to the first arrival per partition and window that its clock closes.
+    The fastest partition closes a window with the earliest such arrival for it or a later window.
+    The slowest does so when the last partition has moved on from the earlier windows. Each event
+    then compares its own arrival with these two, so no event is sorted.
     """
-    final_clocks = events.groupBy("topic_partition").agg(F.max("event_time_ms").alias("clock_ms"))
-    slowest_final_ms = final_clocks.agg(F.min("clock_ms")).first()[0]
-    own_clocks = materialize(
-        in_arrival_order(events, "topic_partition")
-        .scan(own_clock_ms=max_before("event_time_ms"))
-        .rows.select("arrival_seq", "topic_partition", "event_time_ms", "own_clock_ms")
-    )
-    clocks = in_arrival_order(own_clocks).scan(
-        fastest_ms=max_before("event_time_ms"),
-        slowest_ms=min_onward(F.coalesce("own_clock_ms", F.lit(_NO_CLOCK_MS))),
-    )
-    end_ms, slowest_ms = _window_end_ms(window_ms), F.least("slowest_ms", F.lit(slowest_final_ms))
-    return clocks.rows.groupBy("topic_partition").agg(
-        F.count("*").alias("event_count"),
-        F.count_if(is_closed(end_ms, "fastest_ms", delay_ms)).alias("late_by_fastest"),
-        F.count_if(is_closed(end_ms, slowest_ms, delay_ms)).alias("late_by_slowest"),
+    closes_ms = floor_ms(F.col("event_time_ms") - delay_ms, window_ms).alias("closes_ms")
+    windowed = events.withColumn("end_ms", _window_end_ms(window_ms))
+    partition = Window.partitionBy("topic_partition")
+    later = partition.orderBy(F.desc("closes_ms")).rangeBetween(Window.unboundedPreceding, -1)
+    none = F.lit(None)
+    milestones = F.stack(
+        F.lit(3),
+        *(F.lit(_BEFORE_ALL_TIME_MS), none, "started_by", F.lit(False)),
+        *("closes_ms", "first_seq", "moved_on_by", F.col("moved_on_by").isNull()),
+        *("end_ms", none, none, F.lit(False)),
+    )
+    ends = (
+        windowed.groupBy("topic_partition", "end_ms", closes_ms)
+        .agg(F.min("arrival_seq").alias("first_seq"))
+        .withColumn("started_by", F.min("first_seq").over(partition))
+        .withColumn("moved_on_by", F.min("first_seq").over(later))
+        .select(milestones.alias("end_ms", "first_seq", "moved_on_by", "stops_here"))
+        .groupBy("end_ms")
+        .agg(
+            F.min("first_seq").alias("first_seq"),
+            F.max("moved_on_by").alias("moved_on_by"),
+            F.max("stops_here").alias("stops_here"),
+        )
+    )
+    closings = Timeline.of(materialize(ends), [], ["end_ms"]).scan(
+        by_fastest=min_onward("first_seq"),
+        by_slowest=max_before("moved_on_by"),
+        one_stopped=max_before("stops_here"),
+    )
+    arrival = F.col("arrival_seq")
+    closed_for_all = (F.col("by_slowest") < arrival) & ~F.col("one_stopped")
+    return (
+        windowed.join(materialize(closings.rows), "end_ms")
+        .groupBy("topic_partition")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("by_fastest") < arrival).alias("late_by_fastest"),
+            F.count_if(closed_for_all).alias("late_by_slowest"),
+        )
     )
 
 

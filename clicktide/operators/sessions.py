@@ -89,13 +89,32 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def session_timeouts(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions with their ``timeout_ms``, the moment at which the user had been silent for the gap.
+    """Sessions with their ``timeout_ms``, the moment at which the user had been silent for the gap."""
+    return sessions(events, gap_ms).withColumn("timeout_ms", F.col("session_end_ms") + gap_ms)
+
+
+def silences(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Every ``last_event_ms`` that the user followed with nothing until its ``timeout_ms``.
 
     This is the event-time meaning of a timeout: arrival order plays no part, and a next event
     exactly one gap later keeps the session alive. For what a live timer would do instead, see
     :func:`clicktide.operators.timers.timer_outcomes`.
+
+    Only a cell's last event can time out, and only the next cell's first can prevent it. Each
+    event also reports to the cell before its own, so one aggregate decides without any sorting.
     """
-    return sessions(events, gap_ms).withColumn("timeout_ms", F.col("session_end_ms") + gap_ms)
+    time_ms, cell_ms = F.col("event_time_ms"), cell_of(gap_ms)
+    in_cell, timeout_ms = time_ms - F.col("cell_ms") < gap_ms, F.col("last_event_ms") + gap_ms
+    return (
+        events.withColumn("cell_ms", F.explode(F.array(cell_ms, cell_ms - gap_ms)))
+        .groupBy("user_id", "cell_ms")
+        .agg(
+            F.max(F.when(in_cell, time_ms)).alias("last_event_ms"),
+            F.min(F.when(~in_cell, time_ms)).alias("next_event_ms"),
+        )
+        .where(F.col("next_event_ms").isNull() | (F.col("next_event_ms") > timeout_ms))
+        .select("user_id", "last_event_ms", timeout_ms.alias("timeout_ms"))
+    )
 
 
 def session_details(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

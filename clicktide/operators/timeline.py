@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,9 +22,14 @@ from clicktide.functions.time import as_column
 # Number of a row's slice, rising along the order of its key; null if the key is not cut.
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 20_000
-_PROBES_PER_SLICE = 20
+# Session setting for the size below which a slice is not worth a task of its own.
+MIN_SLICE_ROWS_SETTING = "spark.clicktide.minSliceRows"
+
+_MIN_SLICE_ROWS = 4_096
+_SLICES_PER_PARTITION = 16
+_MAX_SLICES = 65_536
+_PROBES_PER_SLICE = 16
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,7 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    has_cuts: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -114,18 +119,10 @@ class Timeline:
         Without keys, all rows form one timeline. The key and order columns are read at once to
         place the cuts, so input that is costly to compute should be stored first.
         """
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(key_hash.alias("key_hash"), *order)
-        positions = rows.select(position.alias("position"))
-        cuts = _estimate_cuts(positions)
-
-        is_cut = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-        cut_positions = F.from_json(
-            F.lit(f"[{','.join(cut.json for cut in cuts)}]"),
-            f"array<{positions.schema['position'].dataType.simpleString()}>",
-        )
-        slice_no = F.when(is_cut, _count_not_above(cut_positions, len(cuts), position))
-        return cls(rows.withColumn(SLICE, slice_no), tuple(keys), tuple(order))
+        position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key_hash"), *order)
+        positioned = rows.withColumn(_POSITION, position)
+        cuts = _estimate_cuts(positioned.select(_POSITION))
+        return cls(_locate(positioned, cuts).drop(_POSITION), tuple(keys), tuple(order), bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -151,26 +148,33 @@ class Timeline:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
 
     def join_slices(self, per_slice: DataFrame) -> Timeline:
-        """Add columns from a table with one row per slice, which bounds what is broadcast."""
-        joined = self.sliced.join(F.broadcast(per_slice), [*self.keys, SLICE], "left")
+        """Add columns from a table with one row per slice, on the shuffle that the scans need."""
+        joined = self.sliced.join(per_slice.hint("shuffle_hash"), [*self.keys, SLICE], "left")
         return replace(self, sliced=joined)
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per named scan."""
-        position = F.struct(*self.order)
-        carry_names = {name: f"_carry_{name}" for name in scans}
+        by_carry = {f"_carry_{name}": scan for name, scan in scans.items()}
+        results = {
+            name: scan.result(F.col(carry), self.slice_window(scan.backward))
+            for name, (carry, scan) in zip(scans, by_carry.items())
+        }
+        carried = self._with_carries(by_carry)
+        return replace(self, sliced=carried.withColumns(results).drop(*by_carry))
+
+    def _with_carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """The rows with what enters their slice, under the name of each scan."""
+        if not self.has_cuts:
+            return self.sliced.withColumns(dict.fromkeys(scans, F.lit(None)))
+        position, slices = F.struct(*self.order), Window.partitionBy(*self.keys)
         summaries = self.cut_rows.groupBy(*self.keys, SLICE).agg(
-            *[scan.summary(position).alias(carry_names[name]) for name, scan in scans.items()]
+            *[scan.summary(position).alias(name) for name, scan in scans.items()]
         )
-        carries, results = {}, {}
-        for name, scan in scans.items():
-            carry = F.col(carry_names[name])
-            direction = F.desc if scan.backward else F.asc
-            slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
-            carries[carry_names[name]] = scan.carry(carry, slices)
-            results[name] = scan.result(carry, self.slice_window(scan.backward))
-        joined = self.join_slices(summaries.withColumns(carries)).sliced
-        return replace(self, sliced=joined.withColumns(results).drop(*carries))
+        carries = {
+            name: scan.carry(F.col(name), slices.orderBy(F.desc(SLICE) if scan.backward else SLICE))
+            for name, scan in scans.items()
+        }
+        return self.join_slices(summaries.withColumns(carries)).sliced
 
 
 def in_arrival_order(events: DataFrame, *keys: str) -> Timeline:
@@ -184,30 +188,39 @@ def user_timeline(events: DataFrame) -> Timeline:
 
 
 def _estimate_cuts(positions: DataFrame) -> list[Row]:
-    """Sorted positions at which new slices begin. Their number does not depend on the data's size."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES) * _PROBES_PER_SLICE
-    probes = (
-        positions.sample(fraction=wanted / max(positions.count(), wanted), seed=0)
-        .orderBy("position")
-        .limit(2 * wanted)
-        .select("position.key_hash", F.to_json("position").alias("json"))
-        .collect()
+    """Sorted positions at which new slices begin. Their number is bounded, whatever the data."""
+    settings, row_count = positions.sparkSession.conf, positions.count()
+    slices = min(
+        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
+        row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
+        _MAX_SLICES,
     )
-    return [
-        cut
-        for _, of_key in groupby(probes, key=lambda probe: probe.key_hash)
-        for cut in list(of_key)[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
-    ]
-
-
-def _count_not_above(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of the sorted values are at most ``value``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(length.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(
-            F.try_element_at(sorted_values, found + step) <= value, found + step
-        ).otherwise(found),
+    if slices <= 1:
+        return []
+    probes = min(slices * _PROBES_PER_SLICE, row_count)
+    key_hash, rank = F.col(_POSITION)["key_hash"], F.col("rank")
+    ranked = positions.sample(fraction=probes / row_count, seed=0).select(
+        key_hash.alias("key_hash"),
+        (F.row_number().over(Window.partitionBy(key_hash).orderBy(_POSITION)) - 1).alias("rank"),
+        F.to_json(_POSITION).alias("json"),
     )
+    return sorted(ranked.where((rank > 0) & (rank % (probes // slices) == 0)).collect())
+
+
+def _locate(positioned: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Add each row's slice, the number of cuts at or before it, by binary search.
+
+    Every level of the search is a projection of its own, which keeps it in generated code.
+    """
+    if not cuts:
+        return positioned.withColumn(SLICE, F.lit(None).cast("int"))
+    position, node = F.col(_POSITION), F.col(SLICE)
+    array_type = f"array<{positioned.schema[_POSITION].dataType.simpleString()}>"
+    is_cut = position["key_hash"].isin(sorted({cut.key_hash for cut in cuts}))
+    located = positioned.withColumn(SLICE, F.when(is_cut, 0))
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cut.json for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), array_type), node)
+        located = located.withColumn(SLICE, 2 * node + F.when(pivot <= position, 1).otherwise(0))
+    # A filter that was pushed below the search would repeat it; none passes a generator.
+    return located.withColumn(SLICE, F.explode_outer(F.array(node)))

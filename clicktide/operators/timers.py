@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.lateness import final_clock_ms, is_closed, with_clock
-from clicktide.operators.sessions import session_timeouts
+from clicktide.operators.sessions import silences
 from clicktide.operators.timeline import Timeline, following, previous
 from clicktide.settings import ALLOWED_DELAY_MS, SESSION_GAP_MS
 from clicktide.storage.workspace import materialize
@@ -80,8 +80,8 @@ def timeout_differences(
     events: DataFrame, gap_ms: int = SESSION_GAP_MS, delay_ms: int = ALLOWED_DELAY_MS
 ) -> DataFrame:
     """True silences that no timer reported (missed) and timeouts without a silence (spurious)."""
-    silences = (
-        session_timeouts(events, gap_ms)
+    silent = (
+        silences(events, gap_ms)
         .where(has_expired("timeout_ms", F.lit(final_clock_ms(events)), delay_ms))
         .select("user_id", "timeout_ms", F.lit(True).alias("is_silence"))
     )
@@ -91,7 +91,7 @@ def timeout_differences(
         .select("user_id", "timer_ms", F.lit(False))
     )
     return (
-        silences.union(fired)
+        silent.union(fired)
         .groupBy("user_id", "timeout_ms")
         .agg(
             F.when(F.bool_and("is_silence"), "missed")

@@ -1,7 +1,6 @@
 """Sessions and timeouts in the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktide.functions.messages import session_message
 from clicktide.operators import sessions, timers
@@ -12,8 +11,7 @@ from clicktide.storage.workspace import new_folder
 
 def session_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment at which a user had been silent for 30 seconds of event time."""
-    ended = sessions.session_timeouts(tables.user_events(spark, data_dir))
-    return ended.select("user_id", F.col("session_end_ms").alias("last_event_ms"), "timeout_ms")
+    return sessions.silences(tables.user_events(spark, data_dir))
 
 
 def session_timer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

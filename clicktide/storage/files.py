@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text file from this process, without running a Spark job."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a short text file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within one file system."""
     file_system, source_path = _resolve(spark, source)

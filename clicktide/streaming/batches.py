@@ -9,6 +9,7 @@ Batch *n* reads only what batch *n - 1* saved and writes only folders that carry
 Replaying it after a failure therefore gives the same rows in the same place.
 """
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.decoding import REJECT_COLUMNS, is_valid
-from clicktide.storage.files import OwnFolders, child
+from clicktide.storage.files import OwnFolders, child, read_text, write_text
 from clicktide.streaming.runtime import StreamJob, read_records, start
 
 log = logging.getLogger(__name__)
 
+_CLOCK_FILE = "clock.json"
+
 
 class Clock(NamedTuple):
     """The greatest time seen before and after a micro-batch; ``None`` until there is an event."""
@@ -61,30 +64,30 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Save state for the next batch. Whatever is not among the rows is forgotten."""
-        folder = self.own_folders.claim(self._state_folder(name, self.number))
-        rows.write.parquet(folder, mode="overwrite")
-        # The previous batch is committed, so no replay can need the state that it started from.
-        self.own_folders.discard(self._state_folder(name, self.number - 2))
+        rows.write.parquet(self._new_state_folder(name), mode="overwrite")
 
     def advance_clock(self, time: Column | str = "event_time_ms") -> Clock:
         """Move the stream's clock up to the greatest ``time`` in this batch."""
-        latest = self.events.agg(F.max(time).alias("time"), F.lit(False).alias("is_carried"))
-        carried_time = F.when(F.col("is_carried"), F.col("time"))
-        clock = Clock(*self.with_carried("clock", latest).agg(F.max(carried_time), F.max("time")).first())
-        one_row = self.events.sparkSession.range(1, numPartitions=1)
-        self.carry(
-            "clock",
-            one_row.select(
-                F.lit(clock.after).cast("bigint").alias("time"), F.lit(True).alias("is_carried")
-            ),
-        )
-        return clock
+        spark, before = self.events.sparkSession, None
+        if self.number > 0:
+            saved = child(self._state_folder("clock", self.number - 1), _CLOCK_FILE)
+            before = json.loads(read_text(spark, saved))
+        after = self.events.agg(F.greatest(F.max(time), F.lit(before))).first()[0]
+        write_text(spark, child(self._new_state_folder("clock"), _CLOCK_FILE), json.dumps(after))
+        return Clock(before, after)
+
+    def _new_state_folder(self, name: str) -> str:
+        # The previous batch is committed, so no replay can need the state that it started from.
+        self.own_folders.discard(self._state_folder(name, self.number - 2))
+        return self.own_folders.claim(self._state_folder(name, self.number))
 
     def _state_folder(self, name: str, number: int) -> str:
         return batch_folder(child(self.job.checkpoint, "carried", name), number)
 
 
-def read_for_batches(spark: SparkSession, job: StreamJob, columns: Sequence[str]) -> DataFrame:
+def read_for_batches(
+    spark: SparkSession, job: StreamJob, columns: Sequence[Column | str]
+) -> DataFrame:
     """The topic with only the given event columns, and each invalid record whole as ``rejected``.
 
     Spark cannot prune columns across ``foreachBatch``, so a job names those it needs.

@@ -23,13 +23,15 @@ log = logging.getLogger(__name__)
 REJECTED_METRIC = "rejected_records"
 
 # Applied to a job when it starts, unless the session sets them.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merge sessions before the shuffle, so a busy user's events do not all travel to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Let a small cached batch shrink to few partitions, and so to few output files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -77,7 +79,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, job: StreamJob) -> Stre
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(job.trigger_ms))
-    with _state_settings(spark):
+    with _stream_settings(spark):
         return writer.option("checkpointLocation", job.checkpoint).start()
 
 
@@ -107,13 +109,13 @@ def rejected_counts(query: StreamingQuery) -> Counter:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not stay changed."""
     # The number of state partitions is fixed for the life of a checkpoint and is not coalesced.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = {
         key: value
-        for key, value in (_STATE_SETTINGS | partitions).items()
+        for key, value in (_STREAM_SETTINGS | partitions).items()
         if spark.conf.get(key, None) is None
     }
     for key, value in unset.items():

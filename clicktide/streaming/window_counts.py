@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import is_click
 from clicktide.functions.messages import burst_alert_message, window_count_message
-from clicktide.operators.counts import in_windows, with_window_bounds
-from clicktide.operators.lateness import is_closed, with_clock
+from clicktide.functions.time import clamp_ms, floor_ms
+from clicktide.operators.counts import window_sums, with_window_bounds
+from clicktide.operators.lateness import closing_marks, is_closed, with_coarse_clock
 from clicktide.settings import (
     ALLOWED_DELAY_MS,
     BURST_RULE,
@@ -68,27 +69,37 @@ def _start_counting(
     delay_ms: int,
     report: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Count per user and window. The state is the clock and one counter per open window."""
+    """Count per user and window. The state is the clock and the counts in open windows.
+
+    Events are counted by the pane they lie in and the clock they met before anything is shuffled.
+    """
     require_not_negative(delay_ms=delay_ms)
+    marks_ms = closing_marks(window_ms, slide_ms, delay_ms)
+    pane = floor_ms("event_time_ms", slide_ms).alias("pane_ms")
+
+    def closed(start_ms: Column | str, clock_ms: Column | str) -> Column:
+        return is_closed(start_ms, clock_ms, window_ms + delay_ms)
 
-    def closed_at(clock_ms: Column) -> Column:
-        return is_closed("window_start_ms", clock_ms, window_ms + delay_ms)
+    def on_time(start_ms: Column) -> Column:
+        return F.when(~closed(start_ms, "clock_ms"), F.col("events"))
 
     def count_batch(batch: MicroBatch) -> None:
-        clock = batch.advance_clock()
-        counted = with_clock(batch.events, clock.before).where(is_counted)
-        on_time = (
-            in_windows(counted, "event_time_ms", window_ms, slide_ms)
-            .where(~closed_at(F.col("clock_ms")))
-            .select("user_id", "window_start_ms", F.lit(1).cast("bigint").alias("count"))
+        before, after = map(F.lit, batch.advance_clock())
+        arrivals = (
+            with_coarse_clock(batch.events, slide_ms, marks_ms)
+            .where("is_counted")
+            .select("user_id", pane, "clock_ms", F.lit(1).cast("bigint").alias("events"))
         )
-        counts = batch.cache(
-            batch.with_carried("open_windows", on_time)
-            .groupBy("user_id", "window_start_ms")
-            .agg(F.sum("count").alias("count"))
+        panes = batch.cache(
+            batch.with_carried("open_panes", arrivals)
+            .groupBy("user_id", "pane_ms", "clock_ms")
+            .agg(F.sum("events").alias("events"))
         )
-        batch.emit(report(counts.where(closed_at(F.lit(clock.after)))))
-        batch.carry("open_windows", counts.where(~closed_at(F.lit(clock.after))))
+        counts = window_sums(panes, "pane_ms", window_ms, slide_ms, count=on_time)
+        closes_now = closed("window_start_ms", after) & ~closed("window_start_ms", before)
+        batch.emit(report(counts.where(closes_now)))
+        batch.carry("open_panes", panes.where(~closed("pane_ms", after)))
 
-    columns = ["arrival_seq", "user_id", "event_type", "event_time_ms"]
+    time_ms = clamp_ms("event_time_ms").alias("event_time_ms")
+    columns = ["arrival_seq", "user_id", time_ms, is_counted.alias("is_counted")]
     return start_batches(read_for_batches(spark, job, columns), job, count_batch)
