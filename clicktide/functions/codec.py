@@ -41,6 +41,7 @@ _PLAIN_PAYLOAD = (
     + rf'"{TIME_FIELD}":[1-9][0-9]{{0,17}}\}}\z'
 )
 
+_OBJECT_START = r'\A[ \t\r\n]*+\{[ \t\r\n]*+["}]'
 # A string that is never closed runs to the end, so nothing inside it is taken for a number.
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"?'
 _BARE_SCALAR = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false)"
@@ -63,7 +64,7 @@ def encode_event() -> Column:
 
 
 def decode_payloads(records: DataFrame) -> DataFrame:
-    """Add the five event fields of ``payload`` and the ``reason`` to reject them, if there is one."""
+    """Add the five event fields of ``payload`` and the ``reason``, if any, to reject them."""
     return records.select("*", _parse_unless_plain()).select("*", *_event_columns()).drop(_PARSED)
 
 
@@ -100,18 +101,22 @@ def _event_columns() -> tuple[Column, ...]:
 
 
 def _json_tokens(payload: Column) -> Column:
-    """Struct of each known field's value as text: strings marked, anything else as written."""
+    """Struct of each known field's value as text: strings marked, anything else as written.
+
+    It is null for text that plainly is no object. A parser is at its slowest when it fails.
+    """
     marked = F.regexp_replace(payload, _STRING, f'"{_MARKER}$1"')
     quoted = F.regexp_replace(marked, f"{_STRING}|{_BARE_SCALAR}{_END_OF_VALUE}", '"$1$2"')
     names = [*(_MARKER + name for name in MESSAGE_FIELDS.values()), _UNPARSED]
-    return F.from_json(quoted, ", ".join(f"{name} string" for name in names), _STRICT_JSON)
+    tokens = F.from_json(quoted, ", ".join(f"{name} string" for name in names), _STRICT_JSON)
+    return F.when(payload.rlike(_OBJECT_START) & payload.contains("}"), tokens)
 
 
 def _event_from_tokens(payload: Column, tokens: Column) -> Column:
     texts = {column: tokens[_MARKER + name] for column, name in TEXT_FIELDS.items()}
     time_ms = _time_ms(tokens[_MARKER + TIME_FIELD])
 
-    is_object = payload.rlike(r"\A[ \t\r\n]*+\{") & tokens[_UNPARSED].isNull()
+    is_object = tokens.isNotNull() & tokens[_UNPARSED].isNull()
     known_names = F.lit(list(MESSAGE_FIELDS.values()))
     has_unknown_field = F.size(F.array_except(F.json_object_keys(payload), known_names)) > 0
     has_bad_value = time_ms.isNull()
@@ -119,7 +124,7 @@ def _event_from_tokens(payload: Column, tokens: Column) -> Column:
         has_bad_value |= token.startswith("{") | token.startswith("[")
 
     reason = (
-        F.when(payload.isNull() | ~is_object, NOT_OBJECT)
+        F.when(~is_object, NOT_OBJECT)
         .when(has_unknown_field, UNKNOWN_FIELD)
         .when(has_bad_value, BAD_VALUE)
         .when(texts["user_id"].isNull(), NO_USER)
@@ -132,7 +137,7 @@ def _event_from_tokens(payload: Column, tokens: Column) -> Column:
 
 
 def _unmarked(token: Column) -> Column:
-    return F.regexp_replace(token, rf"\A{_MARKER}", "")
+    return F.when(token.startswith(_MARKER), F.substr(token, F.lit(2))).otherwise(token)
 
 
 def _time_ms(token: Column) -> Column:
@@ -151,7 +156,7 @@ def _cut_toward_zero(number: Column) -> Column:
         F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3, 4)
     )
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     whole_digits = F.length(digits) - F.length(fraction) + shift
     # Twenty digits overflow already, so more are never needed.
     width = F.greatest(F.least(whole_digits, F.lit(20.0)), F.lit(0.0)).cast("int")

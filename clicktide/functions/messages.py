@@ -1,38 +1,49 @@
 """The human-readable line that each stream job attaches to its rows."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicktide.settings import SECOND_MS
 
 # Line formats. Log consumers match on this text, so blanks and punctuation are significant.
-RUNNING_COUNT_LINE = "User: %s, Event Count: %s"
-WINDOW_COUNT_LINE = "User: %s, Count: %s, Window: %s - %s"
-BURST_ALERT_LINE = "User %s has clicked %s times in the last %s seconds."
-RECEIVED_LINE = "Received event for user:%s at timestamp: %s"
-TIMEOUT_LINE = "Session timed out for user:%s at timestamp: %s"
+RUNNING_COUNT_LINE = "User: {user_id}, Event Count: {event_count}"
+WINDOW_COUNT_LINE = (
+    "User: {user_id}, Count: {event_count}, Window: {window_start_ms} - {window_end_ms}"
+)
+BURST_ALERT_LINE = "User {user_id} has clicked {click_count} times in the last {seconds} seconds."
+RECEIVED_LINE = "Received event for user:{user_id} at timestamp: {time_ms}"
+TIMEOUT_LINE = "Session timed out for user:{user_id} at timestamp: {time_ms}"
 
 
 def running_count_message() -> Column:
     """The line for a row with ``user_id`` and ``event_count``."""
-    return F.format_string(RUNNING_COUNT_LINE, "user_id", "event_count")
+    return _render(RUNNING_COUNT_LINE)
 
 
 def window_count_message() -> Column:
     """The line for a row with ``user_id``, ``event_count`` and the window's bounds."""
-    return F.format_string(
-        WINDOW_COUNT_LINE, "user_id", "event_count", "window_start_ms", "window_end_ms"
-    )
+    return _render(WINDOW_COUNT_LINE)
 
 
 def burst_alert_message(window_ms: int) -> Column:
     """The line for a row with ``user_id`` and ``click_count``, naming the window's real length."""
     seconds = f"{window_ms / SECOND_MS:.3f}".rstrip("0").rstrip(".")
-    return F.format_string(BURST_ALERT_LINE, "user_id", "click_count", F.lit(seconds))
+    return _render(BURST_ALERT_LINE.replace("{seconds}", seconds))
 
 
 def session_message() -> Column:
     """The line for a row with ``kind`` (received or timeout), ``user_id`` and ``time_ms``."""
-    timeout = F.format_string(TIMEOUT_LINE, "user_id", "time_ms")
-    received = F.format_string(RECEIVED_LINE, "user_id", "time_ms")
-    return F.when(F.col("kind") == "timeout", timeout).otherwise(received)
+    is_timeout = F.col("kind") == "timeout"
+    return F.when(is_timeout, _render(TIMEOUT_LINE)).otherwise(_render(RECEIVED_LINE))
+
+
+def _render(line: str) -> Column:
+    """Fill in the columns named in braces. ``format_string`` would parse the line for every row."""
+    parts = []
+    for text, column, _, _ in Formatter().parse(line):
+        parts.append(F.lit(text))
+        if column:
+            parts.append(F.col(column).cast("string"))
+    return F.concat(*parts)

@@ -27,5 +27,8 @@ def to_records(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFra
 def publish_events(
     events: DataFrame, target: Topic | str, partitions: int = TOPIC_PARTITIONS
 ) -> None:
-    """Encode the events and append them to the topic, each user's in arrival order."""
-    open_topic(target).publish(to_records(events, partitions))
+    """Encode the events and append them to the topic, each user's in arrival order.
+
+    The work is divided by arrival and not by key, so a busy user spreads over many tasks.
+    """
+    open_topic(target).publish(to_records(events.orderBy("arrival_seq"), partitions))

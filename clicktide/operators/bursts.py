@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.events import CLICK
 from clicktide.functions.time import floor_ms, utc_date
-from clicktide.operators.counts import in_windows, of_type, sum_between, with_window_bounds
+from clicktide.operators.counts import (
+    in_windows,
+    of_type,
+    sum_between,
+    window_sums,
+    with_window_bounds,
+)
 from clicktide.operators.enrichment import AUTOMATED, HUMAN, with_section
 from clicktide.settings import BURST_RULE, MINUTE_MS, BurstRule, require_positive
 

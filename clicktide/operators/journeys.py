@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import utc_date
 from clicktide.operators.enrichment import BASKET, PAYMENT, with_section
 from clicktide.operators.sessions import SESSION_KEY, cell_of, label_events, label_spans, time_spans
-from clicktide.operators.timeline import SLICE, following, previous, user_timeline
+from clicktide.operators.slicing import SLICE
+from clicktide.operators.timeline import following, previous, user_timeline
 from clicktide.settings import SESSION_GAP_MS
 
 FUNNEL_STEPS = ("catalog", "item", BASKET, PAYMENT)

@@ -15,13 +15,7 @@ from clicktide.functions.events import is_click
 from clicktide.functions.time import as_column, floor_ms, received_ms
 from clicktide.operators.counts import window_sums
 from clicktide.operators.decoding import is_malformed
-from clicktide.operators.timeline import (
-    Timeline,
-    in_arrival_order,
-    max_before,
-    min_onward,
-    running_sum,
-)
+from clicktide.operators.timeline import Timeline, in_arrival_order, max_before, min_onward
 from clicktide.settings import ALLOWED_DELAY_MS, BURST_RULE, COUNT_WINDOW_MS, MINUTE_MS, BurstRule
 from clicktide.storage.workspace import materialize
 
@@ -31,14 +25,23 @@ MAX_TICK_VALUES = 4_000_000
 _BEFORE_ALL_TIME_MS = -(2**63)
 
 
-def with_clock(events: DataFrame, start_ms: int | None = None) -> DataFrame:
-    """Add the ``clock_ms`` that each event meets, going on from ``start_ms`` if there is one."""
-    clocked = in_arrival_order(events).scan(clock_ms=max_before("event_time_ms")).rows
-    return clocked.withColumn("clock_ms", F.greatest("clock_ms", F.lit(start_ms)))
+def clocked_arrivals(
+    events: DataFrame, start_ms: int | None = None, row_count: int | None = None
+) -> Timeline:
+    """All events in arrival order with the ``clock_ms`` they meet, going on from ``start_ms``."""
+    return (
+        in_arrival_order(events, row_count=row_count)
+        .scan(clock_ms=max_before("event_time_ms"))
+        .with_column("clock_ms", F.greatest("clock_ms", F.lit(start_ms)))
+    )
 
 
 def with_coarse_clock(
-    events: DataFrame, pane_ms: int, marks_ms: Sequence[int], max_values: int = MAX_TICK_VALUES
+    events: DataFrame,
+    pane_ms: int,
+    marks_ms: Sequence[int],
+    row_count: int | None = None,
+    max_values: int = MAX_TICK_VALUES,
 ) -> DataFrame:
     """Add a ``clock_ms`` that has reached the same marks as the true one, without moving events.
 
@@ -52,8 +55,9 @@ def with_coarse_clock(
     phases = sorted({0, *(mark % pane_ms for mark in marks_ms)}, reverse=True)
     tick = F.coalesce(*[F.when(time_ms - pane >= phase, pane + phase) for phase in phases])
     ticks = events.groupBy(tick.alias("tick_ms")).agg(F.min("arrival_seq").alias("first_seq"))
-    if ticks.count() * (1 + len(marks_ms)) > max_values:
-        return with_clock(events)
+    max_ticks = max_values // (1 + len(marks_ms))
+    if (row_count is None or row_count > max_ticks) and ticks.count() > max_ticks:
+        return clocked_arrivals(events, row_count=row_count).rows
 
     tick_and_pane = F.stack(
         F.lit(2), "tick_ms", "first_seq", floor_ms("tick_ms", pane_ms), F.lit(None)
@@ -106,8 +110,8 @@ def late_events(
 ) -> DataFrame:
     """The events that arrived after their tumbling window had closed, and the watermark they met."""
     return (
-        with_clock(events)
-        .withColumn("window_end_ms", _window_end_ms(window_ms))
+        clocked_arrivals(events)
+        .rows.withColumn("window_end_ms", _window_end_ms(window_ms))
         .where(is_closed("window_end_ms", "clock_ms", delay_ms))
         .withColumn("watermark_ms", F.col("clock_ms") - delay_ms)
         .drop("clock_ms")
@@ -193,8 +197,8 @@ def watermark_progress(
 ) -> DataFrame:
     """Per minute of arrival: the watermark, how far it lags, and the user windows it holds open.
 
-    A window opens in the minute in which its first event is received, unless the watermark passes
-    its end within that minute. Minutes and window ends are then swept along the watermark's axis.
+    An open window ends between the watermark and the end of the clock's own window. So a minute
+    asks only those few window ends how many users they have gathered by then.
     """
     arrivals = materialize(
         events.groupBy(
@@ -206,44 +210,36 @@ def watermark_progress(
     per_minute = arrivals.groupBy("minute_start_ms").agg(
         F.sum("event_count").alias("event_count"), F.max("latest_ms").alias("latest_ms")
     )
-    minutes = materialize(
-        Timeline.of(materialize(per_minute), [], ["minute_start_ms"])
-        .scan(clock_ms=max_before("latest_ms"))
+    clock_ms = F.greatest("earlier_ms", "latest_ms")
+    open_ends = F.sequence(
+        floor_ms(clock_ms - delay_ms, window_ms) + window_ms,
+        floor_ms(clock_ms, window_ms) + window_ms,
+        F.lit(window_ms),
+    )
+    questions = (
+        Timeline.of(per_minute, [], ["minute_start_ms"])
+        .scan(earlier_ms=max_before("latest_ms"))
         .rows.select(
             "minute_start_ms",
             "event_count",
-            (F.greatest("clock_ms", "latest_ms") - delay_ms).alias("watermark_ms"),
+            (clock_ms - delay_ms).alias("watermark_ms"),
+            F.explode(open_ends).alias("window_end_ms"),
         )
     )
-    # A window's end has no minute, so it sorts before a minute whose watermark is that end.
-    opening_and_closing = F.stack(
-        F.lit(2),
-        *("watermark_ms", "minute_start_ms", "count"),
-        *("window_end_ms", F.lit(None), -F.col("count")),
-    ).alias("watermark_ms", "minute_start_ms", "change")
-    changes = (
+    openings = (
         arrivals.groupBy("user_id", "window_end_ms")
         .agg(F.min("minute_start_ms").alias("minute_start_ms"))
         .groupBy("minute_start_ms", "window_end_ms")
-        .count()
-        .join(minutes, "minute_start_ms")
-        .where(F.col("window_end_ms") > F.col("watermark_ms"))
-        .select(opening_and_closing)
-        .unionByName(minutes.withColumn("change", F.lit(0)), allowMissingColumns=True)
-        .groupBy("watermark_ms", "minute_start_ms")
-        .agg(F.sum("change").alias("change"), F.sum("event_count").alias("event_count"))
+        .agg(F.count("*").alias("opened"))
     )
+    gathered = F.sum("opened").over(Window.partitionBy("window_end_ms").orderBy("minute_start_ms"))
+    lag_ms = F.col("minute_start_ms") + MINUTE_MS - F.col("watermark_ms")
     return (
-        Timeline.of(materialize(changes), [], ["watermark_ms", "minute_start_ms"])
-        .scan(open_windows=running_sum("change"))
-        .rows.where(F.col("minute_start_ms").isNotNull())
-        .select(
-            "minute_start_ms",
-            "event_count",
-            "watermark_ms",
-            (F.col("minute_start_ms") + MINUTE_MS - F.col("watermark_ms")).alias("lag_ms"),
-            "open_windows",
-        )
+        questions.unionByName(openings, allowMissingColumns=True)
+        .withColumn("gathered", F.coalesce(gathered, F.lit(0)))
+        .where(F.col("event_count").isNotNull())
+        .groupBy("minute_start_ms", "event_count", "watermark_ms", lag_ms.alias("lag_ms"))
+        .agg(F.sum("gathered").alias("open_windows"))
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from clicktide.functions.events import is_click
 from clicktide.functions.time import floor_ms, utc_date
 from clicktide.operators.bursts import mark_burst_panes, pane_of
-from clicktide.operators.timeline import SLICE, Timeline
+from clicktide.operators.slicing import SLICE
+from clicktide.operators.timeline import Timeline
 from clicktide.settings import BURST_RULE, MINUTE_MS, SESSION_GAP_MS, BurstRule, require_positive
 
 SESSION_KEY = ("user_id", "session_start_ms")

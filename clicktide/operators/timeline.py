@@ -4,9 +4,6 @@ A plain window sends all rows of a key to one task, and a window without a key s
 table there. A :class:`Timeline` cuts every key that outweighs a fair share of the rows into
 consecutive slices, and scans each slice by itself. What a slice must know of the others, such as
 their total or their last row, comes from a summary with one row per slice.
-
-The cuts are estimated, as Spark's range partitioning estimates its bounds. They decide only where
-a row is processed: every row is kept and the result is the same for any cuts.
 """
 
 from __future__ import annotations
@@ -14,22 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import as_column
-
-# Number of a row's slice, rising along the order of its key; null if the key is not cut.
-SLICE = "_slice"
-
-# Session setting for the size below which a slice is not worth a task of its own.
-MIN_SLICE_ROWS_SETTING = "spark.clicktide.minSliceRows"
-
-_MIN_SLICE_ROWS = 4_096
-_SLICES_PER_PARTITION = 16
-_MAX_SLICES = 65_536
-_PROBES_PER_SLICE = 16
-_POSITION = "_position"
+from clicktide.operators.slicing import SLICE, slice_heavy_keys
 
 
 @dataclass(frozen=True)
@@ -113,16 +99,23 @@ class Timeline:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> Timeline:
         """Slice ``rows``, whose ``keys`` are not null and whose ``order`` has no ties in a key.
 
         Without keys, all rows form one timeline. The key and order columns are read at once to
         place the cuts, so input that is costly to compute should be stored first.
         """
-        position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key_hash"), *order)
-        positioned = rows.withColumn(_POSITION, position)
-        cuts = _estimate_cuts(positioned.select(_POSITION))
-        return cls(_locate(positioned, cuts).drop(_POSITION), tuple(keys), tuple(order), bool(cuts))
+        sliced = slice_heavy_keys(rows, keys, order, row_count)
+        has_cuts = sliced is not None
+        if not has_cuts:
+            sliced = rows.withColumn(SLICE, F.lit(None).cast("bigint"))
+        return cls(sliced, tuple(keys), tuple(order), has_cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -177,50 +170,11 @@ class Timeline:
         return self.join_slices(summaries.withColumns(carries)).sliced
 
 
-def in_arrival_order(events: DataFrame, *keys: str) -> Timeline:
+def in_arrival_order(events: DataFrame, *keys: str, row_count: int | None = None) -> Timeline:
     """Events in the order in which they arrived, per key or all together."""
-    return Timeline.of(events, keys, ["arrival_seq"])
+    return Timeline.of(events, keys, ["arrival_seq"], row_count)
 
 
 def user_timeline(events: DataFrame) -> Timeline:
     """Each user's events by event time, ties in arrival order."""
     return Timeline.of(events, ["user_id"], ["event_time_ms", "arrival_seq"])
-
-
-def _estimate_cuts(positions: DataFrame) -> list[Row]:
-    """Sorted positions at which new slices begin. Their number is bounded, whatever the data."""
-    settings, row_count = positions.sparkSession.conf, positions.count()
-    slices = min(
-        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
-        row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-        _MAX_SLICES,
-    )
-    if slices <= 1:
-        return []
-    probes = min(slices * _PROBES_PER_SLICE, row_count)
-    key_hash, rank = F.col(_POSITION)["key_hash"], F.col("rank")
-    ranked = positions.sample(fraction=probes / row_count, seed=0).select(
-        key_hash.alias("key_hash"),
-        (F.row_number().over(Window.partitionBy(key_hash).orderBy(_POSITION)) - 1).alias("rank"),
-        F.to_json(_POSITION).alias("json"),
-    )
-    return sorted(ranked.where((rank > 0) & (rank % (probes // slices) == 0)).collect())
-
-
-def _locate(positioned: DataFrame, cuts: Sequence[Row]) -> DataFrame:
-    """Add each row's slice, the number of cuts at or before it, by binary search.
-
-    Every level of the search is a projection of its own, which keeps it in generated code.
-    """
-    if not cuts:
-        return positioned.withColumn(SLICE, F.lit(None).cast("int"))
-    position, node = F.col(_POSITION), F.col(SLICE)
-    array_type = f"array<{positioned.schema[_POSITION].dataType.simpleString()}>"
-    is_cut = position["key_hash"].isin(sorted({cut.key_hash for cut in cuts}))
-    located = positioned.withColumn(SLICE, F.when(is_cut, 0))
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = ",".join(cut.json for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
-        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), array_type), node)
-        located = located.withColumn(SLICE, 2 * node + F.when(pivot <= position, 1).otherwise(0))
-    # A filter that was pushed below the search would repeat it; none passes a generator.
-    return located.withColumn(SLICE, F.explode_outer(F.array(node)))

@@ -7,12 +7,12 @@ arrives. So a real silence can go unreported, and a delayed event can cause a fa
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.operators.lateness import final_clock_ms, is_closed, with_clock
+from clicktide.operators.lateness import clocked_arrivals, final_clock_ms, is_closed
 from clicktide.operators.sessions import silences
-from clicktide.operators.timeline import Timeline, following, previous
+from clicktide.operators.slicing import SLICE
 from clicktide.settings import ALLOWED_DELAY_MS, SESSION_GAP_MS
 from clicktide.storage.workspace import materialize
 
@@ -20,51 +20,97 @@ FIRED = "fired"
 CANCELLED = "cancelled"
 PENDING = "pending"
 
+# All that a timer needs to know of an event.
+TIMER_INPUT = ("arrival_seq", "user_id", "event_time_ms")
 
-def has_expired(timer_ms: Column | str, clock_ms: Column | str, delay_ms: int) -> Column:
-    """Whether the watermark has passed the timer. Reaching it is not enough."""
-    return is_closed(timer_ms, clock_ms, delay_ms + 1)
+
+def has_expired(time_ms: Column | str, clock_ms: Column | str, patience_ms: int) -> Column:
+    """Whether the clock is more than ``patience_ms`` past the time. Just as much is not enough."""
+    return is_closed(time_ms, clock_ms, patience_ms + 1)
+
+
+def link_arrivals(
+    events: DataFrame, start_clock_ms: int | None = None, row_count: int | None = None
+) -> DataFrame:
+    """Tell each event its ``clock_ms`` and, if they are near, about its user's adjacent events.
+
+    The events are shuffled once, into slices of the arrival order. Within its slice an event
+    learns ``previous_ms``, the time of the user's event before, and ``next_clock_ms``, the clock
+    that their next event meets. A user's first and last event in a slice are left ``at_edge``.
+    """
+    own = Window.partitionBy(SLICE, "user_id").orderBy("arrival_seq")
+    return (
+        clocked_arrivals(events, start_clock_ms, row_count)
+        .with_column("previous_ms", F.lag("event_time_ms").over(own))
+        .with_column("next_clock_ms", F.lead("clock_ms").over(own))
+        .with_column("at_edge", F.col("previous_ms").isNull() | F.col("next_clock_ms").isNull())
+        .rows
+    )
 
 
 def settle_timers(
-    clocked: DataFrame,
+    linked: DataFrame,
     end_clock_ms: int | None,
     gap_ms: int = SESSION_GAP_MS,
     delay_ms: int = ALLOWED_DELAY_MS,
     order: Sequence[str] = ("arrival_seq",),
 ) -> DataFrame:
-    """Add ``timer_ms``, its ``outcome`` and ``moved_back`` to events that know their ``clock_ms``.
+    """Add ``timer_ms``, its ``outcome`` and ``moved_back`` to events from :func:`link_arrivals`.
 
-    ``moved_back`` marks an event that cancelled a later timer than the one it sets.
+    Only the events at an edge are brought together by user, at most two per slice however busy the
+    user is. ``moved_back`` marks an event that cancelled a later timer than the one it sets.
     """
-    timers = clocked.withColumn("timer_ms", F.try_add("event_time_ms", F.lit(gap_ms)))
-    scanned = Timeline.of(timers, ["user_id"], order).scan(
-        replaced_at_ms=following("clock_ms"), old_timer_ms=previous("timer_ms")
+    own = Window.partitionBy("user_id").orderBy(*order)
+    edges = linked.where("at_edge").withColumns(
+        {
+            "previous_ms": F.coalesce("previous_ms", F.lag("event_time_ms").over(own)),
+            "next_clock_ms": F.coalesce("next_clock_ms", F.lead("clock_ms").over(own)),
+        }
     )
-    last_clock_ms = F.coalesce("replaced_at_ms", F.lit(end_clock_ms))
+    patience_ms = gap_ms + delay_ms
+    last_clock_ms = F.coalesce("next_clock_ms", F.lit(end_clock_ms))
     outcome = (
-        F.when(has_expired("timer_ms", last_clock_ms, delay_ms), FIRED)
-        .when(F.col("replaced_at_ms").isNotNull(), CANCELLED)
+        F.when(has_expired("event_time_ms", last_clock_ms, patience_ms), FIRED)
+        .when(F.col("next_clock_ms").isNotNull(), CANCELLED)
         .otherwise(PENDING)
     )
-    was_later = F.coalesce(F.col("old_timer_ms") > F.col("timer_ms"), F.lit(False))
-    moved_back = was_later & ~has_expired("old_timer_ms", "clock_ms", delay_ms)
-    return scanned.rows.select(
-        *timers.columns, outcome.alias("outcome"), moved_back.alias("moved_back")
-    )
+    was_later = F.coalesce(F.col("previous_ms") > F.col("event_time_ms"), F.lit(False))
+    settled = {
+        "timer_ms": F.try_add("event_time_ms", F.lit(gap_ms)),
+        "outcome": outcome,
+        "moved_back": was_later & ~has_expired("previous_ms", "clock_ms", patience_ms),
+    }
+    return linked.where(~F.col("at_edge")).union(edges).withColumns(settled)
+
+
+def may_fire(gap_ms: int = SESSION_GAP_MS, delay_ms: int = ALLOWED_DELAY_MS) -> Column:
+    """False for a linked event whose timer is known to be cancelled, as most are."""
+    return F.col("at_edge") | has_expired("event_time_ms", "next_clock_ms", gap_ms + delay_ms)
 
 
 def timer_outcomes(
     events: DataFrame, gap_ms: int = SESSION_GAP_MS, delay_ms: int = ALLOWED_DELAY_MS
 ) -> DataFrame:
     """What became of the timer that each event set: fired, cancelled or still pending."""
-    clocked = materialize(with_clock(events.select("arrival_seq", "user_id", "event_time_ms")))
-    return settle_timers(clocked, final_clock_ms(clocked), gap_ms, delay_ms).select(
+    linked = materialize(link_arrivals(events.select(*TIMER_INPUT)))
+    return settle_timers(linked, final_clock_ms(events), gap_ms, delay_ms).select(
         "arrival_seq", "user_id", "timer_ms", "outcome", "moved_back"
     )
 
 
-def session_log(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+def fired_timers(
+    events: DataFrame, gap_ms: int = SESSION_GAP_MS, delay_ms: int = ALLOWED_DELAY_MS
+) -> DataFrame:
+    """The timers that fire, each with the ``arrival_seq`` of the event that set it."""
+    linked = link_arrivals(events.select(*TIMER_INPUT)).where(may_fire(gap_ms, delay_ms))
+    return (
+        settle_timers(materialize(linked), final_clock_ms(events), gap_ms, delay_ms)
+        .where(F.col("outcome") == FIRED)
+        .select("arrival_seq", "user_id", "timer_ms")
+    )
+
+
+def session_log(events: DataFrame, fired: DataFrame) -> DataFrame:
     """A row of kind ``received`` for every event and one of kind ``timeout`` per fired timer."""
 
     def entries(rows: DataFrame, kind: str, time_column: str) -> DataFrame:
@@ -72,7 +118,6 @@ def session_log(events: DataFrame, outcomes: DataFrame) -> DataFrame:
             "arrival_seq", F.lit(kind).alias("kind"), "user_id", F.col(time_column).alias("time_ms")
         )
 
-    fired = outcomes.where(F.col("outcome") == FIRED)
     return entries(events, "received", "event_time_ms").union(entries(fired, "timeout", "timer_ms"))
 
 
@@ -85,11 +130,7 @@ def timeout_differences(
         .where(has_expired("timeout_ms", F.lit(final_clock_ms(events)), delay_ms))
         .select("user_id", "timeout_ms", F.lit(True).alias("is_silence"))
     )
-    fired = (
-        timer_outcomes(events, gap_ms, delay_ms)
-        .where(F.col("outcome") == FIRED)
-        .select("user_id", "timer_ms", F.lit(False))
-    )
+    fired = fired_timers(events, gap_ms, delay_ms).select("user_id", "timer_ms", F.lit(False))
     return (
         silent.union(fired)
         .groupBy("user_id", "timeout_ms")

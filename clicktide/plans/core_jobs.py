@@ -44,7 +44,7 @@ def all_jobs_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy("job_name", "message").agg(F.count("*").alias("line_count"))
 
 
-def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per job after running the four jobs on a timer, with the stored topic as the broker.
 
     The jobs are started exactly as ``python -m clicktide stream`` starts them against Kafka, where

@@ -65,7 +65,8 @@ lines AS (
 ALL_JOBS_MESSAGE_LOG = f"""
 WITH {_LOG_LINES} SELECT job_name, message, count(*) AS line_count FROM lines GROUP BY ALL"""
 
-LIVE_RUN = f"WITH {_LOG_LINES} SELECT job_name, count(*) AS line_count FROM lines GROUP BY ALL"
+LIVE_BROKER_RUN = f"""
+WITH {_LOG_LINES} SELECT job_name, count(*) AS line_count FROM lines GROUP BY ALL"""
 
 # `delivered`: each event with its delivery and the watermark at that delivery's start.
 _DELIVERED = f"""{TOPIC_EVENTS},

@@ -53,8 +53,8 @@ class FolderTopic:
         return spark.read.schema(schemas.TOPIC).parquet(self.location, recursiveFileLookup=True)
 
     def publish(self, records: DataFrame) -> None:
-        """Append records. Files are cut by arrival, not by key, so a busy key spans many."""
-        records.orderBy("arrival_seq").write.parquet(self.location, mode="append")
+        """Append records, in the order in which they come."""
+        records.write.parquet(self.location, mode="append")
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,8 @@ class MicroBatch:
     """The valid events of one micro-batch, and the means to emit rows and carry state."""
 
     events: DataFrame
+    size: int
+    latest_time: int | None
     number: int
     job: StreamJob
     own_folders: OwnFolders
@@ -56,7 +58,7 @@ class MicroBatch:
         rows.write.parquet(batch_folder(self.job.output, self.number), mode="overwrite")
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` and those that the previous batch carried under this name, in the same columns."""
+        """``rows`` and those, of the same columns, that the previous batch carried by this name."""
         if self.number == 0:
             return rows
         reader = rows.sparkSession.read.schema(rows.schema)
@@ -66,13 +68,13 @@ class MicroBatch:
         """Save state for the next batch. Whatever is not among the rows is forgotten."""
         rows.write.parquet(self._new_state_folder(name), mode="overwrite")
 
-    def advance_clock(self, time: Column | str = "event_time_ms") -> Clock:
-        """Move the stream's clock up to the greatest ``time`` in this batch."""
+    def advance_clock(self) -> Clock:
+        """Move the stream's clock up to the greatest time in this batch."""
         spark, before = self.events.sparkSession, None
         if self.number > 0:
             saved = child(self._state_folder("clock", self.number - 1), _CLOCK_FILE)
             before = json.loads(read_text(spark, saved))
-        after = self.events.agg(F.greatest(F.max(time), F.lit(before))).first()[0]
+        after = max({before, self.latest_time} - {None}, default=None)
         write_text(spark, child(self._new_state_folder("clock"), _CLOCK_FILE), json.dumps(after))
         return Clock(before, after)
 
@@ -96,24 +98,37 @@ def read_for_batches(
     return read_records(spark, job).select(*columns, rejected)
 
 
+def split_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid events and the rejected records of a batch from :func:`read_for_batches`."""
+    is_event = F.col("rejected").isNull()
+    return records.where(is_event).drop("rejected"), records.where(~is_event).select("rejected.*")
+
+
 def start_batches(
     records: DataFrame,
     job: StreamJob,
     process: Callable[[MicroBatch], None],
+    time_column: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Set each micro-batch's invalid records aside and pass its events to ``process``."""
+    """Set each micro-batch's invalid records aside and pass its events to ``process``.
+
+    The valid events' values in ``time_column`` move the stream's clock.
+    """
     own_folders = OwnFolders(records.sparkSession)
+    is_event = F.col("rejected").isNull()
+    latest = F.max(F.when(is_event, F.col(time_column))) if time_column else F.lit(None)
+    tally = [F.count_if(is_event), F.count("rejected"), latest]
 
     def run(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
-            events = rows.where(F.col("rejected").isNull()).drop("rejected")
-            batch = MicroBatch(events, number, job, own_folders, cleanup)
-            rejected = batch.cache(rows).where(F.col("rejected").isNotNull()).select("rejected.*")
-            if count := rejected.count():
+            cleanup.callback(rows.persist().unpersist)
+            size, rejected_count, latest_time = rows.agg(*tally).first()
+            events, rejected = split_batch(rows)
+            if rejected_count:
                 rejected.write.parquet(batch_folder(job.quarantine, number), mode="overwrite")
-                log.info("Batch %d set %d invalid records aside in %s", number, count, job.quarantine)
-            process(batch)
+                log.info("Batch %d: %d records went to %s", number, rejected_count, job.quarantine)
+            process(MicroBatch(events, size, latest_time, number, job, own_folders, cleanup))
 
     writer = records.writeStream.outputMode(output_mode).foreachBatch(run)
     return start(records.sparkSession, writer, job)

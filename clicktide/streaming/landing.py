@@ -1,14 +1,13 @@
 """Land the short-lived topic in dated tables: one of valid events and a quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.time import received_ms, utc_date
-from clicktide.operators.decoding import is_valid
 from clicktide.schemas import EVENT_FIELDS
 from clicktide.storage import files
-from clicktide.streaming.batches import read_for_batches, read_output
+from clicktide.streaming.batches import read_for_batches, read_output, split_batch
 from clicktide.streaming.runtime import StreamJob, start
 
 EVENTS = "events"
@@ -23,9 +22,9 @@ def start_landing(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     that batch replaces.
     """
 
-    def append(rows: DataFrame, destination: str, batch_number: int) -> None:
+    def append(rows: DataFrame, destination: str, time_ms: Column, batch_number: int) -> None:
         (
-            rows.withColumn("batch_id", F.lit(batch_number))
+            rows.withColumns({"partition_date": utc_date(time_ms), "batch_id": F.lit(batch_number)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("partition_date", "batch_id")
@@ -33,12 +32,10 @@ def start_landing(spark: SparkSession, job: StreamJob) -> StreamingQuery:
         )
 
     def land(records: DataFrame, batch_number: int) -> None:
-        events = records.where(F.col("rejected").isNull()).drop("rejected")
-        rejected = records.select("rejected.*").where(~is_valid())
-        records.persist()
+        events, rejected = split_batch(records.persist())
         try:
-            append(events.withColumn("partition_date", utc_date("event_time_ms")), EVENTS, batch_number)
-            append(rejected.withColumn("partition_date", utc_date(received_ms())), QUARANTINE, batch_number)
+            append(events, EVENTS, F.col("event_time_ms"), batch_number)
+            append(rejected, QUARANTINE, received_ms(), batch_number)
         finally:
             records.unpersist()
 

@@ -9,7 +9,7 @@ from clicktide.operators.timeline import Timeline, following, max_before, previo
 from clicktide.settings import MINUTE_MS, require_not_negative
 from clicktide.sources.topics import stream_files
 from clicktide.storage import files
-from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches
+from clicktide.streaming.batches import MicroBatch, read_for_batches, split_batch, start_batches
 from clicktide.streaming.runtime import StreamJob
 
 _MICROS_PER_MS = 1_000
@@ -28,21 +28,26 @@ def start_running_count(
     only; pass it on every start of the same checkpoint.
     """
     records = read_for_batches(spark, job, ["arrival_seq", "user_id"])
-    increments = records.where(F.col("rejected").isNull()).select("user_id", F.lit(1).alias("count"))
+    events, _ = split_batch(records)
+    increments = events.select("user_id", F.lit(1).alias("count"))
     if history is not None:
         increments = increments.unionByName(_starting_counts(history, job))
     totals = increments.groupBy("user_id").agg(F.sum("count").alias("total"))
 
     def number_events(batch: MicroBatch) -> None:
-        # A total has no position and sorts first, followed by its user's events from the last.
-        rows = batch.events.withColumn("countdown", F.lit(-1) - F.col("arrival_seq"))
-        counted = Timeline.of(rows, ["user_id"], ["countdown"]).scan(
-            event_count=running_sum(F.coalesce(F.col("total") + 1, F.lit(-1)))
+        # A user's total sorts first, followed by their events from the last to the first.
+        rows = batch.events.withColumns(
+            {
+                "is_event": F.col("total").isNull(),
+                "countdown": F.coalesce(F.lit(-1) - F.col("arrival_seq"), F.lit(0)),
+            }
         )
         batch.emit(
-            counted.rows.where(F.col("total").isNull()).select(
-                "arrival_seq", "user_id", "event_count", running_count_message().alias("message")
-            )
+            Timeline.of(rows, ["user_id"], ["is_event", "countdown"], batch.size)
+            .scan(remaining=running_sum(F.coalesce("total", F.lit(-1))))
+            .rows.where("is_event")
+            .select("arrival_seq", "user_id", (F.col("remaining") + 1).alias("event_count"))
+            .withColumn("message", running_count_message())
         )
 
     together = records.unionByName(totals, allowMissingColumns=True)
@@ -62,10 +67,10 @@ def start_expiring_count(
     readers whose clocks disagree by as much.
     """
     require_not_negative(idle_ms=idle_ms, clock_slack_ms=clock_slack_ms)
-    received_us = F.unix_micros("received_at")
+    received_us = F.col("received_us")
 
     def count_events(batch: MicroBatch) -> None:
-        clock = batch.advance_clock(received_us)
+        clock = batch.advance_clock()
         # A carried user enters as one earlier event that weighs as much as their count.
         rows = batch.with_carried(
             "counts",
@@ -73,7 +78,7 @@ def start_expiring_count(
         )
         expired = received_us - F.col("previous_us") > idle_ms * _MICROS_PER_MS
         counted = batch.cache(
-            Timeline.of(rows, ["user_id"], ["is_new", "arrival_seq"])
+            Timeline.of(rows, ["user_id"], ["is_new", "arrival_seq"], batch.size)
             .scan(
                 total=running_sum("weight"),
                 previous_us=previous(received_us),
@@ -95,8 +100,8 @@ def start_expiring_count(
             .select(*rows.columns),
         )
 
-    records = read_for_batches(spark, job, ["arrival_seq", "user_id", "received_at"])
-    return start_batches(records, job, count_events)
+    columns = ["arrival_seq", "user_id", F.unix_micros("received_at").alias("received_us")]
+    return start_batches(read_for_batches(spark, job, columns), job, count_events, "received_us")
 
 
 def _starting_counts(history: DataFrame, job: StreamJob) -> DataFrame:

@@ -8,7 +8,7 @@ from clicktide.functions.events import has_time, has_user, is_click
 from clicktide.functions.messages import session_message
 from clicktide.functions.time import interval
 from clicktide.operators import sessions, timers
-from clicktide.operators.lateness import is_closed, with_clock
+from clicktide.operators.lateness import is_closed
 from clicktide.settings import (
     ALLOWED_DELAY_MS,
     SESSION_GAP_MS,
@@ -36,19 +36,21 @@ def start_session_timers(
 
     def run_timers(batch: MicroBatch) -> None:
         clock = batch.advance_clock()
-        arrivals = with_clock(batch.events, clock.before).withColumn("is_new", F.lit(True))
-        rows = batch.cache(batch.with_carried("timers", arrivals))
-        outcomes = batch.cache(
-            timers.settle_timers(rows, clock.after, gap_ms, delay_ms, ["is_new", "arrival_seq"])
-            .where(F.col("outcome") != timers.CANCELLED)
-            .drop("moved_back")
+        arrivals = (
+            timers.link_arrivals(batch.events, clock.before, batch.size)
+            .where(timers.may_fire(gap_ms, delay_ms))
+            .withColumn("is_new", F.lit(True))
         )
-        batch.emit(timers.session_log(batch.events, outcomes).withColumn("message", session_message()))
-        pending = outcomes.where(F.col("outcome") == timers.PENDING).select(*rows.columns)
+        linked = batch.with_carried("timers", batch.cache(arrivals))
+        order = ["is_new", "arrival_seq"]
+        settled = timers.settle_timers(linked, clock.after, gap_ms, delay_ms, order)
+        entries = timers.session_log(batch.events, settled.where(F.col("outcome") == timers.FIRED))
+        batch.emit(entries.withColumn("message", session_message()))
+        pending = settled.where(F.col("outcome") == timers.PENDING).select(*linked.columns)
         batch.carry("timers", pending.withColumn("is_new", F.lit(False)))
 
-    records = read_for_batches(spark, job, ["arrival_seq", "user_id", "event_time_ms"])
-    return start_batches(records, job, run_timers)
+    records = read_for_batches(spark, job, timers.TIMER_INPUT)
+    return start_batches(records, job, run_timers, "event_time_ms")
 
 
 def start_session_timeouts(
@@ -84,7 +86,7 @@ def start_session_timeouts(
         )
 
     records = read_for_batches(spark, job, ["user_id", "event_time_ms"])
-    return start_batches(records, job, close_sessions)
+    return start_batches(records, job, close_sessions, "event_time_ms")
 
 
 def start_closed_sessions(

@@ -70,11 +70,17 @@ def start_retry_free_alerts(
 ) -> StreamingQuery:
     """Append burst alerts in which a click that was sent several times counts once.
 
-    A click is remembered until the watermark passes it. A copy that comes later still cannot
-    count, because it is dropped as late.
+    Copies are removed by an aggregate, which unlike ``dropDuplicates`` combines them before the
+    shuffle. A click is remembered until the watermark passes the end of its slide. A copy that
+    comes later still cannot count, because it is dropped as late.
     """
     events = with_watermark(read_events(spark, job).where(has_time()), delay_ms)
-    clicks = keep_after_watermark(events, is_click()).dropDuplicates([*EVENT_FIELDS, "event_time"])
+    clicks = (
+        keep_after_watermark(events, is_click())
+        .groupBy(*EVENT_FIELDS, F.window("event_time", interval(rule.slide_ms)))
+        .count()
+        .select("user_id", F.window_time("window").alias("event_time"))
+    )
     alerts = _with_window_start(burst_windows(clicks, rule))
     return start_appending(with_window_bounds(alerts, rule.window_ms, "click_count"), job)
 

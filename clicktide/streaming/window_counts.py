@@ -86,7 +86,7 @@ def _start_counting(
     def count_batch(batch: MicroBatch) -> None:
         before, after = map(F.lit, batch.advance_clock())
         arrivals = (
-            with_coarse_clock(batch.events, slide_ms, marks_ms)
+            with_coarse_clock(batch.events, slide_ms, marks_ms, batch.size)
             .where("is_counted")
             .select("user_id", pane, "clock_ms", F.lit(1).cast("bigint").alias("events"))
         )
@@ -102,4 +102,4 @@ def _start_counting(
 
     time_ms = clamp_ms("event_time_ms").alias("event_time_ms")
     columns = ["arrival_seq", "user_id", time_ms, is_counted.alias("is_counted")]
-    return start_batches(read_for_batches(spark, job, columns), job, count_batch)
+    return start_batches(read_for_batches(spark, job, columns), job, count_batch, "event_time_ms")
