@@ -7,7 +7,7 @@ again after it was stopped, with the same uploads or with further ones.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.events import has_user
@@ -21,56 +21,65 @@ from clicktide.storage.workspace import materialize
 IDENTITY = ("user_id", "event_id", "event_time_ms")
 WINDOW_KEY = ("user_id", "window_start_ms")
 
+_CORRECTION = "struct<upload_seq: bigint, original: struct<event_type: string, page_id: string>>"
+
 
 def merge_events(archive: DataFrame, uploads: DataFrame, folder: str) -> KeyedTable:
     """Insert new events, apply corrections of type or page, and ignore resends.
 
     The table starts with each identity's first arrival, and the newest upload wins over it.
-    ``merge_result`` says what uploads have done to a row. Uploads without a user are set aside in
-    a table of their own, ``uploads_without_user``.
+    ``merge_result`` says how a row differs from that start, and ``correction`` which upload made
+    it so and what it replaced. Uploads without a user go to :func:`set_aside_table`.
     """
-    content = F.struct("event_type", "page_id")
     first_arrivals = (
         archive.where(has_user())
         .groupBy(*IDENTITY)
-        .agg(F.min_by(content, "arrival_seq").alias("first"))
+        .agg(F.min_by(F.struct("event_type", "page_id"), "arrival_seq").alias("first"))
         .select(
             *IDENTITY,
             "first.*",
             F.lit("unchanged").alias("merge_result"),
-            F.lit(None).cast("bigint").alias("upload_seq"),
+            F.lit(None).cast(_CORRECTION).alias("correction"),
         )
     )
     table = _open(child(folder, "events"), IDENTITY, first_arrivals)
-
-    set_aside = KeyedTable(uploads.sparkSession, child(folder, "uploads_without_user"), ["upload_seq"])
-    set_aside.upsert(uploads.where(~has_user()).distinct())
+    set_aside_table(uploads.sparkSession, folder).upsert(uploads.where(~has_user()).distinct())
 
     newest = (
         uploads.where(has_user())
         .groupBy(*IDENTITY)
         .agg(F.max(F.struct("upload_seq", "event_type", "page_id")).alias("newest"))
-        .select(*IDENTITY, "newest.*")
     )
-    former_result = F.col("stored.merge_result")
-    differs = F.struct("stored.event_type", "stored.page_id") != F.struct(
-        "upload.event_type", "upload.page_id"
+    content = F.struct("newest.event_type", "newest.page_id")
+    original = F.when(F.col("correction").isNotNull(), F.col("correction.original")).when(
+        F.col("merge_result").isNotNull(), F.struct("event_type", "page_id")
     )
     merge_result = (
-        F.when(former_result.isNull(), "inserted")
-        .when((former_result == "unchanged") & differs, "updated")
-        .otherwise(former_result)
+        F.when(original.isNull(), "inserted")
+        .when(original == content, "unchanged")
+        .otherwise("updated")
     )
-    applied_seq = F.col("stored.upload_seq")
+    upload_seq, applied_seq = F.col("newest.upload_seq"), F.col("correction.upload_seq")
     table.upsert(
         newest.alias("upload")
         .join(table.read().alias("stored"), same_key("upload", "stored", IDENTITY), "left")
-        .where(applied_seq.isNull() | (applied_seq < F.col("upload.upload_seq")))
-        .select("upload.*", merge_result.alias("merge_result"))
+        .where(applied_seq.isNull() | (applied_seq < upload_seq))
+        .select(
+            *[f"upload.{name}" for name in IDENTITY],
+            "newest.event_type",
+            "newest.page_id",
+            merge_result.alias("merge_result"),
+            F.struct(upload_seq, original.alias("original")).alias("correction"),
+        )
     )
     return table
 
 
+def set_aside_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The uploads that :func:`merge_events` left out because they name no user."""
+    return KeyedTable(spark, child(folder, "uploads_without_user"), ["upload_seq"])
+
+
 def upsert_window_counts(
     archive: DataFrame, uploads: DataFrame, folder: str, window_ms: int = COUNT_WINDOW_MS
 ) -> KeyedTable:

@@ -17,7 +17,7 @@ def backfill_event_merge(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The event table with uploaded events inserted, corrections applied and resends ignored."""
-    return _apply(backfill.merge_events, spark, data_dir, folder).drop("upload_seq")
+    return _apply(backfill.merge_events, spark, data_dir, folder).drop("correction")
 
 
 def backfill_minute_count_upsert(

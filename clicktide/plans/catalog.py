@@ -48,11 +48,6 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def purpose(name: str) -> str:
-    """What a query returns, in one line."""
-    return inspect.getdoc(QUERIES[name]).splitlines()[0]
-
-
 def equivalent_sql(name: str) -> str | None:
     """DuckDB SQL for a query's result, if SQL can state it: the constant of the same name."""
     module = f"{QUERIES[name].__module__}_sql"

@@ -22,7 +22,7 @@ def session_timer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The echo and timeout lines that the live timer job would have logged for the archive."""
     events = tables.user_events(spark, data_dir)
-    entries = timers.session_log(events, timers.timer_outcomes(events))
+    entries = timers.session_log(events, timers.fired_timers(events))
     return entries.withColumn("message", session_message())
 
 

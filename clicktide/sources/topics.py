@@ -21,14 +21,10 @@ DEFAULT_TOPIC = "user-activity"
 PRODUCER_DEFAULTS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "snappy"}
 
 
-def stream_files(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder or arrive there, oldest first."""
     parent, _, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).options(**options)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(child(parent or ".", f"{{{name}}}"))
 
@@ -38,15 +34,16 @@ class FolderTopic:
     """A topic kept as Parquet files.
 
     Rows may lie in any order among the files of one micro-batch. Files that fall into later
-    micro-batches must hold later arrivals.
+    micro-batches must hold later arrivals. ``options``, such as ``maxFilesPerTrigger``, go to
+    Spark's stream reader or writer.
     """
 
     location: str
-    files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream."""
-        return stream_files(spark, self.location, schemas.TOPIC, self.files_per_batch)
+        return stream_files(spark, self.location, schemas.TOPIC, **self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that are there now."""
@@ -54,7 +51,7 @@ class FolderTopic:
 
     def publish(self, records: DataFrame) -> None:
         """Append records, in the order in which they come."""
-        records.write.parquet(self.location, mode="append")
+        records.write.options(**self.options).parquet(self.location, mode="append")
 
 
 @dataclass(frozen=True)
@@ -70,25 +67,20 @@ class KafkaTopic:
     records_per_batch: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream. A busy partition is read by several tasks."""
-        options = {
+    def reader_options(self, tasks: int) -> dict[str, str]:
+        """Connector options that read from the earliest record, a busy partition in many tasks."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": self.records_per_batch,
-            "minPartitions": spark.sparkContext.defaultParallelism,
+            "maxOffsetsPerTrigger": str(self.records_per_batch),
+            "minPartitions": str(tasks),
             **self.options,
         }
-        return from_broker_layout(spark.readStream.format("kafka").options(**options).load())
-
-    def publish(self, records: DataFrame) -> None:
-        """Send records so that each partition, and so each user, gets them in arrival order.
 
-        Order needs a single writer per partition. A long history is therefore sent in consecutive
-        waves of about ``records_per_batch``, which bounds what one task sorts and may send twice.
-        """
-        options = {
+    def writer_options(self) -> dict[str, str]:
+        """Connector options that send durably and in order."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.name,
             # A retried request must not be overtaken by the next one.
@@ -96,25 +88,29 @@ class KafkaTopic:
             **PRODUCER_DEFAULTS,
             **self.options,
         }
-        for wave in _in_waves(records, self.records_per_batch):
-            wave.repartition("topic_partition").sortWithinPartitions("arrival_seq").select(
-                F.col("message_key").alias("key"),
-                F.col("payload").alias("value"),
-                F.col("topic_partition").alias("partition"),
-            ).write.format("kafka").options(**options).mode("append").save()
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream."""
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return from_broker_layout(spark.readStream.format("kafka").options(**options).load())
+
+    def publish(self, records: DataFrame) -> None:
+        """Send records so that each partition, and so each user, gets them in arrival order."""
+        for wave in to_broker_waves(records, self.records_per_batch):
+            wave.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(location: Topic | str) -> Topic:
+def open_topic(location: Topic | str, options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port...][/name]``, or else in that folder."""
     if not isinstance(location, str):
         return location
     if not location.startswith(KAFKA_SCHEME):
-        return FolderTopic(location)
+        return FolderTopic(location, options or {})
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, options=options or {})
 
 
 def from_broker_layout(rows: DataFrame) -> DataFrame:
@@ -134,6 +130,20 @@ def from_broker_layout(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_broker_waves(records: DataFrame, wave_size: int) -> list[DataFrame]:
+    """Rows for Spark's Kafka sink, to be sent one DataFrame after the other.
+
+    Order needs a single writer per partition. A long history is therefore cut into consecutive
+    waves of about ``wave_size`` records, which bounds what one task sorts and may send twice.
+    """
+    return [
+        wave.repartition("topic_partition")
+        .sortWithinPartitions("arrival_seq")
+        .selectExpr("message_key AS key", "payload AS value", "topic_partition AS partition")
+        for wave in _in_waves(records, wave_size)
+    ]
+
+
 def _in_waves(records: DataFrame, wave_size: int) -> list[DataFrame]:
     """Consecutive ranges of ``arrival_seq`` that together hold every record."""
     wave_count = math.ceil(records.count() / wave_size)

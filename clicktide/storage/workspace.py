@@ -17,12 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
     shared between machines, so there the setting is required.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="clicktide-"))
-    return configured or context.getCheckpointDir()
+    if configured := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktide-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
