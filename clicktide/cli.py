@@ -1,12 +1,11 @@
 """Run named queries, stream jobs, backfills and the publisher."""
 
 import argparse
-import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from clicktide import schemas
 from clicktide.jobs import backfill, publish
@@ -91,21 +90,30 @@ def _add_job(commands, name: str, function: Callable, run: Callable) -> argparse
     """Add a command with an option for each table, number and burst rule that the job takes."""
     parser = commands.add_parser(name, help=summary(function), description=inspect.getdoc(function))
     parser.set_defaults(run=run, function=function)
-    numbers = {}
     for parameter in inspect.signature(function).parameters.values():
+        default = parameter.default
         if parameter.name in TABLE_SCHEMAS:
-            required = parameter.default is parameter.empty
-            parser.add_argument(f"--{parameter.name}", required=required, help="Parquet table")
-        elif isinstance(parameter.default, BurstRule):
-            numbers.update(dataclasses.asdict(parameter.default))
-        elif isinstance(parameter.default, int):
-            numbers[parameter.name] = parameter.default
-    for number, default in numbers.items():
-        flag = "--" + number.replace("_", "-")
-        parser.add_argument(flag, type=int, default=default, metavar="N", help=f"default {default}")
+            required = default is parameter.empty
+            parser.add_argument(_flag(parameter.name), required=required, help="Parquet table")
+        elif isinstance(default, BurstRule):
+            for field, value in vars(default).items():
+                _add_number(parser, field, value)
+        elif isinstance(default, int | tuple):
+            _add_number(parser, parameter.name, default)
     return parser
 
 
+def _add_number(parser: argparse.ArgumentParser, name: str, default: int | tuple) -> None:
+    count = "+" if isinstance(default, tuple) else None
+    parser.add_argument(
+        _flag(name), type=int, nargs=count, default=default, metavar="N", help=f"default {default}"
+    )
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _job_parameters(spark: SparkSession, options: argparse.Namespace) -> dict:
     """The values of the options from :func:`_add_job`, as the job's function takes them."""
     given, values = vars(options), {}
@@ -114,7 +122,7 @@ def _job_parameters(spark: SparkSession, options: argparse.Namespace) -> dict:
             values[name] = spark.read.schema(TABLE_SCHEMAS[name]).parquet(given[name])
         elif isinstance(parameter.default, BurstRule):
             values[name] = BurstRule(**{field: given[field] for field in vars(parameter.default)})
-        elif isinstance(parameter.default, int):
+        elif isinstance(parameter.default, int | tuple):
             values[name] = given[name]
     return values
 
@@ -153,7 +161,7 @@ def _stream_job(options: argparse.Namespace) -> StreamJob:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result: DataFrame = QUERIES[options.name](spark, options.data)
+    result = QUERIES[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -48,8 +48,8 @@ def received_ms() -> Column:
 
 def clamp_ms(time_ms: Column | str) -> Column:
     """The time, kept within 285,000 years of 1970 so that a broken clock cannot stop a job."""
-    limit = F.lit(_TIMESTAMP_LIMIT_MS)
-    return F.greatest(F.least(as_column(time_ms), limit), -limit)
+    time_ms, limit = as_column(time_ms), _TIMESTAMP_LIMIT_MS
+    return F.when(time_ms > limit, limit).when(time_ms < -limit, -limit).otherwise(time_ms)
 
 
 def to_timestamp(time_ms: Column | str) -> Column:

@@ -162,16 +162,22 @@ def _open(folder: str, keys: Sequence[str], starting_rows: DataFrame) -> KeyedTa
 
 
 def _added_events(archive: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
-    """The identities that the archive lacks, from these uploads and all earlier ones."""
+    """The identities that the archive lacks, from these uploads and all earlier ones.
 
-    def identities(events: DataFrame, alias: str) -> DataFrame:
-        return events.where(has_user()).select(*IDENTITY).distinct().alias(alias)
+    One aggregate over both tables does what an anti-join would, and combines copies on the way.
+    """
+
+    def identities(events: DataFrame, is_archived: bool) -> DataFrame:
+        return events.where(has_user()).select(*IDENTITY, F.lit(is_archived).alias("is_archived"))
 
     ledger = KeyedTable(uploads.sparkSession, child(folder, "added_events"), IDENTITY)
     ledger.upsert(
-        identities(uploads, "upload").join(
-            identities(archive, "archived"), same_key("upload", "archived", IDENTITY), "left_anti"
-        )
+        identities(uploads, is_archived=False)
+        .union(identities(archive, is_archived=True))
+        .groupBy(*IDENTITY)
+        .agg(F.bool_or("is_archived").alias("is_archived"))
+        .where(~F.col("is_archived"))
+        .select(*IDENTITY)
     )
     return ledger.read()
 

@@ -1,13 +1,14 @@
 """Separate pauses within a visit from breaks between visits, as a basis for the session gap.
 
 Two normal distributions are fitted to the logarithms of the pauses. Spark reduces all pauses to
-the count, sum and sum of squares in each of a fixed number of narrow bins, about 18,000. Expectation
-maximisation then iterates on those totals, not on the events.
+the count, sum and sum of squares in each of a fixed number of narrow bins, about 18,000.
+Expectation maximisation then iterates on those totals, not on the events.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,17 +48,21 @@ def fit_gap_mixture(events: DataFrame, longest_ms: int = DAY_MS) -> DataFrame:
         .toArrow()
         .sort_by("bin")
     )
-    rows = []
-    if bins.num_rows > 1 or any(bins["varies"].to_pylist()):
-        totals = np.array([bins[name].to_numpy() for name in ("count", "sum", "squares")], float)
-        fits = [_maximise(totals, _split_at(totals[0], share)) for share in _START_QUANTILES]
-        best = max(fits, key=lambda fit: fit.log_likelihood)
-        components = sorted(zip(best.means.tolist(), best.weights.tolist(), best.stddevs.tolist()))
-        rows = [
-            (name, int(totals[0].sum()), weight, mean, stddev)
-            for name, (mean, weight, stddev) in zip(("short", "long"), components)
-        ]
-    return events.sparkSession.createDataFrame(rows, _SCHEMA)
+    if bins.num_rows <= 1 and not any(bins["varies"].to_pylist()):
+        return events.sparkSession.createDataFrame([], _SCHEMA)
+
+    totals = np.array([bins[name].to_numpy() for name in ("count", "sum", "squares")], float)
+    fits = [_maximise(totals, _split_at(totals[0], share)) for share in _START_QUANTILES]
+    best = max(fits, key=lambda fit: fit.log_likelihood)
+    short_first = best.means.argsort()
+    components = {
+        "component": ["short", "long"],
+        "gap_count": [int(totals[0].sum())] * 2,
+        "weight": best.weights[short_first],
+        "log_mean": best.means[short_first],
+        "log_stddev": best.stddevs[short_first],
+    }
+    return events.sparkSession.createDataFrame(pa.table(components), _SCHEMA)
 
 
 def _split_at(counts: np.ndarray, share: float) -> np.ndarray:

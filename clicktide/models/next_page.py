@@ -22,7 +22,7 @@ def likely_successors(moves: DataFrame, top: int = 3) -> DataFrame:
 
 
 def predict_next_pages(events: DataFrame, train_before_ms: int, top: int = 3) -> DataFrame:
-    """Every move from ``train_before_ms`` on, with ``predicted_page_ids`` learned from earlier ones.
+    """Every move from ``train_before_ms`` on, with ``predicted_page_ids`` learned before then.
 
     The model is a first-order Markov chain. Where a page has too few known successors, the most
     popular targets overall fill the list.
@@ -39,5 +39,6 @@ def predict_next_pages(events: DataFrame, train_before_ms: int, top: int = 3) ->
     return (
         moves.where(~is_training)
         .join(likely_successors(training, top), "from_page_id", "left")
-        .select("arrival_seq", "from_page_id", "to_page_id", predictions.alias("predicted_page_ids"))
+        .withColumn("predicted_page_ids", predictions)
+        .select("arrival_seq", "from_page_id", "to_page_id", "predicted_page_ids")
     )

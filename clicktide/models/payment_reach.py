@@ -33,8 +33,8 @@ def payment_reach(
 ) -> DataFrame:
     """Each used page with its ``event_count`` and ``reach_probability``."""
     successor = F.when(F.col("pause_ms") <= gap_ms, F.col("next_page_id")).alias("successor")
-    counts = with_successor(events).where(F.col("page_id").isNotNull()).groupBy("page_id", successor)
-    moves = materialize(counts.count())
+    on_pages = with_successor(events).where(F.col("page_id").isNotNull())
+    moves = materialize(on_pages.groupBy("page_id", successor).count())
 
     payment_pages = pages.where(F.col("page_section") == PAYMENT).select("page_id")
     # Staying on a page only postpones the next real move, so such loops are factored out.
@@ -60,25 +60,22 @@ def payment_reach(
 
 
 def _sum_paths_by_joins(links: DataFrame) -> DataFrame:
-    """``gain`` is the chance of the paths of the current length, ``chance`` the total so far."""
-    first_gain = F.sum(F.col("share") * F.col("pays"))
-    chances = materialize(
-        links.groupBy("page_id").agg(first_gain.alias("chance"), first_gain.alias("gain"))
-    )
-    while not chances.where(F.col("gain") > _TOLERANCE).isEmpty():
-        gains = chances.where(F.col("gain") > 0).select("page_id", "gain")
-        terms = chances.withColumn("gain", F.lit(0.0))
-        for remaining in reversed(range(_JOINS_PER_CHECKPOINT)):
-            gains = (
-                links.join(gains.withColumnRenamed("page_id", "successor"), "successor")
-                .groupBy("page_id")
-                .agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
-            )
-            terms = terms.union(gains.select("page_id", "gain", F.lit(0.0) if remaining else "gain"))
-        chances = materialize(
-            terms.groupBy("page_id").agg(F.sum("chance").alias("chance"), F.sum("gain").alias("gain"))
-        )
-    return chances.drop("gain")
+    """Each join adds the paths that are one move longer, until they no longer add anything."""
+
+    def one_move_before(chances: DataFrame) -> DataFrame:
+        onward = links.join(chances.withColumnRenamed("page_id", "successor"), "successor", "left")
+        chance = F.sum(F.col("share") * F.coalesce("chance", "pays"))
+        return onward.groupBy("page_id").agg(chance.alias("chance"))
+
+    chances = links.select("page_id", F.lit(0.0).alias("chance")).distinct()
+    while True:
+        former = chances.withColumnRenamed("chance", "former")
+        for _ in range(_JOINS_PER_CHECKPOINT):
+            chances = one_move_before(chances)
+        chances = materialize(chances)
+        has_grown = F.col("chance") > F.col("former") + _TOLERANCE
+        if chances.join(former, "page_id").where(has_grown).isEmpty():
+            return chances
 
 
 def _sum_paths_in_memory(links: DataFrame) -> DataFrame:
@@ -93,4 +90,5 @@ def _sum_paths_in_memory(links: DataFrame) -> DataFrame:
     while onward.max(initial=0.0) > _TOLERANCE:
         gain = np.bincount(source, share * onward, len(chance))
         chance, onward = chance + gain, gain[target]
-    return links.sparkSession.createDataFrame(pa.table({"page_id": page_ids, "chance": chance[:-1]}))
+    chances = pa.table({"page_id": page_ids, "chance": chance[:-1]})
+    return links.sparkSession.createDataFrame(chances)

@@ -44,6 +44,7 @@ def segment_users(events: DataFrame, segments: int = 5, gap_ms: int = SESSION_GA
     if users.isEmpty():
         return users.withColumn("cluster_id", F.lit(0))
     raw = users.withColumn("raw", array_to_vector(F.array(*FEATURES)))
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    model = KMeans(k=segments, predictionCol="cluster_id", maxIter=100, tol=0.01, seed=0).fit(scaled)
-    return model.transform(scaled).select(*users.columns, "cluster_id")
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    scaled = scaler.fit(raw).transform(raw)
+    k_means = KMeans(k=segments, predictionCol="cluster_id", maxIter=100, tol=0.01, seed=0)
+    return k_means.fit(scaled).transform(scaled).select(*users.columns, "cluster_id")

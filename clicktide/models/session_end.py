@@ -41,8 +41,8 @@ def session_end_examples(
         "event_time_ms",
         F.coalesce(F.col("next_ms") > time_ms + gap_ms, F.lit(True)).alias("ends_session"),
         "page_section",
-        "event_type",
-        F.coalesce(_band(last_pause_ms, 1), F.lit("none")).alias("last_pause_band"),
+        F.coalesce("event_type", F.lit("")).alias("event_type"),
+        F.coalesce(_band(last_pause_ms, 1), F.lit(-1)).alias("last_pause_band"),
         _band(usual_length, 2).alias("usual_length_band"),
         (~F.col("page_id").eqNullSafe(F.col("previous_page_id"))).alias("page_changed"),
     )
@@ -54,8 +54,8 @@ def predict_session_ends(
     """Every event from ``train_before_ms`` on with its ``end_probability`` and the true outcome.
 
     The model is a logistic regression on earlier events whose outcome was known by then. All
-    features are categories, so events that look alike collapse into one weighted example, and the
-    optimizer's passes do not grow with the data.
+    features are categories, so events that look alike collapse into one weighted example, and
+    neither the optimizer's passes nor the model's scoring grow with the data.
     """
     examples = materialize(session_end_examples(events, pages, gap_ms))
     training = materialize(
@@ -68,11 +68,19 @@ def predict_session_ends(
     if training.select("label").distinct().count() < 2:
         return later.select(*result, F.lit(0.5).alias("end_probability"))
 
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=FEATURES,
+        categoricalCols=FEATURES,
+        outputCol="features",
+        numFeatures=_HASHED_FEATURES,
+    )
     regression = LogisticRegression(weightCol="count", regParam=0.003, maxIter=30, tol=1e-4)
-    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(later))
-    return scored.select(*result, vector_to_array("probability")[1].alias("end_probability"))
+    model = regression.fit(hasher.transform(training))
+    scores = model.transform(hasher.transform(later.select(*FEATURES).distinct())).select(
+        *FEATURES, vector_to_array("probability")[1].alias("end_probability")
+    )
+    return later.join(materialize(scores), list(FEATURES)).select(*result, "end_probability")
 
 
 def _band(value: Column, bands_per_doubling: int) -> Column:
-    return F.floor(F.log2(value + 1) * bands_per_doubling).cast("string")
+    return F.floor(F.log2(value + 1) * bands_per_doubling)

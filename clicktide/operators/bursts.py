@@ -7,7 +7,6 @@ per-user totals follow without another shuffle.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -181,7 +180,7 @@ def threshold_sweep(
 
     All rules are evaluated in one pass: a shorter window is the beginning of the longest one.
     """
-    rules = [BurstRule(size, slide_ms, limit) for size, limit in product(window_sizes_ms, thresholds)]
+    rules = [BurstRule(size, slide_ms, limit) for size in window_sizes_ms for limit in thresholds]
     offset_ms = F.col("pane_ms") - F.col("window_start_ms")
     clicks = [
         F.sum(F.when(offset_ms < size, F.col("pane_clicks"))).alias(f"clicks_{size}")

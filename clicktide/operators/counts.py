@@ -60,7 +60,10 @@ def window_sums(
     def window(offset_ms: int) -> Column:
         start_ms = F.col("block_ms") + offset_ms
         holds_row = F.col("in_block_ms").between(offset_ms, offset_ms + window_ms - 1)
-        sums = [F.sum(F.when(holds_row, add(start_ms))).alias(name) for name, add in measures.items()]
+        sums = [
+            F.sum(F.when(holds_row, measure(start_ms))).alias(name)
+            for name, measure in measures.items()
+        ]
         return F.struct(start_ms.alias("window_start_ms"), *sums)
 
     return (

@@ -3,9 +3,14 @@
 The *clock* that an event meets is the greatest event time among all events that arrived before it.
 The watermark trails the clock by the allowed delay, and a window closes when the watermark reaches
 its end. An event is late for a window that had closed when it arrived.
+
+That clock follows the fastest topic partition. It can instead wait for the slowest: it is then the
+smallest of the partitions' own clocks, and stands still while one of them delivers nothing.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,14 +30,33 @@ MAX_TICK_VALUES = 4_000_000
 _BEFORE_ALL_TIME_MS = -(2**63)
 
 
+def followed_times(wait_for_partitions: Sequence[int] = ()) -> list[Column]:
+    """The times that move the clock: those of each partition to wait for, or else all together."""
+    time_ms, partition = F.col("event_time_ms"), F.col("topic_partition")
+    return [F.when(partition == number, time_ms) for number in wait_for_partitions] or [time_ms]
+
+
 def clocked_arrivals(
-    events: DataFrame, start_ms: int | None = None, row_count: int | None = None
+    events: DataFrame,
+    wait_for_partitions: Sequence[int] = (),
+    starts_ms: Sequence[int | None] = (),
+    row_count: int | None = None,
 ) -> Timeline:
-    """All events in arrival order with the ``clock_ms`` they meet, going on from ``start_ms``."""
+    """All events in arrival order with the ``clock_ms`` they meet.
+
+    ``starts_ms`` says how far each of the :func:`followed_times` had come before these events.
+    """
+    times = followed_times(wait_for_partitions)
+    scans = {f"_latest_{number}": max_before(time) for number, time in enumerate(times)}
+    clocks = [
+        F.greatest(latest, F.lit(_BEFORE_ALL_TIME_MS if start_ms is None else start_ms))
+        for latest, start_ms in zip_longest(scans, starts_ms)
+    ]
     return (
         in_arrival_order(events, row_count=row_count)
-        .scan(clock_ms=max_before("event_time_ms"))
-        .with_column("clock_ms", F.greatest("clock_ms", F.lit(start_ms)))
+        .scan(**scans)
+        .with_column("clock_ms", reduce(F.least, clocks))
+        .drop(*scans)
     )
 
 
@@ -108,7 +132,7 @@ def only_closed(
 def late_events(
     events: DataFrame, window_ms: int = COUNT_WINDOW_MS, delay_ms: int = ALLOWED_DELAY_MS
 ) -> DataFrame:
-    """The events that arrived after their tumbling window had closed, and the watermark they met."""
+    """The events that arrived after their tumbling window closed, and the watermark they met."""
     return (
         clocked_arrivals(events)
         .rows.withColumn("window_end_ms", _window_end_ms(window_ms))

@@ -76,9 +76,14 @@ def deduplicate(events: DataFrame) -> DataFrame:
 
 
 def event_id_collisions(events: DataFrame) -> DataFrame:
-    """The event ids that different events carry. Identical copies are no collision."""
+    """The event ids that different events carry. Identical copies are no collision.
+
+    A first pass over the ids alone finds those that repeat; only their rows are compared.
+    """
+    counts = events.groupBy("event_id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("event_id"))
     return (
-        deduplicate(events.where(F.col("event_id").isNotNull()))
+        deduplicate(events.join(repeated, "event_id", "left_semi"))
         .groupBy("event_id")
         .agg(
             F.sum("copy_count").alias("row_count"),

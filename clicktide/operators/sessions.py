@@ -90,7 +90,7 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def session_timeouts(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions with their ``timeout_ms``, the moment at which the user had been silent for the gap."""
+    """Sessions with their ``timeout_ms``, at which the user had been silent for the gap."""
     return sessions(events, gap_ms).withColumn("timeout_ms", F.col("session_end_ms") + gap_ms)
 
 
@@ -196,9 +196,10 @@ def concurrent_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     minutes = F.sequence(
         floor_ms(start_ms, MINUTE_MS), floor_ms(end_ms - 1, MINUTE_MS), F.lit(MINUTE_MS)
     )
+    enters_ms, leaves_ms = F.greatest(start_ms, minute), F.least(end_ms, minute + MINUTE_MS)
     changes = F.array(
-        F.struct(F.greatest(start_ms, minute).alias("instant_ms"), F.lit(1).alias("change")),
-        F.struct(F.least(end_ms, minute + MINUTE_MS).alias("instant_ms"), F.lit(-1).alias("change")),
+        F.struct(enters_ms.alias("instant_ms"), F.lit(1).alias("change")),
+        F.struct(leaves_ms.alias("instant_ms"), F.lit(-1).alias("change")),
     )
     opens = F.col("change") == 1
     sweep = Window.partitionBy("minute_start_ms").orderBy("instant_ms")

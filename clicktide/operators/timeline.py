@@ -41,24 +41,26 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _neighbour(value: Column | str, edge: Callable, shift: Callable) -> Scan:
-    # The struct tells a neighbour whose value is null from a neighbour in another slice.
-    boxed = F.struct(as_column(value).alias("value"))
+def _neighbour(value: Column | str, edge: Callable, shift: str) -> Scan:
+    # ``lag`` and ``lead`` are called by name, as only then can their default be a column.
+    def shifted(column: Column, default: Column) -> Column:
+        return F.call_function(shift, column, F.lit(1), default)
+
     return Scan(
-        summary=lambda position: edge(boxed, position),
-        carry=lambda summary, slices: shift(summary).over(slices),
-        result=lambda carry, rows: F.coalesce(shift(boxed).over(rows), carry)["value"],
+        summary=lambda position: edge(value, position),
+        carry=lambda summary, slices: shifted(summary, F.lit(None)).over(slices),
+        result=lambda carry, rows: shifted(as_column(value), carry).over(rows),
     )
 
 
 def previous(value: Column | str) -> Scan:
     """The value in the key's previous row; null in its first."""
-    return _neighbour(value, F.max_by, F.lag)
+    return _neighbour(value, F.max_by, "lag")
 
 
 def following(value: Column | str) -> Scan:
     """The value in the key's next row; null in its last."""
-    return _neighbour(value, F.min_by, F.lead)
+    return _neighbour(value, F.min_by, "lead")
 
 
 def running_sum(value: Column | str) -> Scan:
@@ -135,6 +137,10 @@ class Timeline:
         """Add a column computed from the row or from :meth:`slice_window`."""
         return replace(self, sliced=self.sliced.withColumn(name, value))
 
+    def drop(self, *names: str) -> Timeline:
+        """Remove columns that are no longer needed."""
+        return replace(self, sliced=self.sliced.drop(*names))
+
     def slice_window(self, backward: bool = False) -> WindowSpec:
         """A window over the rows of one slice."""
         direction = F.desc if backward else F.asc

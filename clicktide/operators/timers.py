@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.lateness import clocked_arrivals, final_clock_ms, is_closed
 from clicktide.operators.sessions import silences
 from clicktide.operators.slicing import SLICE
+from clicktide.operators.timeline import Timeline
 from clicktide.settings import ALLOWED_DELAY_MS, SESSION_GAP_MS
 from clicktide.storage.workspace import materialize
 
@@ -29,19 +30,16 @@ def has_expired(time_ms: Column | str, clock_ms: Column | str, patience_ms: int)
     return is_closed(time_ms, clock_ms, patience_ms + 1)
 
 
-def link_arrivals(
-    events: DataFrame, start_clock_ms: int | None = None, row_count: int | None = None
-) -> DataFrame:
-    """Tell each event its ``clock_ms`` and, if they are near, about its user's adjacent events.
+def link_arrivals(clocked: Timeline) -> DataFrame:
+    """Tell each of the clocked arrivals about its user's adjacent events, without another shuffle.
 
-    The events are shuffled once, into slices of the arrival order. Within its slice an event
-    learns ``previous_ms``, the time of the user's event before, and ``next_clock_ms``, the clock
-    that their next event meets. A user's first and last event in a slice are left ``at_edge``.
+    Within its slice of the arrival order an event learns ``previous_ms``, the time of the user's
+    event before, and ``next_clock_ms``, the clock that their next event meets. A user's first and
+    last event in a slice are left ``at_edge``.
     """
     own = Window.partitionBy(SLICE, "user_id").orderBy("arrival_seq")
     return (
-        clocked_arrivals(events, start_clock_ms, row_count)
-        .with_column("previous_ms", F.lag("event_time_ms").over(own))
+        clocked.with_column("previous_ms", F.lag("event_time_ms").over(own))
         .with_column("next_clock_ms", F.lead("clock_ms").over(own))
         .with_column("at_edge", F.col("previous_ms").isNull() | F.col("next_clock_ms").isNull())
         .rows
@@ -92,7 +90,7 @@ def timer_outcomes(
     events: DataFrame, gap_ms: int = SESSION_GAP_MS, delay_ms: int = ALLOWED_DELAY_MS
 ) -> DataFrame:
     """What became of the timer that each event set: fired, cancelled or still pending."""
-    linked = materialize(link_arrivals(events.select(*TIMER_INPUT)))
+    linked = materialize(link_arrivals(clocked_arrivals(events.select(*TIMER_INPUT))))
     return settle_timers(linked, final_clock_ms(events), gap_ms, delay_ms).select(
         "arrival_seq", "user_id", "timer_ms", "outcome", "moved_back"
     )
@@ -102,9 +100,10 @@ def fired_timers(
     events: DataFrame, gap_ms: int = SESSION_GAP_MS, delay_ms: int = ALLOWED_DELAY_MS
 ) -> DataFrame:
     """The timers that fire, each with the ``arrival_seq`` of the event that set it."""
-    linked = link_arrivals(events.select(*TIMER_INPUT)).where(may_fire(gap_ms, delay_ms))
+    linked = link_arrivals(clocked_arrivals(events.select(*TIMER_INPUT)))
+    candidates = materialize(linked.where(may_fire(gap_ms, delay_ms)))
     return (
-        settle_timers(materialize(linked), final_clock_ms(events), gap_ms, delay_ms)
+        settle_timers(candidates, final_clock_ms(events), gap_ms, delay_ms)
         .where(F.col("outcome") == FIRED)
         .select("arrival_seq", "user_id", "timer_ms")
     )

@@ -29,7 +29,7 @@ def _token(name: str) -> str:
 
 
 def _text(token: str) -> str:
-    return f"""CASE WHEN {token} LIKE '"%' THEN json_extract_string({token}, '$') ELSE {token} END"""
+    return f"""if({token} LIKE '"%', json_extract_string({token}, '$'), {token})"""
 
 
 # `decoded`: every topic record with its event fields and reason. `valid`: the valid events.
@@ -54,7 +54,8 @@ fields AS (
         {_text("p")} AS page_id,
         CASE
             WHEN t IS NULL THEN 0
-            WHEN regexp_full_match({_text("t")}, '[+-]?[0-9]+') THEN try_cast({_text("t")} AS BIGINT)
+            WHEN regexp_full_match({_text("t")}, '[+-]?[0-9]+')
+                THEN try_cast({_text("t")} AS BIGINT)
             WHEN regexp_full_match(t, '[-0-9.]+') THEN try_cast(split_part(t, '.', 1) AS BIGINT)
             ELSE try_cast(trunc(try_cast(t AS DOUBLE)) AS BIGINT)
         END AS event_time_ms
@@ -155,7 +156,8 @@ numbered AS (
 sessions AS (
     SELECT user_id, session_no, min(event_time_ms) AS session_start_ms,
         max(event_time_ms) AS session_end_ms, count(*) AS event_count,
-        count(*) FILTER (event_type = 'click') AS click_count, count(DISTINCT page_id) AS page_count,
+        count(*) FILTER (event_type = 'click') AS click_count,
+        count(DISTINCT page_id) AS page_count,
         first(page_id ORDER BY step) AS entry_page_id, last(page_id ORDER BY step) AS exit_page_id
     FROM numbered GROUP BY ALL
 )"""

@@ -26,6 +26,14 @@ def minute_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended_rows(spark, data_dir, window_counts.start_window_count)
 
 
+def minute_count_by_slowest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute counts that close a minute only when every topic partition has passed it."""
+    present = tables.topic(spark, data_dir).select("topic_partition").distinct().collect()
+    partitions = sorted(number for (number,) in present)
+    start_job = window_counts.start_window_count
+    return appended_rows(spark, data_dir, start_job, wait_for_partitions=partitions)
+
+
 def click_burst_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on users with more than 10 on-time clicks in a closed, sliding 30-second window."""
     return appended_rows(spark, data_dir, window_counts.start_burst_alerts)

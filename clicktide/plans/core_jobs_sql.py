@@ -17,9 +17,11 @@ SELECT arrival_seq, user_id,
     'User: ' || user_id || ', Event Count: ' || event_count AS message
 FROM used"""
 
+_WINDOW_MESSAGE = """'User: ' || user_id || ', Count: ' || event_count || ', Window: '
+    || window_start_ms || ' - ' || window_end_ms AS message"""
+
 _MINUTE_COUNTS = f"""
-SELECT *, 'User: ' || user_id || ', Count: ' || event_count || ', Window: ' || window_start_ms
-    || ' - ' || window_end_ms AS message
+SELECT *, {_WINDOW_MESSAGE}
 FROM (
     SELECT user_id, {MINUTE} AS window_start_ms, {MINUTE} + 60000 AS window_end_ms,
         count(*) AS event_count
@@ -28,8 +30,8 @@ FROM (
 WHERE window_end_ms + 5000 <= {FINAL_CLOCK}"""
 
 _BURST_ALERTS = f"""
-SELECT *,
-    'User ' || user_id || ' has clicked ' || click_count || ' times in the last 30 seconds.' AS message
+SELECT *, 'User ' || user_id || ' has clicked ' || click_count || ' times in the last 30 seconds.'
+    AS message
 FROM (
     SELECT user_id, window_start_ms, window_start_ms + 30000 AS window_end_ms,
         count(*) AS click_count
@@ -50,7 +52,25 @@ RUNNING_COUNT_JOB = f"WITH {TOPIC_EVENTS} {_RUNNING_COUNTS}"
 
 MINUTE_COUNT_JOB = f"WITH {TOPIC_EVENTS}, {CLOCKED} {_MINUTE_COUNTS}"
 
-CLICK_BURST_ALERT_JOB = f"WITH {TOPIC_EVENTS}, {CLOCKED}, {click_windows('clocked')} {_BURST_ALERTS}"
+# `passed`: the arrival with which each partition first gets beyond a window.
+MINUTE_COUNT_BY_SLOWEST_PARTITION = f"""
+WITH {TOPIC_EVENTS},
+windowed AS (SELECT *, {MINUTE} AS window_start_ms FROM used),
+passed AS (
+    SELECT window_start_ms, topic_partition, min(arrival_seq) AS passed_by
+    FROM (SELECT DISTINCT window_start_ms FROM windowed)
+    JOIN used ON event_time_ms >= window_start_ms + 65000 GROUP BY ALL
+),
+closed AS (
+    SELECT window_start_ms, max(passed_by) AS closed_by FROM passed GROUP BY ALL
+    HAVING count(*) = (SELECT count(DISTINCT topic_partition) FROM activity_topic)
+)
+SELECT user_id, window_start_ms, window_start_ms + 60000 AS window_end_ms, count(*) AS event_count,
+    {_WINDOW_MESSAGE}
+FROM windowed JOIN closed USING (window_start_ms) WHERE arrival_seq < closed_by GROUP BY ALL"""
+
+CLICK_BURST_ALERT_JOB = f"""
+WITH {TOPIC_EVENTS}, {CLOCKED}, {click_windows("clocked")} {_BURST_ALERTS}"""
 
 SESSION_TIMEOUT_JOB = f"WITH {TOPIC_EVENTS}, {TIMERS} {SESSION_LOG_ROWS}"
 

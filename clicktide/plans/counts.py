@@ -11,7 +11,8 @@ from clicktide.sources import tables
 
 def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived events whose type is exactly click, with or without a user."""
-    return counts.of_type(tables.archive(spark, data_dir), CLICK).select("arrival_seq", *EVENT_FIELDS)
+    clicks = counts.of_type(tables.archive(spark, data_dir), CLICK)
+    return clicks.select("arrival_seq", *EVENT_FIELDS)
 
 
 def running_event_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from clicktide.storage.workspace import materialize
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived events that arrived after their one-minute window had closed."""
-    events = tables.user_events(spark, data_dir)
-    return lateness.late_events(events.select("arrival_seq", "user_id", "event_id", "event_time_ms"))
+    columns = ["arrival_seq", "user_id", "event_id", "event_time_ms"]
+    return lateness.late_events(tables.user_events(spark, data_dir).select(*columns))
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ windows AS (
     FROM timed GROUP BY ALL
 )
 SELECT *, minute_start_ms + 60000 - watermark_ms AS lag_ms,
-    (SELECT count(*) FROM windows WHERE first_minute_ms <= minute_start_ms AND end_ms > watermark_ms)
-        AS open_windows
+    (SELECT count(*) FROM windows
+        WHERE first_minute_ms <= minute_start_ms AND end_ms > watermark_ms) AS open_windows
 FROM minutes"""
 
 PARTITION_WATERMARK_LAG = f"""

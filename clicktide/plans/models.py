@@ -4,7 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.models import automation, gap_mixture, next_page, payment_reach, segments, session_end
+from clicktide.models import (
+    automation,
+    gap_mixture,
+    next_page,
+    payment_reach,
+    segments,
+    session_end,
+)
 from clicktide.operators.enrichment import user_labels
 from clicktide.settings import SECOND_MS
 from clicktide.sources import tables

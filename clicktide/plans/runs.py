@@ -13,7 +13,7 @@ from clicktide.streaming.runtime import StreamJob, wait_for
 
 
 def new_job(spark: SparkSession, source: str, trigger_ms: int | None = None) -> StreamJob:
-    """A job with a new output and checkpoint in the shared folder. By default it catches up once."""
+    """A job with a new output and checkpoint in the shared folder; by default it runs once."""
     folder = new_folder(spark, "stream")
     return StreamJob(source, child(folder, "output"), child(folder, "checkpoint"), trigger_ms)
 

@@ -7,6 +7,7 @@ from clicktide.settings import SECOND_MS
 from clicktide.sources import tables
 from clicktide.streaming import live_tables, running_counts, shopping, timeouts, watermarked
 from clicktide.streaming.batches import read_output
+from clicktide.streaming.runtime import wait_for
 
 
 def running_count_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended_rows(spark, data_dir, timeouts.start_closed_sessions)
 
 
+def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is active right now: the sessions still open in the session job's checkpoint."""
+    job = new_job(spark, tables.topic_path(data_dir))
+    wait_for(timeouts.start_closed_sessions(spark, job))
+    return timeouts.read_open_sessions(spark, job.checkpoint)
+
+
 def stream_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and the busiest user's count per site section and closed minute."""
     pages = tables.site_pages(spark, data_dir)
@@ -66,6 +74,6 @@ def wall_clock_idle_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The query really waits for them, so it uses a gap of one second instead of thirty.
     """
-    job = new_job(spark, tables.topic_path(data_dir), trigger_ms=SECOND_MS // 4)
+    job = new_job(spark, tables.topic_path(data_dir), trigger_ms=SECOND_MS)
     timeouts.stop_when_all_idle(timeouts.start_idle_timeouts(spark, job, gap_ms=SECOND_MS))
     return read_output(spark, job.output)

@@ -58,11 +58,15 @@ used AS (
 {click_windows()}
 SELECT * FROM flagged WHERE window_end_ms + 5000 <= {FINAL_CLOCK}"""
 
-STREAM_CLOSED_SESSIONS = f"""
+_SESSIONS = f"""
 WITH {TIMED_TOPIC_EVENTS}, {sessionized()}
 SELECT user_id, session_start_ms, session_end_ms + 30000 AS timeout_ms, event_count, click_count,
     exit_page_id
-FROM sessions WHERE timeout_ms + 5000 <= {FINAL_CLOCK}"""
+FROM sessions"""
+
+STREAM_CLOSED_SESSIONS = f"{_SESSIONS} WHERE timeout_ms + 5000 <= {FINAL_CLOCK}"
+
+STREAM_OPEN_SESSIONS = f"{_SESSIONS} WHERE timeout_ms + 5000 > {FINAL_CLOCK}"
 
 STREAM_SECTION_TRAFFIC = f"""
 WITH {TIMED_TOPIC_EVENTS}, {_SECTIONED},

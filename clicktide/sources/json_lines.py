@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from clicktide.functions.codec import MESSAGE_FIELDS, TEXT_FIELDS, TIME_FIELD, encode_event
 from clicktide.functions.time import received_ms, utc_date
 
-_LINE_SCHEMA = ", ".join(
-    [*(f"{name} string" for name in TEXT_FIELDS.values()), f"{TIME_FIELD} bigint", "export_date date"]
-)
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TEXT_FIELDS.values())
+_LINE_SCHEMA = f"{_TEXT_SCHEMA}, {TIME_FIELD} bigint, export_date date"
 
 
 def export_json_lines(events: DataFrame, folder: str) -> None:
@@ -16,7 +15,8 @@ def export_json_lines(events: DataFrame, folder: str) -> None:
 
     Rebalancing gathers a quiet date into few files and still splits a busy one over many tasks.
     """
-    lines = events.select(encode_event().alias("value"), utc_date(received_ms()).alias("export_date"))
+    export_date = utc_date(received_ms()).alias("export_date")
+    lines = events.select(encode_event().alias("value"), export_date)
     (
         lines.hint("rebalance", "export_date")
         .write.mode("overwrite")

@@ -30,10 +30,23 @@ _CLOCK_FILE = "clock.json"
 
 
 class Clock(NamedTuple):
-    """The greatest time seen before and after a micro-batch; ``None`` until there is an event."""
+    """The greatest value so far of each time that a job follows, before and after a micro-batch.
 
-    before: int | None
-    after: int | None
+    The clock shows the smallest of them, and ``None`` until each has had a value.
+    """
+
+    starts: Sequence[int | None]
+    ends: Sequence[int | None]
+
+    @property
+    def before(self) -> int | None:
+        """The clock when the micro-batch begins."""
+        return None if None in self.starts else min(self.starts)
+
+    @property
+    def after(self) -> int | None:
+        """The clock when the micro-batch ends."""
+        return None if None in self.ends else min(self.ends)
 
 
 @dataclass(frozen=True)
@@ -42,7 +55,7 @@ class MicroBatch:
 
     events: DataFrame
     size: int
-    latest_time: int | None
+    latest_times: Sequence[int | None]
     number: int
     job: StreamJob
     own_folders: OwnFolders
@@ -69,14 +82,15 @@ class MicroBatch:
         rows.write.parquet(self._new_state_folder(name), mode="overwrite")
 
     def advance_clock(self) -> Clock:
-        """Move the stream's clock up to the greatest time in this batch."""
-        spark, before = self.events.sparkSession, None
+        """Move the stream's clock up to the greatest times in this batch."""
+        spark, starts = self.events.sparkSession, [None] * len(self.latest_times)
         if self.number > 0:
             saved = child(self._state_folder("clock", self.number - 1), _CLOCK_FILE)
-            before = json.loads(read_text(spark, saved))
-        after = max({before, self.latest_time} - {None}, default=None)
-        write_text(spark, child(self._new_state_folder("clock"), _CLOCK_FILE), json.dumps(after))
-        return Clock(before, after)
+            starts = json.loads(read_text(spark, saved))
+        pairs = zip(starts, self.latest_times, strict=True)
+        ends = [max(set(pair) - {None}, default=None) for pair in pairs]
+        write_text(spark, child(self._new_state_folder("clock"), _CLOCK_FILE), json.dumps(ends))
+        return Clock(starts, ends)
 
     def _new_state_folder(self, name: str) -> str:
         # The previous batch is committed, so no replay can need the state that it started from.
@@ -108,27 +122,27 @@ def start_batches(
     records: DataFrame,
     job: StreamJob,
     process: Callable[[MicroBatch], None],
-    time_column: str | None = None,
+    times: Sequence[Column] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Set each micro-batch's invalid records aside and pass its events to ``process``.
 
-    The valid events' values in ``time_column`` move the stream's clock.
+    The ``times`` of the valid events move the stream's clock.
     """
     own_folders = OwnFolders(records.sparkSession)
     is_event = F.col("rejected").isNull()
-    latest = F.max(F.when(is_event, F.col(time_column))) if time_column else F.lit(None)
-    tally = [F.count_if(is_event), F.count("rejected"), latest]
+    latest = [F.max(F.when(is_event, time)) for time in times]
+    tally = [F.count_if(is_event), F.count("rejected"), *latest]
 
     def run(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
             cleanup.callback(rows.persist().unpersist)
-            size, rejected_count, latest_time = rows.agg(*tally).first()
+            size, rejected_count, *latest_times = rows.agg(*tally).first()
             events, rejected = split_batch(rows)
             if rejected_count:
                 rejected.write.parquet(batch_folder(job.quarantine, number), mode="overwrite")
                 log.info("Batch %d: %d records went to %s", number, rejected_count, job.quarantine)
-            process(MicroBatch(events, size, latest_time, number, job, own_folders, cleanup))
+            process(MicroBatch(events, size, latest_times, number, job, own_folders, cleanup))
 
     writer = records.writeStream.outputMode(output_mode).foreachBatch(run)
     return start(records.sparkSession, writer, job)

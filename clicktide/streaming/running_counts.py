@@ -101,7 +101,7 @@ def start_expiring_count(
         )
 
     columns = ["arrival_seq", "user_id", F.unix_micros("received_at").alias("received_us")]
-    return start_batches(read_for_batches(spark, job, columns), job, count_events, "received_us")
+    return start_batches(read_for_batches(spark, job, columns), job, count_events, [received_us])
 
 
 def _starting_counts(history: DataFrame, job: StreamJob) -> DataFrame:

@@ -39,7 +39,8 @@ def start_abandoned_baskets(
         by_session(shopping, patience_ms)
         .agg(F.max(basket_time_ms).alias("basket_time_ms"), F.max("event_time_ms").alias("last_ms"))
         .where(F.col("basket_time_ms") == F.col("last_ms"))
-        .select("user_id", "basket_time_ms", F.unix_millis("session_window.end").alias("deadline_ms"))
+        .withColumn("deadline_ms", F.unix_millis("session_window.end"))
+        .select("user_id", "basket_time_ms", "deadline_ms")
     )
     return start_appending(notices, job)
 
@@ -60,7 +61,8 @@ def start_payments_after_burst(
     """
     if lookback_ms % rule.slide_ms:
         raise ValueError("lookback_ms must be a multiple of the rule's slide_ms")
-    events = with_watermark(with_section(read_events(spark, job).where(has_time()), pages), delay_ms)
+    timed = read_events(spark, job).where(has_time())
+    events = with_watermark(with_section(timed, pages), delay_ms)
 
     lookback = F.window("window", interval(lookback_ms + rule.slide_ms), interval(rule.slide_ms))
     recent_alerts = (
@@ -86,7 +88,8 @@ def start_payments_after_burst(
         keep_after_watermark(events, F.col("page_section") == PAYMENT)
         .groupBy("arrival_seq", "user_id", F.window("event_time", interval(1)))
         .agg(F.max("event_time_ms").alias("event_time_ms"))
-        .select("arrival_seq", "user_id", "event_time_ms", F.window_time("window").alias("paid_time"))
+        .withColumn("paid_time", F.window_time("window"))
+        .drop("window")
     )
     # The time range repeats what the tick says, in the form that lets Spark expire join state.
     next_tick_time = F.col("tick_time") + F.expr(f"INTERVAL {interval(rule.slide_ms)}")

@@ -1,6 +1,8 @@
 """Session timeouts on the stream: by arrival-order timers, by event time and by the wall clock."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from clicktide.functions.events import has_time, has_user, is_click
 from clicktide.functions.messages import session_message
 from clicktide.functions.time import interval
 from clicktide.operators import sessions, timers
-from clicktide.operators.lateness import is_closed
+from clicktide.operators.lateness import clocked_arrivals, followed_times, is_closed
 from clicktide.settings import (
     ALLOWED_DELAY_MS,
     SESSION_GAP_MS,
@@ -19,25 +21,30 @@ from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batc
 from clicktide.streaming.runtime import StreamJob, read_events, start_appending
 from clicktide.streaming.watermarked import by_session, keep_after_watermark, with_watermark
 
+_IDLE_BATCHES_BEFORE_INTERRUPT = 3
+
 
 def start_session_timers(
     spark: SparkSession,
     job: StreamJob,
     gap_ms: int = SESSION_GAP_MS,
     delay_ms: int = ALLOWED_DELAY_MS,
+    wait_for_partitions: Sequence[int] = (),
 ) -> StreamingQuery:
     """Echo every event, and append a timeout whenever a user's inactivity timer fires.
 
     Timers follow :mod:`clicktide.operators.timers`, record by record. The state is the clock and
-    the event behind each pending timer, so a user is forgotten when their timer fires.
+    the event behind each pending timer, so a user is forgotten when their timer fires. With
+    ``wait_for_partitions``, time follows the slowest of those topic partitions.
     """
     require_positive(gap_ms=gap_ms)
     require_not_negative(delay_ms=delay_ms)
 
     def run_timers(batch: MicroBatch) -> None:
         clock = batch.advance_clock()
+        clocked = clocked_arrivals(batch.events, wait_for_partitions, clock.starts, batch.size)
         arrivals = (
-            timers.link_arrivals(batch.events, clock.before, batch.size)
+            timers.link_arrivals(clocked.drop("topic_partition"))
             .where(timers.may_fire(gap_ms, delay_ms))
             .withColumn("is_new", F.lit(True))
         )
@@ -49,8 +56,8 @@ def start_session_timers(
         pending = settled.where(F.col("outcome") == timers.PENDING).select(*linked.columns)
         batch.carry("timers", pending.withColumn("is_new", F.lit(False)))
 
-    records = read_for_batches(spark, job, timers.TIMER_INPUT)
-    return start_batches(records, job, run_timers, "event_time_ms")
+    records = read_for_batches(spark, job, [*timers.TIMER_INPUT, "topic_partition"])
+    return start_batches(records, job, run_timers, followed_times(wait_for_partitions))
 
 
 def start_session_timeouts(
@@ -70,7 +77,8 @@ def start_session_timeouts(
     require_not_negative(delay_ms=delay_ms)
 
     def close_sessions(batch: MicroBatch) -> None:
-        before, after = (F.lit(max(time or 0, delay_ms)) for time in batch.advance_clock())
+        clock = batch.advance_clock()
+        before, after = (F.lit(max(time or 0, delay_ms)) for time in (clock.before, clock.after))
         kept = batch.events.where(~is_closed("event_time_ms", before, gap_ms + delay_ms))
         cells = sessions.time_spans(kept, [sessions.cell_of(gap_ms)]).drop("cell_ms")
         spans = batch.with_carried("open_sessions", cells)
@@ -86,7 +94,7 @@ def start_session_timeouts(
         )
 
     records = read_for_batches(spark, job, ["user_id", "event_time_ms"])
-    return start_batches(records, job, close_sessions, "event_time_ms")
+    return start_batches(records, job, close_sessions, followed_times())
 
 
 def start_closed_sessions(
@@ -102,15 +110,16 @@ def start_closed_sessions(
         F.count_if(is_click()).alias("click_count"),
         F.max(F.struct("event_time_ms", "arrival_seq", "page_id")).alias("last_event"),
     )
-    rows = closed.select(
-        "user_id",
-        F.unix_millis("session_window.start").alias("session_start_ms"),
-        F.unix_millis("session_window.end").alias("timeout_ms"),
-        "event_count",
-        "click_count",
-        F.col("last_event.page_id").alias("exit_page_id"),
+    return start_appending(_session_rows(closed), job)
+
+
+def read_open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that are open in the state of a job from :func:`start_closed_sessions`."""
+    # Spark keeps an aggregate's keys and then its running values, in the order given.
+    state = spark.read.format("statestore").load(checkpoint).select("value.*")
+    return _session_rows(
+        state.toDF("user_id", "session_window", "event_count", "click_count", "last_event")
     )
-    return start_appending(rows, job)
 
 
 def start_idle_timeouts(
@@ -147,11 +156,27 @@ def start_idle_timeouts(
 
 
 def stop_when_all_idle(query: StreamingQuery) -> None:
-    """Let a job from :func:`start_idle_timeouts` run until every session has timed out."""
+    """Let a job from :func:`start_idle_timeouts` run until every session has timed out.
+
+    It is stopped between two micro-batches if it pauses within the next few.
+    """
     try:
-        while not query.awaitTermination(0.2):
-            progress = query.lastProgress
-            if progress and not any(state.numRowsTotal for state in progress.stateOperators):
+        while not query.awaitTermination(0.1):
+            reports = query.recentProgress[-_IDLE_BATCHES_BEFORE_INTERRUPT:]
+            idle = [not report.stateOperators[0].numRowsTotal for report in reports]
+            is_pausing = idle and idle[-1] and not query.status["isTriggerActive"]
+            if is_pausing or sum(idle) == _IDLE_BATCHES_BEFORE_INTERRUPT:
                 return
     finally:
         query.stop()
+
+
+def _session_rows(aggregated: DataFrame) -> DataFrame:
+    return aggregated.select(
+        "user_id",
+        F.unix_millis("session_window.start").alias("session_start_ms"),
+        F.unix_millis("session_window.end").alias("timeout_ms"),
+        "event_count",
+        "click_count",
+        F.col("last_event.page_id").alias("exit_page_id"),
+    )

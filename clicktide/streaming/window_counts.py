@@ -2,10 +2,11 @@
 
 An event is left out of a window if an earlier arrival, of any user or type, had already closed it.
 Each window is emitted once, when it closes. The rows do not depend on how the stream is cut into
-batches, and invalid records never move time.
+batches, and invalid records never move time. With ``wait_for_partitions``, time follows the slowest
+of those topic partitions, so that a stalled one delays the output instead of losing its events.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,13 @@ from clicktide.functions.events import is_click
 from clicktide.functions.messages import burst_alert_message, window_count_message
 from clicktide.functions.time import clamp_ms, floor_ms
 from clicktide.operators.counts import window_sums, with_window_bounds
-from clicktide.operators.lateness import closing_marks, is_closed, with_coarse_clock
+from clicktide.operators.lateness import (
+    clocked_arrivals,
+    closing_marks,
+    followed_times,
+    is_closed,
+    with_coarse_clock,
+)
 from clicktide.settings import (
     ALLOWED_DELAY_MS,
     BURST_RULE,
@@ -33,6 +40,7 @@ def start_window_count(
     job: StreamJob,
     window_ms: int = COUNT_WINDOW_MS,
     delay_ms: int = ALLOWED_DELAY_MS,
+    wait_for_partitions: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append each user's event count per tumbling event-time window."""
     require_positive(window_ms=window_ms)
@@ -41,7 +49,9 @@ def start_window_count(
         rows = with_window_bounds(closed, window_ms, F.col("count").alias("event_count"))
         return rows.withColumn("message", window_count_message())
 
-    return _start_counting(spark, job, F.lit(True), window_ms, window_ms, delay_ms, counts)
+    return _start_counting(
+        spark, job, F.lit(True), window_ms, window_ms, delay_ms, wait_for_partitions, counts
+    )
 
 
 def start_burst_alerts(
@@ -49,6 +59,7 @@ def start_burst_alerts(
     job: StreamJob,
     rule: BurstRule = BURST_RULE,
     delay_ms: int = ALLOWED_DELAY_MS,
+    wait_for_partitions: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append an alert for every sliding window in which a user clicks too often."""
 
@@ -57,7 +68,9 @@ def start_burst_alerts(
         rows = with_window_bounds(flagged, rule.window_ms, F.col("count").alias("click_count"))
         return rows.withColumn("message", burst_alert_message(rule.window_ms))
 
-    return _start_counting(spark, job, is_click(), rule.window_ms, rule.slide_ms, delay_ms, alerts)
+    return _start_counting(
+        spark, job, is_click(), rule.window_ms, rule.slide_ms, delay_ms, wait_for_partitions, alerts
+    )
 
 
 def _start_counting(
@@ -67,6 +80,7 @@ def _start_counting(
     window_ms: int,
     slide_ms: int,
     delay_ms: int,
+    wait_for_partitions: Sequence[int],
     report: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Count per user and window. The state is the clock and the counts in open windows.
@@ -76,6 +90,8 @@ def _start_counting(
     require_not_negative(delay_ms=delay_ms)
     marks_ms = closing_marks(window_ms, slide_ms, delay_ms)
     pane = floor_ms("event_time_ms", slide_ms).alias("pane_ms")
+    last_mark = (floor_ms(clamp_ms("clock_ms") - delay_ms, slide_ms) + delay_ms).alias("clock_ms")
+    one_event = F.lit(1).cast("bigint").alias("events")
 
     def closed(start_ms: Column | str, clock_ms: Column | str) -> Column:
         return is_closed(start_ms, clock_ms, window_ms + delay_ms)
@@ -84,12 +100,13 @@ def _start_counting(
         return F.when(~closed(start_ms, "clock_ms"), F.col("events"))
 
     def count_batch(batch: MicroBatch) -> None:
-        before, after = map(F.lit, batch.advance_clock())
-        arrivals = (
-            with_coarse_clock(batch.events, slide_ms, marks_ms, batch.size)
-            .where("is_counted")
-            .select("user_id", pane, "clock_ms", F.lit(1).cast("bigint").alias("events"))
-        )
+        clock = batch.advance_clock()
+        before, after = F.lit(clock.before), F.lit(clock.after)
+        if wait_for_partitions:
+            met = clocked_arrivals(batch.events, wait_for_partitions, clock.starts, batch.size).rows
+        else:
+            met = with_coarse_clock(batch.events, slide_ms, marks_ms, batch.size)
+        arrivals = met.where("is_counted").select("user_id", pane, last_mark, one_event)
         panes = batch.cache(
             batch.with_carried("open_panes", arrivals)
             .groupBy("user_id", "pane_ms", "clock_ms")
@@ -101,5 +118,6 @@ def _start_counting(
         batch.carry("open_panes", panes.where(~closed("pane_ms", after)))
 
     time_ms = clamp_ms("event_time_ms").alias("event_time_ms")
-    columns = ["arrival_seq", "user_id", time_ms, is_counted.alias("is_counted")]
-    return start_batches(read_for_batches(spark, job, columns), job, count_batch, "event_time_ms")
+    columns = ["arrival_seq", "topic_partition", "user_id", time_ms, is_counted.alias("is_counted")]
+    records = read_for_batches(spark, job, columns)
+    return start_batches(records, job, count_batch, followed_times(wait_for_partitions))

@@ -104,11 +104,13 @@ class StreamRig:
         self.job = StreamJob(str(self.topic), str(folder / "out"), str(folder / "state"), None)
         self._next_seq = 0
 
-    def deliver(self, *records: Event | str | None, received_ms: int = T0) -> None:
+    def deliver(
+        self, *records: Event | str | None, received_ms: int = T0, partition: int = 0
+    ) -> None:
         """Add one file of events or raw payloads; ``arrival_seq`` counts on from 0."""
         payloads = [item.payload() if isinstance(item, Event) else item for item in records]
         numbered = enumerate(payloads, start=self._next_seq)
-        values = [(seq, 0, None, payload, received_ms) for seq, payload in numbered]
+        values = [(seq, partition, None, payload, received_ms) for seq, payload in numbered]
         self.deliver_table(table(schemas.TOPIC, reversed(values)))
 
     def deliver_table(self, records: pa.Table) -> None:

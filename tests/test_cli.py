@@ -43,7 +43,8 @@ def test_a_stream_job_takes_its_rule_from_the_options(spark, tmp_path):
     rule = ["--window-ms", "1500", "--slide-ms", "1500", "--threshold", "1", "--delay-ms", "0"]
     cli.main(["stream", "burst-alerts", "--once", *rule, *locations(rig)])
 
-    assert rows(rig.output(), "message") == [("User u has clicked 2 times in the last 1.5 seconds.",)]
+    messages = rows(rig.output(), "message")
+    assert messages == [("User u has clicked 2 times in the last 1.5 seconds.",)]
 
 
 def test_published_history_runs_through_a_chosen_core_job(spark, awkward_dir, tmp_path):

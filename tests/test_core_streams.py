@@ -104,6 +104,26 @@ def test_a_user_is_forgotten_when_their_timer_fires(rig):
     assert rows(rig.carried("timers", 0), "user_id") == [("here",)]
 
 
+def test_a_stalled_partition_delays_windows_instead_of_losing_events(rig):
+    rig.deliver(Event("fast", 1_000), Event("fast", 200_000), partition=0)
+    rig.run(start_window_count, wait_for_partitions=[0, 1])
+    assert rows(rig.output()) == []
+
+    rig.deliver(Event("slow", 2_000), Event("slow", 65_000), Event("slow", 3_000), partition=1)
+    rig.run(start_window_count, wait_for_partitions=[0, 1])
+    assert rows(rig.output().drop("message")) == [("fast", 0, 60_000, 1), ("slow", 0, 60_000, 1)]
+
+
+def test_a_stalled_partition_causes_no_false_timeout(rig):
+    rig.deliver(Event("slow", 1_000), partition=1)
+    rig.deliver(Event("gone", 1_000), Event("fast", 200_000), partition=0)
+    rig.run(start_session_timers, wait_for_partitions=[0, 1])
+    rig.deliver(Event("slow", 20_000), Event("slow", 40_000), partition=1)
+    rig.run(start_session_timers, wait_for_partitions=[0, 1])
+
+    assert rows(rig.output().where("kind = 'timeout'"), "user_id", "time_ms") == [("gone", 31_000)]
+
+
 def test_invalid_records_are_set_aside_and_never_move_time(rig):
     future = Event(None, 10**9).payload()
     rig.deliver(future, '{"timestamp":1000000000,"x":1}')

@@ -122,8 +122,8 @@ def test_the_hourly_summary_stays_small_and_accurate_across_batches(spark, tmp_p
         rig.run(live_tables.start_heavy_users, capacity=capacity)
         rig.lose_last_commit()
 
-    ((counters,),) = rows(live_tables.hourly_summary_table(spark, rig.job.output).read(), "counters")
-    assert len(counters) <= capacity
+    (summary,) = live_tables.hourly_summary_table(spark, rig.job.output).read().collect()
+    assert len(summary.counters) <= capacity
     found = rows(live_tables.read_heavy_users(spark, rig.job.output, capacity))
     assert [user for _, user, _, _ in found] == ["heavy", "late"]
     for _, user, estimate, hour_events in found:

@@ -33,10 +33,10 @@ def test_the_coarse_clock_reaches_the_same_marks_as_the_true_one(spark, max_valu
 
     clocked = lateness.with_coarse_clock(events, 10, marks, max_values=max_values)
     pane = floor_ms("event_time_ms", 10)
-    reached = clocked.select("arrival_seq", *[lateness.is_closed(pane, "clock_ms", m) for m in marks])
+    reached = [lateness.is_closed(pane, "clock_ms", mark) for mark in marks]
 
     assert ("Broadcast" in physical_plan(clocked)) == is_broadcast
-    assert rows(reached) == [
+    assert rows(clocked.select("arrival_seq", *reached)) == [
         (n, *[any(seen >= time // 10 * 10 + mark for seen in times[:n]) for mark in marks])
         for n, time in enumerate(times)
     ]

@@ -11,7 +11,14 @@ from clicktide.plans import ingest_sql, streams_sql
 from clicktide.plans.common_sql import DECODED
 from clicktide.settings import MINUTE_MS
 from clicktide.sources import tables
-from clicktide.streaming import landing, live_tables, running_counts, shopping, timeouts, watermarked
+from clicktide.streaming import (
+    landing,
+    live_tables,
+    running_counts,
+    shopping,
+    timeouts,
+    watermarked,
+)
 from clicktide.streaming.batches import read_output
 from tests.support import T0, Event, StreamRig, assert_same_rows, frame, rows, run_sql
 
@@ -190,7 +197,8 @@ def test_sessions_time_out_by_the_wall_clock_while_the_topic_is_silent(rig):
     job = replace(rig.job, trigger_ms=200)
     timeouts.stop_when_all_idle(timeouts.start_idle_timeouts(rig.spark, job, gap_ms=500))
 
-    assert rows(rig.output(), "user_id", "event_count", "last_event_ms") == [("a", 2, 9), ("b", 1, 7)]
+    timed_out = rows(rig.output(), "user_id", "event_count", "last_event_ms")
+    assert timed_out == [("a", 2, 9), ("b", 1, 7)]
     assert rows(rig.output().selectExpr("timeout_ms - last_seen_ms")) == [(500,), (500,)]
 
 

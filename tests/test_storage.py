@@ -44,7 +44,7 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(table, pairs):
     assert rows(table.read()) == [("a", 2)]
 
 
-def test_compaction_keeps_the_rows_and_frees_only_what_this_run_wrote(spark, tmp_path, table, pairs):
+def test_compaction_keeps_the_rows_and_frees_only_its_own_folders(spark, tmp_path, table, pairs):
     KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(("first", 0)))
     for version in range(1, 7):
         table.upsert(pairs((f"k{version % 2}", version)))
