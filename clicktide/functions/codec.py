@@ -1,16 +1,20 @@
-r"""The message format: one JSON object per event.
+"""The message format: one JSON object per event.
 
     {"userId":"102","eventId":"7","eventType":"click","pageId":"home","timestamp":1742169857279}
 
 A payload is well-formed if it starts with a strict JSON object that has only these fields, no
 nested value and a usable timestamp. Trailing text is ignored and of a repeated field the last wins.
 
-Nearly all payloads are spelled exactly as above and are simply cut at their quotes. The rest go
-through Spark's JSON parser. That parser respells numbers and cannot tell a string from a nested
-value once both are text, so every scalar is first rewritten as a string, and real strings get a
-marker in front.
+Each payload takes the cheapest of three ways that is exact for it:
+
+- A *plain* one, spelled just as above, is cut at its quotes.
+- A *simple* one, with known fields of the expected types in any spelling, goes to ``from_json``.
+- For the rest that parser is too lenient: it respells numbers and cannot tell a string from a
+  nested value once both are text. So every scalar is first rewritten as a string, and real strings
+  get a marker in front.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +29,7 @@ TEXT_FIELDS = {
 }
 TIME_FIELD = "timestamp"
 MESSAGE_FIELDS = {**TEXT_FIELDS, "event_time_ms": TIME_FIELD}
+MESSAGE_SCHEMA = "userId string, eventId string, eventType string, pageId string, timestamp bigint"
 
 # Why a record is not a valid event. The first that applies is reported.
 NOT_OBJECT = "not_object"
@@ -34,18 +39,27 @@ NO_USER = "no_user"
 MALFORMED_REASONS = (NOT_OBJECT, UNKNOWN_FIELD, BAD_VALUE)
 REJECT_REASONS = (*MALFORMED_REASONS, NO_USER)
 
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
-_PLAIN_PAYLOAD = (
-    r"\A\{"
-    + "".join(f'"{name}":{_PLAIN_TEXT},' for name in TEXT_FIELDS.values())
-    + rf'"{TIME_FIELD}":[1-9][0-9]{{0,17}}\}}\z'
+_SPACE = r"[ \t\r\n]*+"
+_UNESCAPED = r'[^"\\\x00-\x1f]'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_SHORT_INTEGER = "(?:0|[1-9][0-9]{0,17})"
+
+_PLAIN_MEMBERS = "".join(f'"{name}":"{_UNESCAPED}*",' for name in TEXT_FIELDS.values())
+_PLAIN_PAYLOAD = rf'\A\{{{_PLAIN_MEMBERS}"{TIME_FIELD}":{_SHORT_INTEGER}\}}\z'
+
+_SIMPLE_MEMBER = (
+    f"{_SPACE}(?:"
+    f'"(?:{"|".join(TEXT_FIELDS.values())})"{_SPACE}:{_SPACE}"(?:{_UNESCAPED}++|{_ESCAPE})*+"|'
+    f'"(?:{"|".join(MESSAGE_FIELDS.values())})"{_SPACE}:{_SPACE}(?:{_SHORT_INTEGER}|null)'
+    f"){_SPACE}"
 )
+_SIMPLE_PAYLOAD = rf"\A{_SPACE}\{{{_SIMPLE_MEMBER}(?:,{_SIMPLE_MEMBER})*+\}}"
 
-_OBJECT_START = r'\A[ \t\r\n]*+\{[ \t\r\n]*+["}]'
+_OBJECT_START = rf'\A{_SPACE}\{{{_SPACE}["}}]'
 # A string that is never closed runs to the end, so nothing inside it is taken for a number.
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"?'
 _BARE_SCALAR = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false)"
-_END_OF_VALUE = r"(?=[ \t\r\n]*+[,}\]])"
+_END_OF_VALUE = rf"(?={_SPACE}[,}}\]])"
 _NUMBER_PARTS = r"\A(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)"
 _MARKER = "s"
 _PARSED = "_parsed"
@@ -73,14 +87,20 @@ def _parse_unless_plain() -> Column:
     """Generator of one row per payload: its parsed event, or null if it is spelled plainly.
 
     Filters cannot be pushed through a generator, so no later condition makes Spark parse the
-    payload again. For the same reason the tokens are bound once, as the only element of an array.
+    payload again. For the same reason a parser's result is bound once, as an array's only element.
     """
+
+    def bound(parsed: Column, to_event: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array(parsed), to_event)
+
     payload = F.col("payload")
-    parsed = F.transform(
-        F.array(_json_tokens(payload)), lambda tokens: _event_from_tokens(payload, tokens)
-    )
-    unless_plain = F.when(payload.rlike(_PLAIN_PAYLOAD), None).otherwise(parsed)
-    return F.explode_outer(unless_plain).alias(_PARSED)
+    simple = bound(F.from_json(payload, MESSAGE_SCHEMA), _event_from_message)
+    checked = bound(_json_tokens(payload), lambda tokens: _event_from_tokens(payload, tokens))
+    return F.explode_outer(
+        F.when(payload.rlike(_PLAIN_PAYLOAD), None)
+        .when(payload.rlike(_SIMPLE_PAYLOAD), simple)
+        .otherwise(checked)
+    ).alias(_PARSED)
 
 
 @cache
@@ -100,6 +120,14 @@ def _event_columns() -> tuple[Column, ...]:
     return (*fields, parsed["reason"].alias("reason"))
 
 
+def _event_from_message(message: Column) -> Column:
+    return F.struct(
+        *[message[name].alias(column) for column, name in TEXT_FIELDS.items()],
+        F.coalesce(message[TIME_FIELD], F.lit(0)).alias("event_time_ms"),
+        F.when(message[TEXT_FIELDS["user_id"]].isNull(), NO_USER).alias("reason"),
+    )
+
+
 def _json_tokens(payload: Column) -> Column:
     """Struct of each known field's value as text: strings marked, anything else as written.
 

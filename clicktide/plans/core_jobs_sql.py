@@ -67,7 +67,8 @@ closed AS (
 )
 SELECT user_id, window_start_ms, window_start_ms + 60000 AS window_end_ms, count(*) AS event_count,
     {_WINDOW_MESSAGE}
-FROM windowed JOIN closed USING (window_start_ms) WHERE arrival_seq < closed_by GROUP BY ALL"""
+FROM windowed JOIN closed USING (window_start_ms) WHERE arrival_seq < closed_by
+GROUP BY user_id, window_start_ms"""
 
 CLICK_BURST_ALERT_JOB = f"""
 WITH {TOPIC_EVENTS}, {CLOCKED}, {click_windows("clocked")} {_BURST_ALERTS}"""

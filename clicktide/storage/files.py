@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_local(spark: SparkSession, location: str) -> bool:
+    """Whether the location is reached as an ordinary, possibly mounted, file path."""
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, child(folder, "_SUCCESS"))

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -34,6 +34,14 @@ _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# On ordinary file paths the default manager starts several helper processes for every rename.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -79,7 +87,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, job: StreamJob) -> Stre
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(job.trigger_ms))
-    with _stream_settings(spark):
+    # The number of state partitions is fixed for the life of a checkpoint and is not coalesced.
+    partitions = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+    if files.is_local(spark, job.checkpoint):
+        defaults |= _LOCAL_CHECKPOINT_SETTINGS
+    with _unless_set(spark, defaults):
         return writer.option("checkpointLocation", job.checkpoint).start()
 
 
@@ -109,15 +122,9 @@ def rejected_counts(query: StreamingQuery) -> Counter:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not stay changed."""
-    # The number of state partitions is fixed for the life of a checkpoint and is not coalesced.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {
-        key: value
-        for key, value in (_STREAM_SETTINGS | partitions).items()
-        if spark.conf.get(key, None) is None
-    }
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -107,7 +107,8 @@ def start_closed_sessions(
     events = with_watermark(read_events(spark, job).where(has_time()), delay_ms)
     closed = by_session(events, gap_ms).agg(
         F.count("*").alias("event_count"),
-        F.count_if(is_click()).alias("click_count"),
+        # A second count would get the same name in the state, and could not be read from there.
+        F.sum(is_click().cast("int")).alias("click_count"),
         F.max(F.struct("event_time_ms", "arrival_seq", "page_id")).alias("last_event"),
     )
     return start_appending(_session_rows(closed), job)
@@ -115,11 +116,9 @@ def start_closed_sessions(
 
 def read_open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The sessions that are open in the state of a job from :func:`start_closed_sessions`."""
-    # Spark keeps an aggregate's keys and then its running values, in the order given.
     state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return _session_rows(
-        state.toDF("user_id", "session_window", "event_count", "click_count", "last_event")
-    )
+    by_function = {"count": "event_count", "sum": "click_count", "max": "last_event"}
+    return _session_rows(state.withColumnsRenamed(by_function))
 
 
 def start_idle_timeouts(

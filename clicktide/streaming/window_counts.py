@@ -83,15 +83,13 @@ def _start_counting(
     wait_for_partitions: Sequence[int],
     report: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Count per user and window. The state is the clock and the counts in open windows.
+    """Count per user and window. The state is the clock and the counts in panes of open windows.
 
-    Events are counted by the pane they lie in and the clock they met before anything is shuffled.
+    A window that is open when a batch ends was open for all its events. So carried counts need
+    not remember the clock that they met.
     """
     require_not_negative(delay_ms=delay_ms)
     marks_ms = closing_marks(window_ms, slide_ms, delay_ms)
-    pane = floor_ms("event_time_ms", slide_ms).alias("pane_ms")
-    last_mark = (floor_ms(clamp_ms("clock_ms") - delay_ms, slide_ms) + delay_ms).alias("clock_ms")
-    one_event = F.lit(1).cast("bigint").alias("events")
 
     def closed(start_ms: Column | str, clock_ms: Column | str) -> Column:
         return is_closed(start_ms, clock_ms, window_ms + delay_ms)
@@ -99,6 +97,15 @@ def _start_counting(
     def on_time(start_ms: Column) -> Column:
         return F.when(~closed(start_ms, "clock_ms"), F.col("events"))
 
+    def in_panes(batch: MicroBatch, events: DataFrame, clock_ms: Column) -> DataFrame:
+        counted = events.where("is_counted").select(
+            "user_id",
+            floor_ms("event_time_ms", slide_ms).alias("pane_ms"),
+            clock_ms.cast("bigint").alias("clock_ms"),
+            F.lit(1).cast("bigint").alias("events"),
+        )
+        return batch.with_carried("open_panes", counted)
+
     def count_batch(batch: MicroBatch) -> None:
         clock = batch.advance_clock()
         before, after = F.lit(clock.before), F.lit(clock.after)
@@ -106,16 +113,18 @@ def _start_counting(
             met = clocked_arrivals(batch.events, wait_for_partitions, clock.starts, batch.size).rows
         else:
             met = with_coarse_clock(batch.events, slide_ms, marks_ms, batch.size)
-        arrivals = met.where("is_counted").select("user_id", pane, last_mark, one_event)
-        panes = batch.cache(
-            batch.with_carried("open_panes", arrivals)
-            .groupBy("user_id", "pane_ms", "clock_ms")
-            .agg(F.sum("events").alias("events"))
-        )
+
+        panes = in_panes(batch, met, F.col("clock_ms"))
         counts = window_sums(panes, "pane_ms", window_ms, slide_ms, count=on_time)
         closes_now = closed("window_start_ms", after) & ~closed("window_start_ms", before)
         batch.emit(report(counts.where(closes_now)))
-        batch.carry("open_panes", panes.where(~closed("pane_ms", after)))
+        batch.carry(
+            "open_panes",
+            in_panes(batch, batch.events, F.lit(None))
+            .where(~closed("pane_ms", after))
+            .groupBy("user_id", "pane_ms", "clock_ms")
+            .agg(F.sum("events").alias("events")),
+        )
 
     time_ms = clamp_ms("event_time_ms").alias("event_time_ms")
     columns = ["arrival_seq", "topic_partition", "user_id", time_ms, is_counted.alias("is_counted")]

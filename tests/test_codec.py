@@ -16,6 +16,7 @@ from tests.support import T0, Event, archive, frame, rows
 VALID = {
     Event("u", 5, "click", "p", "e").payload(): ("u", "e", "click", "p", 5),
     Event("a:b}", 5, "", "{x}", ",").payload(): ("a:b}", ",", "", "{x}", 5),
+    '{"pageId": "a\\tb\\u00e9", "userId": 70, "timestamp": 0}': ("70", None, None, "a\tbé", 0),
     '{"userId":""}': ("", None, None, None, 0),
     ' \n{ "timestamp" : -7 ,\t"userId" : "u" } and more': ("u", None, None, None, -7),
     '{"userId":1.50,"eventId":1E3,"eventType":true,"pageId":-0}': ("1.50", "1E3", "true", "-0", 0),
