@@ -46,15 +46,11 @@ def received_ms() -> Column:
     return F.unix_millis("received_at")
 
 
-def clamp_ms(time_ms: Column | str) -> Column:
-    """The time, kept within 285,000 years of 1970 so that a broken clock cannot stop a job."""
-    time_ms, limit = as_column(time_ms), _TIMESTAMP_LIMIT_MS
-    return F.when(time_ms > limit, limit).when(time_ms < -limit, -limit).otherwise(time_ms)
-
-
-def to_timestamp(time_ms: Column | str) -> Column:
-    """The clamped time as a timestamp."""
-    return F.timestamp_millis(clamp_ms(time_ms))
+def clamped_time_ms() -> Column:
+    """``event_time_ms``, kept within 285,000 years of 1970 so that no broken clock stops a job."""
+    time_ms, limit = F.col("event_time_ms"), _TIMESTAMP_LIMIT_MS
+    clamped = F.when(time_ms > limit, limit).when(time_ms < -limit, -limit).otherwise(time_ms)
+    return clamped.alias("event_time_ms")
 
 
 def interval(duration_ms: int) -> str:

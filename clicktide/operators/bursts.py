@@ -22,6 +22,7 @@ from clicktide.operators.counts import (
     with_window_bounds,
 )
 from clicktide.operators.enrichment import AUTOMATED, HUMAN, with_section
+from clicktide.operators.slicing import salt_heavy_keys
 from clicktide.settings import BURST_RULE, MINUTE_MS, BurstRule, require_positive
 
 # Trailing counts are computed in blocks of this many window lengths.
@@ -142,7 +143,8 @@ def trailing_bursts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
     the work on a busy user is spread over many tasks.
     """
     time_ms, block_ms = F.col("event_time_ms"), rule.window_ms * _WINDOWS_PER_BLOCK
-    clicks = of_type(events, CLICK).select("arrival_seq", "user_id", "event_time_ms")
+    instant = ["user_id", "event_time_ms"]
+    clicks = salt_heavy_keys(of_type(events, CLICK).select("arrival_seq", *instant), instant)
     blocks = F.sequence(
         floor_ms(time_ms - rule.window_ms, block_ms),
         floor_ms(time_ms + rule.window_ms, block_ms),
@@ -156,7 +158,7 @@ def trailing_bursts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
         for offset in range(0, rule.window_ms, rule.slide_ms)
     ]
     crowded = (
-        clicks.groupBy("user_id", "event_time_ms")
+        clicks.groupBy(*instant, "salt")
         .agg(F.count("*").alias("clicks"))
         .select("*", pane_of(rule), F.explode(blocks).alias("block_ms"))
         .withColumn("trailing_count", sum_between("clicks", by_time, 1 - rule.window_ms, 0))
@@ -164,8 +166,37 @@ def trailing_bursts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
         .where(F.col("block_ms") == floor_ms(time_ms, block_ms))
         .where(F.col("trailing_count") > rule.threshold)
     )
-    return clicks.join(crowded, ["user_id", "event_time_ms"]).select(
-        "arrival_seq", "user_id", "event_time_ms", "trailing_count", "in_flagged_window"
+    return clicks.join(crowded, [*instant, "salt"]).select(
+        "arrival_seq", *instant, "trailing_count", "in_flagged_window"
+    )
+
+
+def after_alerts(
+    events: DataFrame, alerts: DataFrame, lookback_ms: int, slide_ms: int = BURST_RULE.slide_ms
+) -> DataFrame:
+    """The events that come at most ``lookback_ms`` after the end of one of their user's alerts.
+
+    Each gets the ``alert_count`` and the ``last_alert_end_ms``. A join on the user would pair every
+    alert with every event of a busy one. But alerts end on the grid of slides, and ``lookback_ms``
+    is a multiple of the slide, so all events between two grid points see the same alerts. Those
+    are counted once, for a ``moment_ms`` that stands for all these events.
+    """
+    time_ms, moment = F.col("event_time_ms"), ["user_id", "moment_ms"]
+    placed = events.withColumn("moment_ms", F.least(time_ms, floor_ms(time_ms, slide_ms) + 1))
+    salted = salt_heavy_keys(placed, moment)
+    ends = alerts.select("user_id", F.col("window_end_ms").alias("moment_ms"), "window_end_ms")
+    by_time = Window.partitionBy("user_id").orderBy("moment_ms")
+    is_alert = F.col("window_end_ms").isNotNull()
+    recent = (
+        salted.select(*moment, "salt")
+        .distinct()
+        .unionByName(ends, allowMissingColumns=True)
+        .withColumn("alert_count", sum_between(is_alert.cast("int"), by_time, -lookback_ms, 0))
+        .withColumn("last_alert_end_ms", F.max("window_end_ms").over(by_time))
+        .where(~is_alert & (F.col("alert_count") > 0))
+    )
+    return salted.join(recent, [*moment, "salt"]).select(
+        *events.columns, "alert_count", "last_alert_end_ms"
     )
 
 

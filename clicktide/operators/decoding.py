@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clicktide.functions import codec
 from clicktide.schemas import EVENT_FIELDS
 
+EVENT_COLUMNS = ("arrival_seq", *EVENT_FIELDS, "topic_partition", "received_at")
 REJECT_COLUMNS = (
     "arrival_seq",
     "topic_partition",
@@ -49,9 +50,7 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def valid_events(decoded: DataFrame) -> DataFrame:
     """The valid events among decoded records, with where and when each arrived."""
-    return decoded.where(is_valid()).select(
-        "arrival_seq", *EVENT_FIELDS, "topic_partition", "received_at"
-    )
+    return decoded.where(is_valid()).select(*EVENT_COLUMNS)
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:

@@ -78,12 +78,12 @@ def deduplicate(events: DataFrame) -> DataFrame:
 def event_id_collisions(events: DataFrame) -> DataFrame:
     """The event ids that different events carry. Identical copies are no collision.
 
-    A first pass over the ids alone finds those that repeat; only their rows are compared.
+    A first pass over the ids' hashes finds those that repeat; only their rows are compared.
     """
-    counts = events.groupBy("event_id").count()
-    repeated = materialize(counts.where(F.col("count") > 1).select("event_id"))
+    hashed = events.where(F.col("event_id").isNotNull()).withColumn("hash", F.xxhash64("event_id"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        deduplicate(events.join(repeated, "event_id", "left_semi"))
+        deduplicate(hashed.join(repeated, "hash", "left_semi"))
         .groupBy("event_id")
         .agg(
             F.sum("copy_count").alias("row_count"),

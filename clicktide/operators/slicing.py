@@ -73,6 +73,14 @@ def slice_heavy_keys(
     return sliced.select(*rows.columns, number.alias(SLICE))
 
 
+def salt_heavy_keys(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``salt`` that divides each heavy key's events by arrival; it is 0 for other keys."""
+    sliced = slice_heavy_keys(events, keys, ["arrival_seq"])
+    if sliced is None:
+        return events.withColumn("salt", F.lit(0))
+    return sliced.withColumn("salt", F.zeroifnull(SLICE)).drop(SLICE)
+
+
 def _slice_count(spark: SparkSession, row_count: int) -> int:
     return min(
         int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,

@@ -9,11 +9,13 @@ Batch *n* reads only what batch *n - 1* saved and writes only folders that carry
 Replaying it after a failure therefore gives the same rows in the same place.
 """
 
+from __future__ import annotations
+
 import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,11 +57,11 @@ class MicroBatch:
 
     events: DataFrame
     size: int
-    latest_times: Sequence[int | None]
     number: int
     job: StreamJob
     own_folders: OwnFolders
     cleanup: ExitStack
+    clock: Clock | None = None
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the batch ends."""
@@ -81,16 +83,16 @@ class MicroBatch:
         """Save state for the next batch. Whatever is not among the rows is forgotten."""
         rows.write.parquet(self._new_state_folder(name), mode="overwrite")
 
-    def advance_clock(self) -> Clock:
-        """Move the stream's clock up to the greatest times in this batch."""
-        spark, starts = self.events.sparkSession, [None] * len(self.latest_times)
+    def with_clock(self, latest_times: Sequence[int | None]) -> MicroBatch:
+        """This batch with the stream's ``clock``, moved up to the batch's greatest times."""
+        spark, starts = self.events.sparkSession, [None] * len(latest_times)
         if self.number > 0:
             saved = child(self._state_folder("clock", self.number - 1), _CLOCK_FILE)
             starts = json.loads(read_text(spark, saved))
-        pairs = zip(starts, self.latest_times, strict=True)
+        pairs = zip(starts, latest_times, strict=True)
         ends = [max(set(pair) - {None}, default=None) for pair in pairs]
         write_text(spark, child(self._new_state_folder("clock"), _CLOCK_FILE), json.dumps(ends))
-        return Clock(starts, ends)
+        return replace(self, clock=Clock(starts, ends))
 
     def _new_state_folder(self, name: str) -> str:
         # The previous batch is committed, so no replay can need the state that it started from.
@@ -127,7 +129,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Set each micro-batch's invalid records aside and pass its events to ``process``.
 
-    The ``times`` of the valid events move the stream's clock.
+    If ``times`` are given, the batch has a clock that the valid events move.
     """
     own_folders = OwnFolders(records.sparkSession)
     is_event = F.col("rejected").isNull()
@@ -142,7 +144,8 @@ def start_batches(
             if rejected_count:
                 rejected.write.parquet(batch_folder(job.quarantine, number), mode="overwrite")
                 log.info("Batch %d: %d records went to %s", number, rejected_count, job.quarantine)
-            process(MicroBatch(events, size, latest_times, number, job, own_folders, cleanup))
+            batch = MicroBatch(events, size, number, job, own_folders, cleanup)
+            process(batch.with_clock(latest_times) if times else batch)
 
     writer = records.writeStream.outputMode(output_mode).foreachBatch(run)
     return start(records.sparkSession, writer, job)

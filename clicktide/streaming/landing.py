@@ -1,64 +1,61 @@
-"""Land the short-lived topic in dated tables: one of valid events and a quarantine."""
+"""Land the short-lived topic in dated tables: one of valid events and a quarantine.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Both lie in the job's output folder and are committed together by Spark's file sink::
+
+    destination=events/partition_date=2025-03-17/
+    destination=quarantine/partition_date=2025-03-17/
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.time import received_ms, utc_date
+from clicktide.functions.time import clamped_time_ms, received_ms, utc_date
+from clicktide.operators.decoding import EVENT_COLUMNS, REJECT_COLUMNS, is_valid
 from clicktide.schemas import EVENT_FIELDS
-from clicktide.storage import files
-from clicktide.streaming.batches import read_for_batches, read_output, split_batch
-from clicktide.streaming.runtime import StreamJob, start
+from clicktide.streaming.runtime import StreamJob, read_records, start_appending
 
 EVENTS = "events"
 QUARANTINE = "quarantine"
 
+_COLUMNS = {EVENTS: EVENT_COLUMNS, QUARANTINE: REJECT_COLUMNS}
+
 
 def start_landing(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Append every record to ``events``, by UTC date of event time, or else to ``quarantine``.
 
     The quarantine keeps the raw record and the reason, by UTC date of arrival. Nothing is dropped
-    as late or repeated. Within a date each micro-batch has a folder of its own, which a replay of
-    that batch replaces.
+    as late or repeated, and nothing is shuffled.
     """
-
-    def append(rows: DataFrame, destination: str, time_ms: Column, batch_number: int) -> None:
-        (
-            rows.withColumns({"partition_date": utc_date(time_ms), "batch_id": F.lit(batch_number)})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("partition_date", "batch_id")
-            .parquet(files.child(job.output, destination))
-        )
-
-    def land(records: DataFrame, batch_number: int) -> None:
-        events, rejected = split_batch(records.persist())
-        try:
-            append(events, EVENTS, F.col("event_time_ms"), batch_number)
-            append(rejected, QUARANTINE, received_ms(), batch_number)
-        finally:
-            records.unpersist()
-
-    columns = ["arrival_seq", *EVENT_FIELDS, "topic_partition", "received_at"]
-    return start(spark, read_for_batches(spark, job, columns).writeStream.foreachBatch(land), job)
+    time_ms = F.when(is_valid(), clamped_time_ms()).otherwise(received_ms())
+    routed = read_records(spark, job).select(
+        F.when(is_valid(), EVENTS).otherwise(QUARANTINE).alias("destination"),
+        utc_date(time_ms).alias("partition_date"),
+        "arrival_seq",
+        "topic_partition",
+        "received_at",
+        *[F.when(is_valid(), F.col(name)).alias(name) for name in EVENT_FIELDS],
+        *[F.when(~is_valid(), F.col(name)).alias(name) for name in ("message_key", "payload")],
+        "reason",
+    )
+    return start_appending(routed, job, partition_by=["destination", "partition_date"])
 
 
 def read_landed(spark: SparkSession, folder: str, destination: str = EVENTS) -> DataFrame:
     """The landed events, which every batch operator accepts, or the quarantine."""
-    return read_output(spark, files.child(folder, destination))
+    landed = spark.read.parquet(folder).where(F.col("destination") == destination)
+    return landed.select(*_COLUMNS[destination], "partition_date")
 
 
 def landing_inventory(spark: SparkSession, folder: str, sequence_type: str = "bigint") -> DataFrame:
-    """How many records each destination holds per date, and their range of ``arrival_seq``."""
-    reader = spark.read.schema(f"arrival_seq {sequence_type}, partition_date date")
-    events, quarantine = (
-        reader.parquet(files.child(folder, name)).select(
-            F.lit(name).alias("destination"), "partition_date", "arrival_seq"
-        )
-        for name in (EVENTS, QUARANTINE)
-    )
+    """How many records each destination holds per date, and their range of ``arrival_seq``.
+
+    For records that came from a broker, ``sequence_type`` is ``decimal(38,0)``.
+    """
+    schema = f"arrival_seq {sequence_type}, destination string, partition_date date"
     return (
-        events.union(quarantine)
+        spark.read.schema(schema)
+        .parquet(folder)
         .groupBy("destination", "partition_date")
         .agg(
             F.count("*").alias("row_count"),

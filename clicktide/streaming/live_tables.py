@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.time import floor_ms, received_ms
+from clicktide.functions.time import clamped_time_ms, floor_ms, received_ms
 from clicktide.operators import sketches
 from clicktide.operators.lateness import is_closed
 from clicktide.settings import ALLOWED_DELAY_MS, COUNT_WINDOW_MS, require_positive
@@ -67,7 +67,7 @@ def start_live_counts(
     is_delayed = is_closed("window_start_ms", received_ms(), window_ms + delay_ms)
     counts = (
         read_events(spark, job)
-        .withColumn("window_start_ms", floor_ms("event_time_ms", window_ms))
+        .withColumn("window_start_ms", floor_ms(clamped_time_ms(), window_ms))
         .groupBy("user_id", "window_start_ms")
         .agg(F.count("*").alias("event_count"), F.count_if(is_delayed).alias("delayed_count"))
     )

@@ -70,7 +70,6 @@ def start_expiring_count(
     received_us = F.col("received_us")
 
     def count_events(batch: MicroBatch) -> None:
-        clock = batch.advance_clock()
         # A carried user enters as one earlier event that weighs as much as their count.
         rows = batch.with_carried(
             "counts",
@@ -92,7 +91,8 @@ def start_expiring_count(
             )
         )
         batch.emit(counted.where("is_new").select("arrival_seq", "user_id", "event_count"))
-        is_recent = F.lit(clock.after) - received_us <= (idle_ms + clock_slack_ms) * _MICROS_PER_MS
+        idle_us = F.lit(batch.clock.after) - received_us
+        is_recent = idle_us <= (idle_ms + clock_slack_ms) * _MICROS_PER_MS
         batch.carry(
             "counts",
             counted.where(F.col("next_seq").isNull() & is_recent)

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,16 +22,22 @@ log = logging.getLogger(__name__)
 # Name of the observed metric in which every progress report counts rejected records by reason.
 REJECTED_METRIC = "rejected_records"
 
+# Whether progress reports count the rows in the state, at the price of a lookup for every write.
+COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # Applied to a job when it starts, unless the session sets them.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_STATE_ROWS_SETTING: "false",
     # Merge sessions before the shuffle, so a busy user's events do not all travel to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Let a small cached batch shrink to few partitions, and so to few output files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On ordinary file paths the default manager starts several helper processes for every rename.
@@ -92,14 +98,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, job: StreamJob) -> Stre
     defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}
     if files.is_local(spark, job.checkpoint):
         defaults |= _LOCAL_CHECKPOINT_SETTINGS
-    with _unless_set(spark, defaults):
+    with unless_set(spark, defaults):
         return writer.option("checkpointLocation", job.checkpoint).start()
 
 
-def start_appending(rows: DataFrame, job: StreamJob) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, job: StreamJob, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream's rows to the job's output folder, each exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", job.output)
-    return start(rows.sparkSession, writer, job)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    return start(rows.sparkSession, writer.option("path", job.output), job)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -122,8 +130,8 @@ def rejected_counts(query: StreamingQuery) -> Counter:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need not stay changed."""
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks, for as long as a stream needs to copy them."""
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

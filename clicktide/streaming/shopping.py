@@ -1,20 +1,20 @@
 """Stream jobs about buying: baskets that are left behind, and payments that follow a burst."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import has_time, is_click
-from clicktide.functions.time import floor_ms, interval
+from clicktide.functions.time import clamped_time_ms
+from clicktide.operators.bursts import after_alerts
 from clicktide.operators.enrichment import BASKET, PAYMENT, with_section
+from clicktide.operators.lateness import followed_times
+from clicktide.operators.timers import has_expired
 from clicktide.settings import ALLOWED_DELAY_MS, BURST_RULE, MINUTE_MS, BurstRule
+from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches
 from clicktide.streaming.runtime import StreamJob, read_events, start_appending
-from clicktide.streaming.watermarked import (
-    burst_windows,
-    by_session,
-    keep_after_watermark,
-    with_watermark,
-)
+from clicktide.streaming.watermarked import by_session, keep_after_watermark, with_watermark
+from clicktide.streaming.window_counts import WindowCounter
 
 
 def start_abandoned_baskets(
@@ -55,55 +55,40 @@ def start_payments_after_burst(
 ) -> StreamingQuery:
     """Append each payment-page event that comes at most ``lookback_ms`` after a burst ended.
 
-    Joining on the user alone would pair every alert with every payment of a busy user. Instead the
-    alerts are summed up for each tick of the window grid, and a payment joins the one summary of
-    the tick before it.
+    A payment waits until the watermark has passed it, because by then all alerts before it are
+    known. One that an earlier batch's watermark had passed is dropped as late. The state is the
+    open click windows, the waiting payments and the alerts that are still within reach. A
+    stream-stream join could not spread the payments of one user and moment over several tasks.
     """
     if lookback_ms % rule.slide_ms:
         raise ValueError("lookback_ms must be a multiple of the rule's slide_ms")
-    timed = read_events(spark, job).where(has_time())
-    events = with_watermark(with_section(timed, pages), delay_ms)
+    counter = WindowCounter(rule.window_ms, rule.slide_ms, delay_ms)
 
-    lookback = F.window("window", interval(lookback_ms + rule.slide_ms), interval(rule.slide_ms))
-    recent_alerts = (
-        burst_windows(keep_after_watermark(events, is_click()), rule)
-        .withColumn("alert_end_ms", F.unix_millis("window.end"))
-        .groupBy("user_id", lookback)
-        .agg(
-            F.count("*").alias("alerts"),
-            F.min("alert_end_ms").alias("first_alert_end_ms"),
-            F.max("alert_end_ms").alias("last_alert_end_ms"),
+    def is_passed(time_ms: Column | str, clock_ms: int | None) -> Column:
+        return has_expired(time_ms, F.lit(clock_ms), delay_ms)
+
+    def report_payments(batch: MicroBatch) -> None:
+        new_alerts = (
+            counter.advance(batch)
+            .where(F.col("count") > rule.threshold)
+            .select("user_id", (F.col("window_start_ms") + rule.window_ms).alias("window_end_ms"))
         )
-        .select(
-            F.col("user_id").alias("alert_user_id"),
-            F.unix_millis("window.end").alias("tick_ms"),
-            F.window_time("window").alias("tick_time"),
-            "alerts",
-            "first_alert_end_ms",
-            "last_alert_end_ms",
+        new_payments = (
+            with_section(batch.events.where(has_time()), pages)
+            .where(F.col("page_section") == PAYMENT)
+            .where(~is_passed("event_time_ms", batch.clock.before))
+            .select("arrival_seq", "user_id", "event_time_ms")
         )
-    )
-    # A window of one millisecond holds each payment back until the watermark has passed it.
-    payments = (
-        keep_after_watermark(events, F.col("page_section") == PAYMENT)
-        .groupBy("arrival_seq", "user_id", F.window("event_time", interval(1)))
-        .agg(F.max("event_time_ms").alias("event_time_ms"))
-        .withColumn("paid_time", F.window_time("window"))
-        .drop("window")
-    )
-    # The time range repeats what the tick says, in the form that lets Spark expire join state.
-    next_tick_time = F.col("tick_time") + F.expr(f"INTERVAL {interval(rule.slide_ms)}")
-    same_tick = [
-        F.col("user_id") == F.col("alert_user_id"),
-        floor_ms("event_time_ms", rule.slide_ms) == F.col("tick_ms"),
-        F.col("paid_time").between(F.col("tick_time"), next_tick_time),
-    ]
-    # Only the oldest alert of a tick can be out of reach for a payment after that tick.
-    too_old = F.col("first_alert_end_ms") < F.col("event_time_ms") - lookback_ms
-    reported = (
-        payments.join(recent_alerts, same_tick)
-        .withColumn("alert_count", F.col("alerts") - too_old.cast("int"))
-        .where(F.col("alert_count") > 0)
-        .select("arrival_seq", "user_id", "event_time_ms", "alert_count", "last_alert_end_ms")
-    )
-    return start_appending(reported, job)
+        alerts = batch.cache(batch.with_carried("alerts", new_alerts))
+        payments = batch.cache(batch.with_carried("payments", new_payments))
+
+        is_due = is_passed("event_time_ms", batch.clock.after)
+        is_out_of_reach = is_passed(F.col("window_end_ms") + lookback_ms, batch.clock.after)
+        batch.emit(after_alerts(payments.where(is_due), alerts, lookback_ms, rule.slide_ms))
+        batch.carry("payments", payments.where(~is_due))
+        batch.carry("alerts", alerts.where(~is_out_of_reach))
+
+    is_counted = (is_click() & has_time()).alias("is_counted")
+    columns = ["arrival_seq", "user_id", "page_id", clamped_time_ms(), is_counted]
+    records = read_for_batches(spark, job, columns)
+    return start_batches(records, job, report_payments, followed_times())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import has_time, has_user, is_click
 from clicktide.functions.messages import session_message
-from clicktide.functions.time import interval
+from clicktide.functions.time import clamped_time_ms, interval
 from clicktide.operators import sessions, timers
 from clicktide.operators.lateness import clocked_arrivals, followed_times, is_closed
 from clicktide.settings import (
@@ -18,7 +18,13 @@ from clicktide.settings import (
     require_positive,
 )
 from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches
-from clicktide.streaming.runtime import StreamJob, read_events, start_appending
+from clicktide.streaming.runtime import (
+    COUNT_STATE_ROWS_SETTING,
+    StreamJob,
+    read_events,
+    start_appending,
+    unless_set,
+)
 from clicktide.streaming.watermarked import by_session, keep_after_watermark, with_watermark
 
 _IDLE_BATCHES_BEFORE_INTERRUPT = 3
@@ -41,7 +47,7 @@ def start_session_timers(
     require_not_negative(delay_ms=delay_ms)
 
     def run_timers(batch: MicroBatch) -> None:
-        clock = batch.advance_clock()
+        clock = batch.clock
         clocked = clocked_arrivals(batch.events, wait_for_partitions, clock.starts, batch.size)
         arrivals = (
             timers.link_arrivals(clocked.drop("topic_partition"))
@@ -77,7 +83,7 @@ def start_session_timeouts(
     require_not_negative(delay_ms=delay_ms)
 
     def close_sessions(batch: MicroBatch) -> None:
-        clock = batch.advance_clock()
+        clock = batch.clock
         before, after = (F.lit(max(time or 0, delay_ms)) for time in (clock.before, clock.after))
         kept = batch.events.where(~is_closed("event_time_ms", before, gap_ms + delay_ms))
         cells = sessions.time_spans(kept, [sessions.cell_of(gap_ms)]).drop("cell_ms")
@@ -93,7 +99,7 @@ def start_session_timeouts(
             ),
         )
 
-    records = read_for_batches(spark, job, ["user_id", "event_time_ms"])
+    records = read_for_batches(spark, job, ["user_id", clamped_time_ms()])
     return start_batches(records, job, close_sessions, followed_times())
 
 
@@ -151,7 +157,8 @@ def start_idle_timeouts(
         (timeout_ms - gap_ms).alias("last_seen_ms"),
         timeout_ms.alias("timeout_ms"),
     )
-    return start_appending(rows, job)
+    with unless_set(spark, {COUNT_STATE_ROWS_SETTING: "true"}):
+        return start_appending(rows, job)
 
 
 def stop_when_all_idle(query: StreamingQuery) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import has_time, is_click
-from clicktide.functions.time import interval, to_timestamp
+from clicktide.functions.time import clamped_time_ms, interval
 from clicktide.operators.counts import with_window_bounds
 from clicktide.operators.enrichment import UNKNOWN_SECTION, with_section
 from clicktide.schemas import EVENT_FIELDS
@@ -19,7 +19,7 @@ from clicktide.streaming.runtime import StreamJob, read_events, start_appending
 
 def with_watermark(events: DataFrame, delay_ms: int = ALLOWED_DELAY_MS) -> DataFrame:
     """Add the ``event_time`` timestamp and a watermark that trails it."""
-    timed = events.withColumn("event_time", to_timestamp("event_time_ms"))
+    timed = events.withColumn("event_time", F.timestamp_millis(clamped_time_ms()))
     return timed.withWatermark("event_time", interval(delay_ms))
 
 

@@ -7,6 +7,7 @@ of those topic partitions, so that a stalled one delays the output instead of lo
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import is_click
 from clicktide.functions.messages import burst_alert_message, window_count_message
-from clicktide.functions.time import clamp_ms, floor_ms
+from clicktide.functions.time import clamped_time_ms, floor_ms
+from clicktide.operators import lateness
 from clicktide.operators.counts import window_sums, with_window_bounds
-from clicktide.operators.lateness import (
-    clocked_arrivals,
-    closing_marks,
-    followed_times,
-    is_closed,
-    with_coarse_clock,
-)
 from clicktide.settings import (
     ALLOWED_DELAY_MS,
     BURST_RULE,
@@ -35,6 +30,57 @@ from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batc
 from clicktide.streaming.runtime import StreamJob
 
 
+@dataclass(frozen=True)
+class WindowCounter:
+    """Counts the events marked ``is_counted`` per user and window, across micro-batches."""
+
+    window_ms: int
+    slide_ms: int
+    delay_ms: int
+
+    def __post_init__(self) -> None:
+        require_positive(window_ms=self.window_ms, slide_ms=self.slide_ms)
+        require_not_negative(delay_ms=self.delay_ms)
+
+    def advance(self, batch: MicroBatch, clocked: DataFrame | None = None) -> DataFrame:
+        """Carry the windows that stay open, and return the ``count`` of those that close now.
+
+        ``clocked`` holds the batch's events with the ``clock_ms`` that each met. Without it, an
+        event is late only for the windows that an earlier batch has closed.
+        """
+        # A window that is open after the batch was open for all its events, whatever they met.
+        unclocked = batch.events.withColumn("clock_ms", F.lit(None).cast("bigint"))
+        before, after = F.lit(batch.clock.before), F.lit(batch.clock.after)
+        batch.carry(
+            "open_panes",
+            self._in_panes(batch, unclocked)
+            .where(~self._is_closed("pane_ms", after))
+            .groupBy("user_id", "pane_ms", "clock_ms")
+            .agg(F.sum("events").alias("events")),
+        )
+        counts = window_sums(
+            self._in_panes(batch, unclocked if clocked is None else clocked),
+            "pane_ms",
+            self.window_ms,
+            self.slide_ms,
+            count=lambda start_ms: F.when(~self._is_closed(start_ms, "clock_ms"), F.col("events")),
+        )
+        start_ms = F.col("window_start_ms")
+        return counts.where(self._is_closed(start_ms, after) & ~self._is_closed(start_ms, before))
+
+    def _is_closed(self, start_ms: Column | str, clock_ms: Column | str) -> Column:
+        return lateness.is_closed(start_ms, clock_ms, self.window_ms + self.delay_ms)
+
+    def _in_panes(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
+        counted = events.where("is_counted").select(
+            "user_id",
+            floor_ms("event_time_ms", self.slide_ms).alias("pane_ms"),
+            "clock_ms",
+            F.lit(1).cast("bigint").alias("events"),
+        )
+        return batch.with_carried("open_panes", counted)
+
+
 def start_window_count(
     spark: SparkSession,
     job: StreamJob,
@@ -43,15 +89,13 @@ def start_window_count(
     wait_for_partitions: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append each user's event count per tumbling event-time window."""
-    require_positive(window_ms=window_ms)
 
     def counts(closed: DataFrame) -> DataFrame:
         rows = with_window_bounds(closed, window_ms, F.col("count").alias("event_count"))
         return rows.withColumn("message", window_count_message())
 
-    return _start_counting(
-        spark, job, F.lit(True), window_ms, window_ms, delay_ms, wait_for_partitions, counts
-    )
+    counter = WindowCounter(window_ms, window_ms, delay_ms)
+    return _start_counting(spark, job, counter, F.lit(True), wait_for_partitions, counts)
 
 
 def start_burst_alerts(
@@ -68,65 +112,28 @@ def start_burst_alerts(
         rows = with_window_bounds(flagged, rule.window_ms, F.col("count").alias("click_count"))
         return rows.withColumn("message", burst_alert_message(rule.window_ms))
 
-    return _start_counting(
-        spark, job, is_click(), rule.window_ms, rule.slide_ms, delay_ms, wait_for_partitions, alerts
-    )
+    counter = WindowCounter(rule.window_ms, rule.slide_ms, delay_ms)
+    return _start_counting(spark, job, counter, is_click(), wait_for_partitions, alerts)
 
 
 def _start_counting(
     spark: SparkSession,
     job: StreamJob,
+    counter: WindowCounter,
     is_counted: Column,
-    window_ms: int,
-    slide_ms: int,
-    delay_ms: int,
-    wait_for_partitions: Sequence[int],
+    partitions: Sequence[int],
     report: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Count per user and window. The state is the clock and the counts in panes of open windows.
-
-    A window that is open when a batch ends was open for all its events. So carried counts need
-    not remember the clock that they met.
-    """
-    require_not_negative(delay_ms=delay_ms)
-    marks_ms = closing_marks(window_ms, slide_ms, delay_ms)
-
-    def closed(start_ms: Column | str, clock_ms: Column | str) -> Column:
-        return is_closed(start_ms, clock_ms, window_ms + delay_ms)
-
-    def on_time(start_ms: Column) -> Column:
-        return F.when(~closed(start_ms, "clock_ms"), F.col("events"))
-
-    def in_panes(batch: MicroBatch, events: DataFrame, clock_ms: Column) -> DataFrame:
-        counted = events.where("is_counted").select(
-            "user_id",
-            floor_ms("event_time_ms", slide_ms).alias("pane_ms"),
-            clock_ms.cast("bigint").alias("clock_ms"),
-            F.lit(1).cast("bigint").alias("events"),
-        )
-        return batch.with_carried("open_panes", counted)
+    marks_ms = lateness.closing_marks(counter.window_ms, counter.slide_ms, counter.delay_ms)
 
     def count_batch(batch: MicroBatch) -> None:
-        clock = batch.advance_clock()
-        before, after = F.lit(clock.before), F.lit(clock.after)
-        if wait_for_partitions:
-            met = clocked_arrivals(batch.events, wait_for_partitions, clock.starts, batch.size).rows
+        events, size = batch.events, batch.size
+        if partitions:
+            clocked = lateness.clocked_arrivals(events, partitions, batch.clock.starts, size).rows
         else:
-            met = with_coarse_clock(batch.events, slide_ms, marks_ms, batch.size)
-
-        panes = in_panes(batch, met, F.col("clock_ms"))
-        counts = window_sums(panes, "pane_ms", window_ms, slide_ms, count=on_time)
-        closes_now = closed("window_start_ms", after) & ~closed("window_start_ms", before)
-        batch.emit(report(counts.where(closes_now)))
-        batch.carry(
-            "open_panes",
-            in_panes(batch, batch.events, F.lit(None))
-            .where(~closed("pane_ms", after))
-            .groupBy("user_id", "pane_ms", "clock_ms")
-            .agg(F.sum("events").alias("events")),
-        )
+            clocked = lateness.with_coarse_clock(events, counter.slide_ms, marks_ms, size)
+        batch.emit(report(counter.advance(batch, clocked)))
 
-    time_ms = clamp_ms("event_time_ms").alias("event_time_ms")
-    columns = ["arrival_seq", "topic_partition", "user_id", time_ms, is_counted.alias("is_counted")]
-    records = read_for_batches(spark, job, columns)
-    return start_batches(records, job, count_batch, followed_times(wait_for_partitions))
+    columns = ["arrival_seq", "topic_partition", "user_id", clamped_time_ms()]
+    records = read_for_batches(spark, job, [*columns, is_counted.alias("is_counted")])
+    return start_batches(records, job, count_batch, lateness.followed_times(partitions))

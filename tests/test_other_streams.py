@@ -126,6 +126,17 @@ def test_a_replayed_batch_is_landed_once(rig, check_restarts):
         assert_same_rows(landed.select(expected.column_names), expected)
 
 
+def test_a_broken_clock_does_not_stop_the_landing(rig):
+    times = [-(2**63), -(10**14), 10**15, 2**63 - 1]
+    rig.deliver(*[Event("u", time) for time in times])
+    rig.run(landing.start_landing)
+
+    landed = landing.read_landed(rig.spark, rig.job.output)
+    assert rows(landed, "event_time_ms") == [(time,) for time in times]
+    inventory = landing.landing_inventory(rig.spark, rig.job.output)
+    assert rows(inventory.selectExpr("sum(row_count)")) == [(4,)]
+
+
 def test_a_count_expires_after_more_than_the_idle_time_and_its_state_is_dropped(rig):
     idle_ms = 30 * MINUTE_MS
     rig.deliver(Event("u", 0), Event("gone", 0), received_ms=T0)
