@@ -13,6 +13,7 @@ from clicktide.plans.catalog import QUERIES
 from clicktide.session import open_session
 from clicktide.settings import BurstRule
 from clicktide.sources.topics import open_topic
+from clicktide.streaming.batches import read_output
 from clicktide.streaming.catalog import STREAM_JOBS
 from clicktide.streaming.message_log import CORE_JOBS, start_core_jobs
 from clicktide.streaming.runtime import StreamJob, wait_for
@@ -32,6 +33,7 @@ TABLE_SCHEMAS = {
     "pages": schemas.SITE_PAGES,
 }
 
+_PREVIEW_WIDTH = 100
 _TOPIC_HELP = "kafka://HOST:PORT[/TOPIC], or a Parquet file or folder of topic records"
 
 
@@ -69,6 +71,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, start_job in STREAM_JOBS.items():
         _add_stream_options(_add_job(streams, name, start_job, _run_stream))
 
+    show = commands.add_parser("show", help="print rows that a stream job has appended")
+    show.add_argument("folder", help="the job's output or quarantine folder")
+    _add_number(show, "rows", 20)
+    show.set_defaults(run=_run_show)
+
     updates = commands.add_parser("backfill", help="apply late uploads to a stored table")
     tables = updates.add_subparsers(dest="table", required=True, metavar="TABLE")
     for name, update in BACKFILL_JOBS.items():
@@ -165,7 +172,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=80)
+        result.show(truncate=_PREVIEW_WIDTH)
 
 
 def _run_core_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,6 +183,10 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     wait_for(options.function(spark, _stream_job(options), **_job_parameters(spark, options)))
 
 
+def _run_show(spark: SparkSession, options: argparse.Namespace) -> None:
+    read_output(spark, options.folder).show(options.rows, truncate=_PREVIEW_WIDTH)
+
+
 def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     options.function(folder=options.output, **_job_parameters(spark, options))
 

@@ -45,11 +45,14 @@ def merge_events(archive: DataFrame, uploads: DataFrame, folder: str) -> KeyedTa
     table = _open(child(folder, "events"), IDENTITY, first_arrivals)
     set_aside_table(uploads.sparkSession, folder).upsert(uploads.where(~has_user()).distinct())
 
-    newest = (
+    newest = materialize(
         uploads.where(has_user())
         .groupBy(*IDENTITY)
         .agg(F.max(F.struct("upload_seq", "event_type", "page_id")).alias("newest"))
-    )
+    ).alias("upload")
+    # While the uploads are few, Spark broadcasts them here and the table is not shuffled.
+    same_event = same_key("upload", "stored", IDENTITY)
+    touched = table.read().alias("stored").join(newest, same_event, "left_semi")
     content = F.struct("newest.event_type", "newest.page_id")
     original = F.when(F.col("correction").isNotNull(), F.col("correction.original")).when(
         F.col("merge_result").isNotNull(), F.struct("event_type", "page_id")
@@ -61,8 +64,7 @@ def merge_events(archive: DataFrame, uploads: DataFrame, folder: str) -> KeyedTa
     )
     upload_seq, applied_seq = F.col("newest.upload_seq"), F.col("correction.upload_seq")
     table.upsert(
-        newest.alias("upload")
-        .join(table.read().alias("stored"), same_key("upload", "stored", IDENTITY), "left")
+        newest.join(touched, same_event, "left")
         .where(applied_seq.isNull() | (applied_seq < upload_seq))
         .select(
             *[f"upload.{name}" for name in IDENTITY],

@@ -15,6 +15,8 @@ FEATURES = ("page_section", "event_type", "last_pause_band", "usual_length_band"
 
 # A user without history is assumed to have sessions of this many events.
 _PRIOR_SESSION_EVENTS = 10
+# Longer sessions share one band, so that a user who never pauses does not outgrow the model.
+_LONGEST_USUAL_SESSION = 200
 _HASHED_FEATURES = 1 << 12
 
 
@@ -43,7 +45,7 @@ def session_end_examples(
         "page_section",
         F.coalesce("event_type", F.lit("")).alias("event_type"),
         F.coalesce(_band(last_pause_ms, 1), F.lit(-1)).alias("last_pause_band"),
-        _band(usual_length, 2).alias("usual_length_band"),
+        _band(F.least(usual_length, F.lit(_LONGEST_USUAL_SESSION)), 2).alias("usual_length_band"),
         (~F.col("page_id").eqNullSafe(F.col("previous_page_id"))).alias("page_changed"),
     )
 

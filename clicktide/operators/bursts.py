@@ -1,9 +1,8 @@
 """Click bursts: sliding-window click counts, the alert rule and reports that build on it.
 
-Clicks are first counted per user and *pane*, the stretch of time between two window starts. That
-happens before any shuffle and leaves even the busiest user with at most one row per pane, 17,280 a
-day by default. Only these pane counts are then brought together by user, and windows, episodes and
-per-user totals follow without another shuffle.
+Clicks are always counted before they are shuffled. Reports that follow a user through time work on
+windows or on *panes*, the stretches between two window starts. That leaves even the busiest user
+with one row per slide, 17,280 a day by default.
 """
 
 from collections.abc import Iterator, Sequence

@@ -83,6 +83,7 @@ def with_coarse_clock(
     if (row_count is None or row_count > max_ticks) and ticks.count() > max_ticks:
         return clocked_arrivals(events, row_count=row_count).rows
 
+    # Each tick also gives a row without an arrival for its pane, on which the answers are noted.
     tick_and_pane = F.stack(
         F.lit(2), "tick_ms", "first_seq", floor_ms("tick_ms", pane_ms), F.lit(None)
     )
@@ -272,51 +273,61 @@ def partition_lag(
 ) -> DataFrame:
     """Per topic partition, the events lost if time follows the fastest or the slowest partition.
 
-    The events are reduced to the first arrival per partition and window that its clock closes.
-    The fastest partition closes a window with the earliest such arrival for it or a later window.
-    The slowest does so when the last partition has moved on from the earlier windows. Each event
-    then compares its own arrival with these two, so no event is sorted.
+    Each event compares its own arrival with the two that close its window, so none is sorted.
     """
-    closes_ms = floor_ms(F.col("event_time_ms") - delay_ms, window_ms).alias("closes_ms")
     windowed = events.withColumn("end_ms", _window_end_ms(window_ms))
-    partition = Window.partitionBy("topic_partition")
-    later = partition.orderBy(F.desc("closes_ms")).rangeBetween(Window.unboundedPreceding, -1)
-    none = F.lit(None)
-    milestones = F.stack(
-        F.lit(3),
-        *(F.lit(_BEFORE_ALL_TIME_MS), none, "started_by", F.lit(False)),
-        *("closes_ms", "first_seq", "moved_on_by", F.col("moved_on_by").isNull()),
-        *("end_ms", none, none, F.lit(False)),
-    )
-    ends = (
-        windowed.groupBy("topic_partition", "end_ms", closes_ms)
-        .agg(F.min("arrival_seq").alias("first_seq"))
-        .withColumn("started_by", F.min("first_seq").over(partition))
-        .withColumn("moved_on_by", F.min("first_seq").over(later))
-        .select(milestones.alias("end_ms", "first_seq", "moved_on_by", "stops_here"))
-        .groupBy("end_ms")
+    closings = materialize(_closing_arrivals(windowed, window_ms, delay_ms))
+    return (
+        windowed.join(closings, "end_ms")
+        .groupBy("topic_partition")
         .agg(
-            F.min("first_seq").alias("first_seq"),
-            F.max("moved_on_by").alias("moved_on_by"),
-            F.max("stops_here").alias("stops_here"),
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("by_fastest") < F.col("arrival_seq")).alias("late_by_fastest"),
+            F.count_if(F.col("by_slowest") < F.col("arrival_seq")).alias("late_by_slowest"),
         )
     )
-    closings = Timeline.of(materialize(ends), [], ["end_ms"]).scan(
-        by_fastest=min_onward("first_seq"),
-        by_slowest=max_before("moved_on_by"),
-        one_stopped=max_before("stops_here"),
+
+
+def _closing_arrivals(windowed: DataFrame, window_ms: int, delay_ms: int) -> DataFrame:
+    """For each window's ``end_ms``, the arrival that closes it ``by_fastest`` and ``by_slowest``.
+
+    A partition's clock climbs in steps, each of which closes the windows up to some end. The
+    fastest partition closes a window with the earliest step to its end or beyond. The slowest does
+    so when the last of the steps short of that end has been left, provided that all are.
+    """
+    closes_ms = floor_ms(F.col("event_time_ms") - delay_ms, window_ms).alias("closes_ms")
+    higher_steps = (
+        Window.partitionBy("topic_partition")
+        .orderBy(F.desc("closes_ms"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    steps = materialize(
+        windowed.groupBy("topic_partition", "end_ms", closes_ms)
+        .agg(F.min("arrival_seq").alias("reached_by"))
+        .withColumn("left_by", F.min("reached_by").over(higher_steps))
     )
-    arrival = F.col("arrival_seq")
-    closed_for_all = (F.col("by_slowest") < arrival) & ~F.col("one_stopped")
-    return (
-        windowed.join(materialize(closings.rows), "end_ms")
-        .groupBy("topic_partition")
+    # Until its first event, a partition stands on a step below all windows.
+    starts = steps.groupBy("topic_partition").agg(
+        F.lit(_BEFORE_ALL_TIME_MS).alias("closes_ms"), F.min("reached_by").alias("left_by")
+    )
+    ends = (
+        steps.unionByName(starts, allowMissingColumns=True)
+        .withColumns({"end_ms": F.col("closes_ms"), "never_left": F.col("left_by").isNull()})
+        .unionByName(steps.select("end_ms"), allowMissingColumns=True)
+        .groupBy("end_ms")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("by_fastest") < arrival).alias("late_by_fastest"),
-            F.count_if(closed_for_all).alias("late_by_slowest"),
+            F.min("reached_by").alias("reached_by"),
+            F.max("left_by").alias("left_by"),
+            F.max("never_left").alias("never_left"),
         )
     )
+    swept = Timeline.of(ends, [], ["end_ms"]).scan(
+        by_fastest=min_onward("reached_by"),
+        all_left_by=max_before("left_by"),
+        one_is_stuck=max_before("never_left"),
+    )
+    by_slowest = F.when(~F.col("one_is_stuck"), F.col("all_left_by"))
+    return swept.rows.select("end_ms", "by_fastest", by_slowest.alias("by_slowest"))
 
 
 def _window_end_ms(window_ms: int) -> Column:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.codec import MESSAGE_FIELDS, TEXT_FIELDS, TIME_FIELD, encode_event
+from clicktide.functions.codec import MESSAGE_FIELDS, MESSAGE_SCHEMA, encode_event
 from clicktide.functions.time import received_ms, utc_date
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TEXT_FIELDS.values())
-_LINE_SCHEMA = f"{_TEXT_SCHEMA}, {TIME_FIELD} bigint, export_date date"
+_LINE_SCHEMA = f"{MESSAGE_SCHEMA}, export_date date"
 
 
 def export_json_lines(events: DataFrame, folder: str) -> None:

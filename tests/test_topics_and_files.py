@@ -11,6 +11,7 @@ from clicktide.jobs.publish import publish_events, to_records
 from clicktide.plans.ingest import publish_events_job
 from clicktide.sources import json_lines, tables, topics
 from clicktide.streaming.running_counts import start_running_count
+from clicktide.streaming.runtime import start_appending, wait_for
 from tests.support import T0, Event, StreamRig, archive, frame, rows
 
 
@@ -95,3 +96,12 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path):
 
     found = rows(json_lines.read_json_lines(spark, str(tmp_path)), "export_date", "user_id")
     assert found == [(date(2025, 3, 16), "kept"), (date(2025, 3, 17), "new")]
+
+
+def test_exported_folders_can_be_read_as_a_stream(spark, tmp_path):
+    events, folder = [Event("u", 1, None, "two\nlines"), Event("", 2)], str(tmp_path / "export")
+    json_lines.export_json_lines(archive(spark, events), folder)
+    rig = StreamRig(spark, tmp_path)
+    wait_for(start_appending(json_lines.read_json_lines(spark, folder, streaming=True), rig.job))
+
+    assert set(rows(rig.output(), *schemas.EVENT_FIELDS)) == {event.fields() for event in events}
