@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,6 +27,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write the rows as Parquet, unless an earlier attempt did. An unfinished one is redone."""
+    if not is_complete(rows.sparkSession, folder):
+        rows.write.parquet(folder, mode="overwrite")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -6,7 +6,7 @@ must be exact record by record run the skew-safe batch operators in ``foreachBat
 hand what is still open to the next batch as a Parquet table in the checkpoint folder.
 
 Batch *n* reads only what batch *n - 1* saved and writes only folders that carry its own number.
-Replaying it after a failure therefore gives the same rows in the same place.
+Replaying it after a failure therefore gives the same rows, and writes only what is still missing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.decoding import REJECT_COLUMNS, is_valid
-from clicktide.storage.files import OwnFolders, child, read_text, write_text
+from clicktide.storage.files import OwnFolders, child, read_text, write_once, write_text
 from clicktide.streaming.runtime import StreamJob, read_records, start
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class MicroBatch:
 
     def emit(self, rows: DataFrame) -> None:
         """Append rows to the job's output."""
-        rows.write.parquet(batch_folder(self.job.output, self.number), mode="overwrite")
+        write_once(rows, batch_folder(self.job.output, self.number))
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those, of the same columns, that the previous batch carried by this name."""
@@ -81,7 +81,7 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Save state for the next batch. Whatever is not among the rows is forgotten."""
-        rows.write.parquet(self._new_state_folder(name), mode="overwrite")
+        write_once(rows, self._new_state_folder(name))
 
     def with_clock(self, latest_times: Sequence[int | None]) -> MicroBatch:
         """This batch with the stream's ``clock``, moved up to the batch's greatest times."""
@@ -142,7 +142,7 @@ def start_batches(
             size, rejected_count, *latest_times = rows.agg(*tally).first()
             events, rejected = split_batch(rows)
             if rejected_count:
-                rejected.write.parquet(batch_folder(job.quarantine, number), mode="overwrite")
+                write_once(rejected, batch_folder(job.quarantine, number))
                 log.info("Batch %d: %d records went to %s", number, rejected_count, job.quarantine)
             batch = MicroBatch(events, size, number, job, own_folders, cleanup)
             process(batch.with_clock(latest_times) if times else batch)

@@ -107,6 +107,5 @@ def start_expiring_count(
 def _starting_counts(history: DataFrame, job: StreamJob) -> DataFrame:
     """Per-user counts of the history, as a file stream, which the checkpoint consumes only once."""
     spark, folder = history.sparkSession, files.child(job.checkpoint, "starting_counts")
-    if not files.is_complete(spark, folder):
-        history.groupBy("user_id").count().dropna().write.parquet(folder, mode="overwrite")
+    files.write_once(history.groupBy("user_id").count().dropna(), folder)
     return stream_files(spark, folder, "user_id string, count bigint")

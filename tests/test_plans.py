@@ -36,7 +36,12 @@ def test_the_click_filter_and_the_column_choice_reach_the_scan(spark, sample_dir
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):
-    assert physical_plan(QUERIES["decode_events"](spark, sample_dir)).count("from_json(") == 1
+    plan = physical_plan(QUERIES["decode_events"](spark, sample_dir))
+
+    (parsing_step,) = [step for step in plan.splitlines() if "from_json(" in step]
+    assert "Generate explode(CASE WHEN" in parsing_step
+    # One parser for simple payloads and one for the rest, in different branches.
+    assert parsing_step.count("from_json(") == 2
 
 
 @pytest.mark.parametrize("name", ["running_event_count", "late_event_audit", "page_transitions"])
