@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.jobs.publish import publish_events
+from clicktide.jobs.publish import publish_events, to_records
 from clicktide.operators import decoding, quality
 from clicktide.plans.runs import catch_up
 from clicktide.schemas import EVENT_FIELDS
@@ -18,6 +18,12 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.topic_events(spark, data_dir).select("arrival_seq", *EVENT_FIELDS)
 
 
+def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed messages that publishing the archive would send, without sending them."""
+    records = to_records(tables.archive(spark, data_dir))
+    return records.select("arrival_seq", "message_key", "payload")
+
+
 def rejected_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every record that decoding rejects, with the reason, as written to a quarantine folder."""
     rejected = decoding.rejected_records(decoding.decode_records(tables.topic(spark, data_dir)))

@@ -6,6 +6,12 @@ DECODE_EVENTS = f"""
 WITH {DECODED}
 SELECT arrival_seq, user_id, event_id, event_type, page_id, event_time_ms FROM valid"""
 
+ENCODE_EVENTS = """
+SELECT arrival_seq, user_id AS message_key,
+    json_object('userId', user_id, 'eventId', event_id, 'eventType', event_type,
+        'pageId', page_id, 'timestamp', event_time_ms)::VARCHAR AS payload
+FROM activity_archive"""
+
 REJECTED_RECORDS = f"""
 WITH {DECODED}
 SELECT arrival_seq, topic_partition, message_key, payload, reason

@@ -14,6 +14,12 @@ def session_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.silences(tables.user_events(spark, data_dir))
 
 
+def session_timeouts_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeouts that live timers would have raised, given the order in which events arrived."""
+    fired = timers.fired_timers(tables.user_events(spark, data_dir))
+    return fired.withColumnRenamed("timer_ms", "timeout_ms")
+
+
 def session_timer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each event's inactivity timer, replayed in arrival order."""
     return timers.timer_outcomes(tables.user_events(spark, data_dir))

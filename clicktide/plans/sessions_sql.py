@@ -16,6 +16,10 @@ WITH {ARCHIVE_EVENTS}, {sessionized()}
 SELECT user_id, session_end_ms AS last_event_ms, session_end_ms + 30000 AS timeout_ms
 FROM sessions"""
 
+SESSION_TIMEOUTS_ARRIVAL = f"""
+WITH {ARCHIVE_EVENTS}, {TIMERS}
+SELECT arrival_seq, user_id, timer_ms AS timeout_ms FROM timers WHERE outcome = 'fired'"""
+
 SESSION_TIMER_OUTCOMES = f"""
 WITH {ARCHIVE_EVENTS}, {TIMERS}
 SELECT arrival_seq, user_id, timer_ms, outcome,

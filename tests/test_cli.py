@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from clicktide import cli
@@ -22,6 +24,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(QUERIES)
 
 
+def test_the_readme_describes_every_query():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("name", ["core", *STREAM_JOBS])
 def test_every_stream_job_explains_its_options(capsys, name):
     with pytest.raises(SystemExit, match="0"):
