@@ -20,12 +20,6 @@ def floor_ms(time_ms: Column | str, width_ms: int) -> Column:
     return time_ms - F.pmod(time_ms, F.lit(width_ms))
 
 
-def sliding_window_starts(time_ms: Column | str, window_ms: int, slide_ms: int) -> Column:
-    """Array of the starts of all windows that hold the time; the slide divides the window."""
-    latest = floor_ms(time_ms, slide_ms)
-    return F.array(*[latest - offset for offset in range(0, window_ms, slide_ms)])
-
-
 def epoch_day(time_ms: Column | str) -> Column:
     """Whole UTC days since 1970-01-01."""
     return F.call_function("div", floor_ms(time_ms, DAY_MS), F.lit(DAY_MS))

@@ -5,7 +5,7 @@ windows or on *panes*, the stretches between two window starts. That leaves even
 with one row per slide, 17,280 a day by default.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.events import CLICK
 from clicktide.functions.time import floor_ms, utc_date
-from clicktide.operators.counts import (
-    in_windows,
-    of_type,
-    sum_between,
-    window_sums,
-    with_window_bounds,
-)
+from clicktide.operators.counts import of_type, sum_between, window_sums, with_window_bounds
 from clicktide.operators.enrichment import AUTOMATED, HUMAN, with_section
 from clicktide.operators.slicing import salt_heavy_keys
 from clicktide.settings import BURST_RULE, MINUTE_MS, BurstRule, require_positive
@@ -34,13 +28,9 @@ def pane_of(rule: BurstRule) -> Column:
 
 
 def click_panes(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame:
-    """``pane_clicks`` per user and pane that holds a click, partitioned by user."""
-    return (
-        of_type(events, CLICK)
-        .groupBy("user_id", pane_of(rule))
-        .agg(F.count("*").alias("pane_clicks"))
-        .repartition("user_id")
-    )
+    """``pane_clicks`` per user and pane that holds a click."""
+    clicks = of_type(events, CLICK)
+    return clicks.groupBy("user_id", pane_of(rule)).agg(F.count("*").alias("pane_clicks"))
 
 
 def mark_burst_panes(panes: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame:
@@ -62,13 +52,7 @@ def mark_burst_panes(panes: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
 
 def sliding_click_counts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame:
     """Each user's ``click_count`` in every sliding window that holds one of their clicks."""
-    counts = window_sums(
-        of_type(events, CLICK),
-        "event_time_ms",
-        rule.window_ms,
-        rule.slide_ms,
-        click_count=lambda _: F.lit(1),
-    )
+    counts = _click_counts(events, rule.slide_ms, click_count=rule.window_ms)
     return with_window_bounds(counts, rule.window_ms, "click_count")
 
 
@@ -85,8 +69,10 @@ def burst_episodes(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame
     so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     covered_until = F.col("covered_until_ms")
     opens_episode = flagged & (covered_until.isNull() | (start > covered_until))
+    lengths_ms = {"click_count": rule.window_ms, "first_pane_clicks": rule.slide_ms}
     return (
-        _click_windows(events, rule)
+        _click_counts(events, rule.slide_ms, **lengths_ms)
+        .where(flagged | (F.col("first_pane_clicks") > 0))
         .withColumn("flagged_end_ms", F.when(flagged, start + rule.window_ms))
         .withColumn("covered_until_ms", F.max("flagged_end_ms").over(earlier))
         # Unflagged windows stay while their first pane lies in an episode, to count its clicks.
@@ -211,16 +197,11 @@ def threshold_sweep(
     All rules are evaluated in one pass: a shorter window is the beginning of the longest one.
     """
     rules = [BurstRule(size, slide_ms, limit) for size in window_sizes_ms for limit in thresholds]
-    offset_ms = F.col("pane_ms") - F.col("window_start_ms")
-    clicks = [
-        F.sum(F.when(offset_ms < size, F.col("pane_clicks"))).alias(f"clicks_{size}")
-        for size in window_sizes_ms
-    ]
+    lengths_ms = {f"clicks_{size}": size for size in window_sizes_ms}
     alerts = [F.count_if(F.col(f"clicks_{rule.window_ms}") > rule.threshold) for rule in rules]
     per_user = (
-        in_windows(click_panes(events, rules[0]), "pane_ms", max(window_sizes_ms), slide_ms)
-        .groupBy("user_id", "window_start_ms")
-        .agg(*clicks)
+        _click_counts(events, slide_ms, **lengths_ms)
+        .where(F.col(f"clicks_{max(window_sizes_ms)}") > min(thresholds))
         .groupBy("user_id")
         .agg(F.array(*alerts).alias("alerts"))
     )
@@ -279,13 +260,14 @@ def page_clicks_without_bursts(
     )
 
 
-def _click_windows(events: DataFrame, rule: BurstRule) -> DataFrame:
-    is_first_pane = F.col("pane_ms") == F.col("window_start_ms")
-    return (
-        in_windows(click_panes(events, rule), "pane_ms", rule.window_ms, rule.slide_ms)
-        .groupBy("user_id", "window_start_ms")
-        .agg(
-            F.sum("pane_clicks").alias("click_count"),
-            F.sum(F.when(is_first_pane, F.col("pane_clicks"))).alias("first_pane_clicks"),
-        )
-    )
+def _click_counts(events: DataFrame, slide_ms: int, **lengths_ms: int) -> DataFrame:
+    """Per user and ``window_start_ms``, the clicks in windows of each named length from there."""
+    time_ms, longest_ms = F.col("event_time_ms"), max(lengths_ms.values())
+
+    def within(length_ms: int) -> Callable[[Column], Column]:
+        if length_ms == longest_ms:
+            return lambda _: F.lit(1)
+        return lambda start_ms: (time_ms < start_ms + length_ms).cast("int")
+
+    measures = {name: within(length_ms) for name, length_ms in lengths_ms.items()}
+    return window_sums(of_type(events, CLICK), "event_time_ms", longest_ms, slide_ms, **measures)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_ms, sliding_window_starts
+from clicktide.functions.time import floor_ms
 from clicktide.operators.timeline import in_arrival_order, running_sum
 from clicktide.settings import (
     COUNT_WINDOW_MS,
@@ -31,14 +31,6 @@ def running_counts(events: DataFrame) -> DataFrame:
     return in_arrival_order(events, "user_id").scan(event_count=running_sum(F.lit(1))).rows
 
 
-def in_windows(rows: DataFrame, time_column: str, window_ms: int, slide_ms: int) -> DataFrame:
-    """Repeat each row for every epoch-aligned window that holds it, as ``window_start_ms``."""
-    if window_ms == slide_ms:
-        return rows.withColumn("window_start_ms", floor_ms(time_column, window_ms))
-    starts = sliding_window_starts(time_column, window_ms, slide_ms)
-    return rows.withColumn("window_start_ms", F.explode(starts))
-
-
 def window_sums(
     rows: DataFrame,
     time_column: str,
@@ -56,10 +48,11 @@ def window_sums(
     time_ms, first_measure = F.col(time_column), next(iter(measures))
     oldest_block = floor_ms(time_ms - (window_ms - slide_ms), block_ms)
     blocks = F.sequence(oldest_block, floor_ms(time_ms, block_ms), F.lit(block_ms))
+    block_start_ms, in_block_ms = F.col("block_ms"), F.col("in_block_ms")
 
     def window(offset_ms: int) -> Column:
-        start_ms = F.col("block_ms") + offset_ms
-        holds_row = F.col("in_block_ms").between(offset_ms, offset_ms + window_ms - 1)
+        start_ms = block_start_ms + offset_ms
+        holds_row = in_block_ms.between(offset_ms, offset_ms + window_ms - 1)
         sums = [
             F.sum(F.when(holds_row, measure(start_ms))).alias(name)
             for name, measure in measures.items()
@@ -68,7 +61,7 @@ def window_sums(
 
     return (
         rows.withColumn("block_ms", F.explode(blocks))
-        .withColumn("in_block_ms", time_ms - F.col("block_ms"))
+        .withColumn("in_block_ms", time_ms - block_start_ms)
         .groupBy("user_id", "block_ms")
         .agg(F.array(*map(window, range(0, block_ms, slide_ms))).alias("windows"))
         .select("user_id", F.inline("windows"))

@@ -19,7 +19,8 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.clicktide.minSliceRows"
 
 _MIN_SLICE_ROWS = 4_096
-_SLICES_PER_PARTITION = 8
+# Slices are hashed to shuffle partitions, which evens out only if each gets many.
+_SLICES_PER_PARTITION = 32
 # Together these bound the probe at about a million rows of three numbers, whatever the data.
 _MAX_SLICES = 32_768
 _PROBES_PER_SLICE = 32
