@@ -11,16 +11,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clicktide.plans.core_jobs_sql import ALL_JOBS_MESSAGE_LOG
 from clicktide.settings import BurstRule
-from clicktide.sources.topics import FolderTopic
+from clicktide.sources.topics import FolderTopic, from_broker_layout
 from clicktide.streaming import message_log
-from clicktide.streaming.batches import read_output
+from clicktide.streaming.batches import batch_folder, read_output
 from clicktide.streaming.running_counts import start_running_count
 from clicktide.streaming.runtime import rejected_counts, wait_for
 from clicktide.streaming.timeouts import start_session_timers
 from clicktide.streaming.window_counts import start_burst_alerts, start_window_count
 from tests.awkward_tables import awkward_arrivals
-from tests.support import Event, StreamRig, rows
+from tests.support import Event, StreamRig, assert_same_rows, rows, run_sql
 
 EVENTS = [event for _, event in awkward_arrivals(random.Random(2)) if event.user is not None]
 
@@ -31,12 +32,14 @@ def rig(spark, tmp_path):
 
 
 def run_with_restarts(rig: StreamRig, start_job, **parameters):
-    """Feed the events in three runs. The second crashes after writing and is run again."""
+    """Feed the events in three runs. The first crashes after writing, the second while writing."""
     for number, delivery in enumerate([EVENTS[:500], EVENTS[500:900], EVENTS[900:]]):
         rig.deliver(*delivery)
         rig.run(start_job, **parameters)
-        if number == 1:
+        if number < 2:
             rig.lose_last_commit()
+        if number == 1:
+            Path(batch_folder(rig.job.output, number), "_SUCCESS").unlink()
     return rig.output()
 
 
@@ -175,6 +178,31 @@ def test_output_of_another_checkpoint_is_never_overwritten(rig):
         rig.run(start_running_count)
 
 
+class BrokerLikeTopic(FolderTopic):
+    """A folder whose records pass through the columns and types of Spark's Kafka source."""
+
+    def read_stream(self, spark):
+        columns = [
+            "binary(message_key) AS key",
+            "binary(payload) AS value",
+            "topic_partition AS partition",
+            "arrival_seq AS offset",
+            "timestamp_millis(unix_millis(received_at) + arrival_seq div 3) AS timestamp",
+        ]
+        return from_broker_layout(super().read_stream(spark).selectExpr(*columns))
+
+
+def test_records_in_the_layout_of_a_broker_give_the_same_lines(rig):
+    job = replace(rig.job, source=BrokerLikeTopic(str(rig.topic)))
+    for delivery in (EVENTS[:700], EVENTS[700:]):
+        rig.deliver(*delivery)
+        wait_for(*message_log.start_core_jobs(rig.spark, job).values())
+
+    lines = message_log.read_log(rig.spark, job.output).groupBy("job_name", "message").count()
+    expected = run_sql(rig.folder, ALL_JOBS_MESSAGE_LOG)
+    assert_same_rows(lines.withColumnRenamed("count", "line_count"), expected)
+
+
 def test_jobs_that_share_a_log_keep_their_own_positions(rig):
     def run(*names: str) -> None:
         wait_for(*message_log.start_core_jobs(rig.spark, rig.job, names).values())
