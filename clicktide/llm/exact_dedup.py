@@ -53,8 +53,9 @@ class ExactDedup:
         logged = self._spark.readStream.schema(fingerprints.schema).parquet(self._checking.source)
         keyed = logged.withColumn("key", F.substring("digest", 1, self._key_bytes))
         # In a stream this is the time of the micro-batch, which a replay does not change.
-        claim = F.struct(F.current_timestamp().alias("seen_at"), "doc_id", "location")
-        holders = keyed.groupBy("key").agg(F.min(claim).alias("holder"))
+        claims = keyed.withColumn("seen_at", F.current_timestamp())
+        earliest = F.min(F.struct("seen_at", "doc_id", "location"))
+        holders = claims.groupBy("key").agg(earliest.alias("holder"))
         writer = keyed.unionByName(holders, allowMissingColumns=True).writeStream
         with unless_set(self._spark, _STATE_SETTINGS):
             checking = writer.outputMode("update").foreachBatch(self._check_batch)

@@ -1,8 +1,10 @@
-"""Joins that hold up when one key has a large share of the rows, or a side outgrows memory."""
+"""Joins and broadcasts that hold up when one key has most rows, or a side outgrows memory."""
 
+import pickle
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.storage.workspace import materialize
@@ -30,6 +32,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size to each executor once, together with the code of its class."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Unpickles as the wrapped object. A plain broadcast would only name the object's class."""
+
+    def __init__(self, model: object) -> None:
+        self._model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._model),)
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents named in the one column of ``ids``."""
     wanted = broadcast_if_small(materialize(ids.toDF("doc_id").distinct()))

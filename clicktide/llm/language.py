@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import bounds_of, small_batches
-from clicktide.llm.frames import uniform
+from clicktide.llm.frames import broadcast_model, uniform
 from clicktide.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from clicktide.settings import require_positive
 
@@ -110,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("struct<language string, score double>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

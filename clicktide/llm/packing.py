@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicktide.llm.arrays import small_batches
-from clicktide.llm.frames import shuffle_partitions
+from clicktide.llm.frames import broadcast_model, shuffle_partitions
 from clicktide.llm.tokens import TOKEN_ID, Encoder
 from clicktide.settings import require_positive
 
@@ -63,7 +63,7 @@ def pack_documents(
     """
     require_positive(sequence_length=sequence_length, docs_per_lane=docs_per_lane)
     # As a broadcast, the vocabulary is sent once and a worker keeps its known words between tasks.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _piece_rows(_tokenized(batches, encoder.value, end_id), sequence_length)

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from clicktide.llm.arrays import bounds_of, small_batches, split_words
 from clicktide.llm.crf import ChainModel, train_chain_model
+from clicktide.llm.frames import broadcast_model
 from clicktide.llm.pii_patterns import pattern_spans
 from clicktide.llm.text import replace_spans
 from clicktide.settings import require_positive
@@ -112,7 +113,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     false if a pattern found it. Spans of different patterns may overlap; a tagged span that
     overlaps one of them is left out. A null or empty text has no spans. Each row is read alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans_of(texts: pa.Array) -> pa.Array:
