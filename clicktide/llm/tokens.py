@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, remembering the ids of words that were seen before."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -15,14 +16,15 @@ TOKEN_ID = np.dtype("<u4")
 
 _MEMORY_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 160
-_PIECES_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_PUNCTUATION = ".,;:!?"
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, with no special tokens added.
 
-    A plain byte-level tokenizer never joins a word with the space after it. For such a one, texts
-    are cut there and every distinct piece is encoded once. Others encode whole texts.
+    A plain byte-level tokenizer never joins a word with the space or punctuation after it. For such
+    a one, texts are cut there and every distinct piece is encoded once. Others encode whole texts.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -31,15 +33,21 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_apart(json.loads(definition))
+        # Each character of a byte-level token stands for one byte.
+        self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int32)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. Null is the empty text."""
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_cut[2:-1] = _spaces_after_words(data)
+            is_cut[2:-1] = _ends_of_words(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(
@@ -59,22 +67,48 @@ class Encoder:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, pieces))
         missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            some = missing[first : first + _PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [pieces[index] for index in some], add_special_tokens=False
-            )
-            for index, encoding in zip(some, encodings):
-                found[index] = self._known[pieces[index]] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                self._known_bytes += _BYTES_PER_ENTRY + len(pieces[index]) + len(found[index])
+        learned = dict(self._encode_pieces([pieces[index] for index in missing]))
+        for index in missing:
+            found[index] = learned[pieces[index]]
+        self._known.update(learned)
+        self._known_bytes += _BYTES_PER_ENTRY * len(learned) + 2 * sum(map(len, learned.values()))
         return found
 
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """From the third byte on: is it a space after visible ASCII or a letter-like two-byte code?"""
-    visible = data[1:-1] - np.uint8(0x21) <= 0x7E - 0x21
-    two_bytes = data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3
-    return (data[2:] == 0x20) & (visible | two_bytes)
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words with their leading space are encoded many at a time, which halves the cost."""
+        words = []
+        for piece in pieces:
+            if self._by_word and piece[0] == " " and piece[-1].isalpha():
+                words.append(piece)
+            else:
+                yield piece, self._ids(piece).tobytes()
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            yield from zip(some, self._encode_words(some))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = self._ids("".join(words))
+        token_bounds = bounds_of(self._token_bytes[ids])
+        word_bounds = bounds_of([len(word.encode()) for word in words])
+        if token_bounds[-1] != word_bounds[-1]:
+            # The vocabulary lacks one of the bytes, so lengths cannot tell the words apart.
+            return [self._ids(word).tobytes() for word in words]
+        cuts, joined = token_bounds.searchsorted(word_bounds) * TOKEN_ID.itemsize, ids.tobytes()
+        return [joined[start:stop] for start, stop in pairwise(cuts.tolist())]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+
+def _ends_of_words(data: np.ndarray) -> np.ndarray:
+    """From the third byte on: is it a space after a visible character, or a mark after a letter?"""
+    current, previous = data[2:], data[1:-1]
+    # No two-byte character from U+00C0 on is white space.
+    visible = (previous - np.uint8(0x21) <= 0x7E - 0x21) | (data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3)
+    letter = (previous | 0x20) - np.uint8(ord("a")) < 26
+    mark = np.logical_or.reduce([current == code for code in _PUNCTUATION.encode()])
+    return ((current == 0x20) & visible) | (mark & letter)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -85,7 +119,7 @@ def _encodes_words_apart(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" " + _PUNCTUATION)
             for token in definition.get("added_tokens", [])
         )
     )
