@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<language string, score double>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, letters = shared.value, _letters()
+        known, letters = shared.value, letter_table()
         for texts in columns:
             chances = [softmax(known.logits(ngrams)) for ngrams in count_ngrams(texts, letters)]
             chances = np.concatenate([np.empty((0, len(known.languages))), *chances])
@@ -168,7 +168,7 @@ def _count_block(block: str, owners: np.ndarray, letters: np.ndarray) -> tuple[n
     return np.unique(keys, return_counts=True)
 
 
-def _letters() -> np.ndarray:
+def letter_table() -> np.ndarray:
     """For every code point, itself if it is a letter and otherwise the blank."""
     codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     return np.where(np.strings.isalpha(codes.view("U1")), codes, np.uint32(0x20))
@@ -182,7 +182,7 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
     """Each task counts into one array, so at most a row per feature leaves it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders, letters = np.zeros(_N_FEATURES, np.int64), _letters()
+        holders, letters = np.zeros(_N_FEATURES, np.int64), letter_table()
         for batch in batches:
             for ngrams in count_ngrams(batch["text"], letters):
                 np.add.at(holders, ngrams.features, 1)
@@ -205,7 +205,7 @@ def _sample(
 
     @F.arrow_udf("struct<features array<int>, counts array<float>>")
     def counted(texts: pa.Array) -> pa.Array:
-        parts = list(count_ngrams(texts, _letters()))
+        parts = list(count_ngrams(texts, letter_table()))
         lists = [
             pa.concat_arrays([pa.ListArray.from_arrays(part.bounds, part[field]) for part in parts])
             for field in (1, 2)

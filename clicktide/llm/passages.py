@@ -44,7 +44,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     ``start`` and ``end`` are code points; ``start_word``, ``end_word``, ``source_start_word`` and
     ``source_end_word`` count words. Ends are exclusive. ``n_edits`` words differ, and ``identity``
-    is the share that does not. Passages from different sources may overlap.
+    is the share that does not. Passages may overlap, but none lies inside another.
 
     Words are compared exactly, white space not at all. Repeats within one document, rows without an
     id, and null or short texts give no rows. Rows that share an id are copies of one document.
@@ -65,12 +65,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     long_seeds = materialize(to_explain.mapInArrow(lambda rows: _long_seeds(rows, rule), _SEEDS))
     hidden = _borrowed(long_seeds).select(*_PAIR).distinct().join(pairs, _PAIR, "left_anti")
 
-    length = F.greatest(F.expr("end_word - start_word"), F.expr("source_end_word - source_start_word"))
-    return (
-        found.union(_compare(materialize(hidden), texts, rule))
-        .distinct()
-        .withColumn("identity", 1 - F.col("n_edits") / length)
-    )
+    passages = _outermost(found.union(_compare(materialize(hidden), texts, rule)))
+    length = F.expr("greatest(end_word - start_word, source_end_word - source_start_word)")
+    return passages.withColumn("identity", 1 - F.col("n_edits") / length)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -114,6 +111,17 @@ def _long_stretches(borrowed: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out passages inside another. Of equal spans, the closest and earliest source stays."""
+    earlier = (
+        Window.partitionBy("doc_id")
+        .orderBy("start_word", F.desc("end_word"), "n_edits", "source_doc_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    reach = F.coalesce(F.max("end_word").over(earlier), F.lit(0))
+    return passages.withColumn("reach", reach).where("end_word > reach").drop("reach")
+
+
 def _word_ranges(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.collect_set(F.array("start_word", "end_word")).alias(name))
 
