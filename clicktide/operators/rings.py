@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.events import CLICK
 from clicktide.functions.time import floor_ms
+from clicktide.operators.components import connected_components
 from clicktide.operators.counts import of_type
+from clicktide.operators.joins import with_group_totals
 from clicktide.settings import BURST_RULE, MINUTE_MS
 from clicktide.storage.workspace import materialize
 
@@ -26,59 +28,10 @@ def burst_rings(events: DataFrame, threshold: int = BURST_RULE.threshold) -> Dat
         .where(F.col("count") > threshold)
     )
     links = (
-        hammering.join(hammering.groupBy(*spot).agg(F.min("user_id").alias("low")), spot)
+        with_group_totals(hammering, spot, [F.min("user_id").alias("low")], spread_by="user_id")
         .select(F.col("user_id").alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
     members = connected_components(links).toDF("user_id", "ring_id")
-    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return members.join(sizes, "ring_id").select("user_id", "ring_id", "ring_size")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Every linked ``node`` with the smallest node of its ``component``.
-
-    Each link runs from a ``high`` node to a smaller, ``low`` one. Large-star and small-star steps
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) rewire the links until
-    each component is a star. The number of links never grows, and a long chain needs only a
-    logarithmic number of steps.
-    """
-    links = materialize(links.distinct())
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    centres = links.select("low", "low").distinct()
-    return links.select("high", "low").union(centres).toDF("node", "component")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to the smallest node around it."""
-    return (
-        links.join(_smallest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
-        .select("high", F.coalesce("smallest", "low").alias("low"))
-        .distinct()
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return (
-        links.join(_smallest_neighbours(links), "high")
-        .select(moved.alias("high"), F.col("smallest").alias("low"))
-        .distinct()
-    )
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    return (
-        links.unpivot([], ["high", "low"], "end", "node")
-        .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("has_smaller"))
-        .where(F.col("has_smaller") & (F.col("degree") > 1))
-        .isEmpty()
-    )
+    sized = with_group_totals(members, ["ring_id"], [F.count("*").alias("ring_size")], "user_id")
+    return sized.select("user_id", "ring_id", "ring_size")

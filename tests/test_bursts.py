@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from clicktide.operators import bursts, rings
+from clicktide.operators import bursts, components, rings
 from clicktide.settings import BurstRule
 from tests.support import Event, archive, frame, rows
 
@@ -83,5 +83,5 @@ def test_long_shuffled_chains_become_one_component_each(spark):
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
     links = [(max(pair), min(pair)) for chain in chains for pair in pairwise(chain)]
 
-    found = rings.connected_components(frame(spark, "high int, low int", links))
+    found = components.connected_components(frame(spark, "high int, low int", links))
     assert rows(found) == sorted((node, min(chain)) for chain in chains for node in chain)
