@@ -9,8 +9,8 @@ drops a document. Texts are compared without their white space, and null counts
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.frames import broadcast_if_small, salted_lookup, with_group_totals
 from clicktide.llm.text import text_or_empty, without_white_space
+from clicktide.operators.joins import broadcast_if_small, salted_lookup, with_group_totals
 from clicktide.sources.topics import stream_files
 from clicktide.storage import files
 from clicktide.storage.workspace import materialize, new_folder
@@ -84,7 +84,7 @@ class ExactDedup:
             self.verdicts().withColumn("rank", rank),
             ["digest", "variant"],
             [F.min("rank").alias("best"), F.count("*").alias("group_size")],
-            spread_by=["location"],
+            spread_by="location",
         )
         return grouped.select(
             "doc_id",

@@ -1,37 +1,20 @@
-"""Joins and broadcasts that hold up when one key has most rows, or a side outgrows memory."""
+"""Small helpers that several corpus operators share."""
 
 import pickle
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.operators.joins import broadcast_if_small
 from clicktide.storage.workspace import materialize
 
-BROADCAST_BYTES = 16 * 2**20
-_BYTES_PER_ROW = 32
-_SALTS = 64
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on the values alone."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if their measured size allows it; else they are shuffled."""
-    size = rows.count() * _BYTES_PER_ROW
-    if size <= BROADCAST_BYTES:
-        size += rows.select(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
-
-
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size to each executor once, together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(model))
@@ -51,31 +34,3 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents named in the one column of ``ids``."""
     wanted = broadcast_if_small(materialize(ids.toDF("doc_id").distinct()))
     return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-
-
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Sequence[Column],
-    having: Column | None = None,
-    spread_by: Sequence[str] = ("doc_id",),
-) -> DataFrame:
-    """Add aggregates over each group to its rows, like a window but without gathering the group.
-
-    Rows are salted. The aggregate, combined before its shuffle, notes in a bit mask which salts
-    occur, and is copied to just those. Groups with a null key or that fail ``having`` are left out.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int"))
-    groups = salted.groupBy(*keys).agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salt"))
-    if having is not None:
-        groups = groups.where(having)
-    present = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("_salt", salt) == 1)
-    copies = groups.withColumn("_salt", F.explode(present))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join in which a row of ``table`` is copied to the several tasks that ask for it."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")

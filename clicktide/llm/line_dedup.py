@@ -8,8 +8,8 @@ The outcome is a small bitmap per document, which can be stored and applied when
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.frames import shuffle_partitions
 from clicktide.llm.text import WHITE_SPACE, ascii_lower, lines, text_or_empty
+from clicktide.operators.joins import shuffle_partitions
 from clicktide.storage.workspace import materialize
 
 _LINES_PER_BLOCK = 64

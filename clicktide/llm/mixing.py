@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.frames import broadcast_if_small, uniform
+from clicktide.llm.frames import uniform
 from clicktide.llm.text import text_or_empty, words
+from clicktide.operators.joins import broadcast_if_small, lookup
 from clicktide.settings import require_positive
 from clicktide.storage.workspace import materialize
 
@@ -58,7 +59,7 @@ def plan_mix(
     targets = materialize(_with_targets(sources, weights, budget, max_copies))
 
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    planned = sized.join(broadcast_if_small(targets), "group").withColumns(
+    planned = lookup(sized, targets, "group", spread_by="doc_id").withColumns(
         {"certain": certain, "to_draw": F.col("target") - certain * F.col("source_size")}
     )
     copies = F.col("certain") + F.col("drawn").cast("long")

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from clicktide.llm import odd_sketch
 from clicktide.llm.arrays import small_batches
-from clicktide.llm.frames import broadcast_if_small, texts_of, with_group_totals
+from clicktide.llm.frames import texts_of
 from clicktide.llm.odd_sketch import Similarity
-from clicktide.operators.rings import connected_components
+from clicktide.operators.components import to_stars
+from clicktide.operators.joins import broadcast_if_small, lookup, with_group_totals
 from clicktide.storage.workspace import materialize
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
@@ -60,7 +61,7 @@ def near_duplicate_groups(
 
     def components(sides: DataFrame) -> DataFrame:
         tiles = _screen(_tiles(sides, linkable, tile_side), similarity)
-        return materialize(connected_components(_confirm(tiles, docs, similarity)))
+        return to_stars(_confirm(tiles, docs, similarity))
 
     around_hubs = components(_hub_sides(members))
     members = _relabel(members.withColumn("label", F.col("doc_id")), around_hubs)
@@ -102,14 +103,13 @@ def _with_smallest_id(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key several documents share, with the ``smallest`` id among those."""
     ends = [F.min("doc_id").alias("smallest"), F.max("doc_id").alias("greatest")]
     is_shared = F.col("smallest") < F.col("greatest")
-    return with_group_totals(rows, [key], ends, is_shared).drop("greatest")
+    return with_group_totals(rows, [key], ends, "doc_id", having=is_shared).drop("greatest")
 
 
 def _relabel(rows: DataFrame, new_labels: DataFrame) -> DataFrame:
     """Replace each ``label`` that the first column of ``new_labels`` names by the second."""
-    renaming = broadcast_if_small(new_labels.toDF("label", "new_label"))
     return (
-        rows.join(renaming, "label", "left")
+        lookup(rows, new_labels.toDF("label", "new_label"), "label", "doc_id", how="left")
         .withColumn("label", F.coalesce("new_label", "label"))
         .drop("new_label")
     )
@@ -139,7 +139,7 @@ def _unfinished_sides(members: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     is_outsider = F.col("label") != F.col("majority")
-    return members.join(majorities, "bucket").select(
+    return lookup(members, materialize(majorities), "bucket", spread_by="doc_id").select(
         "doc_id",
         F.col("bucket").alias("group"),
         F.explode(F.array_distinct(F.array(F.lit(False), is_outsider))).alias("is_left"),
@@ -157,7 +157,7 @@ def _tiles(sides: DataFrame, sketches: DataFrame, tile_side: int) -> DataFrame:
         F.ceil(F.sum(F.when(is_on, load)) / (tile_side * _LEAST_WEIGHT)).alias(f"{side}_blocks")
         for side, is_on in on_side.items()
     ]
-    tiles = with_group_totals(weighed, ["group"], counts)
+    tiles = with_group_totals(weighed, ["group"], counts, spread_by="doc_id")
     tiles = tiles.join(sketches.select("doc_id", "bands", "sketch"), "doc_id")
     for side, is_on in on_side.items():
         own = F.array(F.pmod(F.xxhash64("group", "doc_id"), F.col(f"{side}_blocks")))

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicktide.llm.arrays import small_batches
-from clicktide.llm.frames import broadcast_model, shuffle_partitions
+from clicktide.llm.frames import broadcast_model
 from clicktide.llm.tokens import TOKEN_ID, Encoder
+from clicktide.operators.joins import shuffle_partitions
 from clicktide.settings import require_positive
 
 _NUMBERS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")

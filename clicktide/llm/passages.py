@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import ngram_hashes, small_batches, split_words
 from clicktide.llm.chaining import PassageRule, shared_passages
-from clicktide.llm.frames import salted_lookup, texts_of, with_group_totals
+from clicktide.llm.frames import texts_of
 from clicktide.llm.text import replace_spans
+from clicktide.operators.joins import salted_lookup, with_group_totals
 from clicktide.storage.workspace import materialize
 
 _SEEDS = "doc_id long, position int, seed long"
@@ -87,7 +88,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _borrowed(seeds: DataFrame) -> DataFrame:
     """The seeds that a smaller document has too, with the smallest as ``source_doc_id``."""
     ends = [F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id")]
-    shared = with_group_totals(seeds, ["seed"], ends, F.expr("source_doc_id < last_doc_id"))
+    is_shared = F.col("source_doc_id") < F.col("last_doc_id")
+    shared = with_group_totals(seeds, ["seed"], ends, spread_by="doc_id", having=is_shared)
     return shared.where("source_doc_id < doc_id")
 
 

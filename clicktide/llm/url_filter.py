@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.frames import broadcast_if_small
 from clicktide.llm.text import ascii_lower, text_or_empty
+from clicktide.operators.joins import lookup
 from clicktide.storage.workspace import materialize
 
 ALLOW = "allow"
@@ -63,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     rank = F.struct("priority", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     winners = (
-        tokens.join(broadcast_if_small(index_rules(rules, tokens)), "token")
+        lookup(tokens, index_rules(rules, tokens), "token", spread_by="spread")
         .where(F.regexp_like(F.concat("host", "path"), F.col("regex")))
         .groupBy(*key)
         .agg(F.max(rank).alias("winner"))

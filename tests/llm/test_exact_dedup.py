@@ -4,8 +4,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from clicktide.llm import frames
 from clicktide.llm.exact_dedup import ExactDedup, drop_exact_duplicates
+from clicktide.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.support import rows, table
 
@@ -56,7 +56,7 @@ def test_texts_are_remembered_across_restarts_and_a_crash(spark, tmp_path, deliv
 
 
 def test_colliding_keys_are_told_apart_by_their_bytes(deliver, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     values = [(n, f"text {n % 1_500}") for n in range(2_000)] + [(2_000, ""), (2_001, None)]
     dedup = deliver(values, key_bytes=1)
 

@@ -4,12 +4,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from clicktide.llm import frames
 from clicktide.llm.arrays import ngram_hashes, portions, split_words
 from tests.llm.corpus import words_of
-from tests.support import rows
 
 
 @settings(deadline=None, database=None)
@@ -46,20 +43,3 @@ def test_portions_respect_the_limit_unless_one_item_exceeds_it():
         slice(3, 4),
         slice(4, 5),
     ]
-
-
-def test_group_totals_reach_every_row_of_a_dominant_key(spark):
-    numbers = spark.range(600).select(F.col("id").alias("doc_id"), F.least("id", F.lit(2)).alias("k"))
-    totals = frames.with_group_totals(numbers, ["k"], [F.count("*").alias("n")])
-
-    assert rows(totals, "doc_id", "n") == [(n, 1 if n < 2 else 598) for n in range(600)]
-
-
-def test_only_a_side_of_measured_small_size_is_broadcast(spark, monkeypatch):
-    def is_hinted(width: int) -> bool:
-        side = frames.broadcast_if_small(spark.range(10).select(F.repeat(F.lit("x"), width)))
-        return "broadcast" in side._jdf.queryExecution().analyzed().toString()
-
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1_000)
-    assert is_hinted(10)
-    assert not is_hinted(100)

@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicktide.llm import frames, odd_sketch
+from clicktide.llm import odd_sketch
 from clicktide.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from clicktide.llm.odd_sketch import Similarity
+from clicktide.operators import joins
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words_of
 from tests.support import rows
 
@@ -48,7 +49,7 @@ def tangled_texts() -> dict[int, str | None]:
 
 @pytest.mark.parametrize(("percent", "tile_side", "broadcast_bytes"), [(85, 16, 0), (80, 256, 10**6)])
 def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, percent, tile_side, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     texts = tangled_texts()
     found = near_duplicate_groups(documents(spark, texts.items()), Similarity(percent), tile_side)
 
