@@ -91,7 +91,8 @@ def shared_passages(text: np.ndarray, source: np.ndarray, rule: PassageRule) ->
         for passage in _align(chain, text, source, rule)
     ]
     outermost: list[Passage] = []
-    for passage in sorted(found, key=lambda one: (one.start, -one.end, one.edits, one.source_start)):
+    found.sort(key=lambda one: (one.start, -one.end, one.edits, one.source_start))
+    for passage in found:
         if not outermost or passage.end > outermost[-1].end:
             outermost.append(passage)
     return outermost
@@ -113,7 +114,8 @@ def exact_matches(text: np.ndarray, source: np.ndarray, rule: PassageRule) -> li
     opens = np.flatnonzero(np.diff(hits, prepend=hits[:1]) != 1)
     shifts, starts = np.divmod(hits[opens], stride)
     ends = starts + np.diff(opens, append=len(hits)) + rule.anchor_words - 1
-    matches = list(map(Match._make, np.stack([starts, ends, starts + shifts, ends + shifts], 1).tolist()))
+    corners = np.stack([starts, ends, starts + shifts, ends + shifts], axis=1)
+    matches = [Match(*one) for one in corners.tolist()]
     if is_common.any():
         matches.extend(_long_matches(text, source, rule.min_words))
     return sorted(set(matches))
@@ -166,7 +168,7 @@ def edit_distance(ours: list[int], theirs: list[int]) -> int:
 
 
 def _look_up(text: np.ndarray, source: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """The source's n-gram positions by hash, and the first and count there of each of the text's."""
+    """The source's n-grams by hash, and where and how often each of the text's is among them."""
     wanted, offered = ngram_hashes(text, size), ngram_hashes(source, size)
     order = np.argsort(offered, kind="stable")
     offered = offered[order]
@@ -181,7 +183,7 @@ def _long_matches(text: np.ndarray, source: np.ndarray, size: int) -> Iterator[M
     while at < len(shared):
         start = int(shared[at])
         source_start, length = int(order[first[start]]), size
-        while (step := min(length, len(text) - start - length, len(source) - source_start - length)):
+        while step := min(length, len(text) - start - length, len(source) - source_start - length):
             same = text[start + length :][:step] == source[source_start + length :][:step]
             length += step if same.all() else int(same.argmin())
             if not same.all():
@@ -205,7 +207,9 @@ def _align(
             continue
         length = max(closing.end - opening.start, closing.source_end - opening.source_start)
         if length - cost >= rule.min_identity * length:
-            yield Passage(opening.start, closing.end, opening.source_start, closing.source_end, cost)
+            yield Passage(
+                opening.start, closing.end, opening.source_start, closing.source_end, cost
+            )
         elif first < last:
             middle = (first + last) // 2
             worst = max(range(first, last), key=lambda gap: (edits[gap], -abs(gap - middle)))

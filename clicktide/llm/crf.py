@@ -42,7 +42,9 @@ class ChainModel:
             labels[here - 1] = came_from[here, labels[here]]
         return labels
 
-    def expectations(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expectations(
+        self, tokens: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's label probabilities and the expected transitions, by forward-backward."""
         scores, steps, moves = self.emissions(tokens), _steps(lengths), np.exp(self.transitions)
         fits = np.exp(scores - scores.max(axis=1, keepdims=True))

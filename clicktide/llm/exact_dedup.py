@@ -123,8 +123,9 @@ class ExactDedup:
         is_copy = F.col("content") == F.col("first_content")
         # The mark keeps an empty text that differs from the holder's apart from "no variant".
         variant = F.when(is_copy, "").otherwise(F.concat(F.lit("="), "content"))
+        with_content = hits.join(contents, "location")
         return (
-            salted_lookup(hits.join(contents, "location"), first_contents, "first_location", "location")
+            salted_lookup(with_content, first_contents, "first_location", spread_by="location")
             .withColumns({"is_copy": is_copy, "variant": variant})
             .drop("content", "first_content")
         )

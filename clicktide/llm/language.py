@@ -72,7 +72,7 @@ def train_language_model(
     over the languages. Without any such row the model knows no language.
     """
     require_positive(max_examples=max_examples)
-    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter())
+    labelled = docs.select("doc_id", "lang", "text").dropna(subset="lang").where(_has_letter())
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")

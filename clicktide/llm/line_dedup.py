@@ -20,8 +20,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """``doc_id`` and ``keep_bitmap`` for each document that loses a line.
 
     Lines are compared without the white space around them and with A to Z lower-cased, and only if
-    that leaves ``min_chars`` code points. Such a line stays only in the smallest ``doc_id`` that has
-    it, however often it occurs there.
+    that leaves ``min_chars`` code points. Such a line stays only in the smallest ``doc_id`` that
+    has it, however often it occurs there.
 
     The bitmap maps the number of a block of 64 lines to a word whose bit ``n`` is set if line ``n``
     of the block stays. It is compressed by leaving out blocks, and documents, that keep everything.

@@ -31,8 +31,9 @@ def plan_mix(
     preference: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
+    """For each row, its ``copies`` in the mix and the words ``taken`` that way.
 
+    The other columns are ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``.
     Sizes are in words. The sources share ``budget`` times all words by weight; what would exceed
     ``max_copies`` times a source's size goes to the others. ``weights`` maps sources to weights
     (missing ones get none), or is a sequence dealt repeatedly to the sources in order, null last.
@@ -92,7 +93,8 @@ def _with_targets(sources: DataFrame, weights: Weights, budget: float, limit: in
     Sources reach their cap in the order of cap per weight. If those before some source are capped,
     the others share the rest; the true words per unit of weight are the greatest such share.
     """
-    weighted = sources.withColumns({"weight": _weight(weights), "cap": F.col("source_size") * limit})
+    cap = F.col("source_size") * limit
+    weighted = sources.withColumns({"weight": _weight(weights), "cap": cap})
     order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "group")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     everyone = Window.partitionBy()

@@ -80,7 +80,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with only the smallest id of each group of near copies."""
-    dropped = materialize(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
+    groups = near_duplicate_groups(docs, similarity)
+    dropped = materialize(groups.where("NOT kept").select("doc_id"))
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -133,11 +134,8 @@ def _hub_sides(members: DataFrame) -> DataFrame:
 def _unfinished_sides(members: DataFrame) -> DataFrame:
     """Buckets of mixed labels: all members on the right, all but the majority on the left."""
     shares = members.groupBy("bucket", "label").count()
-    majorities = (
-        shares.groupBy("bucket")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("majority"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    majority = F.max_by("label", F.struct("count", "label")).alias("majority")
+    majorities = shares.groupBy("bucket").agg(majority, F.count("*").alias("n")).where("n > 1")
     is_outsider = F.col("label") != F.col("majority")
     return lookup(members, materialize(majorities), "bucket", spread_by="doc_id").select(
         "doc_id",
@@ -180,7 +178,8 @@ def _screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         estimates = odd_sketch.estimate_similarities(
             sketches[left], sketches[right], similarity.samples
         )
-        plausible = (estimates >= similarity.lowest_estimate) & (labels[left, None] != labels[right])
+        plausible = estimates >= similarity.lowest_estimate
+        plausible &= labels[left, None] != labels[right]
         for keys in _matrix(tile["earlier_bands"]).T:
             if not plausible.any():
                 break

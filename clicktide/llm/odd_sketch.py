@@ -114,7 +114,8 @@ def band_keys(signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
 
 def odd_sketches(signatures: np.ndarray, bits: int) -> np.ndarray:
     """Fold each row of samples into a parity bitmap, packed into 64-bit words."""
-    cells = (signatures % np.uint64(bits)).view(np.int64) + np.arange(len(signatures))[:, None] * bits
+    first_cells = np.arange(len(signatures))[:, None] * bits
+    cells = first_cells + (signatures % np.uint64(bits)).view(np.int64)
     flips = np.bincount(cells.ravel(), minlength=len(signatures) * bits)
     return np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(len(signatures), -1)
 
@@ -148,7 +149,8 @@ def _union(sets: list[np.ndarray]) -> np.ndarray:
 def _membership(sets: list[np.ndarray], universe: np.ndarray) -> np.ndarray:
     matrix = np.zeros((len(sets), len(universe)), np.float32)
     for row, members in zip(matrix, sets):
-        near = members[members.searchsorted(universe[0]) : members.searchsorted(universe[-1], "right")]
+        first, stop = members.searchsorted(universe[0]), members.searchsorted(universe[-1], "right")
+        near = members[first:stop]
         columns = universe.searchsorted(near)
         row[columns[universe[columns] == near]] = 1
     return matrix

@@ -73,7 +73,8 @@ def pack_documents(
 
     lanes = docs.count() // docs_per_lane + 1
     return (
-        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("turn"))
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .withColumn("turn", F.xxhash64("doc_id", "text"))
         .withColumn("lane", F.pmod("turn", lanes).cast("int"))
         .repartitionById(min(lanes, shuffle_partitions(docs)), "lane")
         .sortWithinPartitions("lane", "turn", "doc_id")
@@ -81,7 +82,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``piece_offsets`` and padded ``ids``.
 
     A sequence whose length is a power of two is left unpadded, since it can be batched as it is.

@@ -118,7 +118,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans_of(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})], "text", limit=2**21)
-        return pa.array([own for some in batches for own in _find(some["text"], shared.value)], _SPANS)
+        found = [spans for some in batches for spans in _find(some["text"], shared.value)]
+        return pa.array(found, _SPANS)
 
     return docs.withColumn("pii", spans_of("text"))
 
@@ -194,8 +195,8 @@ def _tokens(stretches: _Stretches, vocabulary: dict[str, int]) -> np.ndarray:
     """Feature numbers per word: its own, then its neighbours'. Unknown ones are 0."""
     distinct = pa.array(stretches.words).dictionary_encode()
     described = [word_features(word) for word in distinct.dictionary.to_pylist()]
-    numbers = np.array([[vocabulary.get(name, 0) for name in names] for names in described], np.int32)
-    own = numbers[distinct.indices.to_numpy()]
+    numbers = [[vocabulary.get(name, 0) for name in names] for names in described]
+    own = np.array(numbers, np.int32)[distinct.indices.to_numpy()]
 
     stretch = np.repeat(np.arange(len(stretches.lengths)), stretches.lengths)
     columns, here = [own], np.arange(len(own))
@@ -213,8 +214,8 @@ def _gold_labels(
     labels, previous = [], None
     opens = set(bounds_of(stretches.lengths).tolist())
     for at, (word, text, start) in enumerate(zip(*stretches[:3])):
-        touching = (one for one in spans[text] if start < one["end"] and one["start"] < start + len(word))
-        span = next(touching, None)
+        end = start + len(word)
+        span = next((one for one in spans[text] if start < one["end"] and one["start"] < end), None)
         continues = span is previous and at not in opens
         labels.append(2 * kinds.index(span["kind"]) + 1 + continues if span else 0)
         previous = span

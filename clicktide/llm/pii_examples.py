@@ -55,7 +55,9 @@ _LEADS = {
     "phone": ("call ", "Tel: ", "phone: "),
     "ssn": ("SSN: ",),
     "iban": ("IBAN ", "account: "),
-    "secret": ('token = "', "api_key = '", "password: ", "secret: ", "Bearer ", 'key = "', "token="),
+    "secret": (
+        'token = "', "api_key = '", "password: ", "secret: ", "Bearer ", 'key = "', "token="
+    ),
 }
 # Numbers and codes that identify nobody.
 _HARMLESS = (
@@ -127,7 +129,8 @@ def _example(chance: random.Random) -> dict:
 
 
 def _words(chance: random.Random, at_least: int) -> str:
-    shapes = chance.choices(("<l1-14>", "<u1><l1-12>", "<u1-9>"), (16, 4, 1), k=chance.randint(at_least, 4))
+    count = chance.randint(at_least, 4)
+    shapes = chance.choices(("<l1-14>", "<u1><l1-12>", "<u1-9>"), (16, 4, 1), k=count)
     return "".join(_fill(shape, chance) + _ending(chance) for shape in shapes)
 
 

@@ -16,7 +16,7 @@ _NOT_A_DIGIT = re.compile("[^0-9]")
 
 
 def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """``(kind, start, end)`` of each kind's leftmost, non-overlapping matches that pass its check."""
+    """``(kind, start, end)`` of each kind's leftmost, disjoint matches that pass its check."""
     yield from (("email", *span) for span in _emails(text))
     checks = {"ip": (_IP, _is_ip), "card": (_CARD, _is_card), "phone": (_PHONE, _is_phone)}
     for kind, (pattern, is_valid) in checks.items():

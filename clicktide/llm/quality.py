@@ -48,7 +48,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_digits": occurrences("[0-9]"),
         "n_sentence_marks": occurrences("[.!?]"),
         "n_lines": F.size(worded_lines),
-        "n_dup_lines": let(worded_lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
+        "n_dup_lines": let(worded_lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": let(words(text), _words_in_repeated_windows),
     }
     counted = docs.withColumns({name: count.cast("long") for name, count in counts.items()})

@@ -143,7 +143,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_table(spark, data_dir).withColumn("held_out", held_out)
     model = language.train_language_model(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,9 @@ class Encoder:
 def _ends_of_words(data: np.ndarray) -> np.ndarray:
     """From the third byte on: is it a space after a visible character, or a mark after a letter?"""
     current, previous = data[2:], data[1:-1]
+    visible = previous - np.uint8(0x21) <= 0x7E - 0x21
     # No two-byte character from U+00C0 on is white space.
-    visible = (previous - np.uint8(0x21) <= 0x7E - 0x21) | (data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3)
+    visible |= data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3
     letter = (previous | 0x20) - np.uint8(ord("a")) < 26
     mark = np.logical_or.reduce([current == code for code in _PUNCTUATION.encode()])
     return ((current == 0x20) & visible) | (mark & letter)

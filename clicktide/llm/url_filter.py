@@ -85,13 +85,15 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     regex = F.concat(
         F.lit(r"(?s)\A(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*")
     )
+    # A path is a prefix, as if it ended in a wildcard.
+    literal_tokens = _tokens(host, F.concat(path, F.lit("*")), _LITERAL_TOKEN)
     choices = materialize(
         rules.select(
             F.concat(host, path).alias("rule"),
             "verdict",
             F.coalesce("priority", F.lit(0)).alias("priority"),
             regex.alias("regex"),
-            F.explode_outer(_tokens(host, F.concat(path, F.lit("*")), _LITERAL_TOKEN)).alias("token"),
+            F.explode_outer(literal_tokens).alias("token"),
         )
     )
     frequencies = url_tokens.groupBy("token").count()

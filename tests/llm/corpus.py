@@ -27,9 +27,9 @@ ODD_TEXTS = (
 
 # Names that the operators use for their own working columns.
 _CLASHING = (
-    "_metadata _salt bands bits block content copies count cuts digest group hash host ids kept key "
-    "label lane line lines location n_words path pii position rank row rule score seed size slice "
-    "start target token turn verdict"
+    "_metadata _salt bands bits block content copies count cuts digest group hash host ids kept "
+    "key label lane line lines location n_words path pii position rank row rule score seed size "
+    "slice start target token turn verdict"
 ).split()
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

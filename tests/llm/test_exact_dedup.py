@@ -15,10 +15,11 @@ COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 def grouped_by_hand(values: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in values:
-        groups["".join(words_of(text))].append((-len(text or ""), doc_id))
+        digest = hashlib.sha256("".join(words_of(text)).encode()).hexdigest()
+        groups[digest].append((-len(text or ""), doc_id))
     return sorted(
-        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(content.encode()).hexdigest())
-        for content, group in groups.items()
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], digest)
+        for digest, group in groups.items()
         for _, doc_id in group
     )
 
@@ -31,7 +32,9 @@ def deliver(spark, tmp_path):
 
     def run(values: list[tuple], **settings) -> ExactDedup:
         name = f"part {len(list(source.iterdir()))}.parquet"
-        pq.write_table(table("doc_id bigint, text string", values), source / name, row_group_size=50)
+        pq.write_table(
+            table("doc_id bigint, text string", values), source / name, row_group_size=50
+        )
         dedup = ExactDedup(spark, str(source), str(tmp_path / "dedup"), **settings)
         dedup.catch_up()
         return dedup
@@ -65,9 +68,13 @@ def test_colliding_keys_are_told_apart_by_their_bytes(deliver, monkeypatch):
 
 
 def test_exactly_one_row_stays_of_repeated_and_anonymous_ones(spark):
-    values = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, None), (3, " "), (4, "")]
+    values = [
+        (1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, None), (3, " "), (4, "")
+    ]
     docs = with_clashing_columns(documents(spark, values))
     kept = drop_exact_duplicates(docs)
 
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text", "location") == [(None, "b", "mine"), (1, "a", "mine"), (3, " ", "mine")]
+    assert rows(kept, "doc_id", "text", "location") == [
+        (None, "b", "mine"), (1, "a", "mine"), (3, " ", "mine")
+    ]

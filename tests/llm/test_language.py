@@ -23,12 +23,20 @@ def text_in(name: str, n_words: int, seed: int = 0) -> str:
 def model(spark):
     names = ["aa"] * 300 + ["bb"] * 30 + ["cc"] * 6
     values = [(n, text_in(name, 30, n + 1), name) for n, name in enumerate(names)]
-    values += [values[0], (None, text_in("aa", 9), "aa"), (-1, None, "zz"), (-2, "42", "zz"), (-3, "q", None)]
+    values += [
+        values[0],
+        (None, text_in("aa", 9), "aa"),
+        (-1, None, "zz"),
+        (-2, "42", "zz"),
+        (-3, "q", None),
+    ]
     return train_language_model(with_clashing_columns(documents(spark, values, "lang string")), 90)
 
 
 def test_held_out_documents_are_identified_with_honest_scores(spark, sample_dir):
-    predicted = language_predictions(spark, sample_dir).join(read_table(spark, sample_dir), "doc_id")
+    predicted = language_predictions(spark, sample_dir).join(
+        read_table(spark, sample_dir), "doc_id"
+    )
     found = predicted.where("held_out").select("lang", "lang_pred", "score").toPandas()
 
     accuracy = (found.lang == found.lang_pred).mean()
@@ -37,7 +45,10 @@ def test_held_out_documents_are_identified_with_honest_scores(spark, sample_dir)
 
 
 def test_a_rare_language_is_learned_and_the_whole_text_counts(spark, model):
-    texts = [*(text_in(name, 20).upper() for name in ALPHABETS), text_in("aa", 200) + text_in("cc", 90_000)]
+    texts = [
+        *(text_in(name, 20).upper() for name in ALPHABETS),
+        text_in("aa", 200) + text_in("cc", 90_000),
+    ]
     found = identify_languages(documents(spark, enumerate(texts)), model)
 
     assert model.languages == tuple(ALPHABETS)

@@ -25,28 +25,38 @@ def cleaned_by_hand(values: list[tuple]) -> Counter:
         return ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
 
     holder = {}
-    for doc_id, text in sorted((row for row in values if row[0] is not None), key=lambda row: row[0]):
+    for doc_id, text in sorted(
+        (row for row in values if row[0] is not None), key=lambda row: row[0]
+    ):
         for line in (text or "").split("\n"):
             holder.setdefault(key(line), doc_id)
 
     expected = Counter()
     for doc_id, text in values:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if len(key(line)) < 10 or doc_id in (None, holder.get(key(line)))]
+        kept = [
+            line for line in lines if len(key(line)) < 10 or doc_id in (None, holder.get(key(line)))
+        ]
         expected[doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
     return expected
 
 
 def test_lines_stay_only_in_the_first_document_that_has_them(spark):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *("\n".join(chance.choices(LINES, k=n)) for n in [*range(140), 20_000])]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        *("\n".join(chance.choices(LINES, k=n)) for n in [*range(140), 20_000]),
+    ]
     chance.shuffle(texts)
     values = [*enumerate(texts, -3), (0, texts[3]), (90, texts[93]), (None, LINES[0])]
     docs = with_clashing_columns(documents(spark, values))
     cleaned = apply_keep_bitmaps(docs, keep_bitmaps(docs))
 
     assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
-    assert Counter(rows(cleaned, "doc_id", "text", "n_lines", "n_dropped")) == cleaned_by_hand(values)
+    assert Counter(
+        rows(cleaned, "doc_id", "text", "n_lines", "n_dropped")
+    ) == cleaned_by_hand(values)
 
 
 def test_a_bitmap_holds_only_the_blocks_that_lose_a_line(spark):

@@ -19,7 +19,11 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, limit: int) -> d
         free = [source for source in sizes if source not in targets]
         left = budget * sum(sizes.values()) - sum(targets.values())
         shares = {source: left * weights[source] / sum(map(weights.get, free)) for source in free}
-        capped = {source: limit * sizes[source] for source in free if shares[source] > limit * sizes[source]}
+        capped = {
+            source: limit * sizes[source]
+            for source in free
+            if shares[source] > limit * sizes[source]
+        }
         if not capped:
             return targets | shares
         targets |= capped
@@ -28,7 +32,11 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, limit: int) -> d
 @pytest.fixture(scope="module")
 def docs(spark):
     chance = random.Random(0)
-    texts = [("w " * chance.randint(1, 200), source) for source, n in SOURCE_SIZES.items() for _ in range(n)]
+    texts = [
+        ("w " * chance.randint(1, 200), source)
+        for source, n in SOURCE_SIZES.items()
+        for _ in range(n)
+    ]
     texts += [(text, "a") for text in ODD_TEXTS] + [(None, "wordless"), ("w " * 30_000, "big")]
     values = [(doc_id, *row) for doc_id, row in enumerate(texts)]
     return with_clashing_columns(documents(spark, values, "source string"))
@@ -47,7 +55,9 @@ def test_targets_are_those_of_resharing_until_no_source_is_above_its_cap(docs, p
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(in_order)}
 
     assert dict(rows(plan, "source", "source_size")) == sizes
-    assert dict(rows(plan, "source", "target")) == pytest.approx(reshared_targets(sizes, weights, 1.5, 2))
+    assert dict(rows(plan, "source", "target")) == pytest.approx(
+        reshared_targets(sizes, weights, 1.5, 2)
+    )
 
 
 def test_the_sample_is_the_head_of_the_pareto_ranking_that_comes_nearest(plan):
@@ -58,7 +68,9 @@ def test_the_sample_is_the_head_of_the_pareto_ranking_that_comes_nearest(plan):
     for members in by_source.values():
         certain, to_draw = divmod(members[0].target, members[0].source_size)
         mass = sum(row.size * math.log1p(row.size) for row in members)
-        chances = {row: min(1 - 1e-9, 1e-9 + to_draw * math.log1p(row.size) / mass) for row in members}
+        chances = {
+            row: min(1 - 1e-9, 1e-9 + to_draw * math.log1p(row.size) / mass) for row in members
+        }
         drawn = 0
         for row in sorted(members, key=lambda row: row.u / (1 - row.u) * (1 / chances[row] - 1)):
             assert row.copies == certain + (drawn + row.size / 2 <= to_draw)
@@ -85,15 +97,21 @@ def test_applying_a_plan_repeats_whole_rows(docs, plan):
     mixed = apply_mix(docs, plan)
 
     assert mixed.columns == docs.columns
-    assert rows(mixed.groupBy("doc_id").count()) == rows(plan.where("copies > 0"), "doc_id", "copies")
+    assert rows(mixed.groupBy("doc_id").count()) == rows(
+        plan.where("copies > 0"), "doc_id", "copies"
+    )
 
 
 def test_named_weights_with_null_and_repeated_rows(spark):
-    values = [(1, "a b", "kept"), (1, "a b", "kept"), (None, "c d e f", None), (2, "g h", "unnamed")]
+    values = [
+        (1, "a b", "kept"), (1, "a b", "kept"), (None, "c d e f", None), (2, "g h", "unnamed")
+    ]
     docs = documents(spark, values, "source string")
     plan = plan_mix(docs, {"kept": 1, None: 1, "absent": 5}, budget=3)
 
-    assert rows(plan, "doc_id", "target", "copies") == [(None, 8, 2), (1, 8, 2), (1, 8, 2), (2, 0, 0)]
+    assert rows(plan, "doc_id", "target", "copies") == [
+        (None, 8, 2), (1, 8, 2), (1, 8, 2), (2, 0, 0)
+    ]
     assert rows(apply_mix(docs, plan), "doc_id") == [(None,)] * 2 + [(1,)] * 4
 
 

@@ -9,7 +9,14 @@ from clicktide.llm import odd_sketch
 from clicktide.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from clicktide.llm.odd_sketch import Similarity
 from clicktide.operators import joins
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    ascii_lower,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import rows
 
 
@@ -19,13 +26,16 @@ def shingles_of(text: str | None) -> set[tuple]:
 
 
 def grouped_by_hand(texts: dict[int, str | None], percent: int) -> list[tuple]:
-    sets, label = {doc_id: shingles_of(text) for doc_id, text in texts.items()}, dict(zip(texts, texts))
+    sets = {doc_id: shingles_of(text) for doc_id, text in texts.items()}
+    label = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
         shared = len(sets[one] & sets[other])
         if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
             low, high = sorted((label[one], label[other]))
             label = {doc_id: low if old == high else old for doc_id, old in label.items()}
-    return sorted((doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id in texts)
+    return sorted(
+        (doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id in texts
+    )
 
 
 def tangled_texts() -> dict[int, str | None]:
@@ -34,7 +44,9 @@ def tangled_texts() -> dict[int, str | None]:
 
     def edited(words: list[str], edits: int) -> list[str]:
         places = chance.sample(range(len(words)), edits)
-        return [prose(chance, 1)[0] if place in places else word for place, word in enumerate(words)]
+        return [
+            prose(chance, 1)[0] if place in places else word for place, word in enumerate(words)
+        ]
 
     dense, cloud, chain, edge, long = (prose(chance, n) for n in (200, 120, 400, 104, 40_000))
     worded = [edited(dense, 1) for _ in range(60)] + [dense] * 20
@@ -47,8 +59,12 @@ def tangled_texts() -> dict[int, str | None]:
     return dict(enumerate(texts, -5))
 
 
-@pytest.mark.parametrize(("percent", "tile_side", "broadcast_bytes"), [(85, 16, 0), (80, 256, 10**6)])
-def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, percent, tile_side, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("percent", "tile_side", "broadcast_bytes"), [(85, 16, 0), (80, 256, 10**6)]
+)
+def test_groups_equal_those_from_comparing_all_pairs(
+    spark, monkeypatch, percent, tile_side, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     texts = tangled_texts()
     found = near_duplicate_groups(documents(spark, texts.items()), Similarity(percent), tile_side)
@@ -69,7 +85,9 @@ def test_repeated_rows_share_their_fate_and_rows_without_an_id_stay(spark):
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketch(size):
     similarity, chance, shared = Similarity(85), np.random.default_rng(0), size * 85 // 100
     whole = list(chance.integers(0, 2**63, (1_000, size), dtype=np.uint64))
-    signatures = [odd_sketch.minhash(sets, 512) for sets in (whole, [own[:shared] for own in whole])]
+    signatures = [
+        odd_sketch.minhash(sets, 512) for sets in (whole, [own[:shared] for own in whole])
+    ]
 
     ours, theirs = (odd_sketch.band_keys(own, similarity) for own in signatures)
     assert (ours == theirs).any(axis=1).all()

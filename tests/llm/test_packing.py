@@ -29,7 +29,9 @@ def encoder():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
+@given(
+    st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
 
@@ -37,7 +39,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encode
 
 
 def test_other_tokenizers_encode_whole_texts():
-    path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  Words, here."
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "Some  Words, here."
     (found,) = Encoder(path).encode(pa.array([text]))
 
     assert found.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
@@ -73,7 +76,9 @@ def test_sequences_are_full_and_cuts_grow_only_with_the_root_of_the_documents(n_
 def docs(spark):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, *(" ".join(prose(chance, n)) for n in [*range(120), 30_000])]
-    return with_clashing_columns(documents(spark, [*enumerate(texts), (20, texts[20]), (None, "no id")]))
+    return with_clashing_columns(
+        documents(spark, [*enumerate(texts), (20, texts[20]), (None, "no id")])
+    )
 
 
 @pytest.fixture(scope="module")

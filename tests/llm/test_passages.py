@@ -25,19 +25,27 @@ def test_the_tree_finds_as_good_a_chain_as_trying_every_predecessor():
 
     chance, slack = random.Random(0), RULE.anchor_words - 1
     for _ in range(60):
-        corners = [(chance.randrange(200), chance.randint(-15, 15), chance.randint(4, 20)) for _ in range(25)]
-        matches = sorted({Match(x, x + n, x + shift + 15, x + shift + 15 + n) for x, shift, n in corners})
+        corners = [
+            (chance.randrange(200), chance.randint(-15, 15), chance.randint(4, 20))
+            for _ in range(25)
+        ]
+        matches = sorted(
+            {Match(x, x + n, x + shift + 15, x + shift + 15 + n) for x, shift, n in corners}
+        )
         best = {}
         for match in matches:
             options = [
                 score + step(other, match)
                 for other, score in best.items()
-                if other.end - slack <= match.start and other.source_end - slack <= match.source_start
+                if other.end - slack <= match.start
+                and other.source_end - slack <= match.source_start
             ]
             best[match] = max([match.end - match.start, *options])
 
         found = list(chaining.chains(matches, RULE))
-        score = found[0][0].end - found[0][0].start + sum(step(*pair) for pair in pairwise(found[0]))
+        score = found[0][0].end - found[0][0].start + sum(
+            step(*pair) for pair in pairwise(found[0])
+        )
         assert score == max(best.values())
         assert sorted(match for chain in found for match in chain) == matches
 
@@ -83,7 +91,9 @@ def texts() -> dict[int, str | None]:
     }
     found = dict(enumerate(ODD_TEXTS * 2))
     for doc_id, middle in planted.items():
-        parts = [*prose(chance, chance.randrange(30)), *middle, *prose(chance, chance.randrange(30))]
+        parts = [
+            *prose(chance, chance.randrange(30)), *middle, *prose(chance, chance.randrange(30))
+        ]
         found[doc_id] = "".join(word + chance.choice([" ", "\n", "  "]) for word in parts)
     found[300] = " ".join([*prose(chance, 120_000), *common])
     return found

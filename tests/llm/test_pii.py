@@ -109,7 +109,9 @@ def test_values_are_redacted_and_harmless_numbers_stay(spark, tagger):
         "both 10.0.0.1@example.org at once": "both [EMAIL] at once",
         "word " * 100_000 + "a@example.org": "word " * 100_000 + "[EMAIL]",
     }
-    harmless = ["On 2024-03-17 version 2.0 cost $1,299.00 (15% less).", "7" * 50_000, "a" * 50_000 + "@"]
+    harmless = [
+        "On 2024-03-17 version 2.0 cost $1,299.00 (15% less).", "7" * 50_000, "a" * 50_000 + "@"
+    ]
     expected |= {text: text for text in [*harmless, *ODD_TEXTS]}
     docs = with_clashing_columns(documents(spark, [(None, text) for text in expected] * 2))
     found = rows(find_pii(docs, tagger).select("text", redacted(F.col("text"), F.col("pii"))))
@@ -135,11 +137,14 @@ def test_empty_tables(spark, tagger):
 
 
 def test_the_query_reports_all_pattern_spans_and_leaves_plain_prose_alone(spark, sample_dir):
-    for row in personal_data(spark, sample_dir).join(read_table(spark, sample_dir), "doc_id").collect():
+    docs = read_table(spark, sample_dir)
+    for row in personal_data(spark, sample_dir).join(docs, "doc_id").collect():
         spans = sorted(plain_spans(row.text), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in spans]
 
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
+        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [
+            sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS
+        ]
         assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(spans or re.search("[0-9]{16}|[0-9a-fA-F]{40}", row.text))

@@ -12,7 +12,10 @@ EXTRA_COLUMNS = "lang string, source string"
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     chance, alphabets = random.Random(0), {"aa": "abcdefg", "bb": "stuvwxyz"}
     names = ["aa", "bb"] * 30
-    clean = [(n, " ".join(prose(chance, 80, alphabets[name])), name, "pqr"[n % 3]) for n, name in enumerate(names)]
+    clean = [
+        (n, " ".join(prose(chance, 80, alphabets[name])), name, "pqr"[n % 3])
+        for n, name in enumerate(names)
+    ]
     clean += [(60, " ".join(prose(chance, 20_000, alphabets["aa"])), None, None)]
     letterless = [(70, None, "aa", "p"), (71, "", None, "p"), (72, "1 2 3", "bb", None)]
     copies = [clean[0], (80, clean[1][1].replace(" ", "", 1), "bb", "p")]

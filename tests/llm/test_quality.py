@@ -19,7 +19,9 @@ def counted_by_hand(text: str) -> tuple:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    repeated = {
+        start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -55,11 +57,14 @@ def test_covering_recovers_a_conjunction_and_a_second_rule_despite_wrong_labels(
         frozenset((test.statistic, test.above, round(test.value, 1)) for test in rule)
         for rule in learned.rules
     }
-    assert found == {frozenset({("a", True, 0.6), ("b", False, 0.3)}), frozenset({("c", True, 0.9)})}
+    assert found == {
+        frozenset({("a", True, 0.6), ("b", False, 0.3)}), frozenset({("c", True, 0.9)})
+    }
 
 
 def test_the_first_rule_that_fits_is_reported(spark):
-    narrow, wide = (Threshold("id", True, 1.5), Threshold("id", False, 2)), (Threshold("id", True, 0),)
+    narrow = (Threshold("id", True, 1.5), Threshold("id", False, 2))
+    wide = (Threshold("id", True, 0),)
     found = spark.range(4).select("id", DecisionList((narrow, wide)).first_match())
 
     assert rows(found) == [(0, None), (1, "id > 0"), (2, "id > 1.5 and id <= 2"), (3, "id > 0")]
@@ -70,10 +75,11 @@ def test_learned_rules_judge_held_out_documents_better_than_the_fixed_limits(spa
     is_held_out = F.col("doc_id") % 3 == 0
     rules = learn_quality_rules(docs, labels.where(~is_held_out))
 
-    judged = judge_quality(docs, rules).join(labels.where(is_held_out), "doc_id").where("n_words >= 50")
-    found = judged.select("kept", "base_failed", "quality").toPandas()
-    assert (found.kept == (found.quality == 1)).mean() > 0.95
-    assert (found.kept == (found.quality == 1)).mean() > (found.base_failed == (found.quality == 0)).mean()
+    judged = judge_quality(docs, rules).join(labels.where(is_held_out), "doc_id")
+    found = judged.where("n_words >= 50").select("kept", "base_failed", "quality").toPandas()
+    accuracy = (found.kept == (found.quality == 1)).mean()
+    assert accuracy > 0.95
+    assert accuracy > (found.base_failed == (found.quality == 0)).mean()
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, None), (None, 0), (9, 0)], [(1, 0), (1, 1)]])

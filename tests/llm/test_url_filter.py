@@ -19,12 +19,17 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
     chance = random.Random(0)
 
     def host() -> str:
-        return ".".join(chance.choices(["a", "ab", "b-a", "Com", "é", "a:80", ""], k=chance.randint(1, 3)))
+        return ".".join(
+            chance.choices(["a", "ab", "b-a", "Com", "é", "a:80", ""], k=chance.randint(1, 3))
+        )
 
     def path() -> str:
-        return "".join(chance.choices(["/", "/en", "/EN", "g", ".", "(x)", "\n", "$"], k=chance.randrange(4)))
+        return "".join(
+            chance.choices(["/", "/en", "/EN", "g", ".", "(x)", "\n", "$"], k=chance.randrange(4))
+        )
 
-    urls = [chance.choice(["http://", "://", "x:/"]) + host() + path() + chance.choice(["", "?a://b", "#/en"]) for _ in range(600)]
+    schemes, tails = ["http://", "://", "x:/"], ["", "?a://b", "#/en"]
+    urls = [chance.choice(schemes) + host() + path() + chance.choice(tails) for _ in range(600)]
     sites = {(ascii_lower(host()), chance.choice(["", "/" + path()])) for _ in range(60)}
     rules = [(*site, chance.choice([ALLOW, BLOCK]), 0) for site in sorted(sites)]
 
@@ -66,7 +71,9 @@ def test_wildcards_token_edges_and_priorities(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    seen = spark.range(1).select(F.explode(F.lit(["com"] * 3 + ["/en"] * 2 + ["shop"])).alias("token"))
+    seen = spark.range(1).select(
+        F.explode(F.lit(["com"] * 3 + ["/en"] * 2 + ["shop"])).alias("token")
+    )
     rules = [("shop.com", "/en/"), ("com", "/en/"), ("com", "/en"), ("*shop.com", ""), ("*", "/")]
     index = index_rules(rule_table(spark, [(*rule, BLOCK, 0) for rule in rules]), seen)
 
@@ -84,7 +91,9 @@ def test_null_repeated_and_very_long_rows_each_get_a_verdict(spark):
     urls = [(None, "http://a.test/"), (1, None), (2, ""), (3, long_url), (3, long_url)]
     judged = judge(spark, urls, [("test", "/", ALLOW, 0)], default=BLOCK)
 
-    assert rows(judged, "page_id", "verdict") == [(None, ALLOW), (1, BLOCK), (2, BLOCK), (3, ALLOW), (3, ALLOW)]
+    assert rows(judged, "page_id", "verdict") == [
+        (None, ALLOW), (1, BLOCK), (2, BLOCK), (3, ALLOW), (3, ALLOW)
+    ]
 
 
 def test_empty_tables(spark):
