@@ -2,10 +2,19 @@
 
 Observed moves define an absorbing Markov chain over pages: payment pages absorb with success and a
 timeout with failure. Spark reduces the events to that chain, whose size depends on the site and
-not on its traffic. The chance is the sum over ever longer paths to payment, so it grows from zero
-toward the smallest solution, and a page with no such path keeps exactly 0.
+not on its traffic. The chances solve ``x = Qx + b``, where ``Q`` holds the shares of the moves
+between other pages and ``b`` those that lead straight to payment.
+
+The system is solved by generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983). Its
+number of steps depends on the chain's shape, not on how long visitors circle in it. No page is
+entered more often than it is left, so with pages weighed by their departures every step makes
+progress. A page with no path to payment keeps exactly 0.
 """
 
+from collections import deque
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,12 +26,12 @@ from clicktide.operators.journeys import with_successor
 from clicktide.settings import SESSION_GAP_MS
 from clicktide.storage.workspace import materialize
 
-# A chain up to this size is summed in memory; a larger one by repeated joins.
+# Up to this size a chain's vectors are arrays, beyond it tables. The steps taken are the same.
 IN_MEMORY_CHAIN_BYTES = 64 * 2**20
 
-_TOLERANCE = 1e-13
-_JOINS_PER_CHECKPOINT = 8
-_FIXED_BYTES_PER_LINK = 32
+_TOLERANCE = 1e-11
+_KEPT_DIRECTIONS = 30
+_FIXED_BYTES_PER_LINK = 40
 
 
 def payment_reach(
@@ -35,60 +44,135 @@ def payment_reach(
     successor = F.when(F.col("pause_ms") <= gap_ms, F.col("next_page_id")).alias("successor")
     on_pages = with_successor(events).where(F.col("page_id").isNotNull())
     moves = materialize(on_pages.groupBy("page_id", successor).count())
+    chances = reach_chances(moves, pages.where(F.col("page_section") == PAYMENT), in_memory_bytes)
+
+    used = with_section(moves.groupBy("page_id").agg(F.sum("count").alias("event_count")), pages)
+    chance = F.when(F.col("page_section") == PAYMENT, 1.0).otherwise(F.zeroifnull("chance"))
+    return used.join(chances, "page_id", "left").select(
+        "page_id", "event_count", chance.alias("reach_probability")
+    )
+
 
-    payment_pages = pages.where(F.col("page_section") == PAYMENT).select("page_id")
+def reach_chances(
+    moves: DataFrame, goals: DataFrame, in_memory_bytes: int = IN_MEMORY_CHAIN_BYTES
+) -> DataFrame:
+    """The ``chance`` of reaching a goal page, from each ``count`` of moves to a ``successor``."""
     # Staying on a page only postpones the next real move, so such loops are factored out.
-    leaving = F.sum("count").over(Window.partitionBy("page_id"))
     links = (
-        moves.join(payment_pages, "page_id", "left_anti")
+        moves.join(goals.select("page_id"), "page_id", "left_anti")
         .where(~F.col("page_id").eqNullSafe(F.col("successor")))
-        .select("page_id", "successor", (F.col("count") / leaving).alias("share"))
+        .withColumn("departures", F.sum("count").over(Window.partitionBy("page_id")))
+        .selectExpr("page_id", "successor", "departures", "count / departures AS share")
         .where(F.col("successor").isNotNull())
     )
-    paying = payment_pages.select(F.col("page_id").alias("successor"), F.lit(1.0).alias("pays"))
+    paying = goals.select(F.col("page_id").alias("successor"), F.lit(1.0).alias("pays"))
     links = materialize(links.join(paying, "successor", "left").fillna({"pays": 0.0}))
 
     link_bytes = F.octet_length("page_id") + F.octet_length("successor") + _FIXED_BYTES_PER_LINK
     is_small = (links.agg(F.sum(link_bytes)).first()[0] or 0) <= in_memory_bytes
-    chances = _sum_paths_in_memory(links) if is_small else _sum_paths_by_joins(links)
-
-    used = with_section(moves.groupBy("page_id").agg(F.sum("count").alias("event_count")), pages)
-    chance = F.when(F.col("page_section") == PAYMENT, 1.0).otherwise(F.zeroifnull("chance"))
-    return used.join(chances, "page_id", "left").select(
-        "page_id", "event_count", chance.alias("reach_probability")
-    )
-
-
-def _sum_paths_by_joins(links: DataFrame) -> DataFrame:
-    """Each join adds the paths that are one move longer, until they no longer add anything."""
-
-    def one_move_before(chances: DataFrame) -> DataFrame:
-        onward = links.join(chances.withColumnRenamed("page_id", "successor"), "successor", "left")
-        chance = F.sum(F.col("share") * F.coalesce("chance", "pays"))
-        return onward.groupBy("page_id").agg(chance.alias("chance"))
-
-    chances = links.select("page_id", F.lit(0.0).alias("chance")).distinct()
-    while True:
-        former = chances.withColumnRenamed("chance", "former")
-        for _ in range(_JOINS_PER_CHECKPOINT):
-            chances = one_move_before(chances)
-        chances = materialize(chances)
-        has_grown = F.col("chance") > F.col("former") + _TOLERANCE
-        if chances.join(former, "page_id").where(has_grown).isEmpty():
-            return chances
-
-
-def _sum_paths_in_memory(links: DataFrame) -> DataFrame:
-    chain = links.toArrow()
-    page_ids = pc.unique(chain["page_id"])
-    source = pc.index_in(chain["page_id"], page_ids).to_numpy()
-    # Pages that nothing leads on from share one extra slot, which never gains.
-    target = pc.index_in(chain["successor"], page_ids).fill_null(len(page_ids)).to_numpy()
-    share = chain["share"].to_numpy()
-
-    chance, onward = np.zeros(len(page_ids) + 1), chain["pays"].to_numpy()
-    while onward.max(initial=0.0) > _TOLERANCE:
-        gain = np.bincount(source, share * onward, len(chance))
-        chance, onward = chance + gain, gain[target]
-    chances = pa.table({"page_id": page_ids, "chance": chance[:-1]})
-    return links.sparkSession.createDataFrame(chances)
+    chain = ArrayChain(links) if is_small else TableChain(links)
+    chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0))
+    return chain.to_table(_solve(chain)).select("page_id", chance.alias("chance"))
+
+
+class ArrayChain:
+    """A chain whose vectors, one value per page that is ever left, are arrays in memory."""
+
+    def __init__(self, links: DataFrame) -> None:
+        self._spark, chain = links.sparkSession, links.toArrow()
+        self._page_ids = pc.unique(chain["page_id"])
+        self._source = pc.index_in(chain["page_id"], self._page_ids).to_numpy()
+        # Pages that nothing leads on from share one extra slot, which is always 0.
+        self._target = pc.index_in(chain["successor"], self._page_ids).fill_null(-1).to_numpy()
+        self._share = chain["share"].to_numpy()
+        self._weights = np.zeros(len(self._page_ids))
+        self._weights[self._source] = chain["departures"].to_numpy()
+        self.total_weight = self._weights.sum()
+        self.direct = self._sum_by_page(chain["pays"].to_numpy())
+
+    def minus_onward(self, vector: np.ndarray) -> np.ndarray:
+        """``x - Qx``."""
+        return vector - self._sum_by_page(np.append(vector, 0)[self._target])
+
+    def combine(self, factors: Sequence[float], vectors: Sequence[np.ndarray]) -> np.ndarray:
+        """A linear combination."""
+        return np.dot(factors, vectors)
+
+    def products(self, vector: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+        """The weighted inner product of one vector with each of the others."""
+        return np.dot(others, self._weights * vector)
+
+    def to_table(self, vector: np.ndarray) -> DataFrame:
+        """``page_id`` and ``value``."""
+        return self._spark.createDataFrame(pa.table({"page_id": self._page_ids, "value": vector}))
+
+    def _sum_by_page(self, at_successor: np.ndarray) -> np.ndarray:
+        return np.bincount(self._source, self._share * at_successor, len(self._page_ids))
+
+
+class TableChain:
+    """The same operations on vectors that are stored tables of ``page_id`` and ``value``."""
+
+    def __init__(self, links: DataFrame) -> None:
+        self._links = links
+        self._weights = materialize(links.select("page_id", "departures").distinct())
+        self.total_weight = self._weights.agg(F.sum("departures")).first()[0]
+        self.direct = self._sum_by_page(links.selectExpr("page_id", "share * pays AS value"))
+
+    def minus_onward(self, vector: DataFrame) -> DataFrame:
+        """``x - Qx``."""
+        onward = self._links.join(vector.withColumnRenamed("page_id", "successor"), "successor")
+        return self._sum_by_page(vector.union(onward.selectExpr("page_id", "-share * value")))
+
+    def combine(self, factors: Sequence[float], vectors: Sequence[DataFrame]) -> DataFrame:
+        """A linear combination."""
+        scaled = F.lit(list(map(float, factors)))[F.col("number")] * F.col("value")
+        return self._sum_by_page(self._stacked(vectors).withColumn("value", scaled))
+
+    def products(self, vector: DataFrame, others: Sequence[DataFrame]) -> np.ndarray:
+        """The weighted inner product of one vector with each of the others."""
+        weighted = vector.join(self._weights, "page_id").selectExpr(
+            "page_id", "departures * value AS weighted"
+        )
+        pairs = self._stacked(others).join(weighted, "page_id")
+        sums = pairs.groupBy("number").agg(F.sum(F.col("weighted") * F.col("value"))).collect()
+        return np.array([total for _, total in sorted(sums)])
+
+    def to_table(self, vector: DataFrame) -> DataFrame:
+        """``page_id`` and ``value``."""
+        return vector
+
+    @staticmethod
+    def _stacked(vectors: Sequence[DataFrame]) -> DataFrame:
+        numbered = [one.withColumn("number", F.lit(number)) for number, one in enumerate(vectors)]
+        return reduce(lambda one, other: one.union(other), numbered)
+
+    @staticmethod
+    def _sum_by_page(terms: DataFrame) -> DataFrame:
+        return materialize(terms.groupBy("page_id").agg(F.sum("value").alias("value")))
+
+
+def _solve(chain: ArrayChain | TableChain) -> np.ndarray | DataFrame:
+    """Each step moves along the residual, less what it shares with the recent directions.
+
+    No visitor is expected on a page more often than it was ever left. So the residuals, weighed by
+    departures, bound the error of every chance, and that bound decides when to stop.
+    """
+    residual, chances = chain.direct, chain.combine([0.0], [chain.direct])
+    directions, effects = deque(maxlen=_KEPT_DIRECTIONS), deque(maxlen=_KEPT_DIRECTIONS)
+    while chain.total_weight * chain.products(residual, [residual])[0] > _TOLERANCE**2:
+        whole = chain.minus_onward(residual)
+        whole_size, *shared = chain.products(whole, [whole, *effects])
+        factors = np.array([1.0, *np.negative(shared)])
+        novel = chain.combine(factors, [whole, *effects])
+        size, gain = chain.products(novel, [novel, residual])
+        if size < whole_size * np.finfo(float).eps:
+            # What is left is rounding noise, so the directions have nothing more to give.
+            directions.clear()
+            effects.clear()
+            continue
+        directions.append(chain.combine(factors / size**0.5, [residual, *directions]))
+        effects.append(chain.combine([size**-0.5], [novel]))
+        chances = chain.combine([1.0, gain / size**0.5], [chances, directions[-1]])
+        residual = chain.combine([1.0, -gain / size], [residual, novel])
+    return chances

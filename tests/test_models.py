@@ -179,3 +179,19 @@ def test_a_chain_too_large_for_memory_gives_the_same_chances(spark):
     by_joins = chances(in_memory_bytes=0)
     assert by_joins == pytest.approx(chances(), abs=1e-11)
     assert by_joins["x"] == 0
+
+
+@pytest.mark.parametrize("laps", [1_000, 100_000, 10_000_000])
+def test_a_long_loop_between_two_pages_needs_no_more_steps_than_a_short_one(
+    spark, monkeypatch, laps
+):
+    steps, step = [], payment_reach.ArrayChain.minus_onward
+    monkeypatch.setattr(
+        payment_reach.ArrayChain, "minus_onward", lambda *given: steps.append(1) or step(*given)
+    )
+    counts = [("a", "b", laps), ("b", "a", laps - 1), ("b", "pay", 1)]
+    moves = frame(spark, "page_id string, successor string, count bigint", counts)
+    chances = payment_reach.reach_chances(moves, frame(spark, "page_id string", [("pay",)]))
+
+    assert dict(rows(chances)) == pytest.approx({"a": 1, "b": 1}, abs=1e-8)
+    assert len(steps) <= 6
