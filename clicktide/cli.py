@@ -1,4 +1,4 @@
-"""Run named queries, stream jobs, backfills and the publisher."""
+"""Run named queries, stream jobs, backfills, publishing, replays and recovery."""
 
 import argparse
 import inspect
@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from clicktide import schemas
-from clicktide.jobs import backfill, publish
+from clicktide.jobs import backfill, history, publish, recovery
 from clicktide.plans.catalog import QUERIES
 from clicktide.session import open_session
 from clicktide.settings import BurstRule
@@ -64,10 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="start a stream job, or resume it")
     streams = stream.add_subparsers(dest="job", required=True, metavar="JOB")
-    core = streams.add_parser("core", help="Run any or all of the four core jobs side by side.")
+    core = _add_job(streams, "core", start_core_jobs, _run_core_jobs)
     core.add_argument("--jobs", nargs="+", choices=CORE_JOBS, default=list(CORE_JOBS))
     _add_stream_options(core)
-    core.set_defaults(run=_run_core_jobs)
     for name, start_job in STREAM_JOBS.items():
         _add_stream_options(_add_job(streams, name, start_job, _run_stream))
 
@@ -83,8 +82,21 @@ def build_parser() -> argparse.ArgumentParser:
         table.add_argument("--output", required=True, help="folder in which the table is kept")
 
     publisher = _add_job(commands, "publish", publish.publish_events, _run_publish)
-    publisher.add_argument("--target", required=True, help=_TOPIC_HELP)
-    _add_pairs(publisher, "--option", "an option for Spark's Kafka or Parquet writer")
+    forwarder = commands.add_parser("publish-stream", help=summary(publish.start_publishing))
+    forwarder.add_argument("--source", required=True, help="folder in which event files arrive")
+    forwarder.set_defaults(run=_run_stream_publish)
+    _add_checkpoint_and_pace(forwarder)
+    for sender in (publisher, forwarder):
+        sender.add_argument("--target", required=True, help=_TOPIC_HELP)
+        _add_pairs(sender, "--option", "an option for Spark's Kafka or Parquet writer")
+
+    replay = _add_job(commands, "replay", history.replay_history, _run_replay)
+    for name in ("topic", "output", "checkpoint"):
+        replay.add_argument(_flag(name), required=True, help=f"folder for the {name}")
+
+    recover = _add_job(commands, "recover", recovery.recover_landed, _run_recovery)
+    recover.add_argument("--landed", required=True, help="output folder of the landing job")
+    recover.add_argument("--output", required=True, help="folder in which the tables are kept")
     return parser
 
 
@@ -138,8 +150,15 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help=_TOPIC_HELP)
     _add_pairs(parser, "--option", "an option for Spark's Kafka or file source")
     parser.add_argument("--output", required=True, help="folder for the job's rows")
-    parser.add_argument("--checkpoint", required=True, help="folder for its position and state")
     parser.add_argument("--strict", action="store_true", help="fail at a malformed record")
+    parser.add_argument(
+        "--state-partitions", type=int, metavar="N", help="tasks that share a new job's state"
+    )
+    _add_checkpoint_and_pace(parser)
+
+
+def _add_checkpoint_and_pace(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder for its position and state")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="catch up on the topic, then stop")
     pace.add_argument(
@@ -163,8 +182,12 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
 
 def _stream_job(options: argparse.Namespace) -> StreamJob:
     source = open_topic(options.source, dict(options.option))
-    trigger_ms = None if options.once else options.trigger_ms
-    return StreamJob(source, options.output, options.checkpoint, trigger_ms, options.strict)
+    how = (_trigger_ms(options), options.strict, options.state_partitions)
+    return StreamJob(source, options.output, options.checkpoint, *how)
+
+
+def _trigger_ms(options: argparse.Namespace) -> int | None:
+    return None if options.once else options.trigger_ms
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,7 +199,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_core_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
-    wait_for(*start_core_jobs(spark, _stream_job(options), options.jobs).values())
+    parameters = _job_parameters(spark, options)
+    wait_for(*start_core_jobs(spark, _stream_job(options), options.jobs, **parameters).values())
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -194,3 +218,17 @@ def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     target = open_topic(options.target, dict(options.option))
     options.function(target=target, **_job_parameters(spark, options))
+
+
+def _run_stream_publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    target, pace = open_topic(options.target, dict(options.option)), _trigger_ms(options)
+    wait_for(publish.start_publishing(spark, options.source, target, options.checkpoint, pace))
+
+
+def _run_replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    folders = {name: vars(options)[name] for name in ("topic", "output", "checkpoint")}
+    options.function(**folders, **_job_parameters(spark, options))
+
+
+def _run_recovery(spark: SparkSession, options: argparse.Namespace) -> None:
+    options.function(spark, options.landed, options.output)

@@ -77,13 +77,14 @@ def encode_event() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def decode_payloads(records: DataFrame) -> DataFrame:
+def decode_payloads(records: DataFrame, ignore_unknown_fields: bool = False) -> DataFrame:
     """Add the five event fields of ``payload`` and the ``reason``, if any, to reject them."""
-    return records.select("*", _parse_unless_plain()).select("*", *_event_columns()).drop(_PARSED)
+    parsed = records.select("*", _parse_unless_plain(ignore_unknown_fields))
+    return parsed.select("*", *_event_columns()).drop(_PARSED)
 
 
 @cache
-def _parse_unless_plain() -> Column:
+def _parse_unless_plain(ignore_unknown_fields: bool) -> Column:
     """Generator of one row per payload: its parsed event, or null if it is spelled plainly.
 
     Filters cannot be pushed through a generator, so no later condition makes Spark parse the
@@ -95,7 +96,10 @@ def _parse_unless_plain() -> Column:
 
     payload = F.col("payload")
     simple = bound(F.from_json(payload, MESSAGE_SCHEMA), _event_from_message)
-    checked = bound(_json_tokens(payload), lambda tokens: _event_from_tokens(payload, tokens))
+    checked = bound(
+        _json_tokens(payload),
+        lambda tokens: _event_from_tokens(payload, tokens, ignore_unknown_fields),
+    )
     return F.explode_outer(
         F.when(payload.rlike(_PLAIN_PAYLOAD), None)
         .when(payload.rlike(_SIMPLE_PAYLOAD), simple)
@@ -140,7 +144,7 @@ def _json_tokens(payload: Column) -> Column:
     return F.when(payload.rlike(_OBJECT_START) & payload.contains("}"), tokens)
 
 
-def _event_from_tokens(payload: Column, tokens: Column) -> Column:
+def _event_from_tokens(payload: Column, tokens: Column, ignore_unknown_fields: bool) -> Column:
     texts = {column: tokens[_MARKER + name] for column, name in TEXT_FIELDS.items()}
     time_ms = _time_ms(tokens[_MARKER + TIME_FIELD])
 
@@ -153,7 +157,7 @@ def _event_from_tokens(payload: Column, tokens: Column) -> Column:
 
     reason = (
         F.when(~is_object, NOT_OBJECT)
-        .when(has_unknown_field, UNKNOWN_FIELD)
+        .when(F.lit(not ignore_unknown_fields) & has_unknown_field, UNKNOWN_FIELD)
         .when(has_bad_value, BAD_VALUE)
         .when(texts["user_id"].isNull(), NO_USER)
     )

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from clicktide.settings import DAY_MS
 
+# A sender may stamp any 64-bit time. Bounds that would lie beyond these are cut off at them.
+EARLIEST_MS = -(2**63)
+LATEST_MS = 2**63 - 1
+
 # Spark's timestamps count microseconds in 64 bits; this leaves room to add a window's length.
 _TIMESTAMP_LIMIT_MS = 9 * 10**15
 
@@ -14,15 +18,39 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def add_ms(time_ms: Column | str, duration_ms: int) -> Column:
+    """The time plus a duration of either sign, without overflow."""
+    time_ms = as_column(time_ms)
+    if duration_ms < 0:
+        at_limit = F.when(time_ms < EARLIEST_MS - duration_ms, EARLIEST_MS)
+    else:
+        at_limit = F.when(time_ms > LATEST_MS - duration_ms, LATEST_MS)
+    return at_limit.otherwise(time_ms + duration_ms)
+
+
+def elapsed_ms(start_ms: Column | str, end_ms: Column | str) -> Column:
+    """The time from start to end, without overflow."""
+    start_ms, end_ms = as_column(start_ms), as_column(end_ms)
+    limit = F.when(end_ms > start_ms, LATEST_MS).when(end_ms < start_ms, EARLIEST_MS)
+    return F.coalesce(F.try_subtract(end_ms, start_ms), limit)
+
+
 def floor_ms(time_ms: Column | str, width_ms: int) -> Column:
     """Start of the epoch-aligned interval of ``width_ms`` that holds the time, also before 1970."""
     time_ms = as_column(time_ms)
-    return time_ms - F.pmod(time_ms, F.lit(width_ms))
+    is_cut_off = time_ms < EARLIEST_MS + -EARLIEST_MS % width_ms
+    return F.when(is_cut_off, EARLIEST_MS).otherwise(time_ms - F.pmod(time_ms, F.lit(width_ms)))
+
+
+def interval_number(time_ms: Column | str, width_ms: int) -> Column:
+    """Which epoch-aligned interval holds the time. Unlike its bounds, this never overflows."""
+    time_ms = as_column(time_ms)
+    return F.call_function("div", time_ms, F.lit(width_ms)) - (time_ms % width_ms < 0).cast("int")
 
 
 def epoch_day(time_ms: Column | str) -> Column:
     """Whole UTC days since 1970-01-01."""
-    return F.call_function("div", floor_ms(time_ms, DAY_MS), F.lit(DAY_MS))
+    return interval_number(time_ms, DAY_MS)
 
 
 def date_of_day(day: Column | str) -> Column:
@@ -40,11 +68,9 @@ def received_ms() -> Column:
     return F.unix_millis("received_at")
 
 
-def clamped_time_ms() -> Column:
-    """``event_time_ms``, kept within 285,000 years of 1970 so that no broken clock stops a job."""
-    time_ms, limit = F.col("event_time_ms"), _TIMESTAMP_LIMIT_MS
-    clamped = F.when(time_ms > limit, limit).when(time_ms < -limit, -limit).otherwise(time_ms)
-    return clamped.alias("event_time_ms")
+def fits_timestamp() -> Column:
+    """Whether ``event_time_ms`` is within 285,000 years of 1970, as a Spark timestamp must be."""
+    return F.col("event_time_ms").between(-_TIMESTAMP_LIMIT_MS, _TIMESTAMP_LIMIT_MS)
 
 
 def interval(duration_ms: int) -> str:

@@ -5,8 +5,6 @@ first use, and from then on writes only the rows that change, in one atomic step
 again after it was stopped, with the same uploads or with further ones.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from clicktide.operators import sessions
 from clicktide.operators.counts import tumbling_counts
 from clicktide.settings import COUNT_WINDOW_MS, SESSION_GAP_MS
 from clicktide.storage.files import child
-from clicktide.storage.keyed_table import KeyedTable, same_key
+from clicktide.storage.keyed_table import KeyedTable, open_table, same_key
 from clicktide.storage.workspace import materialize
 
 IDENTITY = ("user_id", "event_id", "event_time_ms")
@@ -42,7 +40,7 @@ def merge_events(archive: DataFrame, uploads: DataFrame, folder: str) -> KeyedTa
             F.lit(None).cast(_CORRECTION).alias("correction"),
         )
     )
-    table = _open(child(folder, "events"), IDENTITY, first_arrivals)
+    table = open_table(child(folder, "events"), IDENTITY, first_arrivals)
     set_aside_table(uploads.sparkSession, folder).upsert(uploads.where(~has_user()).distinct())
 
     newest = materialize(
@@ -92,7 +90,7 @@ def upsert_window_counts(
     archived = tumbling_counts(archive.where(has_user()), window_ms).select(
         *WINDOW_KEY, "event_count", _count(0).alias("added_count")
     )
-    table = _open(child(folder, "window_counts"), WINDOW_KEY, archived)
+    table = open_table(child(folder, "window_counts"), WINDOW_KEY, archived)
 
     added = tumbling_counts(_added_events(archive, uploads, folder), window_ms).select(
         *WINDOW_KEY, F.col("event_count").alias("now_added")
@@ -121,7 +119,7 @@ def repair_sessions(
     archived = sessions.sessions(archive.where(has_user()), gap_ms).withColumns(
         {"added_count": _count(0), "former_sessions": _count(1)}
     )
-    table = _open(child(folder, "sessions"), sessions.SESSION_KEY, archived)
+    table = open_table(child(folder, "sessions"), sessions.SESSION_KEY, archived)
 
     added = _added_events(archive, uploads, folder)
     stored = table.read().join(added.select("user_id").distinct(), "user_id", "left_semi")
@@ -156,13 +154,6 @@ def repair_sessions(
     return table
 
 
-def _open(folder: str, keys: Sequence[str], starting_rows: DataFrame) -> KeyedTable:
-    table = KeyedTable(starting_rows.sparkSession, folder, keys)
-    if not table.exists():
-        table.replace(starting_rows)
-    return table
-
-
 def _added_events(archive: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
     """The identities that the archive lacks, from these uploads and all earlier ones.
 

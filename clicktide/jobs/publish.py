@@ -1,13 +1,22 @@
-"""Publish stored events to a topic, so that history can be replayed through the stream jobs."""
+"""Publish events to a topic: stored ones to replay history, or a stream of them as they arrive."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from clicktide import schemas
 from clicktide.functions.codec import encode_event
 from clicktide.functions.events import has_user
+from clicktide.operators.timeline import Timeline, running_sum
 from clicktide.settings import require_positive
-from clicktide.sources.topics import Topic, open_topic
+from clicktide.sources.topics import FolderTopic, Topic, open_topic, stream_files
+from clicktide.storage import files
+from clicktide.storage.ordered_files import released_ms
+from clicktide.streaming.runtime import StreamJob, start_writer
 
+# How many partitions a folder topic has. A broker divides messages among its own.
 TOPIC_PARTITIONS = 12
 
 
@@ -25,10 +34,52 @@ def to_records(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFra
 
 
 def publish_events(
-    events: DataFrame, target: Topic | str, partitions: int = TOPIC_PARTITIONS
+    events: DataFrame,
+    target: Topic | str,
+    partitions: int = TOPIC_PARTITIONS,
+    delivery: str | None = None,
 ) -> None:
     """Encode the events and append them to the topic, each user's in arrival order.
 
-    The work is divided by arrival and not by key, so a busy user spreads over many tasks.
+    A broker gets only keys and payloads. A folder is divided into ``partitions``, and takes a named
+    ``delivery`` only once.
+    """
+    open_topic(target).publish(to_records(events, partitions), delivery)
+
+
+def start_publishing(
+    spark: SparkSession,
+    source: str,
+    target: Topic | str,
+    checkpoint: str,
+    trigger_ms: int | None = StreamJob.trigger_ms,
+    **source_options: str,
+) -> StreamingQuery:
+    """Publish the events of Parquet files as they arrive in a folder.
+
+    After a stop, a folder topic gets every message exactly once and a broker at least once.
     """
-    open_topic(target).publish(to_records(events.orderBy("arrival_seq"), partitions))
+
+    def publish(events: DataFrame, batch_number: int) -> None:
+        stream_id = json.loads(files.read_text(spark, files.child(checkpoint, "metadata")))["id"]
+        try:
+            publish_events(events.persist(), target, delivery=f"{stream_id}-{batch_number}")
+        finally:
+            events.unpersist()
+
+    events = stream_files(spark, source, schemas.ARCHIVE, **source_options)
+    return start_writer(spark, events.writeStream.foreachBatch(publish), checkpoint, trigger_ms)
+
+
+def received_messages(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    """A published folder's messages, numbered per key in the order in which a reader gets them."""
+    messages = topic.read(spark).select(
+        "message_key", "payload", released_ms().alias("released_ms"), "_metadata.row_index"
+    )
+    has_key = F.col("message_key").isNotNull()
+    by_key = Timeline.of(messages.where(has_key), ["message_key"], ["released_ms", "row_index"])
+    return (
+        by_key.scan(key_position=running_sum(F.lit(1)))
+        .rows.unionByName(messages.where(~has_key), allowMissingColumns=True)
+        .select("message_key", "key_position", "payload")
+    )

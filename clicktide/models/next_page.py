@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.operators.joins import lookup
 from clicktide.operators.journeys import page_moves
 from clicktide.storage.workspace import materialize
 
@@ -36,9 +37,9 @@ def predict_next_pages(events: DataFrame, train_before_ms: int, top: int = 3) ->
     popular = F.lit([row.to_page_id for row in targets.take(top + 1)]).cast("array<string>")
     candidates = F.coalesce(F.concat("successors", popular), popular)
     predictions = F.slice(F.array_except(candidates, F.array("from_page_id")), 1, top)
+    successors = materialize(likely_successors(training, top))
     return (
-        moves.where(~is_training)
-        .join(likely_successors(training, top), "from_page_id", "left")
+        lookup(moves.where(~is_training), successors, "from_page_id", "arrival_seq", how="left")
         .withColumn("predicted_page_ids", predictions)
         .select("arrival_seq", "from_page_id", "to_page_id", "predicted_page_ids")
     )

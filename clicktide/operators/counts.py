@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_ms
+from clicktide.functions.time import add_ms, floor_ms, interval_number
 from clicktide.operators.timeline import in_arrival_order, running_sum
 from clicktide.settings import (
     COUNT_WINDOW_MS,
@@ -42,17 +42,18 @@ def window_sums(
 
     A measure maps a window's start to what a row adds to that window. Consecutive windows are
     summed side by side, as one block. That takes a single shuffle of one row per user and block,
-    where repeating each row for all its windows would shuffle several times as many.
+    where repeating each row for all its windows would shuffle several times as many. There are no
+    windows that would start before the earliest 64-bit time.
     """
-    block_ms = min(slide_ms * _WINDOWS_PER_BLOCK, window_ms)
-    time_ms, first_measure = F.col(time_column), next(iter(measures))
-    oldest_block = floor_ms(time_ms - (window_ms - slide_ms), block_ms)
-    blocks = F.sequence(oldest_block, floor_ms(time_ms, block_ms), F.lit(block_ms))
-    block_start_ms, in_block_ms = F.col("block_ms"), F.col("in_block_ms")
-
-    def window(offset_ms: int) -> Column:
-        start_ms = block_start_ms + offset_ms
-        holds_row = in_block_ms.between(offset_ms, offset_ms + window_ms - 1)
+    per_block = min(_WINDOWS_PER_BLOCK, window_ms // slide_ms)
+    block_ms, first_measure = per_block * slide_ms, next(iter(measures))
+    into_own_block_ms = F.pmod(time_column, F.lit(block_ms))
+    oldest_block = interval_number(into_own_block_ms - (window_ms - slide_ms), block_ms)
+    shift, in_block_ms = F.col("block_shift"), F.col("in_block_ms")
+
+    def window(number: int) -> Column:
+        start_ms = F.try_multiply(F.col("block_no") * per_block + number, F.lit(slide_ms))
+        holds_row = in_block_ms.between(number * slide_ms, number * slide_ms + window_ms - 1)
         sums = [
             F.sum(F.when(holds_row, measure(start_ms))).alias(name)
             for name, measure in measures.items()
@@ -60,18 +61,19 @@ def window_sums(
         return F.struct(start_ms.alias("window_start_ms"), *sums)
 
     return (
-        rows.withColumn("block_ms", F.explode(blocks))
-        .withColumn("in_block_ms", time_ms - block_start_ms)
-        .groupBy("user_id", "block_ms")
-        .agg(F.array(*map(window, range(0, block_ms, slide_ms))).alias("windows"))
+        rows.withColumn("block_shift", F.explode(F.sequence(oldest_block, F.lit(0))))
+        .withColumn("block_no", interval_number(time_column, block_ms) + shift)
+        .withColumn("in_block_ms", into_own_block_ms - shift * block_ms)
+        .groupBy("user_id", "block_no")
+        .agg(F.array(*map(window, range(per_block))).alias("windows"))
         .select("user_id", F.inline("windows"))
-        .where(F.col(first_measure).isNotNull())
+        .where(F.col(first_measure).isNotNull() & F.col("window_start_ms").isNotNull())
     )
 
 
 def with_window_bounds(counts: DataFrame, window_ms: int, *measures: Column | str) -> DataFrame:
     """Select the user, both bounds of the half-open window, and the given measures."""
-    window_end_ms = (F.col("window_start_ms") + window_ms).alias("window_end_ms")
+    window_end_ms = add_ms("window_start_ms", window_ms).alias("window_end_ms")
     return counts.select("user_id", "window_start_ms", window_end_ms, *measures)
 
 

@@ -40,7 +40,7 @@ def lookup(
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Spread each key's rows over all tasks, and copy its row of ``table`` to those that need it."""
+    """Spread each key's rows over all tasks, and copy its row of ``table`` to where they are."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import utc_date
+from clicktide.functions.time import elapsed_ms, utc_date
 from clicktide.operators.enrichment import BASKET, PAYMENT, with_section
 from clicktide.operators.sessions import SESSION_KEY, cell_of, label_events, label_spans, time_spans
 from clicktide.operators.slicing import SLICE
@@ -22,7 +22,7 @@ def with_successor(events: DataFrame) -> DataFrame:
         next_page_id=following("page_id"),
         next_arrival_seq=following("arrival_seq"),
     )
-    return timeline.rows.withColumn("pause_ms", F.col("next_time_ms") - F.col("event_time_ms"))
+    return timeline.rows.withColumn("pause_ms", elapsed_ms("event_time_ms", "next_time_ms"))
 
 
 def page_moves(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -57,7 +57,7 @@ def page_dwell_and_exits(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Dat
     timeline = label_events(user_timeline(events), gap_ms).scan(
         previous_ms=previous("event_time_ms"), next_ms=following("event_time_ms")
     )
-    pause_ms = F.col("next_ms") - F.col("event_time_ms")
+    pause_ms = elapsed_ms("event_time_ms", "next_ms")
     stays = pause_ms <= gap_ms
     came_from_session = F.col("previous_ms") >= F.col("session_start_ms")
     return (
@@ -80,11 +80,14 @@ def top_page_paths(events: DataFrame, top: int = 100, gap_ms: int = SESSION_GAP_
     Events without a page are skipped, and staying on a page counts as one visit.
     """
     visit = F.struct("session_start_ms", "page_id")
+    narrow = events.select("user_id", "event_time_ms", "arrival_seq", "page_id")
     visits = (
-        label_events(user_timeline(events), gap_ms)
+        label_events(user_timeline(narrow), gap_ms)
         .where(F.col("page_id").isNotNull())
+        .stored()
         .scan(before=previous(visit))
         .where(~visit.eqNullSafe(F.col("before")))
+        .stored()
         .scan(after=following(visit))
     )
     path = ["first_page_id", "second_page_id", "third_page_id"]

@@ -17,9 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.events import is_click
-from clicktide.functions.time import as_column, floor_ms, received_ms
+from clicktide.functions.time import (
+    EARLIEST_MS,
+    add_ms,
+    as_column,
+    elapsed_ms,
+    floor_ms,
+    interval_number,
+    received_ms,
+)
 from clicktide.operators.counts import window_sums
 from clicktide.operators.decoding import is_malformed
+from clicktide.operators.joins import lookup
 from clicktide.operators.timeline import Timeline, in_arrival_order, max_before, min_onward
 from clicktide.settings import ALLOWED_DELAY_MS, BURST_RULE, COUNT_WINDOW_MS, MINUTE_MS, BurstRule
 from clicktide.storage.workspace import materialize
@@ -27,8 +36,6 @@ from clicktide.storage.workspace import materialize
 # A table of ticks with up to this many values, some 64 MB, is scanned by one task and broadcast.
 MAX_TICK_VALUES = 4_000_000
 
-_BEFORE_ALL_TIME_MS = -(2**63)
-
 
 def followed_times(wait_for_partitions: Sequence[int] = ()) -> list[Column]:
     """The times that move the clock: those of each partition to wait for, or else all together."""
@@ -49,7 +56,7 @@ def clocked_arrivals(
     times = followed_times(wait_for_partitions)
     scans = {f"_latest_{number}": max_before(time) for number, time in enumerate(times)}
     clocks = [
-        F.greatest(latest, F.lit(_BEFORE_ALL_TIME_MS if start_ms is None else start_ms))
+        F.greatest(latest, F.lit(EARLIEST_MS if start_ms is None else start_ms))
         for latest, start_ms in zip_longest(scans, starts_ms)
     ]
     return (
@@ -87,7 +94,8 @@ def with_coarse_clock(
     tick_and_pane = F.stack(
         F.lit(2), "tick_ms", "first_seq", floor_ms("tick_ms", pane_ms), F.lit(None)
     )
-    latest_first = Window.orderBy(F.desc("tick_ms"))
+    # As a decimal, a tick plus a mark cannot overflow.
+    latest_first = Window.orderBy(F.col("tick_ms").cast("decimal(20,0)").desc())
     reached_by = [
         F.min("first_seq").over(latest_first.rangeBetween(Window.unboundedPreceding, -mark))
         for mark in marks_ms
@@ -213,7 +221,7 @@ def assigned_times(decoded: DataFrame, delay_ms: int = ALLOWED_DELAY_MS) -> Data
         "arrival_seq", assigned_ms.alias("assigned_ms"), is_malformed().alias("used_fallback")
     )
     clocked = in_arrival_order(materialize(stamped)).scan(clock_ms=max_before("assigned_ms")).rows
-    watermark_ms = F.greatest("clock_ms", "assigned_ms") - (delay_ms + 1)
+    watermark_ms = add_ms(F.greatest("clock_ms", "assigned_ms"), -delay_ms - 1)
     return clocked.select(*stamped.columns, watermark_ms.alias("watermark_ms"))
 
 
@@ -222,24 +230,23 @@ def watermark_progress(
 ) -> DataFrame:
     """Per minute of arrival: the watermark, how far it lags, and the user windows it holds open.
 
-    An open window ends between the watermark and the end of the clock's own window. So a minute
-    asks only those few window ends how many users they have gathered by then.
+    The open windows are those from the watermark's to the clock's own. So a minute asks only those
+    few how many users they have gathered by then.
     """
     arrivals = materialize(
         events.groupBy(
             floor_ms(received_ms(), MINUTE_MS).alias("minute_start_ms"),
             "user_id",
-            _window_end_ms(window_ms).alias("window_end_ms"),
+            interval_number("event_time_ms", window_ms).alias("window_no"),
         ).agg(F.count("*").alias("event_count"), F.max("event_time_ms").alias("latest_ms"))
     )
     per_minute = arrivals.groupBy("minute_start_ms").agg(
         F.sum("event_count").alias("event_count"), F.max("latest_ms").alias("latest_ms")
     )
     clock_ms = F.greatest("earlier_ms", "latest_ms")
-    open_ends = F.sequence(
-        floor_ms(clock_ms - delay_ms, window_ms) + window_ms,
-        floor_ms(clock_ms, window_ms) + window_ms,
-        F.lit(window_ms),
+    watermark_ms = add_ms(clock_ms, -delay_ms)
+    still_open = F.sequence(
+        interval_number(watermark_ms, window_ms), interval_number(clock_ms, window_ms)
     )
     questions = (
         Timeline.of(per_minute, [], ["minute_start_ms"])
@@ -247,18 +254,18 @@ def watermark_progress(
         .rows.select(
             "minute_start_ms",
             "event_count",
-            (clock_ms - delay_ms).alias("watermark_ms"),
-            F.explode(open_ends).alias("window_end_ms"),
+            watermark_ms.alias("watermark_ms"),
+            F.explode(still_open).alias("window_no"),
         )
     )
     openings = (
-        arrivals.groupBy("user_id", "window_end_ms")
+        arrivals.groupBy("user_id", "window_no")
         .agg(F.min("minute_start_ms").alias("minute_start_ms"))
-        .groupBy("minute_start_ms", "window_end_ms")
+        .groupBy("minute_start_ms", "window_no")
         .agg(F.count("*").alias("opened"))
     )
-    gathered = F.sum("opened").over(Window.partitionBy("window_end_ms").orderBy("minute_start_ms"))
-    lag_ms = F.col("minute_start_ms") + MINUTE_MS - F.col("watermark_ms")
+    gathered = F.sum("opened").over(Window.partitionBy("window_no").orderBy("minute_start_ms"))
+    lag_ms = elapsed_ms("watermark_ms", F.col("minute_start_ms") + MINUTE_MS)
     return (
         questions.unionByName(openings, allowMissingColumns=True)
         .withColumn("gathered", F.coalesce(gathered, F.lit(0)))
@@ -275,10 +282,10 @@ def partition_lag(
 
     Each event compares its own arrival with the two that close its window, so none is sorted.
     """
-    windowed = events.withColumn("end_ms", _window_end_ms(window_ms))
+    windowed = events.withColumn("end_no", interval_number("event_time_ms", window_ms) + 1)
     closings = materialize(_closing_arrivals(windowed, window_ms, delay_ms))
     return (
-        windowed.join(closings, "end_ms")
+        lookup(windowed, closings, "end_no", spread_by="arrival_seq")
         .groupBy("topic_partition")
         .agg(
             F.count("*").alias("event_count"),
@@ -289,46 +296,47 @@ def partition_lag(
 
 
 def _closing_arrivals(windowed: DataFrame, window_ms: int, delay_ms: int) -> DataFrame:
-    """For each window's ``end_ms``, the arrival that closes it ``by_fastest`` and ``by_slowest``.
+    """For each window's ``end_no``, the arrival that closes it ``by_fastest`` and ``by_slowest``.
 
     A partition's clock climbs in steps, each of which closes the windows up to some end. The
     fastest partition closes a window with the earliest step to its end or beyond. The slowest does
     so when the last of the steps short of that end has been left, provided that all are.
     """
-    closes_ms = floor_ms(F.col("event_time_ms") - delay_ms, window_ms).alias("closes_ms")
+    closes_no = interval_number(add_ms("event_time_ms", -delay_ms), window_ms).alias("closes_no")
     higher_steps = (
         Window.partitionBy("topic_partition")
-        .orderBy(F.desc("closes_ms"))
+        .orderBy(F.desc("closes_no"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     steps = materialize(
-        windowed.groupBy("topic_partition", "end_ms", closes_ms)
+        windowed.groupBy("topic_partition", "end_no", closes_no)
         .agg(F.min("arrival_seq").alias("reached_by"))
         .withColumn("left_by", F.min("reached_by").over(higher_steps))
     )
     # Until its first event, a partition stands on a step below all windows.
     starts = steps.groupBy("topic_partition").agg(
-        F.lit(_BEFORE_ALL_TIME_MS).alias("closes_ms"), F.min("reached_by").alias("left_by")
+        F.lit(EARLIEST_MS).alias("closes_no"), F.min("reached_by").alias("left_by")
     )
     ends = (
         steps.unionByName(starts, allowMissingColumns=True)
-        .withColumns({"end_ms": F.col("closes_ms"), "never_left": F.col("left_by").isNull()})
-        .unionByName(steps.select("end_ms"), allowMissingColumns=True)
-        .groupBy("end_ms")
+        .withColumns({"end_no": F.col("closes_no"), "never_left": F.col("left_by").isNull()})
+        .unionByName(steps.select("end_no"), allowMissingColumns=True)
+        .groupBy("end_no")
         .agg(
             F.min("reached_by").alias("reached_by"),
             F.max("left_by").alias("left_by"),
             F.max("never_left").alias("never_left"),
         )
     )
-    swept = Timeline.of(ends, [], ["end_ms"]).scan(
+    swept = Timeline.of(ends, [], ["end_no"]).scan(
         by_fastest=min_onward("reached_by"),
         all_left_by=max_before("left_by"),
         one_is_stuck=max_before("never_left"),
     )
     by_slowest = F.when(~F.col("one_is_stuck"), F.col("all_left_by"))
-    return swept.rows.select("end_ms", "by_fastest", by_slowest.alias("by_slowest"))
+    return swept.rows.select("end_no", "by_fastest", by_slowest.alias("by_slowest"))
 
 
 def _window_end_ms(window_ms: int) -> Column:
-    return floor_ms("event_time_ms", window_ms) + window_ms
+    """Null for the last window of 64-bit time, which never ends."""
+    return F.try_multiply(interval_number("event_time_ms", window_ms) + 1, F.lit(window_ms))

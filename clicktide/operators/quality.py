@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.codec import NO_USER
 from clicktide.functions.time import floor_ms, received_ms
 from clicktide.operators.decoding import decode_records, is_malformed, is_valid
+from clicktide.operators.joins import lookup
 from clicktide.schemas import EVENT_FIELDS
 from clicktide.settings import MINUTE_MS
 from clicktide.storage.workspace import materialize
@@ -83,7 +84,7 @@ def event_id_collisions(events: DataFrame) -> DataFrame:
     hashed = events.where(F.col("event_id").isNotNull()).withColumn("hash", F.xxhash64("event_id"))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        deduplicate(hashed.join(repeated, "hash", "left_semi"))
+        deduplicate(lookup(hashed, repeated, "hash", "arrival_seq", how="left_semi"))
         .groupBy("event_id")
         .agg(
             F.sum("copy_count").alias("row_count"),

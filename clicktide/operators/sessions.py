@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.events import is_click
-from clicktide.functions.time import floor_ms, utc_date
+from clicktide.functions.time import add_ms, floor_ms, interval_number, utc_date
 from clicktide.operators.bursts import mark_burst_panes, pane_of
 from clicktide.operators.slicing import SLICE
 from clicktide.operators.timeline import Timeline
 from clicktide.settings import BURST_RULE, MINUTE_MS, SESSION_GAP_MS, BurstRule, require_positive
+from clicktide.storage.workspace import materialize
 
 SESSION_KEY = ("user_id", "session_start_ms")
 
@@ -44,8 +45,8 @@ def session_start_of_span(gap_ms: int) -> Column:
     A user's spans may overlap.
     """
     by_time = Window.partitionBy("user_id").orderBy("first_ms")
-    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
-    continues = F.col("first_ms") <= F.max("last_ms").over(earlier) + gap_ms
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    continues = add_ms("first_ms", -gap_ms) <= F.max("last_ms").over(earlier)
     return F.max(F.when(continues, None).otherwise(F.col("first_ms"))).over(by_time)
 
 
@@ -76,7 +77,7 @@ def label_events(timeline: Timeline, gap_ms: int = SESSION_GAP_MS) -> Timeline:
     time_ms, rows = F.col("event_time_ms"), timeline.slice_window()
     previous_ms = F.lag(time_ms).over(rows)
     start_ms = F.when(previous_ms.isNull(), F.coalesce("session_start_ms", time_ms)).when(
-        time_ms > previous_ms + gap_ms, time_ms
+        add_ms(time_ms, -gap_ms) > previous_ms, time_ms
     )
     so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return timeline.join_slices(entering).with_column(
@@ -91,7 +92,7 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 def session_timeouts(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions with their ``timeout_ms``, at which the user had been silent for the gap."""
-    return sessions(events, gap_ms).withColumn("timeout_ms", F.col("session_end_ms") + gap_ms)
+    return sessions(events, gap_ms).withColumn("timeout_ms", add_ms("session_end_ms", gap_ms))
 
 
 def silences(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -104,11 +105,12 @@ def silences(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     Only a cell's last event can time out, and only the next cell's first can prevent it. Each
     event also reports to the cell before its own, so one aggregate decides without any sorting.
     """
-    time_ms, cell_ms = F.col("event_time_ms"), cell_of(gap_ms)
-    in_cell, timeout_ms = time_ms - F.col("cell_ms") < gap_ms, F.col("last_event_ms") + gap_ms
+    require_positive(gap_ms=gap_ms)
+    time_ms, cell_no = F.col("event_time_ms"), interval_number("event_time_ms", gap_ms)
+    in_cell, timeout_ms = F.col("cells_back") == 0, add_ms("last_event_ms", gap_ms)
     return (
-        events.withColumn("cell_ms", F.explode(F.array(cell_ms, cell_ms - gap_ms)))
-        .groupBy("user_id", "cell_ms")
+        events.select("*", F.posexplode(F.array(cell_no, cell_no - 1)).alias("cells_back", "cell"))
+        .groupBy("user_id", "cell")
         .agg(
             F.max(F.when(in_cell, time_ms)).alias("last_event_ms"),
             F.min(F.when(~in_cell, time_ms)).alias("next_event_ms"),
@@ -128,9 +130,13 @@ def session_details(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
         F.min(event).alias("entry"),
         F.max(event).alias("exit"),
     )
+    visits = materialize(visits)
     by_time = Window.partitionBy("user_id").orderBy("first_ms")
     opens_session = F.col("first_ms") == F.col("session_start_ms")
-    cells = label_spans(time_spans(events, [cell_of(gap_ms)]), gap_ms).select(
+    spans = visits.groupBy("user_id", "cell_ms").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
+    cells = label_spans(spans, gap_ms).select(
         "user_id", "cell_ms", F.count_if(opens_session).over(by_time).alias("session_no")
     )
     totals = [

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import as_column
 from clicktide.operators.slicing import SLICE, slice_heavy_keys
+from clicktide.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -141,6 +142,10 @@ class Timeline:
         """Remove columns that are no longer needed."""
         return replace(self, sliced=self.sliced.drop(*names))
 
+    def stored(self, store: Callable[[DataFrame], DataFrame] = materialize) -> Timeline:
+        """Compute the rows now. A scan reads its input twice, which adds up over several scans."""
+        return replace(self, sliced=store(self.sliced)) if self.has_cuts else self
+
     def slice_window(self, backward: bool = False) -> WindowSpec:
         """A window over the rows of one slice."""
         direction = F.desc if backward else F.asc

@@ -65,12 +65,12 @@ decoded AS MATERIALIZED (
     SELECT * EXCLUDE (body, names, tokens, u, e, k, p, t),
         CASE
             WHEN body IS NULL THEN 'not_object'
-            WHEN NOT list_has_all(['userId', 'eventId', 'eventType', 'pageId', 'timestamp'], names)
-                THEN 'unknown_field'
             WHEN event_time_ms IS NULL OR list_has_any([u[1], e[1], k[1], p[1]], ['{{', '['])
                 THEN 'bad_value'
             WHEN user_id IS NULL THEN 'no_user'
-        END AS reason
+        END AS other_reason,
+        if(NOT list_has_all(['userId', 'eventId', 'eventType', 'pageId', 'timestamp'], names),
+            'unknown_field', other_reason) AS reason
     FROM fields
 ),
 valid AS (SELECT * FROM decoded WHERE reason IS NULL)"""
@@ -97,25 +97,28 @@ TIMED_TOPIC_EVENTS = f"{DECODED}, used AS (SELECT * FROM valid WHERE event_time_
 FINAL_CLOCK = "(SELECT max(event_time_ms) FROM used)"
 
 # `clocked`: the used events with the greatest event time among earlier arrivals.
+# `final`: that clock after all of them.
 CLOCKED = """
 clocked AS (
     SELECT *, max(event_time_ms) OVER (
         ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms
     FROM used
-)"""
+),
+final AS (SELECT max(event_time_ms) AS clock_ms FROM used)"""
 
 # `timers`: what became of the timer that each used event set.
-TIMERS = f"""{CLOCKED},
+TIMER_OUTCOMES = """
 timers AS (
     SELECT *, event_time_ms + 30000 AS timer_ms,
         CASE
-            WHEN coalesce(lead(clock_ms) OVER w, {FINAL_CLOCK}) > event_time_ms + 35000 THEN 'fired'
+            WHEN coalesce(lead(clock_ms) OVER w, (FROM final)) > event_time_ms + 35000 THEN 'fired'
             WHEN lead(arrival_seq) OVER w IS NOT NULL THEN 'cancelled'
             ELSE 'pending'
         END AS outcome
     FROM clocked
     WINDOW w AS (PARTITION BY user_id ORDER BY arrival_seq)
 )"""
+TIMERS = f"{CLOCKED}, {TIMER_OUTCOMES}"
 
 
 def click_windows(events: str = "used", slide_ms: int = 5_000, threshold: int = 10) -> str:

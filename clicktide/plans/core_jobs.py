@@ -3,11 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.jobs import history
 from clicktide.plans.runs import appended_rows, new_job
-from clicktide.settings import SECOND_MS
 from clicktide.sources import tables
 from clicktide.storage.workspace import new_folder
 from clicktide.streaming import message_log, running_counts, timeouts, watermarked, window_counts
@@ -28,9 +27,7 @@ def minute_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_count_by_slowest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts that close a minute only when every topic partition has passed it."""
-    present = tables.topic(spark, data_dir).select("topic_partition").distinct().collect()
-    partitions = sorted(number for (number,) in present)
-    start_job = window_counts.start_window_count
+    start_job, partitions = window_counts.start_window_count, _active_partitions(spark, data_dir)
     return appended_rows(spark, data_dir, start_job, wait_for_partitions=partitions)
 
 
@@ -46,28 +43,19 @@ def session_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_jobs_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the four jobs, run side by side, logged each line."""
-    shared = new_job(spark, tables.topic_path(data_dir))
-    wait_for(*message_log.start_core_jobs(spark, shared).values())
-    lines = message_log.read_log(spark, shared.output)
-    return lines.groupBy("job_name", "message").agg(F.count("*").alias("line_count"))
+    return _logged_lines(spark, data_dir)
+
 
+def all_jobs_by_slowest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four jobs' lines when time follows the slowest partition, so a stall loses nothing."""
+    return _logged_lines(spark, data_dir, wait_for_partitions=_active_partitions(spark, data_dir))
 
-def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per job after running the four jobs on a timer, with the stored topic as the broker.
 
-    The jobs are started exactly as ``python -m clicktide stream`` starts them against Kafka, where
-    they never end. Here they are stopped once they have caught up.
-    """
-    shared = new_job(spark, tables.topic_path(data_dir), trigger_ms=SECOND_MS)
-    queries = message_log.start_core_jobs(spark, shared).values()
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-    lines = message_log.read_log(spark, shared.output)
-    return lines.groupBy("job_name").agg(F.count("*").alias("line_count"))
+def history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, what the four jobs report when the published archive is replayed through them."""
+    job = new_job(spark, new_folder(spark, "topic"))
+    history.replay_history(tables.archive(spark, data_dir), job.source, job.output, job.checkpoint)
+    return history.user_summary(spark, job.output)
 
 
 def minute_count_hourly_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +68,17 @@ def session_timeout_hourly_restarts(spark: SparkSession, data_dir: str) -> DataF
     return _run_hourly(spark, data_dir, timeouts.start_session_timeouts)
 
 
+def _active_partitions(spark: SparkSession, data_dir: str) -> list[int]:
+    present = tables.topic_events(spark, data_dir).select("topic_partition").distinct()
+    return sorted(number for (number,) in present.collect())
+
+
+def _logged_lines(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    shared = new_job(spark, tables.topic_path(data_dir))
+    wait_for(*message_log.start_core_jobs(spark, shared, **parameters).values())
+    return message_log.count_lines(spark, shared.output)
+
+
 def _run_hourly(
     spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery]
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """What the core stream jobs emit, in DuckDB SQL."""
 
 from clicktide.plans.common_sql import (
+    ARCHIVE_EVENTS,
     CLOCKED,
     FINAL_CLOCK,
     MINUTE,
     RECEIVED_MS,
+    TIMER_OUTCOMES,
     TIMERS,
     TOPIC_EVENTS,
     click_windows,
@@ -27,9 +29,9 @@ FROM (
         count(*) AS event_count
     FROM clocked WHERE clock_ms IS NULL OR clock_ms < {MINUTE} + 65000 GROUP BY ALL
 )
-WHERE window_end_ms + 5000 <= {FINAL_CLOCK}"""
+WHERE window_end_ms + 5000 <= (FROM final)"""
 
-_BURST_ALERTS = f"""
+_BURST_ALERTS = """
 SELECT *, 'User ' || user_id || ' has clicked ' || click_count || ' times in the last 30 seconds.'
     AS message
 FROM (
@@ -37,7 +39,7 @@ FROM (
         count(*) AS click_count
     FROM memberships WHERE clock_ms IS NULL OR clock_ms < window_start_ms + 35000 GROUP BY ALL
 )
-WHERE click_count > 10 AND window_end_ms + 5000 <= {FINAL_CLOCK}"""
+WHERE click_count > 10 AND window_end_ms + 5000 <= (FROM final)"""
 
 SESSION_LOG_ROWS = """
 SELECT arrival_seq, 'received' AS kind, user_id, event_time_ms AS time_ms,
@@ -63,7 +65,7 @@ passed AS (
 ),
 closed AS (
     SELECT window_start_ms, max(passed_by) AS closed_by FROM passed GROUP BY ALL
-    HAVING count(*) = (SELECT count(DISTINCT topic_partition) FROM activity_topic)
+    HAVING count(*) = (SELECT count(DISTINCT topic_partition) FROM used)
 )
 SELECT user_id, window_start_ms, window_start_ms + 60000 AS window_end_ms, count(*) AS event_count,
     {_WINDOW_MESSAGE}
@@ -75,19 +77,50 @@ WITH {TOPIC_EVENTS}, {CLOCKED}, {click_windows("clocked")} {_BURST_ALERTS}"""
 
 SESSION_TIMEOUT_JOB = f"WITH {TOPIC_EVENTS}, {TIMERS} {SESSION_LOG_ROWS}"
 
-_LOG_LINES = f"""{TOPIC_EVENTS}, {TIMERS}, {click_windows("clocked")},
+_LOG_LINES = f"""{click_windows("clocked")},
 lines AS (
     SELECT 'running_count_job' AS job_name, message FROM ({_RUNNING_COUNTS})
     UNION ALL SELECT 'minute_count_job', message FROM ({_MINUTE_COUNTS})
     UNION ALL SELECT 'click_burst_alert_job', message FROM ({_BURST_ALERTS})
     UNION ALL SELECT 'session_timeout_job', message FROM ({SESSION_LOG_ROWS})
+)
+SELECT job_name, message, count(*) AS line_count FROM lines GROUP BY ALL"""
+
+ALL_JOBS_MESSAGE_LOG = f"WITH {TOPIC_EVENTS}, {TIMERS}, {_LOG_LINES}"
+
+# Like the common `clocked` and `final`, but showing the smallest of all partitions' clocks.
+_CLOCKED_BY_SLOWEST = """
+own_clocks AS (
+    SELECT arrival_seq, max(event_time_ms) FILTER (topic_partition = awaited) OVER (
+        PARTITION BY awaited ORDER BY arrival_seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS own_ms
+    FROM (SELECT *, unnest((SELECT list(DISTINCT topic_partition) FROM used)) AS awaited FROM used)
+),
+clocked AS MATERIALIZED (
+    SELECT * FROM used JOIN (
+        SELECT arrival_seq, min(coalesce(own_ms, -9223372036854775807)) AS clock_ms
+        FROM own_clocks GROUP BY ALL
+    ) USING (arrival_seq)
+),
+final AS (
+    SELECT min(own_ms) AS clock_ms
+    FROM (SELECT max(event_time_ms) AS own_ms FROM used GROUP BY topic_partition)
 )"""
 
-ALL_JOBS_MESSAGE_LOG = f"""
-WITH {_LOG_LINES} SELECT job_name, message, count(*) AS line_count FROM lines GROUP BY ALL"""
+ALL_JOBS_BY_SLOWEST_PARTITION = f"""
+WITH {TOPIC_EVENTS}, {_CLOCKED_BY_SLOWEST}, {TIMER_OUTCOMES}, {_LOG_LINES}"""
 
-LIVE_BROKER_RUN = f"""
-WITH {_LOG_LINES} SELECT job_name, count(*) AS line_count FROM lines GROUP BY ALL"""
+HISTORY_REPLAY_JOB = f"""
+WITH {ARCHIVE_EVENTS}, {TIMERS}, {click_windows("clocked")},
+minutes AS (
+    SELECT user_id, count(*) AS closed, sum(event_count)::BIGINT AS events
+    FROM ({_MINUTE_COUNTS}) GROUP BY ALL
+),
+alerts AS (SELECT user_id, count(*) AS raised FROM ({_BURST_ALERTS}) GROUP BY ALL)
+SELECT user_id, count(*) AS event_count, coalesce(closed, 0) AS window_count,
+    coalesce(events, 0) AS windowed_events, coalesce(raised, 0) AS alert_count,
+    count(*) FILTER (outcome = 'fired') AS timeout_count
+FROM timers LEFT JOIN minutes USING (user_id) LEFT JOIN alerts USING (user_id) GROUP BY ALL"""
 
 # `delivered`: each event with its delivery and the watermark at that delivery's start.
 _DELIVERED = f"""{TOPIC_EVENTS},

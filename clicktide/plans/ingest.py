@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.jobs.publish import publish_events, to_records
+from clicktide.jobs import recovery
+from clicktide.jobs.publish import publish_events, received_messages, start_publishing, to_records
 from clicktide.operators import decoding, quality
 from clicktide.plans.runs import catch_up
 from clicktide.schemas import EVENT_FIELDS
@@ -11,6 +12,8 @@ from clicktide.sources.topics import FolderTopic
 from clicktide.storage.keyed_table import store_table
 from clicktide.storage.workspace import new_folder
 from clicktide.streaming import landing
+from clicktide.streaming.replay import spool
+from clicktide.streaming.runtime import wait_for
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,14 @@ def topic_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_inventory(spark, catch_up(spark, data_dir, landing.start_landing))
 
 
+def quarantine_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's status after moving those with merely unknown fields out of the quarantine."""
+    landed = catch_up(spark, data_dir, landing.start_landing)
+    folder = new_folder(spark, "recovery")
+    recovery.recover_landed(spark, landed, folder)
+    return recovery.record_statuses(spark, folder)
+
+
 def publish_events_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The archive as JSON messages keyed by user, as published to a folder topic."""
     topic = FolderTopic(folder or new_folder(spark, "topic"))
@@ -53,6 +64,14 @@ def publish_events_job(spark: SparkSession, data_dir: str, folder: str | None =
     return topic.read(spark).drop("received_at")
 
 
+def stream_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages, numbered per key, that a reader gets of the archive published as a stream."""
+    source, options = spool(tables.archive(spark, data_dir).orderBy("arrival_seq"))
+    topic, checkpoint = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "checkpoint")
+    wait_for(start_publishing(spark, source, topic, checkpoint, trigger_ms=None, **options))
+    return received_messages(spark, topic)
+
+
 def json_lines_export_reload(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -68,3 +68,17 @@ SELECT event_id, count(*) AS row_count,
     count(DISTINCT (user_id, event_type, page_id, event_time_ms)) AS distinct_events,
     count(DISTINCT user_id) AS distinct_users
 FROM activity_archive WHERE event_id IS NOT NULL GROUP BY event_id HAVING distinct_events > 1"""
+
+STREAM_PUBLISH_JOB = f"""
+SELECT message_key, if(message_key IS NULL, NULL,
+    row_number() OVER (PARTITION BY message_key ORDER BY arrival_seq)) AS key_position, payload
+FROM ({ENCODE_EVENTS})"""
+
+QUARANTINE_RECOVERY_JOB = f"""
+WITH {DECODED}
+SELECT arrival_seq, if(reason IS NULL, 'landed', 'recovered') AS status, user_id, event_id,
+    event_type, page_id, event_time_ms
+FROM decoded WHERE other_reason IS NULL
+UNION ALL BY NAME
+SELECT arrival_seq, 'quarantined' AS status, payload, other_reason AS reason
+FROM decoded WHERE other_reason IS NOT NULL"""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.sources import tables
+from clicktide.sources.topics import Topic
 from clicktide.storage.files import child
 from clicktide.storage.workspace import new_folder
 from clicktide.streaming.batches import read_output
 from clicktide.streaming.runtime import StreamJob, wait_for
 
 
-def new_job(spark: SparkSession, source: str, trigger_ms: int | None = None) -> StreamJob:
+def new_job(spark: SparkSession, source: Topic | str, trigger_ms: int | None = None) -> StreamJob:
     """A job with a new output and checkpoint in the shared folder; by default it runs once."""
     folder = new_folder(spark, "stream")
     return StreamJob(source, child(folder, "output"), child(folder, "checkpoint"), trigger_ms)

@@ -1,13 +1,23 @@
 """Further stream jobs over the stored topic: live tables, sessions, shopping and expiry."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide.plans.runs import appended_rows, catch_up, new_job
-from clicktide.settings import SECOND_MS
 from clicktide.sources import tables
-from clicktide.streaming import live_tables, running_counts, shopping, timeouts, watermarked
-from clicktide.streaming.batches import read_output
-from clicktide.streaming.runtime import wait_for
+from clicktide.streaming import (
+    live_tables,
+    running_counts,
+    shopping,
+    timeouts,
+    watermarked,
+    window_counts,
+)
+from clicktide.streaming.batches import read_output, read_quarantine
+from clicktide.streaming.message_log import share_of, start_together
+from clicktide.streaming.runtime import StreamJob, wait_for
 
 
 def running_count_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +46,7 @@ def stream_minute_counts_late_updates(spark: SparkSession, data_dir: str) -> Dat
 
 def stream_retry_free_click_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burst alerts after removing retried sends, so that retries cannot cause one."""
-    return appended_rows(spark, data_dir, watermarked.start_retry_free_alerts)
+    return appended_rows(spark, data_dir, window_counts.start_retry_free_alerts)
 
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +79,26 @@ def stream_payments_after_burst(spark: SparkSession, data_dir: str) -> DataFrame
     return appended_rows(spark, data_dir, shopping.start_payments_after_burst, pages=pages)
 
 
-def wall_clock_idle_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timeouts that the wall clock raises once the topic has been read and falls silent.
+def stream_jobs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid records that four further jobs, run side by side, have each kept."""
+    pages = tables.site_pages(spark, data_dir)
+    jobs = {
+        "stream_closed_sessions": timeouts.start_closed_sessions,
+        "stream_section_traffic": partial(watermarked.start_section_traffic, pages=pages),
+        "stream_retry_free_click_alerts": window_counts.start_retry_free_alerts,
+        "stream_user_state_upsert": live_tables.start_user_state,
+    }
+    shared = new_job(spark, tables.topic_path(data_dir))
+    wait_for(*start_together(spark, shared, jobs).values())
+    kept = [
+        read_quarantine(spark, share_of(shared, name)).select(F.lit(name).alias("job_name"), "*")
+        for name in jobs
+    ]
+    return reduce(lambda one, other: one.union(other), kept).drop("received_at")
 
-    The query really waits for them, so it uses a gap of one second instead of thirty.
-    """
-    job = new_job(spark, tables.topic_path(data_dir), trigger_ms=SECOND_MS)
-    timeouts.stop_when_all_idle(timeouts.start_idle_timeouts(spark, job, gap_ms=SECOND_MS))
+
+def wall_clock_idle_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session on the topic; the last ones end after 30 real seconds of silence."""
+    job = new_job(spark, tables.topic_path(data_dir), trigger_ms=StreamJob.trigger_ms)
+    timeouts.run_until_silent(spark, job)
     return read_output(spark, job.output)

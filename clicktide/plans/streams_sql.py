@@ -97,3 +97,10 @@ FROM sectioned JOIN flagged USING (user_id)
 WHERE page_section = 'payment' AND window_end_ms BETWEEN event_time_ms - 300000 AND event_time_ms
     AND event_time_ms + 5000 < {FINAL_CLOCK}
 GROUP BY ALL"""
+
+STREAM_JOBS_QUARANTINE = f"""
+WITH {DECODED}
+SELECT unnest(['stream_closed_sessions', 'stream_section_traffic', 'stream_retry_free_click_alerts',
+        'stream_user_state_upsert']) AS job_name,
+    arrival_seq, topic_partition, message_key, payload, reason
+FROM decoded WHERE reason IS NOT NULL"""

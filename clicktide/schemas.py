@@ -9,6 +9,8 @@ TOPIC = (
     "arrival_seq bigint, topic_partition int, message_key string, payload string, "
     "received_at timestamp"
 )
+# The columns of Spark's Kafka source that the jobs use.
+BROKER = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 ARCHIVE = f"arrival_seq bigint, {EVENT}, received_at timestamp"
 BACKFILL = f"upload_seq bigint, {EVENT}, uploaded_at timestamp"
 VERDICTS = "review_id bigint, user_id string, verdict string, reviewed_at timestamp"

@@ -1,18 +1,20 @@
 """The raw topic, on a Kafka broker or in a folder of Parquet files that stands for one.
 
-Both are read from their earliest record and give the columns of :data:`clicktide.schemas.TOPIC`.
+All are read from their earliest record and give the columns of :data:`clicktide.schemas.TOPIC`.
 """
 
-import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import schemas
+from clicktide.storage import ordered_files
 from clicktide.storage.files import child
+from clicktide.storage.workspace import new_folder
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "user-activity"
@@ -20,6 +22,9 @@ DEFAULT_TOPIC = "user-activity"
 # Producer settings: wait for all replicas, retry three times, compress with snappy.
 PRODUCER_DEFAULTS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "snappy"}
 
+_MAX_BROKER_PARTITIONS = 2**17
+_FILES_PER_WAVE = 10
+
 
 def stream_files(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder or arrive there, oldest first."""
@@ -38,6 +43,9 @@ class FolderTopic:
     Spark's stream reader or writer.
     """
 
+    # Whether ``arrival_seq`` tells the order of arrival across partitions too.
+    has_total_order: ClassVar[bool] = True
+
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,9 +57,14 @@ class FolderTopic:
         """The records that are there now."""
         return spark.read.schema(schemas.TOPIC).parquet(self.location, recursiveFileLookup=True)
 
-    def publish(self, records: DataFrame) -> None:
-        """Append records, in the order in which they come."""
-        records.write.options(**self.options).parquet(self.location, mode="append")
+    def publish(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Append records so that a stream meets them in arrival order.
+
+        A named ``delivery`` is appended once: repeating it only completes what is missing.
+        """
+        staging = child(self.location, "_staging", delivery or uuid.uuid4().hex)
+        written = ordered_files.write_files(records.orderBy("arrival_seq"), staging, **self.options)
+        ordered_files.release(records.sparkSession, written, self.location)
 
 
 @dataclass(frozen=True)
@@ -59,12 +72,15 @@ class KafkaTopic:
     """A topic on a broker. The session needs the ``spark-sql-kafka-0-10`` package.
 
     No consumer group is set: each job keeps its own position in its checkpoint and sees the whole
-    topic. ``options`` go to Spark's connector and win over the defaults.
+    topic. A backlog is one micro-batch, since some jobs would take events for late if it were cut.
+    ``options``, such as ``maxOffsetsPerTrigger``, go to the connector and win over the defaults.
     """
 
+    has_total_order: ClassVar[bool] = False
+
     servers: str
     name: str = DEFAULT_TOPIC
-    records_per_batch: int = 50_000_000
+    records_per_wave: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self, tasks: int) -> dict[str, str]:
@@ -73,7 +89,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(self.records_per_batch),
             "minPartitions": str(tasks),
             **self.options,
         }
@@ -94,13 +109,28 @@ class KafkaTopic:
         options = self.reader_options(spark.sparkContext.defaultParallelism)
         return from_broker_layout(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, records: DataFrame) -> None:
-        """Send records so that each partition, and so each user, gets them in arrival order."""
-        for wave in to_broker_waves(records, self.records_per_batch):
+    def publish(self, records: DataFrame, delivery: str | None = None) -> None:
+        """Send each key's records in arrival order. A repeated ``delivery`` is sent again."""
+        for wave in to_broker_waves(records, self.records_per_wave):
             wave.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
 
-Topic = FolderTopic | KafkaTopic
+@dataclass(frozen=True)
+class BrokerDump:
+    """Records as Spark's Kafka source delivers them, kept as Parquet and read like a live topic."""
+
+    has_total_order: ClassVar[bool] = False
+
+    location: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream."""
+        delivered = stream_files(spark, self.location, schemas.BROKER, **self.options)
+        return from_broker_layout(delivered)
+
+
+Topic = FolderTopic | KafkaTopic | BrokerDump
 
 
 def open_topic(location: Topic | str, options: Mapping[str, str] | None = None) -> Topic:
@@ -116,13 +146,11 @@ def open_topic(location: Topic | str, options: Mapping[str, str] | None = None)
 def from_broker_layout(rows: DataFrame) -> DataFrame:
     """Map rows of Spark's Kafka source to topic records.
 
-    A broker has no order across partitions, so ``arrival_seq`` is a 38-digit number that sorts by
-    record timestamp, partition and offset. It follows each partition's offsets exactly if the
-    topic stamps records on append (``message.timestamp.type=LogAppendTime``).
+    ``arrival_seq`` is unique and follows each partition's offsets, whatever the timestamps say.
+    Jobs that need an order across partitions derive one for each micro-batch.
     """
-    digits = F.format_string("%d%05d%019d", F.unix_millis("timestamp"), "partition", "offset")
     return rows.select(
-        digits.cast("decimal(38,0)").alias("arrival_seq"),
+        (F.col("offset") * _MAX_BROKER_PARTITIONS + F.col("partition")).alias("arrival_seq"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
@@ -130,30 +158,34 @@ def from_broker_layout(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_broker_waves(records: DataFrame, wave_size: int) -> list[DataFrame]:
-    """Rows for Spark's Kafka sink, to be sent one DataFrame after the other.
+def record_offset() -> Column:
+    """The offset of a record from :func:`from_broker_layout` within its partition."""
+    return F.expr(f"arrival_seq div {_MAX_BROKER_PARTITIONS} AS record_offset")
+
 
-    Order needs a single writer per partition. A long history is therefore cut into consecutive
-    waves of about ``wave_size`` records, which bounds what one task sorts and may send twice.
+def to_broker_waves(records: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Keys and values for Spark's Kafka sink, to be sent one DataFrame after the other.
+
+    The client chooses the partition from the key, so the topic may have any size. Order needs a
+    single writer per key. A long history is therefore cut into consecutive waves of at most
+    ``wave_size`` records, which bounds what one task sorts and may send twice.
     """
-    return [
-        wave.repartition("topic_partition")
-        .sortWithinPartitions("arrival_seq")
-        .selectExpr("message_key AS key", "payload AS value", "topic_partition AS partition")
-        for wave in _in_waves(records, wave_size)
-    ]
-
-
-def _in_waves(records: DataFrame, wave_size: int) -> list[DataFrame]:
-    """Consecutive ranges of ``arrival_seq`` that together hold every record."""
-    wave_count = math.ceil(records.count() / wave_size)
-    if wave_count <= 1:
-        return [records]
-    position = F.col("arrival_seq")
-    fractions = [wave / wave_count for wave in range(1, wave_count)]
-    bounds = records.agg(F.percentile_approx(position, fractions, 10 * wave_count)).first()[0]
-    return [
-        records.where(position <= bounds[0]),
-        *[records.where((position > low) & (position <= high)) for low, high in pairwise(bounds)],
-        records.where(position > bounds[-1]),
-    ]
+    keyless = F.when(F.col("message_key").isNull(), F.col("arrival_seq"))
+    for wave in _in_waves(records.select("arrival_seq", "message_key", "payload"), wave_size):
+        by_key = wave.repartition("message_key", keyless).sortWithinPartitions("arrival_seq")
+        yield by_key.selectExpr("message_key AS key", "payload AS value")
+
+
+def _in_waves(records: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Consecutive ranges of ``arrival_seq``. They are written once, so each reads only its own."""
+    if records.count() <= wave_size:
+        yield records
+        return
+    spark, per_wave = records.sparkSession, min(_FILES_PER_WAVE, wave_size)
+    written = ordered_files.write_files(
+        records.orderBy("arrival_seq"),
+        new_folder(spark, "waves"),
+        maxRecordsPerFile=wave_size // per_wave,
+    )
+    for first in range(0, len(written), per_wave):
+        yield spark.read.schema(records.schema).parquet(*written[first : first + per_wave])

@@ -1,9 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's own marker can be switched off, so finished folders get this one.
+COMPLETE_MARKER = "_COMPLETE"
+
 
 def child(folder: str, *names: str) -> str:
     """A location inside a folder."""
@@ -22,15 +26,38 @@ def is_local(spark: SparkSession, location: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, child(folder, "_SUCCESS"))
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def write_once(
+    rows: DataFrame, folder: str, keep_empty: bool = True, **options: str | int
+) -> str | None:
+    """Write the rows as Parquet inside ``folder``, unless an earlier attempt did, and say where.
 
+    Each attempt has a subfolder of its own and counts only once it is marked complete, so nothing
+    has to be cleared away after a failure. Without ``keep_empty``, no rows leave nothing behind.
+    """
+    spark = rows.sparkSession
+    if done := completed(spark, folder):
+        return done[0]
+    own = OwnFolders(spark)
+    attempt = child(own.claim(folder), uuid.uuid4().hex)
+    rows.write.options(**options).parquet(attempt)
+    if not keep_empty and spark.read.schema(rows.schema).parquet(attempt).isEmpty():
+        own.discard(folder)
+        return None
+    write_text(spark, child(attempt, COMPLETE_MARKER), "")
+    return attempt
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write the rows as Parquet, unless an earlier attempt did. An unfinished one is redone."""
-    if not is_complete(rows.sparkSession, folder):
-        rows.write.parquet(folder, mode="overwrite")
+
+def completed(spark: SparkSession, pattern: str) -> list[str]:
+    """Where :func:`write_once` has finished writing, inside the folders that match a pattern."""
+    file_system, markers = _resolve(spark, child(pattern, "*", COMPLETE_MARKER))
+    found = file_system.globStatus(markers) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -55,6 +82,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def set_modified(spark: SparkSession, location: str, time_ms: int) -> None:
+    """Set a file's modification time. An object store sets its own when the file is moved."""
+    file_system, path = _resolve(spark, location)
+    file_system.setTimes(path, time_ms, -1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within one file system."""
     file_system, source_path = _resolve(spark, source)

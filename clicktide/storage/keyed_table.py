@@ -1,134 +1,163 @@
 """Upserts and deletes on plain Parquet, safe against being stopped at any point.
 
-Written folders are never edited. The table is its newest snapshot plus the change sets after it::
+Written folders are never edited. Each holds the outcome of a range of versions, and the table is
+the fewest of them that cover all versions::
 
-    snapshot-0000000020/
-    changes-0000000021/
+    versions-0000000000-0000000020/
+    versions-0000000021-0000000021/
 
-A folder counts only once Spark has marked it complete. A change costs as much as the changed rows,
-not as much as the table.
+A change costs as much as the changed rows. When folders pile up, the recent ones are merged; an
+older one is rewritten only once the changes after it have outgrown it.
 """
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.storage import files
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> list[Column]:
     """Join condition between two aliased tables under which null keys are equal."""
     return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
 
 
+class _Part(NamedTuple):
+    first: int
+    last: int
+    location: str
+
+
 class KeyedTable:
-    """A table with one row per key and a single writer."""
+    """A table with one row per key and a single writer.
+
+    A newer row replaces the older one. If ``merge`` gives an aggregate for every other column, such
+    as a sum, the two are combined instead; such a table knows no deletes.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 50
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        merge: Sequence[Column] = (),
+        compact_after: int = 50,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
-        self._compact_after = compact_after
+        self._merge = merge
+        self._compact_after = max(compact_after, 2)
         self._own = files.OwnFolders(spark)
 
     @property
     def version(self) -> int:
         """Number of the latest complete write; -1 before the first."""
-        snapshot, changes = self._current()
-        return max([snapshot, *changes])
+        return max((part.last for part in self._written()), default=-1)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self.version >= 0
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, changes = self._current()
-        if snapshot < 0 and not changes:
+    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows, or ``only`` those of some keys, as they are or were ``before`` a version."""
+        if not (parts := self._current(before)):
             raise FileNotFoundError(f"no table has been written to {self._folder}")
-        if not changes:
-            return self._read(_SNAPSHOT, [snapshot])
-
-        changed = self._read(_CHANGES, changes)
-        latest = changed
-        if len(changes) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self._keys))
-            latest = changed.withColumn("_newest", newest).where("_version = _newest")
-        rows = latest.where(~F.col("_deleted")).drop("_version", "_newest", "_deleted")
-        if snapshot < 0:
-            return rows
-        return (
-            self._read(_SNAPSHOT, [snapshot])
-            .alias("stored")
-            .join(changed.alias("changed"), same_key("stored", "changed", self._keys), "left_anti")
-            .unionByName(rows)
-        )
+        return self._combined(parts, only).where(~F.col("_deleted")).drop("_deleted")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
-        self._write(_SNAPSHOT, self.version + 1, rows)
+        self._write(0, self.version + 1, rows.withColumn("_deleted", F.lit(False)))
 
     def upsert(
-        self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        version: int | None = None,
+        retain: Column | None = None,
     ) -> bool:
-        """Insert or replace ``rows`` and remove the other keys in ``deleted``, all or nothing.
+        """Insert or update ``rows`` and remove the other keys in ``deleted``, all or nothing.
 
         A stream passes its batch number as ``version``. A version that is in the table already is
-        ignored, which makes a replayed batch harmless. Returns whether anything was written.
+        ignored, which makes a replayed batch harmless. Rows that fail ``retain`` are dropped if
+        this write leads to a merge. Returns whether anything was written.
         """
-        snapshot, changes = self._current()
-        latest = max([snapshot, *changes])
-        if version is None:
-            version = latest + 1
-        elif version <= latest:
+        latest = self.version
+        version = latest + 1 if version is None else version
+        if version <= latest:
             return False
 
-        change_set = rows.withColumn("_deleted", F.lit(False))
+        if self._merge:
+            rows = rows.groupBy(*self._keys).agg(*self._merge)
+        changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
-            change_set = change_set.unionByName(removals, allowMissingColumns=True)
-        self._write(_CHANGES, version, change_set.withColumn("_version", F.lit(version)))
-
-        if len(changes) + 1 >= self._compact_after:
-            self._write(_SNAPSHOT, version, self.read())
-            self._discard_superseded_by(snapshot)
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._write(version, version, changes)
+        if len(parts := self._current()) >= self._compact_after:
+            self._compact(parts, retain)
         return True
 
-    def _discard_superseded_by(self, snapshot: int) -> None:
-        """Free what this run wrote before the given snapshot. Newer folders may have readers."""
-        for kind, last in ((_SNAPSHOT, snapshot - 1), (_CHANGES, snapshot)):
-            for version in self._listed(kind):
-                if version <= last:
-                    self._own.discard(self._path(kind, version))
-
-    def _current(self) -> tuple[int, list[int]]:
-        """The newest complete snapshot, or -1, and the complete change sets after it."""
-        snapshots = reversed(self._listed(_SNAPSHOT))
-        snapshot = next((version for version in snapshots if self._has(_SNAPSHOT, version)), -1)
-        later = [version for version in self._listed(_CHANGES) if version > snapshot]
-        return snapshot, [version for version in later if self._has(_CHANGES, version)]
+    def _compact(self, parts: list[_Part], retain: Column | None) -> None:
+        # What the last merge superseded can go. What this one supersedes may still have readers.
+        for part in set(self._written()) - set(parts):
+            self._own.discard(self._path(part.first, part.last))
+
+        sizes = [files.size(self._spark, part.location) for part in parts]
+        oldest = len(parts) - 2
+        while oldest and (retain is not None or sizes[oldest - 1] <= sum(sizes[oldest:])):
+            oldest -= 1
+        merged = self._combined(parts[oldest:])
+        if oldest == 0:
+            merged = merged.where(~F.col("_deleted") & (True if retain is None else retain))
+        self._write(parts[oldest].first, parts[-1].last, merged)
+
+    def _combined(self, parts: Sequence[_Part], only: DataFrame | None = None) -> DataFrame:
+        """One row per key of these parts, including those marked ``_deleted``."""
+
+        def load(some: Sequence[_Part]) -> DataFrame:
+            rows = self._spark.read.parquet(*[part.location for part in some])
+            return rows if only is None else self._matched(rows, only, "left_semi")
+
+        if len(parts) == 1:
+            return load(parts).drop("_version")
+        if self._merge:
+            return load(parts).groupBy(*self._keys, "_deleted").agg(*self._merge)
+        changed = latest = load(parts[1:])
+        if len(parts) > 2:
+            newest = F.max("_version").over(Window.partitionBy(*self._keys))
+            latest = changed.withColumn("_top", newest).where("_version = _top").drop("_top")
+        untouched = self._matched(load(parts[:1]), changed, "left_anti")
+        return untouched.unionByName(latest).drop("_version")
 
-    def _listed(self, kind: str) -> list[int]:
-        names = files.list_names(self._spark, self._folder)
-        return [int(name.partition("-")[2]) for name in names if name.startswith(f"{kind}-")]
+    def _matched(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        condition = same_key("stored", "other", self._keys)
+        return rows.alias("stored").join(others.alias("other"), condition, how)
 
-    def _has(self, kind: str, version: int) -> bool:
-        return files.is_complete(self._spark, self._path(kind, version))
+    def _current(self, before: int | None = None) -> list[_Part]:
+        """The parts that make up the table, oldest first."""
+        parts: list[_Part] = []
+        for part in sorted(self._written(), key=lambda part: (-part.last, part.first)):
+            if before is None or part.last < before:
+                parts.insert(0, part)
+                before = part.first
+        return parts
 
-    def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        return self._spark.read.parquet(*[self._path(kind, version) for version in versions])
+    def _written(self) -> list[_Part]:
+        return [
+            _Part(*map(int, re.findall(r"versions-(\d+)-(\d+)", location)[-1]), location)
+            for location in files.completed(self._spark, files.child(self._folder, "versions-*"))
+        ]
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._own.claim(self._path(kind, version)), mode="overwrite")
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        folder = self._own.claim(self._path(first, last))
+        files.write_once(rows.withColumn("_version", F.lit(last).cast("bigint")), folder)
 
-    def _path(self, kind: str, version: int) -> str:
-        return files.child(self._folder, f"{kind}-{version:010d}")
+    def _path(self, first: int, last: int) -> str:
+        return files.child(self._folder, f"versions-{first:010d}-{last:010d}")
 
 
 def store_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
@@ -136,3 +165,11 @@ def store_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     table = KeyedTable(rows.sparkSession, folder, keys)
     table.replace(rows)
     return table.read()
+
+
+def open_table(folder: str, keys: Sequence[str], starting_rows: DataFrame) -> KeyedTable:
+    """The table in ``folder``, filled with ``starting_rows`` if it has never been written."""
+    table = KeyedTable(starting_rows.sparkSession, folder, keys)
+    if not table.exists():
+        table.replace(starting_rows)
+    return table

@@ -10,6 +10,11 @@ from clicktide.storage.files import child
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
@@ -19,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktide-"))
     return context.getCheckpointDir()

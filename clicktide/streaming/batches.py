@@ -9,46 +9,29 @@ Batch *n* reads only what batch *n - 1* saved and writes only folders that carry
 Replaying it after a failure therefore gives the same rows, and writes only what is still missing.
 """
 
-from __future__ import annotations
-
 import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide import schemas
+from clicktide.functions.time import received_ms
 from clicktide.operators.decoding import REJECT_COLUMNS, is_valid
-from clicktide.storage.files import OwnFolders, child, read_text, write_once, write_text
-from clicktide.streaming.runtime import StreamJob, read_records, start
+from clicktide.operators.timeline import Timeline, in_arrival_order, max_before, running_sum
+from clicktide.sources.topics import open_topic
+from clicktide.storage import files
+from clicktide.streaming.progress import Clock, Progress
+from clicktide.streaming.runtime import StreamJob, read_records, start, state_partitions
 
 log = logging.getLogger(__name__)
 
-_CLOCK_FILE = "clock.json"
-
-
-class Clock(NamedTuple):
-    """The greatest value so far of each time that a job follows, before and after a micro-batch.
-
-    The clock shows the smallest of them, and ``None`` until each has had a value.
-    """
-
-    starts: Sequence[int | None]
-    ends: Sequence[int | None]
-
-    @property
-    def before(self) -> int | None:
-        """The clock when the micro-batch begins."""
-        return None if None in self.starts else min(self.starts)
-
-    @property
-    def after(self) -> int | None:
-        """The clock when the micro-batch ends."""
-        return None if None in self.ends else min(self.ends)
+_PROGRESS = "progress"
+_PROGRESS_FILE = "progress.json"
 
 
 @dataclass(frozen=True)
@@ -56,12 +39,24 @@ class MicroBatch:
     """The valid events of one micro-batch, and the means to emit rows and carry state."""
 
     events: DataFrame
-    size: int
+    # The rows that came from :func:`with_results`, if the job uses that.
+    results: DataFrame | None
     number: int
     job: StreamJob
-    own_folders: OwnFolders
+    before: Progress
+    after: Progress
+    own_folders: files.OwnFolders
     cleanup: ExitStack
-    clock: Clock | None = None
+
+    @property
+    def size(self) -> int:
+        """The number of events."""
+        return self.after.event_count - self.before.event_count
+
+    @property
+    def clock(self) -> Clock:
+        """The times that the job follows, before and after this batch."""
+        return Clock(self.before.latest_times, self.after.latest_times)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the batch ends."""
@@ -69,55 +64,64 @@ class MicroBatch:
         return rows.persist()
 
     def emit(self, rows: DataFrame) -> None:
-        """Append rows to the job's output."""
-        write_once(rows, batch_folder(self.job.output, self.number))
+        """Append rows to the job's output. Only the first batch leaves a folder without rows."""
+        folder = batch_folder(self.job.output, self.number)
+        files.write_once(rows, folder, keep_empty=self.number == 0)
+
+    def set_aside(self, rows: DataFrame, folder: str) -> None:
+        """Keep records that need someone's attention, if there are any."""
+        if files.write_once(rows, batch_folder(folder, self.number), keep_empty=False):
+            log.warning("Batch %d set records aside in %s", self.number, folder)
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those, of the same columns, that the previous batch carried by this name."""
         if self.number == 0:
             return rows
-        reader = rows.sparkSession.read.schema(rows.schema)
-        return rows.unionByName(reader.parquet(self._state_folder(name, self.number - 1)))
+        spark = rows.sparkSession
+        (saved,) = files.completed(spark, state_folder(self.job, name, self.number - 1))
+        return rows.unionByName(spark.read.schema(rows.schema).parquet(saved))
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Save state for the next batch. Whatever is not among the rows is forgotten."""
-        write_once(rows, self._new_state_folder(name))
-
-    def with_clock(self, latest_times: Sequence[int | None]) -> MicroBatch:
-        """This batch with the stream's ``clock``, moved up to the batch's greatest times."""
-        spark, starts = self.events.sparkSession, [None] * len(latest_times)
-        if self.number > 0:
-            saved = child(self._state_folder("clock", self.number - 1), _CLOCK_FILE)
-            starts = json.loads(read_text(spark, saved))
-        pairs = zip(starts, latest_times, strict=True)
-        ends = [max(set(pair) - {None}, default=None) for pair in pairs]
-        write_text(spark, child(self._new_state_folder("clock"), _CLOCK_FILE), json.dumps(ends))
-        return replace(self, clock=Clock(starts, ends))
-
-    def _new_state_folder(self, name: str) -> str:
-        # The previous batch is committed, so no replay can need the state that it started from.
-        self.own_folders.discard(self._state_folder(name, self.number - 2))
-        return self.own_folders.claim(self._state_folder(name, self.number))
+        files.write_once(rows, self.new_state_folder(name))
 
-    def _state_folder(self, name: str, number: int) -> str:
-        return batch_folder(child(self.job.checkpoint, "carried", name), number)
+    def new_state_folder(self, name: str) -> str:
+        """Where this batch keeps the state of that name."""
+        # The previous batch is committed, so no replay can need the state that it started from.
+        self.own_folders.discard(state_folder(self.job, name, self.number - 2))
+        return self.own_folders.claim(state_folder(self.job, name, self.number))
 
 
 def read_for_batches(
     spark: SparkSession, job: StreamJob, columns: Sequence[Column | str]
 ) -> DataFrame:
-    """The topic with only the given event columns, and each invalid record whole as ``rejected``.
+    """The topic's positions and the given event columns, with each invalid record as ``rejected``.
 
     Spark cannot prune columns across ``foreachBatch``, so a job names those it needs.
     """
+    if not open_topic(job.source).has_total_order:
+        columns = [*columns, received_ms().alias("broker_time_ms")]
     rejected = F.when(~is_valid(), F.struct(*REJECT_COLUMNS)).alias("rejected")
-    return read_records(spark, job).select(*columns, rejected)
+    return read_records(spark, job).select("arrival_seq", "topic_partition", *columns, rejected)
 
 
-def split_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid events and the rejected records of a batch from :func:`read_for_batches`."""
-    is_event = F.col("rejected").isNull()
-    return records.where(is_event).drop("rejected"), records.where(~is_event).select("rejected.*")
+def with_results(
+    records: DataFrame, job: StreamJob, compute: Callable[[DataFrame], DataFrame], keep: Column
+) -> DataFrame:
+    """Let Spark's stateful operators ``compute`` results from the events, for the same batches.
+
+    Those batches also get the invalid records and the events that meet ``keep``. Both branches read
+    one shuffle of the decoded columns, so the topic is read and decoded once. Observing all columns
+    keeps the optimizer from pushing each branch's filters below that shuffle, which would split it.
+    """
+    tasks = state_partitions(records.sparkSession, job.state_partitions)
+    shared = records.repartitionById(tasks, F.spark_partition_id()).observe(
+        "decoded_values", *[F.count(name).alias(name) for name in records.columns]
+    )
+    results = compute(shared.where(_is_event())).select(F.struct("*").alias("result"))
+    # Fresh aliases, or this branch would keep a projection of the source that the other lacks.
+    kept = shared.where(~_is_event() | keep).toDF(*records.columns)
+    return kept.unionByName(results, allowMissingColumns=True)
 
 
 def start_batches(
@@ -125,37 +129,102 @@ def start_batches(
     job: StreamJob,
     process: Callable[[MicroBatch], None],
     times: Sequence[Column] = (),
+    in_order: bool = False,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Set each micro-batch's invalid records aside and pass its events to ``process``.
 
-    If ``times`` are given, the batch has a clock that the valid events move.
+    The batch has a clock for each of the ``times``, which invalid records do not move. A job that
+    needs its events ``in_order`` fails on a record that belongs before one it has processed, and
+    gets an ``arrival_seq`` that orders the events across partitions even if the topic has none.
     """
-    own_folders = OwnFolders(records.sparkSession)
-    is_event = F.col("rejected").isNull()
-    latest = [F.max(F.when(is_event, time)) for time in times]
-    tally = [F.count_if(is_event), F.count("rejected"), *latest]
+    own_folders = files.OwnFolders(records.sparkSession)
+    must_interleave = in_order and not open_topic(job.source).has_total_order
+    latest = [F.max(F.when(F.col("rejected").isNull(), time)) for time in times]
+    tally = [
+        F.count_if(_is_event()).alias("event_count"),
+        F.count("rejected").alias("rejected_count"),
+        F.min("arrival_seq").alias("first_seq"),
+        F.max("arrival_seq").alias("last_seq"),
+        F.array(*latest).alias("times"),
+    ]
 
     def run(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
             cleanup.callback(rows.persist().unpersist)
-            size, rejected_count, *latest_times = rows.agg(*tally).first()
-            events, rejected = split_batch(rows)
-            if rejected_count:
-                write_once(rejected, batch_folder(job.quarantine, number))
+            partitions = rows.groupBy("topic_partition").agg(*tally).collect()
+            before = Progress(latest_times=[None] * len(times))
+            if number > 0:
+                before = read_progress(rows.sparkSession, job, number - 1)
+            if in_order:
+                before.require_order(partitions)
+            if rejected_count := sum(partition.rejected_count for partition in partitions):
+                rejected = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
+                files.write_once(rejected, batch_folder(job.quarantine, number))
                 log.info("Batch %d: %d records went to %s", number, rejected_count, job.quarantine)
-            batch = MicroBatch(events, size, number, job, own_folders, cleanup)
-            process(batch.with_clock(latest_times) if times else batch)
+
+            events, results = rows.where(_is_event()).drop("rejected", "result"), None
+            if "result" in rows.columns:
+                results = rows.where(F.col("result").isNotNull()).select("result.*")
+            after = before.advanced(partitions)
+            batch = MicroBatch(events, results, number, job, before, after, own_folders, cleanup)
+            process(replace(batch, events=_interleaved(batch)) if must_interleave else batch)
+            saved = files.child(batch.new_state_folder(_PROGRESS), _PROGRESS_FILE)
+            files.write_text(rows.sparkSession, saved, json.dumps(vars(after)))
 
     writer = records.writeStream.outputMode(output_mode).foreachBatch(run)
     return start(records.sparkSession, writer, job)
 
 
-def batch_folder(folder: str, number: int) -> str:
+def batch_folder(folder: str, number: int | str) -> str:
     """The part of a folder that belongs to one micro-batch."""
-    return child(folder, f"batch_id={number}")
+    return files.child(folder, f"batch_id={number}")
+
+
+def state_folder(job: StreamJob, name: str, number: int) -> str:
+    """Where a micro-batch leaves the state of that name for the next."""
+    return batch_folder(files.child(job.checkpoint, "carried", name), number)
 
 
-def read_output(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows that a job has appended to its output or quarantine folder."""
-    return spark.read.parquet(folder).drop("batch_id")
+def read_progress(spark: SparkSession, job: StreamJob, number: int) -> Progress:
+    """How far the job had come after one of its two latest micro-batches."""
+    saved = files.child(state_folder(job, _PROGRESS, number), _PROGRESS_FILE)
+    return Progress(**json.loads(files.read_text(spark, saved)))
+
+
+def read_output(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The rows of all micro-batches that a job has finished writing to a folder.
+
+    Given their ``schema``, a folder without any is read as no rows.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    if files.exists(spark, files.child(folder, "_spark_metadata")):
+        return reader.parquet(folder)
+    return reader.parquet(*files.completed(spark, batch_folder(folder, "*")))
+
+
+def read_quarantine(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """The invalid records that a job has met, unchanged, with the reason for each."""
+    return read_output(spark, job.quarantine, f"{schemas.TOPIC}, reason string")
+
+
+def _is_event() -> Column:
+    return F.col("arrival_seq").isNotNull() & F.col("rejected").isNull()
+
+
+def _interleaved(batch: MicroBatch) -> DataFrame:
+    """A broker's events numbered on from the last batch: by time, but never against their offsets.
+
+    Each event counts as no older than any before it in its partition.
+    """
+    stamped = batch.cache(
+        in_arrival_order(batch.events, "topic_partition", row_count=batch.size)
+        .scan(earlier_ms=max_before("broker_time_ms"))
+        .rows.withColumn("turn_ms", F.greatest("earlier_ms", "broker_time_ms"))
+    )
+    return (
+        Timeline.of(stamped, [], ["turn_ms", "arrival_seq"], batch.size)
+        .scan(turn=running_sum(F.lit(1)))
+        .rows.withColumn("arrival_seq", F.col("turn") + batch.before.event_count)
+        .select(*batch.events.columns)
+    )

@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.time import clamped_time_ms, received_ms, utc_date
+from clicktide.functions.time import fits_timestamp, received_ms, utc_date
 from clicktide.operators.decoding import EVENT_COLUMNS, REJECT_COLUMNS, is_valid
-from clicktide.schemas import EVENT_FIELDS
+from clicktide.schemas import EVENT, EVENT_FIELDS, TOPIC
 from clicktide.streaming.runtime import StreamJob, read_records, start_appending
 
 EVENTS = "events"
 QUARANTINE = "quarantine"
 
 _COLUMNS = {EVENTS: EVENT_COLUMNS, QUARANTINE: REJECT_COLUMNS}
+_LANDED = f"{TOPIC}, {EVENT}, reason string, destination string, partition_date date"
 
 
 def start_landing(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Append every record to ``events``, by UTC date of event time, or else to ``quarantine``.
 
     The quarantine keeps the raw record and the reason, by UTC date of arrival. Nothing is dropped
-    as late or repeated, and nothing is shuffled.
+    as late or repeated, and nothing is shuffled. A time beyond the calendar gets the null date.
     """
-    time_ms = F.when(is_valid(), clamped_time_ms()).otherwise(received_ms())
+    time_ms = F.when(~is_valid(), received_ms()).when(fits_timestamp(), F.col("event_time_ms"))
     routed = read_records(spark, job).select(
         F.when(is_valid(), EVENTS).otherwise(QUARANTINE).alias("destination"),
         utc_date(time_ms).alias("partition_date"),
@@ -43,18 +44,14 @@ def start_landing(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
 def read_landed(spark: SparkSession, folder: str, destination: str = EVENTS) -> DataFrame:
     """The landed events, which every batch operator accepts, or the quarantine."""
-    landed = spark.read.parquet(folder).where(F.col("destination") == destination)
+    landed = spark.read.schema(_LANDED).parquet(folder).where(F.col("destination") == destination)
     return landed.select(*_COLUMNS[destination], "partition_date")
 
 
-def landing_inventory(spark: SparkSession, folder: str, sequence_type: str = "bigint") -> DataFrame:
-    """How many records each destination holds per date, and their range of ``arrival_seq``.
-
-    For records that came from a broker, ``sequence_type`` is ``decimal(38,0)``.
-    """
-    schema = f"arrival_seq {sequence_type}, destination string, partition_date date"
+def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records each destination holds per date, and their range of ``arrival_seq``."""
     return (
-        spark.read.schema(schema)
+        spark.read.schema(_LANDED)
         .parquet(folder)
         .groupBy("destination", "partition_date")
         .agg(

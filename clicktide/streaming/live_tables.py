@@ -1,20 +1,23 @@
 """Stream jobs that keep a stored table up to date instead of appending to a log.
 
 Each micro-batch becomes one version of a :class:`~clicktide.storage.keyed_table.KeyedTable`, so a
-batch that is delivered twice is applied once.
+batch that is delivered twice is applied once. A batch writes only what it adds, and the table is
+the only copy of the totals.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.time import clamped_time_ms, floor_ms, received_ms
+from clicktide.functions.time import floor_ms, received_ms
 from clicktide.operators import sketches
 from clicktide.operators.lateness import is_closed
 from clicktide.settings import ALLOWED_DELAY_MS, COUNT_WINDOW_MS, require_positive
 from clicktide.storage.keyed_table import KeyedTable
 from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches
-from clicktide.streaming.runtime import StreamJob, read_events, start
+from clicktide.streaming.runtime import StreamJob
 
 # Counters kept per hour: estimates are at most one thousandth of the hour's events too low.
 HEAVY_USER_CAPACITY = 1_000
@@ -22,34 +25,32 @@ HEAVY_USER_CAPACITY = 1_000
 
 def user_state_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that :func:`start_user_state` maintains."""
-    return KeyedTable(spark, folder, ["user_id"])
+    last = ["last_arrival_seq", "last_event_time_ms", "last_page_id"]
+    merge = [
+        F.sum("event_count").alias("event_count"),
+        *[F.max(F.struct(*last))[name].alias(name) for name in last],
+        F.max("max_event_time_ms").alias("max_event_time_ms"),
+    ]
+    return KeyedTable(spark, folder, ["user_id"], merge)
 
 
 def start_user_state(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Keep every user's event total, last arrival and greatest event time."""
-    state = (
-        read_events(spark, job)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.max(F.struct("arrival_seq", "event_time_ms", "page_id")).alias("last"),
-            F.max("event_time_ms").alias("max_event_time_ms"),
-        )
-        .select(
-            "user_id",
-            "event_count",
-            F.col("last.arrival_seq").alias("last_arrival_seq"),
-            F.col("last.event_time_ms").alias("last_event_time_ms"),
-            F.col("last.page_id").alias("last_page_id"),
-            "max_event_time_ms",
-        )
-    )
-    return _start_upserting(state, user_state_table(spark, job.output), job)
+    columns = [
+        "user_id",
+        F.lit(1).alias("event_count"),
+        F.col("arrival_seq").alias("last_arrival_seq"),
+        F.col("event_time_ms").alias("last_event_time_ms"),
+        F.col("page_id").alias("last_page_id"),
+        F.col("event_time_ms").alias("max_event_time_ms"),
+    ]
+    return _start_upserting(spark, job, columns, user_state_table(spark, job.output))
 
 
 def live_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that :func:`start_live_counts` maintains."""
-    return KeyedTable(spark, folder, ["user_id", "window_start_ms"])
+    merge = [F.sum(name).alias(name) for name in ("event_count", "delayed_count")]
+    return KeyedTable(spark, folder, ["user_id", "window_start_ms"], merge)
 
 
 def start_live_counts(
@@ -60,18 +61,17 @@ def start_live_counts(
 ) -> StreamingQuery:
     """Keep per-user window counts that show open windows at once and take in any late event.
 
-    ``delayed_count`` counts the events received ``delay_ms`` or more after their window's end. No
-    window is ever final, so the on-disk state grows with the table.
+    ``delayed_count`` counts the events received ``delay_ms`` or more after their window's end.
     """
     require_positive(window_ms=window_ms)
-    is_delayed = is_closed("window_start_ms", received_ms(), window_ms + delay_ms)
-    counts = (
-        read_events(spark, job)
-        .withColumn("window_start_ms", floor_ms(clamped_time_ms(), window_ms))
-        .groupBy("user_id", "window_start_ms")
-        .agg(F.count("*").alias("event_count"), F.count_if(is_delayed).alias("delayed_count"))
-    )
-    return _start_upserting(counts, live_counts_table(spark, job.output), job)
+    start_ms = floor_ms("event_time_ms", window_ms)
+    columns = [
+        "user_id",
+        start_ms.alias("window_start_ms"),
+        F.lit(1).alias("event_count"),
+        is_closed(start_ms, received_ms(), window_ms + delay_ms).cast("int").alias("delayed_count"),
+    ]
+    return _start_upserting(spark, job, columns, live_counts_table(spark, job.output))
 
 
 def hourly_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -112,11 +112,10 @@ def _counters(summaries: DataFrame) -> DataFrame:
     return summaries.select("hour_start_ms", F.inline("counters"))
 
 
-def _start_upserting(aggregate: DataFrame, table: KeyedTable, job: StreamJob) -> StreamingQuery:
-    def apply(changed: DataFrame, batch_number: int) -> None:
-        if not table.upsert(changed, version=batch_number):
-            # The table has this batch already, but the state store advances only if it is read.
-            changed.write.format("noop").mode("append").save()
+def _start_upserting(
+    spark: SparkSession, job: StreamJob, columns: Sequence[Column | str], table: KeyedTable
+) -> StreamingQuery:
+    def add(batch: MicroBatch) -> None:
+        table.upsert(batch.events, version=batch.number)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
-    return start(aggregate.sparkSession, writer, job)
+    return start_batches(read_for_batches(spark, job, columns), job, add)

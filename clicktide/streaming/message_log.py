@@ -1,13 +1,23 @@
 """Run the four core jobs side by side on one topic, with their lines in one log folder."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.settings import (
+    ALLOWED_DELAY_MS,
+    BURST_RULE,
+    COUNT_WINDOW_MS,
+    SESSION_GAP_MS,
+    BurstRule,
+)
 from clicktide.storage.files import child
+from clicktide.streaming.batches import read_output
 from clicktide.streaming.running_counts import start_running_count
 from clicktide.streaming.runtime import StreamJob
 from clicktide.streaming.timeouts import start_session_timers
@@ -21,27 +31,51 @@ CORE_JOBS = {
 }
 
 
+def output_of(folder: str, name: str) -> str:
+    """One job's own part of a shared log folder."""
+    return child(folder, f"job_name={name}")
+
+
 def share_of(shared: StreamJob, name: str) -> StreamJob:
     """One job's own part of a shared log folder and checkpoint folder."""
-    return replace(
-        shared,
-        output=child(shared.output, f"job_name={name}"),
-        checkpoint=child(shared.checkpoint, name),
-    )
+    output, checkpoint = output_of(shared.output, name), child(shared.checkpoint, name)
+    return replace(shared, output=output, checkpoint=checkpoint)
 
 
 def start_core_jobs(
-    spark: SparkSession, shared: StreamJob, names: Iterable[str] = CORE_JOBS
+    spark: SparkSession,
+    shared: StreamJob,
+    names: Iterable[str] = CORE_JOBS,
+    count_window_ms: int = COUNT_WINDOW_MS,
+    rule: BurstRule = BURST_RULE,
+    gap_ms: int = SESSION_GAP_MS,
+    delay_ms: int = ALLOWED_DELAY_MS,
+    wait_for_partitions: Sequence[int] = (),
 ) -> dict[str, StreamingQuery]:
-    """Start any or all of the jobs by name.
+    """Run any or all of the four core jobs side by side, each with its parameters."""
+    watermark = {"delay_ms": delay_ms, "wait_for_partitions": wait_for_partitions}
+    parameters = {
+        "running_count_job": {},
+        "minute_count_job": {"window_ms": count_window_ms, **watermark},
+        "click_burst_alert_job": {"rule": rule, **watermark},
+        "session_timeout_job": {"gap_ms": gap_ms, **watermark},
+    }
+    jobs = {name: partial(CORE_JOBS[name], **parameters[name]) for name in names}
+    return start_together(spark, shared, jobs)
+
+
+def start_together(
+    spark: SparkSession, shared: StreamJob, jobs: Mapping[str, Callable[..., StreamingQuery]]
+) -> dict[str, StreamingQuery]:
+    """Start named jobs on one topic.
 
     Each has its own position and checkpoint, so one can be stopped and restarted alone. If one
     cannot be started, none is left running.
     """
     queries = {}
     with ExitStack() as on_failure:
-        for name in names:
-            queries[name] = CORE_JOBS[name](spark, share_of(shared, name))
+        for name, start_job in jobs.items():
+            queries[name] = start_job(spark, share_of(shared, name))
             on_failure.callback(queries[name].stop)
         on_failure.pop_all()
     return queries
@@ -49,5 +83,16 @@ def start_core_jobs(
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in the log folder, as ``job_name`` and ``message``."""
-    lines = spark.read.schema("message string, job_name string").parquet(folder)
-    return lines.select("job_name", "message")
+    logs = [
+        read_output(spark, output_of(folder, name), "message string").select(
+            F.lit(name).alias("job_name"), "message"
+        )
+        for name in CORE_JOBS
+    ]
+    return reduce(lambda one, other: one.union(other), logs)
+
+
+def count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each job logged each line."""
+    lines = read_log(spark, folder)
+    return lines.groupBy("job_name", "message").agg(F.count("*").alias("line_count"))

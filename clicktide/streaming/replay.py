@@ -1,4 +1,4 @@
-"""Replay a stored topic the way a scheduled job would have met it: one delivery per run."""
+"""Feed stored rows to a stream job in parts, the way they would have reached it."""
 
 from collections.abc import Callable
 
@@ -7,13 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.time import floor_ms, received_ms
 from clicktide.settings import HOUR_MS
-from clicktide.storage import files
+from clicktide.storage import files, ordered_files
 from clicktide.storage.workspace import new_folder
 from clicktide.streaming.runtime import StreamJob, wait_for
 
 _DELIVERY = "delivery_ms"
 
 
+def spool(rows: DataFrame, batches: int = 3) -> tuple[str, dict[str, str]]:
+    """Write sorted rows to a new folder. Return it with options that stream it in ``batches``."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "spool")
+    staging, per_file = files.child(folder, "_staging"), rows.count() // batches + 1
+    written = ordered_files.write_files(rows, staging, maxRecordsPerFile=per_file)
+    ordered_files.release(spark, written, folder)
+    return folder, ordered_files.in_batches(spark, folder, batches)
+
+
 def replay_in_deliveries(
     records: DataFrame,
     start_job: Callable[[SparkSession, StreamJob], StreamingQuery],

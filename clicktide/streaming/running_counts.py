@@ -1,15 +1,19 @@
 """For every event, how many events its user has sent so far."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.messages import running_count_message
+from clicktide.operators.joins import broadcast_if_small
 from clicktide.operators.timeline import Timeline, following, max_before, previous, running_sum
 from clicktide.settings import MINUTE_MS, require_not_negative
-from clicktide.sources.topics import stream_files
+from clicktide.sources.topics import open_topic, record_offset, stream_files
 from clicktide.storage import files
-from clicktide.streaming.batches import MicroBatch, read_for_batches, split_batch, start_batches
+from clicktide.storage.keyed_table import KeyedTable
+from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches, with_results
 from clicktide.streaming.runtime import StreamJob
 
 _MICROS_PER_MS = 1_000
@@ -20,92 +24,123 @@ def start_running_count(
 ) -> StreamingQuery:
     """Append one row per event with its user's running count in arrival order.
 
-    Totals never expire, so they live in Spark's state store, as a streaming sum: it is combined
-    before the shuffle and touches only the users in a batch. Each batch receives its events
-    together with those users' new totals, and counts back from the total to number the events.
-
     Counts go on from each user's number of events in ``history``. That is read on the first start
     only; pass it on every start of the same checkpoint.
     """
-    records = read_for_batches(spark, job, ["arrival_seq", "user_id"])
-    events, _ = split_batch(records)
-    increments = events.select("user_id", F.lit(1).alias("count"))
-    if history is not None:
-        increments = increments.unionByName(_starting_counts(history, job))
-    totals = increments.groupBy("user_id").agg(F.sum("count").alias("total"))
+    output = ["arrival_seq", "user_id", "event_count", running_count_message().alias("message")]
+    return _start_numbering(read_for_batches(spark, job, ["user_id"]), job, output, history)
 
-    def number_events(batch: MicroBatch) -> None:
-        # A user's total sorts first, followed by their events from the last to the first.
-        rows = batch.events.withColumns(
-            {
-                "is_event": F.col("total").isNull(),
-                "countdown": F.coalesce(F.lit(-1) - F.col("arrival_seq"), F.lit(0)),
-            }
-        )
-        batch.emit(
-            Timeline.of(rows, ["user_id"], ["is_event", "countdown"], batch.size)
-            .scan(remaining=running_sum(F.coalesce("total", F.lit(-1))))
-            .rows.where("is_event")
-            .select("arrival_seq", "user_id", (F.col("remaining") + 1).alias("event_count"))
-            .withColumn("message", running_count_message())
-        )
 
-    together = records.unionByName(totals, allowMissingColumns=True)
-    return start_batches(together, job, number_events, output_mode="update")
+def start_offset_count(spark: SparkSession, job: StreamJob) -> StreamingQuery:
+    """Append running counts with each record's broker offset and its derived arrival order."""
+    if open_topic(job.source).has_total_order:
+        raise ValueError("only the records of a broker have offsets")
+    place = ["topic_partition", "record_offset", "broker_time_ms"]
+    output = [*place, "user_id", F.col("arrival_seq").alias("arrival_order"), "event_count"]
+    return _start_numbering(read_for_batches(spark, job, ["user_id", record_offset()]), job, output)
+
+
+def expiring_counts_table(spark: SparkSession, job: StreamJob, sweep_after: int = 50) -> KeyedTable:
+    """The state of :func:`start_expiring_count`: each recent user's last event and count."""
+    folder = files.child(job.checkpoint, "counts")
+    return KeyedTable(spark, folder, ["user_id"], compact_after=sweep_after)
 
 
 def start_expiring_count(
-    spark: SparkSession,
-    job: StreamJob,
-    idle_ms: int = 30 * MINUTE_MS,
-    clock_slack_ms: int = 5 * MINUTE_MS,
+    spark: SparkSession, job: StreamJob, idle_ms: int = 30 * MINUTE_MS, sweep_after: int = 50
 ) -> StreamingQuery:
     """Append running counts that start again after a pause of more than ``idle_ms``.
 
-    Pauses are measured on ``received_at``, so a replay gives the same rows. A user's state is
-    dropped once they have been idle for ``clock_slack_ms`` longer than that, which allows for
-    readers whose clocks disagree by as much.
+    Pauses are measured on ``received_at``, so a replay gives the same rows. A batch sorts and
+    writes the state of its own users only. Every ``sweep_after`` batches, users are dropped who
+    have expired even by the slowest partition's clock. An unknown user's event from behind that
+    clock may have lost its count; it is also noted in the job's ``_untimely`` folder.
     """
-    require_not_negative(idle_ms=idle_ms, clock_slack_ms=clock_slack_ms)
-    received_us = F.col("received_us")
+    require_not_negative(idle_ms=idle_ms)
+    received_us, idle_us = F.col("received_us"), idle_ms * _MICROS_PER_MS
+    state = expiring_counts_table(spark, job, sweep_after)
+    last_event = ["user_id", "arrival_seq", "received_us"]
 
     def count_events(batch: MicroBatch) -> None:
-        # A carried user enters as one earlier event that weighs as much as their count.
-        rows = batch.with_carried(
-            "counts",
-            batch.events.withColumns({"is_new": F.lit(True), "weight": F.lit(1).cast("bigint")}),
-        )
-        expired = received_us - F.col("previous_us") > idle_ms * _MICROS_PER_MS
+        rows = batch.events.selectExpr(*last_event, "1L AS weight", "true AS is_new")
+        if batch.number > 0:
+            # A known user enters as one earlier event that weighs as much as their count.
+            users = broadcast_if_small(batch.cache(batch.events.select("user_id").distinct()))
+            known = state.read(only=users, before=batch.number).withColumn("is_new", F.lit(False))
+            rows = batch.cache(rows.unionByName(known))
+        expired = received_us - F.col("previous_us") > idle_us
         counted = batch.cache(
-            Timeline.of(rows, ["user_id"], ["is_new", "arrival_seq"])
+            Timeline.of(rows, ["user_id"], ["is_new", "arrival_seq"], batch.size)
             .scan(
                 total=running_sum("weight"),
                 previous_us=previous(received_us),
                 next_seq=following("arrival_seq"),
             )
             .with_column("forgotten_here", F.when(expired, F.col("total") - 1))
+            .stored(batch.cache)
             .scan(forgotten_before=max_before("forgotten_here"))
             .rows.withColumn(
                 "event_count",
                 F.col("total") - F.coalesce("forgotten_here", "forgotten_before", F.lit(0)),
             )
         )
-        batch.emit(counted.where("is_new").select("arrival_seq", "user_id", "event_count"))
-        idle_us = F.lit(batch.clock.after) - received_us
-        is_recent = idle_us <= (idle_ms + clock_slack_ms) * _MICROS_PER_MS
-        batch.carry(
-            "counts",
-            counted.where(F.col("next_seq").isNull() & is_recent)
-            .withColumns({"is_new": F.lit(False), "weight": F.col("event_count")})
-            .select(*rows.columns),
+        new = counted.where("is_new")
+        batch.emit(new.select("arrival_seq", "user_id", "event_count"))
+        if batch.before.settled_time is not None:
+            is_doubtful = F.col("previous_us").isNull() & (received_us < batch.before.settled_time)
+            batch.set_aside(new.where(is_doubtful).select(*last_event), job.untimely)
+        state.upsert(
+            new.where(F.col("next_seq").isNull()).selectExpr(*last_event, "event_count AS weight"),
+            version=batch.number,
+            retain=F.lit(batch.after.settled_time) - received_us <= idle_us,
+        )
+
+    columns = ["user_id", F.unix_micros("received_at").alias("received_us")]
+    records = read_for_batches(spark, job, columns)
+    return start_batches(records, job, count_events, [received_us], in_order=True)
+
+
+def _start_numbering(
+    records: DataFrame,
+    job: StreamJob,
+    output: Sequence[Column | str],
+    history: DataFrame | None = None,
+) -> StreamingQuery:
+    """Append the ``output`` columns of each event once it has its ``event_count``.
+
+    Totals never expire, so they live in Spark's state store, as a streaming sum: it is combined
+    before the shuffle and touches only the users in a batch. Each batch receives its events
+    together with those users' new totals, and counts back from the total to number the events.
+    """
+
+    def totals(events: DataFrame) -> DataFrame:
+        increments = events.select("user_id", F.lit(1).alias("count"))
+        if history is not None:
+            increments = increments.unionByName(_starting_counts(history, job))
+        return increments.groupBy("user_id").agg(F.sum("count").alias("total"))
+
+    def number_events(batch: MicroBatch) -> None:
+        # A user's total sorts first, followed by their events from the last to the first.
+        rows = batch.events.unionByName(batch.results, allowMissingColumns=True).withColumns(
+            {
+                "is_event": F.col("total").isNull(),
+                "countdown": F.coalesce(F.lit(-1) - F.col("arrival_seq"), F.lit(0)),
+            }
+        )
+        batch.emit(
+            Timeline.of(rows, ["user_id"], ["is_event", "countdown"], batch.size)
+            .scan(remaining=running_sum(F.coalesce("total", F.lit(-1))))
+            .rows.where("is_event")
+            .withColumn("event_count", F.col("remaining") + 1)
+            .select(*output)
         )
 
-    columns = ["arrival_seq", "user_id", F.unix_micros("received_at").alias("received_us")]
-    return start_batches(read_for_batches(spark, job, columns), job, count_events, [received_us])
+    together = with_results(records, job, totals, keep=F.lit(True))
+    return start_batches(together, job, number_events, in_order=True, output_mode="update")
 
 
 def _starting_counts(history: DataFrame, job: StreamJob) -> DataFrame:
     """Per-user counts of the history, as a file stream, which the checkpoint consumes only once."""
-    spark, folder = history.sparkSession, files.child(job.checkpoint, "starting_counts")
-    files.write_once(history.groupBy("user_id").count().dropna(), folder)
-    return stream_files(spark, folder, "user_id string, count bigint")
+    folder = files.child(job.checkpoint, "starting_counts")
+    written = files.write_once(history.groupBy("user_id").count().dropna(), folder)
+    return stream_files(history.sparkSession, written, "user_id string, count bigint")

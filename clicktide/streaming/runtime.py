@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.functions.codec import REJECT_REASONS
 from clicktide.functions.time import interval
-from clicktide.operators.decoding import decode_records, valid_events
+from clicktide.operators.decoding import decode_records
 from clicktide.settings import SECOND_MS
 from clicktide.sources.topics import Topic, open_topic
 from clicktide.storage import files
+from clicktide.storage.workspace import runs_locally
 
 log = logging.getLogger(__name__)
 
 # Name of the observed metric in which every progress report counts rejected records by reason.
 REJECTED_METRIC = "rejected_records"
 
-# Whether progress reports count the rows in the state, at the price of a lookup for every write.
-COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+# Executors may still be starting when a job does, so a cluster gets at least Spark's default.
+_MIN_CLUSTER_STATE_PARTITIONS = 200
 
 # Applied to a job when it starts, unless the session sets them.
 _STREAM_SETTINGS = {
@@ -31,13 +32,12 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    COUNT_STATE_ROWS_SETTING: "false",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge sessions before the shuffle, so a busy user's events do not all travel to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Let a small cached batch shrink to few partitions, and so to few output files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A batch is cached too briefly for compression to pay.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On ordinary file paths the default manager starts several helper processes for every rename.
@@ -55,7 +55,8 @@ class StreamJob:
 
     The job takes a micro-batch and checkpoints every ``trigger_ms``; with ``None`` it catches up
     on what is there and stops. Invalid records are skipped and reported, but with ``strict`` a
-    malformed one stops the job before its micro-batch is written.
+    malformed one stops the job before its micro-batch is written. The ``state_partitions`` of the
+    first start stay with the checkpoint; by default they are the session's shuffle partitions.
     """
 
     source: Topic | str
@@ -63,23 +64,32 @@ class StreamJob:
     checkpoint: str
     trigger_ms: int | None = 5 * SECOND_MS
     strict: bool = False
+    state_partitions: int | None = None
 
     @property
     def quarantine(self) -> str:
         """Where invalid records are set aside. Readers of the output do not see this folder."""
         return files.child(self.output, "_rejected")
 
+    @property
+    def untimely(self) -> str:
+        """Where valid events are noted that the job could not place in time."""
+        return files.child(self.output, "_untimely")
+
 
 def read_records(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The job's topic as a stream of decoded records, valid or not."""
     decoded = decode_records(open_topic(job.source).read_stream(spark), job.strict)
-    counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS]
+    counts = [F.count(F.when(F.col("reason") == name, 1)).alias(name) for name in REJECT_REASONS]
     return decoded.observe(REJECTED_METRIC, *counts)
 
 
-def read_events(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The job's topic as a stream of valid events."""
-    return valid_events(read_records(spark, job))
+def state_partitions(spark: SparkSession, wanted: int | None = None) -> int:
+    """Into how many parts a new stream divides its state, unless the job or the session says."""
+    if chosen := wanted or spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, _MIN_CLUSTER_STATE_PARTITIONS)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, job: StreamJob) -> StreamingQuery:
@@ -89,17 +99,27 @@ def start(spark: SparkSession, writer: DataStreamWriter, job: StreamJob) -> Stre
     ):
         # Batch numbers would start again and collide with those that were written.
         raise ValueError(f"{job.output} holds output that {job.checkpoint} knows nothing about")
-    if job.trigger_ms is None:
+    return start_writer(spark, writer, job.checkpoint, job.trigger_ms, job.state_partitions)
+
+
+def start_writer(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_ms: int | None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start or resume any stream with the settings that all jobs share."""
+    if trigger_ms is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=interval(job.trigger_ms))
-    # The number of state partitions is fixed for the life of a checkpoint and is not coalesced.
-    partitions = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}
-    if files.is_local(spark, job.checkpoint):
+        writer = writer.trigger(processingTime=interval(trigger_ms))
+    defaults = dict(_STREAM_SETTINGS)
+    if files.is_local(spark, checkpoint):
         defaults |= _LOCAL_CHECKPOINT_SETTINGS
-    with unless_set(spark, defaults):
-        return writer.option("checkpointLocation", job.checkpoint).start()
+    own = {"spark.sql.shuffle.partitions": str(state_partitions(spark, partitions))}
+    with unless_set(spark, defaults), _settings(spark, own):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_appending(
@@ -123,20 +143,38 @@ def wait_for(*queries: StreamingQuery) -> None:
             log.warning("Stream %s skipped invalid records: %s", query.id, dict(rejected))
 
 
+def stop_when_caught_up(*queries: StreamingQuery) -> None:
+    """Let jobs that run on a timer finish what has arrived so far, and then stop them."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def rejected_counts(query: StreamingQuery) -> Counter:
     """The records that the job's recent micro-batches rejected, by reason."""
     reports = [progress.observedMetrics.get(REJECTED_METRIC) for progress in query.recentProgress]
     return sum((Counter(report.asDict()) for report in reports if report), Counter())
 
 
-@contextmanager
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
     """Fill in settings that the session lacks, for as long as a stream needs to copy them."""
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+    return _settings(spark, unset)
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    former = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

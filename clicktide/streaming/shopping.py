@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import has_time, is_click
-from clicktide.functions.time import clamped_time_ms
+from clicktide.functions.time import add_ms
 from clicktide.operators.bursts import after_alerts
 from clicktide.operators.enrichment import BASKET, PAYMENT, with_section
 from clicktide.operators.lateness import followed_times
 from clicktide.operators.timers import has_expired
 from clicktide.settings import ALLOWED_DELAY_MS, BURST_RULE, MINUTE_MS, BurstRule
 from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches
-from clicktide.streaming.runtime import StreamJob, read_events, start_appending
-from clicktide.streaming.watermarked import by_session, keep_after_watermark, with_watermark
+from clicktide.streaming.runtime import StreamJob
+from clicktide.streaming.watermarked import (
+    by_session,
+    keep_after_watermark,
+    start_watermarked,
+    with_watermark,
+)
 from clicktide.streaming.window_counts import WindowCounter
 
 
@@ -29,20 +34,23 @@ def start_abandoned_baskets(
     Basket and payment events form sessions with ``patience_ms`` as their gap. The open sessions
     are the pending deadlines, and a session that ends on a basket page is an abandoned basket.
     """
-    events = with_section(read_events(spark, job).where(has_time()), pages)
-    # A payment right at the deadline still counts, so the watermark has to be beyond it.
-    shopping = keep_after_watermark(
-        with_watermark(events, delay_ms + 1), F.col("page_section").isin(BASKET, PAYMENT)
-    )
+    is_shopping = F.col("page_section").isin(BASKET, PAYMENT)
     basket_time_ms = F.when(F.col("page_section") == BASKET, F.col("event_time_ms"))
-    notices = (
-        by_session(shopping, patience_ms)
-        .agg(F.max(basket_time_ms).alias("basket_time_ms"), F.max("event_time_ms").alias("last_ms"))
-        .where(F.col("basket_time_ms") == F.col("last_ms"))
-        .withColumn("deadline_ms", F.unix_millis("session_window.end"))
-        .select("user_id", "basket_time_ms", "deadline_ms")
-    )
-    return start_appending(notices, job)
+
+    def notices(events: DataFrame) -> DataFrame:
+        # A payment right at the deadline still counts, so the watermark has to be beyond it.
+        timed = with_watermark(with_section(events.where(has_time()), pages), delay_ms + 1)
+        return (
+            by_session(keep_after_watermark(timed, is_shopping), patience_ms)
+            .agg(
+                F.max(basket_time_ms).alias("basket_time_ms"), F.max("event_time_ms").alias("last")
+            )
+            .where(F.col("basket_time_ms") == F.col("last"))
+            .withColumn("deadline_ms", F.unix_millis("session_window.end"))
+            .select("user_id", "basket_time_ms", "deadline_ms")
+        )
+
+    return start_watermarked(spark, job, ["page_id"], notices)
 
 
 def start_payments_after_burst(
@@ -83,12 +91,11 @@ def start_payments_after_burst(
         payments = batch.cache(batch.with_carried("payments", new_payments))
 
         is_due = is_passed("event_time_ms", batch.clock.after)
-        is_out_of_reach = is_passed(F.col("window_end_ms") + lookback_ms, batch.clock.after)
+        is_out_of_reach = is_passed(add_ms("window_end_ms", lookback_ms), batch.clock.after)
         batch.emit(after_alerts(payments.where(is_due), alerts, lookback_ms, rule.slide_ms))
         batch.carry("payments", payments.where(~is_due))
         batch.carry("alerts", alerts.where(~is_out_of_reach))
 
     is_counted = (is_click() & has_time()).alias("is_counted")
-    columns = ["arrival_seq", "user_id", "page_id", clamped_time_ms(), is_counted]
-    records = read_for_batches(spark, job, columns)
+    records = read_for_batches(spark, job, ["user_id", "page_id", "event_time_ms", is_counted])
     return start_batches(records, job, report_payments, followed_times())

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.events import has_time, has_user, is_click
 from clicktide.functions.messages import session_message
-from clicktide.functions.time import clamped_time_ms, interval
+from clicktide.functions.time import add_ms
 from clicktide.operators import sessions, timers
 from clicktide.operators.lateness import clocked_arrivals, followed_times, is_closed
 from clicktide.settings import (
@@ -17,17 +17,10 @@ from clicktide.settings import (
     require_not_negative,
     require_positive,
 )
-from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches
-from clicktide.streaming.runtime import (
-    COUNT_STATE_ROWS_SETTING,
-    StreamJob,
-    read_events,
-    start_appending,
-    unless_set,
-)
-from clicktide.streaming.watermarked import by_session, keep_after_watermark, with_watermark
-
-_IDLE_BATCHES_BEFORE_INTERRUPT = 3
+from clicktide.streaming.batches import MicroBatch, read_for_batches, read_progress, start_batches
+from clicktide.streaming.progress import Progress
+from clicktide.streaming.runtime import StreamJob
+from clicktide.streaming.watermarked import by_session, start_watermarked, with_watermark
 
 
 def start_session_timers(
@@ -48,7 +41,8 @@ def start_session_timers(
 
     def run_timers(batch: MicroBatch) -> None:
         clock = batch.clock
-        clocked = clocked_arrivals(batch.events, wait_for_partitions, clock.starts, batch.size)
+        events = batch.events.select(*timers.TIMER_INPUT, "topic_partition")
+        clocked = clocked_arrivals(events, wait_for_partitions, clock.starts, batch.size)
         arrivals = (
             timers.link_arrivals(clocked.drop("topic_partition"))
             .where(timers.may_fire(gap_ms, delay_ms))
@@ -62,8 +56,9 @@ def start_session_timers(
         pending = settled.where(F.col("outcome") == timers.PENDING).select(*linked.columns)
         batch.carry("timers", pending.withColumn("is_new", F.lit(False)))
 
-    records = read_for_batches(spark, job, [*timers.TIMER_INPUT, "topic_partition"])
-    return start_batches(records, job, run_timers, followed_times(wait_for_partitions))
+    records = read_for_batches(spark, job, ["user_id", "event_time_ms"])
+    times = followed_times(wait_for_partitions)
+    return start_batches(records, job, run_timers, times, in_order=True)
 
 
 def start_session_timeouts(
@@ -86,20 +81,10 @@ def start_session_timeouts(
         clock = batch.clock
         before, after = (F.lit(max(time or 0, delay_ms)) for time in (clock.before, clock.after))
         kept = batch.events.where(~is_closed("event_time_ms", before, gap_ms + delay_ms))
-        cells = sessions.time_spans(kept, [sessions.cell_of(gap_ms)]).drop("cell_ms")
-        spans = batch.with_carried("open_sessions", cells)
-        merged = batch.cache(sessions.merge_spans(sessions.label_spans(spans, gap_ms)))
         timed_out = is_closed("session_end_ms", after, gap_ms + delay_ms)
-        timeout_ms = (F.col("session_end_ms") + gap_ms).alias("timeout_ms")
-        batch.emit(merged.where(timed_out).select(*sessions.SESSION_KEY, timeout_ms, "event_count"))
-        batch.carry(
-            "open_sessions",
-            merged.where(~timed_out).withColumnsRenamed(
-                {"session_start_ms": "first_ms", "session_end_ms": "last_ms"}
-            ),
-        )
+        batch.emit(_close_sessions(batch, kept, gap_ms, timed_out).drop("session_end_ms"))
 
-    records = read_for_batches(spark, job, ["user_id", clamped_time_ms()])
+    records = read_for_batches(spark, job, ["user_id", "event_time_ms"])
     return start_batches(records, job, close_sessions, followed_times())
 
 
@@ -110,14 +95,17 @@ def start_closed_sessions(
     delay_ms: int = ALLOWED_DELAY_MS,
 ) -> StreamingQuery:
     """Append each closed session with its clicks and exit page, using Spark's session windows."""
-    events = with_watermark(read_events(spark, job).where(has_time()), delay_ms)
-    closed = by_session(events, gap_ms).agg(
-        F.count("*").alias("event_count"),
-        # A second count would get the same name in the state, and could not be read from there.
-        F.sum(is_click().cast("int")).alias("click_count"),
-        F.max(F.struct("event_time_ms", "arrival_seq", "page_id")).alias("last_event"),
-    )
-    return start_appending(_session_rows(closed), job)
+
+    def closed(events: DataFrame) -> DataFrame:
+        merged = by_session(with_watermark(events.where(has_time()), delay_ms), gap_ms).agg(
+            F.count("*").alias("event_count"),
+            # A second count would get the same name in the state, and could not be read from there.
+            F.sum(is_click().cast("int")).alias("click_count"),
+            F.max(F.struct("event_time_ms", "arrival_seq", "page_id")).alias("last_event"),
+        )
+        return _session_rows(merged)
+
+    return start_watermarked(spark, job, ["event_type", "page_id"], closed)
 
 
 def read_open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -128,55 +116,74 @@ def read_open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def start_idle_timeouts(
-    spark: SparkSession, job: StreamJob, gap_ms: int = SESSION_GAP_MS
+    spark: SparkSession,
+    job: StreamJob,
+    gap_ms: int = SESSION_GAP_MS,
+    delay_ms: int = ALLOWED_DELAY_MS,
 ) -> StreamingQuery:
-    """Append a timeout when the job has seen nothing of a user for ``gap_ms`` of wall-clock time.
+    """Append each event-time session when it times out, even if the topic has fallen silent.
+
+    While events flow, the watermark closes sessions. Event time stands still once they stop, so
+    after ``gap_ms`` of wall-clock silence all open sessions are closed; ``closed_by`` tells which
+    it was. No event is dropped: one that comes after its session has closed starts another.
 
-    Event time stands still while the topic is silent, and so do all timers that follow it. Here
-    events are stamped with the time of their micro-batch, and one heartbeat row per batch keeps
-    that time moving. Batch times are checkpointed, so a replayed batch gives the same rows.
+    One heartbeat row per trigger keeps batches coming. Their times are checkpointed, so a replayed
+    batch gives the same rows.
     """
     require_positive(gap_ms=gap_ms)
+    require_not_negative(delay_ms=delay_ms)
     if job.trigger_ms is None:
         raise ValueError("wall-clock timeouts need a job that keeps running; set trigger_ms")
+
+    def close_sessions(batch: MicroBatch) -> None:
+        by_event_time = is_closed("session_end_ms", F.lit(batch.clock.ends[0]), gap_ms + delay_ms)
+        timed_out = by_event_time | _is_silent(batch.after, gap_ms)
+        closed = _close_sessions(batch, batch.events, gap_ms, timed_out)
+        closed_by = F.when(by_event_time, "event_time").otherwise("wall_clock")
+        batch.emit(closed.withColumn("closed_by", closed_by).drop("session_end_ms"))
+
     heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    seen = (
-        read_events(spark, job)
+    records = (
+        read_for_batches(spark, job, ["user_id", "event_time_ms"])
         .unionByName(heartbeat.load().select(), allowMissingColumns=True)
-        .withColumn("event_time", F.current_timestamp())
-        .withWatermark("event_time", interval(0))
-    )
-    idle = by_session(keep_after_watermark(seen, has_user()), gap_ms).agg(
-        F.count("*").alias("event_count"), F.max("event_time_ms").alias("last_event_ms")
-    )
-    timeout_ms = F.unix_millis("session_window.end")
-    rows = idle.select(
-        "user_id",
-        "event_count",
-        "last_event_ms",
-        (timeout_ms - gap_ms).alias("last_seen_ms"),
-        timeout_ms.alias("timeout_ms"),
+        .withColumn("now_ms", F.unix_millis(F.current_timestamp()))
     )
-    with unless_set(spark, {COUNT_STATE_ROWS_SETTING: "true"}):
-        return start_appending(rows, job)
+    times = [F.col("event_time_ms"), F.when(has_user(), F.col("now_ms")), F.col("now_ms")]
+    return start_batches(records, job, close_sessions, times)
 
 
-def stop_when_all_idle(query: StreamingQuery) -> None:
-    """Let a job from :func:`start_idle_timeouts` run until every session has timed out.
-
-    It is stopped between two micro-batches if it pauses within the next few.
-    """
+def run_until_silent(spark: SparkSession, job: StreamJob, gap_ms: int = SESSION_GAP_MS) -> None:
+    """Run :func:`start_idle_timeouts` until the wall clock has closed all sessions."""
+    query = start_idle_timeouts(spark, job, gap_ms)
     try:
         while not query.awaitTermination(0.1):
-            reports = query.recentProgress[-_IDLE_BATCHES_BEFORE_INTERRUPT:]
-            idle = [not report.stateOperators[0].numRowsTotal for report in reports]
-            is_pausing = idle and idle[-1] and not query.status["isTriggerActive"]
-            if is_pausing or sum(idle) == _IDLE_BATCHES_BEFORE_INTERRUPT:
+            last = query.lastProgress
+            has_run = last is not None and last.numInputRows > 0
+            if has_run and _is_silent(read_progress(spark, job, last.batchId), gap_ms):
                 return
     finally:
         query.stop()
 
 
+def _is_silent(progress: Progress, gap_ms: int) -> bool:
+    _, last_heard_ms, now_ms = progress.latest_times
+    return last_heard_ms is None or now_ms - last_heard_ms >= gap_ms
+
+
+def _close_sessions(
+    batch: MicroBatch, events: DataFrame, gap_ms: int, timed_out: Column
+) -> DataFrame:
+    """Merge events with the open sessions. Return those that have ``timed_out``; carry the rest."""
+    cells = sessions.time_spans(events, [sessions.cell_of(gap_ms)]).drop("cell_ms")
+    spans = batch.with_carried("open_sessions", cells)
+    merged = batch.cache(sessions.merge_spans(sessions.label_spans(spans, gap_ms)))
+    as_spans = {"session_start_ms": "first_ms", "session_end_ms": "last_ms"}
+    batch.carry("open_sessions", merged.where(~timed_out).withColumnsRenamed(as_spans))
+    timeout_ms = add_ms("session_end_ms", gap_ms).alias("timeout_ms")
+    columns = [*sessions.SESSION_KEY, "session_end_ms", timeout_ms, "event_count"]
+    return merged.where(timed_out).select(*columns)
+
+
 def _session_rows(aggregated: DataFrame) -> DataFrame:
     return aggregated.select(
         "user_id",

@@ -4,22 +4,48 @@ This watermark starts at 0 and moves when a micro-batch ends, so nothing within
 late. It is the cheaper choice wherever lateness need not be judged record by record.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.events import has_time, is_click
-from clicktide.functions.time import clamped_time_ms, interval
+from clicktide.functions.events import has_time
+from clicktide.functions.time import fits_timestamp, interval
 from clicktide.operators.counts import with_window_bounds
 from clicktide.operators.enrichment import UNKNOWN_SECTION, with_section
-from clicktide.schemas import EVENT_FIELDS
-from clicktide.settings import ALLOWED_DELAY_MS, BURST_RULE, COUNT_WINDOW_MS, BurstRule
-from clicktide.streaming.runtime import StreamJob, read_events, start_appending
+from clicktide.settings import ALLOWED_DELAY_MS, COUNT_WINDOW_MS
+from clicktide.streaming.batches import MicroBatch, read_for_batches, start_batches, with_results
+from clicktide.streaming.runtime import StreamJob
+
+
+def start_watermarked(
+    spark: SparkSession,
+    job: StreamJob,
+    columns: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Append what ``compute`` makes of the events' users, times and further ``columns``.
+
+    Invalid records go to the quarantine with their batch. An event whose time no Spark timestamp
+    can hold, as when a sender stamps nanoseconds, takes no part and goes to ``_untimely``.
+    """
+
+    def write(batch: MicroBatch) -> None:
+        batch.emit(batch.results)
+        if batch.size:
+            batch.set_aside(batch.events, job.untimely)
+
+    records = read_for_batches(spark, job, ["user_id", "event_time_ms", *columns])
+    rows = with_results(
+        records, job, lambda events: compute(events.where(fits_timestamp())), keep=~fits_timestamp()
+    )
+    return start_batches(rows, job, write)
 
 
 def with_watermark(events: DataFrame, delay_ms: int = ALLOWED_DELAY_MS) -> DataFrame:
     """Add the ``event_time`` timestamp and a watermark that trails it."""
-    timed = events.withColumn("event_time", F.timestamp_millis(clamped_time_ms()))
+    timed = events.withColumn("event_time", F.timestamp_millis("event_time_ms"))
     return timed.withWatermark("event_time", interval(delay_ms))
 
 
@@ -39,13 +65,6 @@ def tumbling_counts(events: DataFrame, window_ms: int = COUNT_WINDOW_MS) -> Data
     return with_window_bounds(_with_window_start(counts), window_ms, "event_count")
 
 
-def burst_windows(clicks: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame:
-    """The ``window`` and ``click_count`` of each burst in a watermarked stream of clicks."""
-    window = F.window("event_time", interval(rule.window_ms), interval(rule.slide_ms))
-    counts = clicks.groupBy("user_id", window).agg(F.count("*").alias("click_count"))
-    return counts.where(F.col("click_count") > rule.threshold)
-
-
 def by_session(events: DataFrame, gap_ms: int) -> GroupedData:
     """Group a watermarked stream by user and ``session_window``. A pause of just the gap merges."""
     return events.groupBy("user_id", F.session_window("event_time", interval(gap_ms)))
@@ -58,31 +77,9 @@ def start_batch_window_count(
     delay_ms: int = ALLOWED_DELAY_MS,
 ) -> StreamingQuery:
     """Append per-user window counts, dropping events whose window closed in an earlier batch."""
-    events = with_watermark(read_events(spark, job), delay_ms)
-    return start_appending(tumbling_counts(events, window_ms), job)
-
-
-def start_retry_free_alerts(
-    spark: SparkSession,
-    job: StreamJob,
-    rule: BurstRule = BURST_RULE,
-    delay_ms: int = ALLOWED_DELAY_MS,
-) -> StreamingQuery:
-    """Append burst alerts in which a click that was sent several times counts once.
-
-    Copies are removed by an aggregate, which unlike ``dropDuplicates`` combines them before the
-    shuffle. A click is remembered until the watermark passes the end of its slide. A copy that
-    comes later still cannot count, because it is dropped as late.
-    """
-    events = with_watermark(read_events(spark, job).where(has_time()), delay_ms)
-    clicks = (
-        keep_after_watermark(events, is_click())
-        .groupBy(*EVENT_FIELDS, F.window("event_time", interval(rule.slide_ms)))
-        .count()
-        .select("user_id", F.window_time("window").alias("event_time"))
+    return start_watermarked(
+        spark, job, [], lambda events: tumbling_counts(with_watermark(events, delay_ms), window_ms)
     )
-    alerts = _with_window_start(burst_windows(clicks, rule))
-    return start_appending(with_window_bounds(alerts, rule.window_ms, "click_count"), job)
 
 
 def start_section_traffic(
@@ -96,20 +93,19 @@ def start_section_traffic(
 
     A first aggregate keeps one counter per user; a second sums those up as their window closes.
     """
-    events = with_section(read_events(spark, job).where(has_time()), pages, UNKNOWN_SECTION)
-    traffic = (
-        with_watermark(events, delay_ms)
-        .groupBy("page_section", F.window("event_time", interval(window_ms)), "user_id")
-        .count()
-        .groupBy("page_section", "window")
-        .agg(
-            F.sum("count").alias("event_count"),
-            F.count("*").alias("user_count"),
-            F.max("count").alias("top_user_events"),
+    figures = {"event_count": F.sum, "user_count": F.count, "top_user_events": F.max}
+
+    def traffic(events: DataFrame) -> DataFrame:
+        per_section = (
+            with_watermark(with_section(events.where(has_time()), pages, UNKNOWN_SECTION), delay_ms)
+            .groupBy("page_section", F.window("event_time", interval(window_ms)), "user_id")
+            .count()
+            .groupBy("page_section", "window")
+            .agg(*[over_users("count").alias(name) for name, over_users in figures.items()])
         )
-    )
-    columns = ["page_section", "window_start_ms", "event_count", "user_count", "top_user_events"]
-    return start_appending(_with_window_start(traffic).select(*columns), job)
+        return _with_window_start(per_section).select("page_section", "window_start_ms", *figures)
+
+    return start_watermarked(spark, job, ["page_id"], traffic)
 
 
 def _with_window_start(windows: DataFrame) -> DataFrame:

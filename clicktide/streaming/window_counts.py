@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.events import is_click
+from clicktide.functions.events import has_time, is_click
 from clicktide.functions.messages import burst_alert_message, window_count_message
-from clicktide.functions.time import clamped_time_ms, floor_ms
+from clicktide.functions.time import floor_ms
 from clicktide.operators import lateness
 from clicktide.operators.counts import window_sums, with_window_bounds
+from clicktide.schemas import EVENT_FIELDS
 from clicktide.settings import (
     ALLOWED_DELAY_MS,
     BURST_RULE,
@@ -116,6 +117,39 @@ def start_burst_alerts(
     return _start_counting(spark, job, counter, is_click(), wait_for_partitions, alerts)
 
 
+def start_retry_free_alerts(
+    spark: SparkSession,
+    job: StreamJob,
+    rule: BurstRule = BURST_RULE,
+    delay_ms: int = ALLOWED_DELAY_MS,
+) -> StreamingQuery:
+    """Append burst alerts in which a click that was sent several times counts once.
+
+    A click is remembered until its last window has closed, and counts in all that are still open.
+    This job's watermark moves only when a micro-batch ends, so nothing within a backlog is late.
+    """
+    require_not_negative(delay_ms=delay_ms)
+
+    def is_closed(start_ms: Column | str, clock_ms: int | None) -> Column:
+        return lateness.is_closed(start_ms, F.lit(clock_ms), rule.window_ms + delay_ms)
+
+    def alert(batch: MicroBatch) -> None:
+        before, after = batch.clock.before, batch.clock.after
+        arriving = batch.events.where(is_click() & has_time()).select(*EVENT_FIELDS)
+        clicks = batch.cache(batch.with_carried("clicks", arriving).distinct())
+        counts = window_sums(
+            clicks, "event_time_ms", rule.window_ms, rule.slide_ms, click_count=lambda _: F.lit(1)
+        )
+        closes_now = is_closed("window_start_ms", after) & ~is_closed("window_start_ms", before)
+        flagged = counts.where(closes_now & (F.col("click_count") > rule.threshold))
+        batch.emit(with_window_bounds(flagged, rule.window_ms, "click_count"))
+        last_window = floor_ms("event_time_ms", rule.slide_ms)
+        batch.carry("clicks", clicks.where(~is_closed(last_window, after)))
+
+    records = read_for_batches(spark, job, EVENT_FIELDS)
+    return start_batches(records, job, alert, lateness.followed_times())
+
+
 def _start_counting(
     spark: SparkSession,
     job: StreamJob,
@@ -134,6 +168,6 @@ def _start_counting(
             clocked = lateness.with_coarse_clock(events, counter.slide_ms, marks_ms, size)
         batch.emit(report(counter.advance(batch, clocked)))
 
-    columns = ["arrival_seq", "topic_partition", "user_id", clamped_time_ms()]
-    records = read_for_batches(spark, job, [*columns, is_counted.alias("is_counted")])
-    return start_batches(records, job, count_batch, lateness.followed_times(partitions))
+    columns = ["user_id", "event_time_ms", is_counted.alias("is_counted")]
+    records, times = read_for_batches(spark, job, columns), lateness.followed_times(partitions)
+    return start_batches(records, job, count_batch, times, in_order=True)

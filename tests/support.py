@@ -1,9 +1,11 @@
 """Builders for small inputs, and comparisons of results."""
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from time import time_ns
 from typing import NamedTuple
 
 import duckdb
@@ -12,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import schemas
-from clicktide.streaming.batches import read_output
+from clicktide.storage import files
+from clicktide.streaming.batches import read_output, state_folder
 from clicktide.streaming.runtime import StreamJob, wait_for
 
 # 2025-03-17 00:00 UTC, where a minute, an hour and a day begin.
@@ -20,6 +23,7 @@ T0 = 1_742_169_600_000
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("ms", "UTC"),
@@ -102,7 +106,7 @@ class StreamRig:
         self.topic = folder / "activity_topic.parquet"
         self.topic.mkdir()
         self.job = StreamJob(str(self.topic), str(folder / "out"), str(folder / "state"), None)
-        self._next_seq = 0
+        self._next_seq, self._opened_ns = 0, time_ns()
 
     def deliver(
         self, *records: Event | str | None, received_ms: int = T0, partition: int = 0
@@ -114,7 +118,10 @@ class StreamRig:
         self.deliver_table(table(schemas.TOPIC, reversed(values)))
 
     def deliver_table(self, records: pa.Table) -> None:
-        pq.write_table(records, self.topic / f"{self._next_seq:08d}.parquet")
+        path = self.topic / f"{self._next_seq:08d}.parquet"
+        pq.write_table(records, path)
+        # A stream orders files by their modification time in milliseconds, so those must not tie.
+        os.utime(path, ns=(0, self._opened_ns + self._next_seq * 10**6))
         self._next_seq += records.num_rows
 
     def run(self, start_job, **parameters):
@@ -135,5 +142,11 @@ class StreamRig:
 
     def carried(self, name: str, batch_number: int) -> DataFrame:
         """The state that a micro-batch handed to the next."""
-        folder = Path(self.job.checkpoint, "carried", name, f"batch_id={batch_number}")
-        return self.spark.read.parquet(str(folder))
+        folder = state_folder(self.job, name, batch_number)
+        return self.spark.read.parquet(*files.completed(self.spark, folder))
+
+
+def unfinish(folder: str | Path) -> None:
+    """Leave a written folder as after a crash just before it was marked complete."""
+    (marker,) = Path(folder).glob(f"*/{files.COMPLETE_MARKER}")
+    marker.unlink()

@@ -5,7 +5,7 @@ from clicktide import schemas
 from clicktide.jobs import backfill
 from clicktide.plans import backfill_sql
 from clicktide.sources import tables
-from tests.support import T0, Event, archive, assert_same_rows, frame, rows, run_sql
+from tests.support import T0, Event, archive, assert_same_rows, frame, rows, run_sql, unfinish
 
 
 def uploads(spark, events_by_seq: dict[int, Event]):
@@ -32,7 +32,7 @@ def test_uploads_in_parts_interrupted_and_repeated_give_the_same_table(
     update(archived, uploaded.where(is_early), str(tmp_path))
     update(archived, uploaded.where(~is_early), str(tmp_path))
     # As if the second run had been stopped just before it finished.
-    max((tmp_path / name).glob("changes-*/_SUCCESS")).unlink()
+    unfinish(max((tmp_path / name).glob("versions-*")))
     table = update(archived, uploaded.where(~is_early), str(tmp_path))
     assert_same_rows(table.read().select(expected.column_names), expected)
 

@@ -3,13 +3,15 @@ from pathlib import Path
 import pytest
 
 from clicktide import cli
+from clicktide.jobs.history import user_summary
 from clicktide.plans import counts_sql
 from clicktide.plans.catalog import QUERIES
 from clicktide.sources import tables
+from clicktide.sources.topics import FolderTopic
 from clicktide.storage.keyed_table import KeyedTable
 from clicktide.streaming.catalog import STREAM_JOBS
 from clicktide.streaming.message_log import read_log
-from tests.support import Event, StreamRig, assert_same_rows, rows, run_sql
+from tests.support import Event, StreamRig, archive, assert_same_rows, rows, run_sql
 
 
 def locations(rig: StreamRig) -> list[str]:
@@ -71,3 +73,33 @@ def test_a_backfill_builds_and_updates_its_table(spark, awkward_dir, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path / "window_counts"), ["user_id", "window_start_ms"])
     assert table.read().where("added_count > 0").count() > 0
+
+
+def test_the_core_jobs_take_their_parameters_together(spark, tmp_path):
+    rig = StreamRig(spark, tmp_path)
+    rig.deliver(Event("fast", 9_000), partition=0)
+    rig.deliver(Event("slow", 100), Event("slow", 1_000), partition=1)
+    options = ["--wait-for-partitions", "0", "1", "--count-window-ms", "1000", "--delay-ms", "0"]
+    cli.main(["stream", "core", "--jobs", "minute_count_job", "--once", *options, *locations(rig)])
+
+    lines = rows(read_log(spark, rig.job.output), "message")
+    assert lines == [("User: slow, Count: 1, Window: 0 - 1000",)]
+
+
+def test_a_replay_that_is_run_again_adds_nothing(spark, tmp_path):
+    archive(spark, [Event("u", 1_000), Event("u", 65_000)]).write.parquet(str(tmp_path / "archive"))
+    folders = [
+        f"--{name}={tmp_path / name}" for name in ("archive", "topic", "output", "checkpoint")
+    ]
+    for _ in range(2):
+        cli.main(["replay", *folders, "--batches", "1"])
+
+    assert rows(user_summary(spark, str(tmp_path / "output"))) == [("u", 2, 1, 1, 0, 0)]
+
+
+def test_arriving_events_are_published(spark, tmp_path):
+    archive(spark, [Event("u", 1_000)]).write.parquet(str(tmp_path / "source"))
+    folders = [f"--{name}={tmp_path / name}" for name in ("source", "target", "checkpoint")]
+    cli.main(["publish-stream", "--once", *folders])
+
+    assert rows(FolderTopic(str(tmp_path / "target")).read(spark), "message_key") == [("u",)]

@@ -8,20 +8,22 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clicktide import schemas
 from clicktide.plans.core_jobs_sql import ALL_JOBS_MESSAGE_LOG
 from clicktide.settings import BurstRule
-from clicktide.sources.topics import FolderTopic, from_broker_layout
+from clicktide.sources.topics import BrokerDump, FolderTopic
 from clicktide.streaming import message_log
 from clicktide.streaming.batches import batch_folder, read_output
-from clicktide.streaming.running_counts import start_running_count
+from clicktide.streaming.running_counts import start_offset_count, start_running_count
 from clicktide.streaming.runtime import rejected_counts, wait_for
 from clicktide.streaming.timeouts import start_session_timers
 from clicktide.streaming.window_counts import start_burst_alerts, start_window_count
 from tests.awkward_tables import awkward_arrivals
-from tests.support import Event, StreamRig, assert_same_rows, rows, run_sql
+from tests.support import T0, Event, StreamRig, assert_same_rows, rows, run_sql, table, unfinish
 
 EVENTS = [event for _, event in awkward_arrivals(random.Random(2)) if event.user is not None]
 
@@ -39,7 +41,7 @@ def run_with_restarts(rig: StreamRig, start_job, **parameters):
         if number < 2:
             rig.lose_last_commit()
         if number == 1:
-            Path(batch_folder(rig.job.output, number), "_SUCCESS").unlink()
+            unfinish(batch_folder(rig.job.output, number))
     return rig.output()
 
 
@@ -178,29 +180,78 @@ def test_output_of_another_checkpoint_is_never_overwritten(rig):
         rig.run(start_running_count)
 
 
-class BrokerLikeTopic(FolderTopic):
-    """A folder whose records pass through the columns and types of Spark's Kafka source."""
+@pytest.fixture
+def broker(rig):
+    """Send ``(partition, offset, timestamp, event)`` records to a job that reads a broker's."""
+    folder = rig.folder / "broker"
+    folder.mkdir()
+    rig.job = replace(rig.job, source=BrokerDump(str(folder)))
 
-    def read_stream(self, spark):
-        columns = [
-            "binary(message_key) AS key",
-            "binary(payload) AS value",
-            "topic_partition AS partition",
-            "arrival_seq AS offset",
-            "timestamp_millis(unix_millis(received_at) + arrival_seq div 3) AS timestamp",
-        ]
-        return from_broker_layout(super().read_stream(spark).selectExpr(*columns))
+    def send(records: list[tuple]) -> None:
+        values = [(None, event.payload().encode(), *place) for *place, event in reversed(records)]
+        pq.write_table(table(schemas.BROKER, values), folder / f"{len(list(folder.iterdir()))}")
 
+    return send
 
-def test_records_in_the_layout_of_a_broker_give_the_same_lines(rig):
-    job = replace(rig.job, source=BrokerLikeTopic(str(rig.topic)))
-    for delivery in (EVENTS[:700], EVENTS[700:]):
-        rig.deliver(*delivery)
-        wait_for(*message_log.start_core_jobs(rig.spark, job).values())
 
-    lines = message_log.read_log(rig.spark, job.output).groupBy("job_name", "message").count()
-    expected = run_sql(rig.folder, ALL_JOBS_MESSAGE_LOG)
-    assert_same_rows(lines.withColumnRenamed("count", "line_count"), expected)
+def test_offsets_decide_the_order_although_timestamps_fall(rig, broker):
+    records = [(3, offset, T0 - offset // 2, event) for offset, event in enumerate(EVENTS)]
+    for delivery in (records[:700], records[700:]):
+        broker(delivery)
+        wait_for(*message_log.start_core_jobs(rig.spark, rig.job).values())
+
+    rig.deliver(*EVENTS)
+    lines = message_log.count_lines(rig.spark, rig.job.output)
+    assert_same_rows(lines, run_sql(rig.folder, ALL_JOBS_MESSAGE_LOG))
+
+
+def test_partitions_of_a_broker_are_interleaved_by_time(rig, broker):
+    in_order = [(1, 900, 10), (0, 0, 20), (1, 901, 30), (1, 902, 5), (0, 1, 40)]
+    broker([(*place, Event("u", 1)) for place in in_order])
+    rig.run(start_offset_count)
+    broker([(1, 903, 0, Event("u", 1))])
+    rig.run(start_offset_count)
+
+    found = rows(rig.output(), "arrival_order", "event_count", "record_offset")
+    assert found == [(n, n, offset) for n, offset in enumerate([900, 0, 901, 902, 1, 903], 1)]
+
+
+@pytest.mark.parametrize("start_job", message_log.CORE_JOBS.values())
+def test_a_file_out_of_arrival_order_stops_the_job(rig, start_job):
+    def deliver(seq: int, partition: int) -> None:
+        rig.deliver_table(
+            table(schemas.TOPIC, [(seq, partition, None, Event("u", 1).payload(), T0)])
+        )
+
+    deliver(50, partition=0)
+    rig.run(start_job)
+    deliver(30, partition=1)
+    deliver(40, partition=0)
+
+    with pytest.raises(
+        StreamingQueryException, match="partition 0 delivered arrival_seq 40 after 50"
+    ):
+        rig.run(start_job)
+
+
+def test_the_running_count_reads_each_record_once_into_the_wanted_partitions(rig):
+    rig.job = replace(rig.job, state_partitions=2)
+    rig.deliver(*EVENTS[:20], "not json")
+    (progress,) = rig.run(start_running_count).recentProgress
+
+    assert progress.numInputRows == 21
+    assert progress.stateOperators[0].numShufflePartitions == 2
+    assert rig.spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_readers_skip_an_unfinished_batch_and_an_empty_one_leaves_no_folder(rig):
+    for time in (1_000, 2_000, 65_000, 125_000):
+        rig.deliver(Event("u", time))
+        rig.run(start_window_count)
+    unfinish(batch_folder(rig.job.output, 3))
+
+    assert not Path(batch_folder(rig.job.output, 1)).exists()
+    assert rows(rig.output(), "window_start_ms", "event_count") == [(0, 2)]
 
 
 def test_jobs_that_share_a_log_keep_their_own_positions(rig):

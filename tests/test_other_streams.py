@@ -18,15 +18,16 @@ from clicktide.streaming import (
     shopping,
     timeouts,
     watermarked,
+    window_counts,
 )
-from clicktide.streaming.batches import read_output
+from clicktide.streaming.batches import read_output, read_quarantine
 from tests.support import T0, Event, StreamRig, assert_same_rows, frame, rows, run_sql
 
-# The awkward topic as if every event had arrived on time, so that no cut makes one late.
-IN_TIME_ORDER = f"""
+# The awkward topic out of order by less than the allowed delay, so no cut makes an event late.
+WITHIN_THE_DELAY = f"""
 WITH {DECODED}
-SELECT row_number() OVER (ORDER BY event_time_ms, arrival_seq) AS arrival_seq, topic_partition,
-    message_key, payload, received_at
+SELECT row_number() OVER (ORDER BY event_time_ms + arrival_seq * 7919 % 5000, arrival_seq)
+    AS arrival_seq, topic_partition, message_key, payload, received_at
 FROM decoded ORDER BY 1"""
 AS_ARRIVED = "FROM activity_topic ORDER BY arrival_seq"
 
@@ -50,6 +51,9 @@ def check_restarts(rig, awkward_dir):
         rig.deliver_table(records[800:])
         rig.run(start_job, **parameters)
         assert_same_rows(read(rig.spark, rig.job.output), run_sql(rig.folder, sql))
+        if start_job is not landing.start_landing:
+            kept = read_quarantine(rig.spark, rig.job).drop("received_at")
+            assert_same_rows(kept, run_sql(rig.folder, ingest_sql.REJECTED_RECORDS))
 
     return check
 
@@ -63,12 +67,12 @@ def shop_pages(spark):
     ("start_job", "sql"),
     [
         (timeouts.start_closed_sessions, streams_sql.STREAM_CLOSED_SESSIONS),
-        (watermarked.start_retry_free_alerts, streams_sql.STREAM_RETRY_FREE_CLICK_ALERTS),
+        (window_counts.start_retry_free_alerts, streams_sql.STREAM_RETRY_FREE_CLICK_ALERTS),
     ],
     ids=["closed sessions", "retry-free alerts"],
 )
 def test_watermarked_jobs_resume(check_restarts, start_job, sql):
-    check_restarts(start_job, sql, IN_TIME_ORDER)
+    check_restarts(start_job, sql, WITHIN_THE_DELAY)
 
 
 @pytest.mark.parametrize(
@@ -81,7 +85,7 @@ def test_watermarked_jobs_resume(check_restarts, start_job, sql):
     ids=["section traffic", "abandoned baskets", "payments after a burst"],
 )
 def test_jobs_on_site_sections_resume(spark, awkward_dir, check_restarts, start_job, sql):
-    check_restarts(start_job, sql, IN_TIME_ORDER, pages=tables.site_pages(spark, awkward_dir))
+    check_restarts(start_job, sql, WITHIN_THE_DELAY, pages=tables.site_pages(spark, awkward_dir))
 
 
 def test_expiring_counts_resume(check_restarts):
@@ -141,12 +145,94 @@ def test_a_count_expires_after_more_than_the_idle_time_and_its_state_is_dropped(
     idle_ms = 30 * MINUTE_MS
     rig.deliver(Event("u", 0), Event("gone", 0), received_ms=T0)
     rig.deliver(Event("u", 0), received_ms=T0 + idle_ms)
-    rig.run(running_counts.start_expiring_count)
+    rig.run(running_counts.start_expiring_count, sweep_after=2)
     rig.deliver(Event("u", 0), received_ms=T0 + 2 * idle_ms + 1)
-    rig.run(running_counts.start_expiring_count)
+    rig.run(running_counts.start_expiring_count, sweep_after=2)
+    rig.lose_last_commit()
+    rig.run(running_counts.start_expiring_count, sweep_after=2)
 
     assert rows(rig.output()) == [(0, "u", 1), (1, "gone", 1), (2, "u", 2), (3, "u", 1)]
-    assert rows(rig.carried("counts", 1), "user_id") == [("u",)]
+    assert rows(
+        running_counts.expiring_counts_table(rig.spark, rig.job).read(), "user_id"
+    ) == [("u",)]
+
+
+@pytest.mark.parametrize("cuts", [{2}, {0, 2}, {1, 2}, {0, 1, 2}], ids=str)
+def test_a_lagging_partition_keeps_its_counts_under_every_cut(rig, cuts):
+    for number, (user, minute, partition) in enumerate([("u", 0, 0), ("v", 36, 1), ("u", 29, 0)]):
+        rig.deliver(Event(user, 0), received_ms=T0 + minute * MINUTE_MS, partition=partition)
+        if number in cuts:
+            rig.run(running_counts.start_expiring_count, sweep_after=2)
+
+    assert rows(rig.output()) == [(0, "u", 1), (1, "v", 1), (2, "u", 2)]
+
+
+def test_an_event_from_behind_the_slowest_clock_is_reported(rig):
+    for user, minute in [("u", 0), ("v", 36), ("u", 29)]:
+        rig.deliver(Event(user, 0), received_ms=T0 + minute * MINUTE_MS)
+        rig.run(running_counts.start_expiring_count, sweep_after=2)
+
+    assert rows(read_output(rig.spark, rig.job.untimely), "arrival_seq", "user_id") == [(2, "u")]
+
+
+@pytest.mark.parametrize(
+    "start_job",
+    [
+        live_tables.start_user_state,
+        live_tables.start_live_counts,
+        running_counts.start_expiring_count,
+    ],
+)
+def test_a_batch_writes_the_rows_of_its_own_users_only(rig, start_job):
+    rig.deliver(*[Event(user, T0) for user in "abc"])
+    rig.run(start_job)
+    rig.deliver(Event("b", T0))
+    rig.run(start_job)
+
+    (written,) = rig.folder.rglob("versions-*1/*/")
+    assert pq.read_table(written)["user_id"].to_pylist() == ["b"]
+
+
+def test_nanosecond_stamps_keep_their_true_windows(rig):
+    start = T0 * 10**6
+    rig.deliver(Event("u", start + 1), Event("u", start + MINUTE_MS), Event("u", 2**63 - 1))
+    rig.run(live_tables.start_live_counts)
+
+    windows = rows(
+        live_tables.live_counts_table(rig.spark, rig.job.output).read(), "window_start_ms"
+    )
+    assert windows == [(start,), (start + MINUTE_MS,), ((2**63 - 1) // MINUTE_MS * MINUTE_MS,)]
+
+
+def test_a_time_that_no_timestamp_can_hold_is_reported_and_closes_nothing(rig):
+    rig.deliver(Event("u", T0), Event("broken", T0 * 10**6))
+    rig.run(timeouts.start_closed_sessions)
+
+    assert rows(rig.output()) == rows(read_quarantine(rig.spark, rig.job)) == []
+    assert rows(read_output(rig.spark, rig.job.untimely), "event_time_ms") == [(T0 * 10**6,)]
+
+
+def test_open_sessions_can_be_read_and_are_extended_backwards_after_a_restart(rig):
+    rig.deliver(Event("done", T0), Event("u", T0 + 40_000, "scroll", "b"), Event("u", T0 + 39_000))
+    rig.run(timeouts.start_closed_sessions)
+    rig.deliver(Event("u", T0 + 20_000))
+    rig.run(timeouts.start_closed_sessions)
+
+    assert rows(rig.output()) == [("done", T0, T0 + 30_000, 1, 1, "home")]
+    still_open = timeouts.read_open_sessions(rig.spark, rig.job.checkpoint)
+    assert rows(still_open) == [("u", T0 + 20_000, T0 + 70_000, 3, 2, "b")]
+
+
+def test_a_delayed_click_counts_once_in_each_window_that_is_still_open(rig):
+    clicks = [Event("u", T0, id=str(n)) for n in range(11)]
+    rig.deliver(*clicks[:10], Event("other", T0 + 10_000))
+    rig.run(window_counts.start_retry_free_alerts)
+    rig.deliver(clicks[10], clicks[10], clicks[0], Event("other", T0 + 35_000, "scroll"))
+    rig.run(window_counts.start_retry_free_alerts)
+
+    starts = range(T0 - 20_000, T0 + 1, 5_000)
+    assert rows(rig.output()) == [("u", start, start + 30_000, 11) for start in starts]
+    assert rows(rig.carried("clicks", 1), "user_id") == [("other",)]
 
 
 def test_a_scheduled_count_drops_only_what_an_earlier_run_had_closed(rig):
@@ -171,9 +257,9 @@ def test_other_event_types_close_click_windows_and_retries_do_not_count(rig):
     clicks = [Event("u", T0, id=str(n)) for n in range(11)]
     retried = [Event("v", T0, id=str(n)) for n in range(10)]
     rig.deliver(*clicks, *retried)
-    rig.run(watermarked.start_retry_free_alerts)
+    rig.run(window_counts.start_retry_free_alerts)
     rig.deliver(*retried, Event("other", T0 + 10_000, "scroll"))
-    rig.run(watermarked.start_retry_free_alerts)
+    rig.run(window_counts.start_retry_free_alerts)
 
     assert rows(rig.output()) == [("u", T0 - 25_000, T0 + 5_000, 11)]
 
@@ -204,13 +290,14 @@ def test_a_payment_sees_the_alerts_of_exactly_the_past_five_minutes(rig, shop_pa
 
 
 def test_sessions_time_out_by_the_wall_clock_while_the_topic_is_silent(rig):
-    rig.deliver(Event("a", 5), Event("a", 9), Event("b", 7))
-    job = replace(rig.job, trigger_ms=200)
-    timeouts.stop_when_all_idle(timeouts.start_idle_timeouts(rig.spark, job, gap_ms=500))
-
-    timed_out = rows(rig.output(), "user_id", "event_count", "last_event_ms")
-    assert timed_out == [("a", 2, 9), ("b", 1, 7)]
-    assert rows(rig.output().selectExpr("timeout_ms - last_seen_ms")) == [(500,), (500,)]
+    rig.deliver(Event("a", 5), Event("a", 9), Event("a", 9_000), Event("b", 8_000))
+    timeouts.run_until_silent(rig.spark, replace(rig.job, trigger_ms=200), gap_ms=500)
+
+    assert rows(rig.output()) == [
+        ("a", 5, 509, 2, "event_time"),
+        ("a", 9_000, 9_500, 1, "wall_clock"),
+        ("b", 8_000, 8_500, 1, "wall_clock"),
+    ]
 
 
 def test_wall_clock_timeouts_refuse_a_job_that_only_catches_up(rig):

@@ -3,6 +3,7 @@
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clicktide.plans.catalog import QUERIES
 from tests.support import physical_plan
@@ -52,3 +53,18 @@ def test_ordered_scans_gather_only_slice_summaries_in_one_task(spark, sample_dir
     assert all("Aggregate(keys=[_slice#" in child for child in gathered)
     assert "_slice" in plan
     assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(("name", "scans"), [("top_page_paths", 2), ("user_sessions", 1)])
+def test_layered_queries_scan_the_archive_few_times(spark, sample_dir, monkeypatch, name, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    plans.append(physical_plan(QUERIES[name](spark, sample_dir)))
+
+    assert sum(plan.count("activity_archive") for plan in plans) == scans
+    assert max(plan.count("FileScan") for plan in plans) <= 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clicktide.storage import workspace
 from clicktide.storage.files import OwnFolders
 from clicktide.storage.keyed_table import KeyedTable, store_table
+from clicktide.streaming.runtime import unless_set
 from tests.support import frame, rows
 
 
@@ -50,8 +51,36 @@ def test_compaction_keeps_the_rows_and_frees_only_its_own_folders(spark, tmp_pat
         table.upsert(pairs((f"k{version % 2}", version)))
 
     assert rows(table.read()) == [("first", 0), ("k0", 6), ("k1", 5)]
-    assert (tmp_path / "snapshot-0000000000").exists()
-    assert not (tmp_path / "changes-0000000003").exists()
+    assert rows(table.read(before=6, only=pairs(("k0", 0)))) == [("k0", 4)]
+    assert (tmp_path / "versions-0000000000-0000000000").exists()
+    assert not (tmp_path / "versions-0000000001-0000000001").exists()
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(tmp_path, table, pairs):
+    table.replace(pairs(*[(str(n), n) for n in range(5_000)]))
+    table.upsert(pairs(("1", -1)), deleted=pairs(("2", 0)))
+    for value in (-2, -3):
+        table.upsert(pairs(("3", value)))
+
+    assert len(list(tmp_path.glob("versions-0000000000-*"))) == 1
+    assert (tmp_path / "versions-0000000001-0000000003").exists()
+    assert rows(table.read().where("value < 4")) == [("0", 0), ("1", -1), ("3", -3)]
+
+
+def test_a_merging_table_adds_up_across_compactions(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"], [F.sum("value").alias("value")], 3)
+    for value in range(1, 5):
+        table.upsert(pairs(("a", value), ("a", 10), (None, 1)))
+
+    assert rows(table.read()) == [(None, 4), ("a", 50)]
+
+
+def test_tables_do_not_depend_on_the_marker_of_spark(spark, tmp_path, pairs):
+    with unless_set(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        stored = store_table(pairs(("a", 1)), str(tmp_path), ["key"])
+
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert rows(stored) == [("a", 1)]
 
 
 def test_storing_a_table_again_replaces_it(tmp_path, pairs):

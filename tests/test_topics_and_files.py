@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clicktide import schemas
-from clicktide.jobs.publish import publish_events, to_records
+from clicktide.jobs.publish import publish_events, received_messages, start_publishing, to_records
 from clicktide.plans.ingest import publish_events_job
 from clicktide.sources import json_lines, tables, topics
+from clicktide.storage import ordered_files
 from clicktide.streaming.running_counts import start_running_count
-from clicktide.streaming.runtime import start_appending, wait_for
-from tests.support import T0, Event, StreamRig, archive, frame, rows
+from clicktide.streaming.runtime import start_appending, unless_set, wait_for
+from tests.support import T0, Event, StreamRig, archive, frame, rows, table
 
 
 def test_published_messages_give_back_the_archive(spark, awkward_dir, tmp_path):
@@ -27,9 +28,47 @@ def test_published_messages_give_back_the_archive(spark, awkward_dir, tmp_path):
     assert len(keys) == len(set(keys))
     assert {partition for _, partition in placed} <= set(range(12))
 
-    files = [pq.read_table(path)["arrival_seq"] for path in sorted(tmp_path.glob("*.parquet"))]
-    in_file_order = [seq for file in files for seq in file.to_pylist()]
-    assert in_file_order == sorted(in_file_order)
+
+def test_published_files_become_visible_in_arrival_order(spark, awkward_dir, tmp_path):
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        topic = topics.FolderTopic(str(tmp_path), {"maxRecordsPerFile": "100"})
+        publish_events(tables.archive(spark, awkward_dir), topic)
+
+    by_time = {path.stat().st_mtime_ns // 10**6: path for path in tmp_path.glob("*.parquet")}
+    files = [pq.read_table(path)["arrival_seq"] for _, path in sorted(by_time.items())]
+    as_streamed = [(seq,) for file in files for seq in file.to_pylist()]
+    assert as_streamed == rows(tables.archive(spark, awkward_dir), "arrival_seq")
+
+
+def test_a_delivery_that_broke_off_is_completed_without_repeats(spark, tmp_path, monkeypatch):
+    events = archive(spark, [Event("u", n) for n in range(9)])
+    topic = topics.FolderTopic(str(tmp_path), {"maxRecordsPerFile": "2"})
+    release = ordered_files.release
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            ordered_files, "release", lambda spark, found, to: release(spark, found[:2], to)
+        )
+        publish_events(events, topic, delivery="first")
+    assert topic.read(spark).count() == 4
+    for _ in range(2):
+        publish_events(events, topic, delivery="first")
+
+    received = rows(received_messages(spark, topic), "key_position", "payload")
+    assert received == [(n + 1, Event("u", n).payload()) for n in range(9)]
+
+
+def test_a_stream_is_published_once_despite_a_crash(spark, tmp_path):
+    rig, topic = StreamRig(spark, tmp_path), topics.FolderTopic(str(tmp_path / "published"))
+    for seq, user in enumerate(["u", None, "u"]):
+        rig.deliver_table(table(schemas.ARCHIVE, [(seq, *Event(user, 9 - seq).fields(), T0)]))
+        wait_for(start_publishing(spark, rig.job.source, topic, rig.job.checkpoint, None))
+        rig.lose_last_commit()
+
+    assert rows(received_messages(spark, topic)) == [
+        (None, None, Event(None, 8).payload()),
+        ("u", 1, Event("u", 9).payload()),
+        ("u", 2, Event("u", 7).payload()),
+    ]
 
 
 def test_a_stream_job_can_replay_published_history(spark, tmp_path):
@@ -52,6 +91,7 @@ def test_a_broker_is_read_from_its_earliest_record_without_a_shared_group():
     assert options["startingOffsets"] == "earliest"
     assert options["subscribe"] == "user-activity"
     assert "kafka.group.id" not in options
+    assert "maxOffsetsPerTrigger" not in options
 
 
 def test_a_broker_is_written_durably_unless_told_otherwise():
@@ -63,26 +103,17 @@ def test_a_broker_is_written_durably_unless_told_otherwise():
     assert tuned == {**defaults, "kafka.acks": "1"}
 
 
-def test_broker_records_are_ordered_by_time_partition_and_offset(spark):
-    in_order = [(11, 2**63 - 1, T0), (0, 9, T0 + 1), (0, 10, T0 + 1), (1, 0, T0 + 1)]
-    values = [(None, str(n), *place) for n, place in enumerate(in_order)]
-    schema = "key string, value string, partition int, offset bigint, timestamp timestamp"
-    broker_rows = frame(spark, schema, values).withColumn("value", F.col("value").cast("binary"))
-
-    records = rows(topics.from_broker_layout(broker_rows), "arrival_seq", "payload")
-    assert [payload for _, payload in records] == ["0", "1", "2", "3"]
-
-
-def test_waves_send_every_record_once_and_each_partition_in_order(spark):
-    events = archive(spark, [Event(f"user{n % 5}", n) for n in range(90)])
-    waves = topics.to_broker_waves(to_records(events.orderBy(F.rand(0))), wave_size=30)
+def test_waves_send_each_key_in_order_and_read_only_their_own_records(spark):
+    events = archive(spark, [Event(f"user{n % 5}" if n % 7 else None, n) for n in range(90)])
+    waves = list(topics.to_broker_waves(to_records(events.orderBy(F.rand(0))), wave_size=30))
 
     sent = {}
     for wave in waves:
+        assert wave.columns == ["key", "value"]
+        assert spark.read.parquet(*wave.inputFiles()).count() == 30
         for row in wave.collect():
-            sent.setdefault(row.partition, []).append(json.loads(row.value)["timestamp"])
-    assert len(waves) == 3
-    assert all(times == sorted(times) for times in sent.values())
+            sent.setdefault(row.key, []).append(json.loads(row.value)["timestamp"])
+    assert all(times == sorted(times) for key, times in sent.items() if key is not None)
     assert sorted(time for times in sent.values() for time in times) == list(range(90))
 
 
