@@ -65,7 +65,8 @@ def learn_decision_list(
         covered = uncovered & _covers(rule, statistics)
         if bad[covered].sum() < min_support or bad[covered].mean() < min_precision:
             break
-        rules.append(rule)
+        # Of two tests on the same side of one statistic, the later implies the earlier.
+        rules.append(tuple({(test.statistic, test.above): test for test in rule}.values()))
         uncovered &= ~covered
     return DecisionList(tuple(rules))
 

@@ -18,6 +18,8 @@ from clicktide.streaming.batches import batch_folder, read_output
 from clicktide.streaming.runtime import StreamJob, start, start_appending, unless_set, wait_for
 
 _DOCUMENTS = "doc_id bigint, text string"
+# Texts in up to this many files are fetched from just those; beyond it, the source is scanned.
+_MAX_NAMED_FILES = 10_000
 # RocksDB would otherwise reserve megabytes of disk for every state partition, however small.
 _STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
@@ -131,16 +133,16 @@ class ExactDedup:
         )
 
     def _fetch(self, locations: DataFrame) -> DataFrame:
-        """``location`` and ``content`` of these rows. Only the files that hold one are read."""
+        """``location`` and ``content`` of these rows."""
         wanted = materialize(locations.distinct())
-        # At most one name per file, fewer than Spark itself lists to read the source.
-        names = [name for (name,) in wanted.select("location.file").distinct().collect()]
         stored = locations.sparkSession.read.schema(_DOCUMENTS).parquet(
             self._fingerprinting.source, recursiveFileLookup=True
         )
+        names = wanted.select("location.file").distinct().take(_MAX_NAMED_FILES + 1)
+        if len(names) <= _MAX_NAMED_FILES:
+            stored = stored.where(F.col("_metadata.file_path").isin([name for (name,) in names]))
         return materialize(
-            stored.where(F.col("_metadata.file_path").isin(names))
-            .select(_location().alias("location"), "text")
+            stored.select(_location().alias("location"), "text")
             .join(broadcast_if_small(wanted), "location", "left_semi")
             .select("location", _content().alias("content"))
         )

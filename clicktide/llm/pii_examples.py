@@ -114,7 +114,7 @@ def starter_examples(spark: SparkSession, size: int = 3_000, seed: int = 0) -> D
 
 
 def _example(chance: random.Random) -> dict:
-    text, spans = _words(chance, 0), []
+    text, spans = _words(chance), []
     for _ in range(chance.randint(1, 2)):
         if chance.random() < 0.5:
             text += _fill(chance.choice(_HARMLESS), chance)
@@ -124,12 +124,12 @@ def _example(chance: random.Random) -> dict:
             start, value = len(text + lead), _fill(chance.choice(_FORMATS[kind]), chance)
             spans.append({"kind": kind, "start": start, "end": start + len(value)})
             text += lead + value + (lead[-1] if lead.endswith(('"', "'")) else "")
-        text += _ending(chance) + _words(chance, 1)
+        text += _ending(chance) + _words(chance)
     return {"text": text, "spans": spans}
 
 
-def _words(chance: random.Random, at_least: int) -> str:
-    count = chance.randint(at_least, 4)
+def _words(chance: random.Random) -> str:
+    count = chance.randint(0, 4)
     shapes = chance.choices(("<l1-14>", "<u1><l1-12>", "<u1-9>"), (16, 4, 1), k=count)
     return "".join(_fill(shape, chance) + _ending(chance) for shape in shapes)
 
