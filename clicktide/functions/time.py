@@ -35,6 +35,11 @@ def elapsed_ms(start_ms: Column | str, end_ms: Column | str) -> Column:
     return F.coalesce(F.try_subtract(end_ms, start_ms), limit)
 
 
+def widened(time_ms: Column | str) -> Column:
+    """The time as a decimal, for ordering a range frame whose bounds might exceed 64 bits."""
+    return as_column(time_ms).cast("decimal(20,0)")
+
+
 def floor_ms(time_ms: Column | str, width_ms: int) -> Column:
     """Start of the epoch-aligned interval of ``width_ms`` that holds the time, also before 1970."""
     time_ms = as_column(time_ms)

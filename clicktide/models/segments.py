@@ -46,5 +46,8 @@ def segment_users(events: DataFrame, segments: int = 5, gap_ms: int = SESSION_GA
     raw = users.withColumn("raw", array_to_vector(F.array(*FEATURES)))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     scaled = scaler.fit(raw).transform(raw)
-    k_means = KMeans(k=segments, predictionCol="cluster_id", maxIter=100, tol=0.01, seed=0)
+    # The default solver fails if there are fewer different users than segments.
+    k_means = KMeans(
+        k=segments, predictionCol="cluster_id", maxIter=100, tol=0.01, seed=0, solver="row"
+    )
     return k_means.fit(scaled).transform(scaled).select(*users.columns, "cluster_id")

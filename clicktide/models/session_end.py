@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import elapsed_ms
 from clicktide.operators.enrichment import UNKNOWN_SECTION, with_section
 from clicktide.operators.timeline import following, previous, running_sum, user_timeline
 from clicktide.settings import SESSION_GAP_MS
@@ -25,7 +26,8 @@ def session_end_examples(
 ) -> DataFrame:
     """Each event with ``ends_session`` and with features that look only at it and before it."""
     time_ms = F.col("event_time_ms")
-    last_pause_ms = F.when(time_ms <= F.col("previous_ms") + gap_ms, time_ms - F.col("previous_ms"))
+    since_previous_ms = elapsed_ms("previous_ms", time_ms)
+    last_pause_ms = F.when(since_previous_ms <= gap_ms, since_previous_ms)
     history = (
         user_timeline(events)
         .scan(
@@ -41,7 +43,7 @@ def session_end_examples(
         "arrival_seq",
         "user_id",
         "event_time_ms",
-        F.coalesce(F.col("next_ms") > time_ms + gap_ms, F.lit(True)).alias("ends_session"),
+        F.coalesce(elapsed_ms(time_ms, "next_ms") > gap_ms, F.lit(True)).alias("ends_session"),
         "page_section",
         F.coalesce("event_type", F.lit("")).alias("event_type"),
         F.coalesce(_band(last_pause_ms, 1), F.lit(-1)).alias("last_pause_band"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.events import CLICK
-from clicktide.functions.time import floor_ms, utc_date
+from clicktide.functions.time import add_ms, floor_ms, interval_number, utc_date, widened
 from clicktide.operators.counts import of_type, sum_between, window_sums, with_window_bounds
 from clicktide.operators.enrichment import AUTOMATED, HUMAN, with_section
 from clicktide.operators.slicing import salt_heavy_keys
@@ -40,7 +40,7 @@ def mark_burst_panes(panes: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
     enough to look at the windows that start at one of the given panes.
     """
     reach_ms = rule.window_ms - rule.slide_ms
-    by_time = Window.partitionBy("user_id").orderBy("pane_ms")
+    by_time = Window.partitionBy("user_id").orderBy(widened("pane_ms"))
     window_clicks = F.sum("pane_clicks").over(by_time.rangeBetween(0, reach_ms))
     fullest_window = F.max("window_clicks").over(by_time.rangeBetween(-reach_ms, 0))
     return (
@@ -73,7 +73,7 @@ def burst_episodes(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFrame
     return (
         _click_counts(events, rule.slide_ms, **lengths_ms)
         .where(flagged | (F.col("first_pane_clicks") > 0))
-        .withColumn("flagged_end_ms", F.when(flagged, start + rule.window_ms))
+        .withColumn("flagged_end_ms", F.when(flagged, add_ms(start, rule.window_ms)))
         .withColumn("covered_until_ms", F.max("flagged_end_ms").over(earlier))
         # Unflagged windows stay while their first pane lies in an episode, to count its clicks.
         .where(flagged | (start < covered_until))
@@ -108,7 +108,7 @@ def with_cooldown(flags: DataFrame, cooldown_ms: int = 5 * MINUTE_MS) -> DataFra
             index -= batch.num_rows
             yield batch.take(pa.array(sent, pa.int64()))
 
-    by_time = Window.partitionBy("user_id").orderBy("window_start_ms")
+    by_time = Window.partitionBy("user_id").orderBy(widened("window_start_ms"))
     alerts = flags.select(
         "user_id",
         "window_start_ms",
@@ -131,12 +131,11 @@ def trailing_bursts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
     instant = ["user_id", "event_time_ms"]
     clicks = salt_heavy_keys(of_type(events, CLICK).select("arrival_seq", *instant), instant)
     blocks = F.sequence(
-        floor_ms(time_ms - rule.window_ms, block_ms),
-        floor_ms(time_ms + rule.window_ms, block_ms),
-        F.lit(block_ms),
+        interval_number(add_ms(time_ms, -rule.window_ms), block_ms),
+        interval_number(add_ms(time_ms, rule.window_ms), block_ms),
     )
-    block = Window.partitionBy("user_id", "block_ms")
-    by_time, by_pane = block.orderBy("event_time_ms"), block.orderBy("pane_ms")
+    block = Window.partitionBy("user_id", "block_no")
+    by_time, by_pane = block.orderBy(widened(time_ms)), block.orderBy(widened("pane_ms"))
     reach_ms = rule.window_ms - rule.slide_ms
     own_windows = [
         sum_between("clicks", by_pane, -offset, reach_ms - offset)
@@ -145,10 +144,10 @@ def trailing_bursts(events: DataFrame, rule: BurstRule = BURST_RULE) -> DataFram
     crowded = (
         clicks.groupBy(*instant, "salt")
         .agg(F.count("*").alias("clicks"))
-        .select("*", pane_of(rule), F.explode(blocks).alias("block_ms"))
+        .select("*", pane_of(rule), F.explode(blocks).alias("block_no"))
         .withColumn("trailing_count", sum_between("clicks", by_time, 1 - rule.window_ms, 0))
         .withColumn("in_flagged_window", F.array_max(F.array(*own_windows)) > rule.threshold)
-        .where(F.col("block_ms") == floor_ms(time_ms, block_ms))
+        .where(F.col("block_no") == interval_number(time_ms, block_ms))
         .where(F.col("trailing_count") > rule.threshold)
     )
     return clicks.join(crowded, [*instant, "salt"]).select(
@@ -267,7 +266,7 @@ def _click_counts(events: DataFrame, slide_ms: int, **lengths_ms: int) -> DataFr
     def within(length_ms: int) -> Callable[[Column], Column]:
         if length_ms == longest_ms:
             return lambda _: F.lit(1)
-        return lambda start_ms: (time_ms < start_ms + length_ms).cast("int")
+        return lambda start_ms: (time_ms - start_ms < length_ms).cast("int")
 
     measures = {name: within(length_ms) for name, length_ms in lengths_ms.items()}
     return window_sums(of_type(events, CLICK), "event_time_ms", longest_ms, slide_ms, **measures)

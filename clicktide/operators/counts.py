@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import add_ms, floor_ms, interval_number
+from clicktide.functions.time import add_ms, floor_ms, interval_number, widened
 from clicktide.operators.timeline import in_arrival_order, running_sum
 from clicktide.settings import (
     COUNT_WINDOW_MS,
@@ -156,7 +156,7 @@ def rate_spikes(
 
     The scan by user sees one row per active window, however many events the user has.
     """
-    history = Window.partitionBy("user_id").orderBy("window_start_ms")
+    history = Window.partitionBy("user_id").orderBy(widened("window_start_ms"))
     scaled_count = F.col("event_count") * F.col("baseline_windows")
     return (
         tumbling_counts(events, window_ms)

@@ -25,6 +25,7 @@ from clicktide.functions.time import (
     floor_ms,
     interval_number,
     received_ms,
+    widened,
 )
 from clicktide.operators.counts import window_sums
 from clicktide.operators.decoding import is_malformed
@@ -94,8 +95,7 @@ def with_coarse_clock(
     tick_and_pane = F.stack(
         F.lit(2), "tick_ms", "first_seq", floor_ms("tick_ms", pane_ms), F.lit(None)
     )
-    # As a decimal, a tick plus a mark cannot overflow.
-    latest_first = Window.orderBy(F.col("tick_ms").cast("decimal(20,0)").desc())
+    latest_first = Window.orderBy(widened("tick_ms").desc())
     reached_by = [
         F.min("first_seq").over(latest_first.rangeBetween(Window.unboundedPreceding, -mark))
         for mark in marks_ms

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.events import is_click
-from clicktide.functions.time import add_ms, floor_ms, interval_number, utc_date
+from clicktide.functions.time import EARLIEST_MS, add_ms, floor_ms, interval_number, utc_date
 from clicktide.operators.bursts import mark_burst_panes, pane_of
 from clicktide.operators.slicing import SLICE
 from clicktide.operators.timeline import Timeline
@@ -199,10 +199,10 @@ def concurrent_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     swept independently, each over at most one row per millisecond.
     """
     start_ms, end_ms, minute = map(F.col, ("session_start_ms", "timeout_ms", "minute_start_ms"))
-    minutes = F.sequence(
-        floor_ms(start_ms, MINUTE_MS), floor_ms(end_ms - 1, MINUTE_MS), F.lit(MINUTE_MS)
-    )
-    enters_ms, leaves_ms = F.greatest(start_ms, minute), F.least(end_ms, minute + MINUTE_MS)
+    minutes = F.sequence(*[interval_number(time, MINUTE_MS) for time in (start_ms, end_ms - 1)])
+    # Only the very first minute of 64-bit time has a start that does not fit.
+    minute_start_ms = F.coalesce(F.try_multiply("minute_no", F.lit(MINUTE_MS)), F.lit(EARLIEST_MS))
+    enters_ms, leaves_ms = F.greatest(start_ms, minute), F.least(end_ms, add_ms(minute, MINUTE_MS))
     changes = F.array(
         F.struct(enters_ms.alias("instant_ms"), F.lit(1).alias("change")),
         F.struct(leaves_ms.alias("instant_ms"), F.lit(-1).alias("change")),
@@ -211,7 +211,8 @@ def concurrent_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     sweep = Window.partitionBy("minute_start_ms").orderBy("instant_ms")
     return (
         session_timeouts(events, gap_ms)
-        .select(start_ms, end_ms, F.explode(minutes).alias("minute_start_ms"))
+        .select(start_ms, end_ms, F.explode(minutes).alias("minute_no"))
+        .withColumn("minute_start_ms", minute_start_ms)
         .select(minute, start_ms, F.inline(changes))
         .groupBy(minute, "instant_ms")
         .agg(

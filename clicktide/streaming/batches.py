@@ -222,7 +222,7 @@ def _interleaved(batch: MicroBatch) -> DataFrame:
         .scan(earlier_ms=max_before("broker_time_ms"))
         .rows.withColumn("turn_ms", F.greatest("earlier_ms", "broker_time_ms"))
     )
-    return (
+    return batch.cache(
         Timeline.of(stamped, [], ["turn_ms", "arrival_seq"], batch.size)
         .scan(turn=running_sum(F.lit(1)))
         .rows.withColumn("arrival_seq", F.col("turn") + batch.before.event_count)

@@ -1,4 +1,4 @@
-"""A sender may stamp any 64-bit time, and no query on the topic may fail for it."""
+"""A sender may stamp any 64-bit time, and no query may fail for it."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +20,9 @@ TOPIC_QUERIES = """
 ARCHIVE_QUERIES = """
     tumbling_user_counts sliding_click_counts click_burst_flags session_timeouts user_sessions
     session_timer_outcomes late_event_audit watermark_delay_sweep page_transitions top_page_paths
+    user_rate_spikes burst_episodes burst_alerts_with_cooldown trailing_click_bursts
+    burst_threshold_sweep page_clicks_without_bursts concurrent_sessions daily_session_summary
+    user_behaviour_clusters session_end_model
 """.split()
 
 
