@@ -12,9 +12,11 @@ Replaying it after a failure therefore gives the same rows, and writes only what
 import json
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,10 +65,15 @@ class MicroBatch:
         self.cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def write(self, rows: DataFrame, folder: str, keep_empty: bool = True) -> None:
+        """Write rows alongside the batch's other work. The batch waits for it."""
+        write = inheritable_thread_target(rows.sparkSession)(files.write_once)
+        thread = self.cleanup.enter_context(ThreadPoolExecutor(1))
+        self.cleanup.callback(thread.submit(write, rows, folder, keep_empty).result)
+
     def emit(self, rows: DataFrame) -> None:
         """Append rows to the job's output. Only the first batch leaves a folder without rows."""
-        folder = batch_folder(self.job.output, self.number)
-        files.write_once(rows, folder, keep_empty=self.number == 0)
+        self.write(rows, batch_folder(self.job.output, self.number), keep_empty=self.number == 0)
 
     def set_aside(self, rows: DataFrame, folder: str) -> None:
         """Keep records that need someone's attention, if there are any."""
@@ -83,7 +90,7 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Save state for the next batch. Whatever is not among the rows is forgotten."""
-        files.write_once(rows, self.new_state_folder(name))
+        self.write(rows, self.new_state_folder(name))
 
     def new_state_folder(self, name: str) -> str:
         """Where this batch keeps the state of that name."""
@@ -158,16 +165,16 @@ def start_batches(
                 before = read_progress(rows.sparkSession, job, number - 1)
             if in_order:
                 before.require_order(partitions)
-            if rejected_count := sum(partition.rejected_count for partition in partitions):
-                rejected = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
-                files.write_once(rejected, batch_folder(job.quarantine, number))
-                log.info("Batch %d: %d records went to %s", number, rejected_count, job.quarantine)
-
             events, results = rows.where(_is_event()).drop("rejected", "result"), None
             if "result" in rows.columns:
                 results = rows.where(F.col("result").isNotNull()).select("result.*")
             after = before.advanced(partitions)
             batch = MicroBatch(events, results, number, job, before, after, own_folders, cleanup)
+
+            if rejected_count := sum(partition.rejected_count for partition in partitions):
+                rejected = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
+                batch.write(rejected, batch_folder(job.quarantine, number))
+                log.info("Batch %d: %d records go to %s", number, rejected_count, job.quarantine)
             process(replace(batch, events=_interleaved(batch)) if must_interleave else batch)
             saved = files.child(batch.new_state_folder(_PROGRESS), _PROGRESS_FILE)
             files.write_text(rows.sparkSession, saved, json.dumps(vars(after)))

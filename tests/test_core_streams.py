@@ -17,7 +17,7 @@ from clicktide.plans.core_jobs_sql import ALL_JOBS_MESSAGE_LOG
 from clicktide.settings import BurstRule
 from clicktide.sources.topics import BrokerDump, FolderTopic
 from clicktide.streaming import message_log
-from clicktide.streaming.batches import batch_folder, read_output
+from clicktide.streaming.batches import batch_folder, read_for_batches, read_output, start_batches
 from clicktide.streaming.running_counts import start_offset_count, start_running_count
 from clicktide.streaming.runtime import rejected_counts, wait_for
 from clicktide.streaming.timeouts import start_session_timers
@@ -244,6 +244,19 @@ def test_the_running_count_reads_each_record_once_into_the_wanted_partitions(rig
     assert rig.spark.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
+def test_a_batch_whose_write_fails_is_not_committed(rig):
+    def start_job(spark, job, column: str):
+        records = read_for_batches(spark, job, ["user_id"])
+        return start_batches(records, job, lambda one: one.emit(one.events.selectExpr(column)))
+
+    rig.deliver(Event("u", 1_000))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        rig.run(start_job, column="string(raise_error('disk full')) AS user_id")
+    rig.run(start_job, column="user_id")
+
+    assert rows(rig.output()) == [("u",)]
+
+
 def test_readers_skip_an_unfinished_batch_and_an_empty_one_leaves_no_folder(rig):
     for time in (1_000, 2_000, 65_000, 125_000):
         rig.deliver(Event("u", time))

@@ -41,6 +41,7 @@ def extreme_dir(tmp_path_factory) -> str:
         ),
         "activity_archive": (schemas.ARCHIVE, [(n, *one.fields(), at) for n, one, at in arrivals]),
         "site_pages": (schemas.SITE_PAGES, [("pay", "payment")]),
+        "user_verdicts": (schemas.VERDICTS, [(1, "u", "human", T0)]),
     }
     for name, content in contents.items():
         pq.write_table(table(*content), folder / f"{name}.parquet")
