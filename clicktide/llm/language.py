@@ -2,17 +2,20 @@
 
 Texts are lower-cased and everything but letters becomes a blank. Their n-grams of one to three
 characters are hashed into a fixed number of features. Document frequencies are counted over all
-labelled documents; the weights are fitted to a bounded sample, a fifth of which is held back to
+labelled documents; one task fits the weights to a bounded sample, a fifth of which is held back to
 calibrate the scores.
 """
 
+import pickle
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,25 +84,13 @@ def train_language_model(
         return LanguageModel((), np.empty(0), np.empty(0), np.empty(0))
     idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
 
-    ngrams, names = _sample(labelled, sizes, max_examples)
-    labels = np.array([languages.index(name) for name in names])
-    held_back = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        held_back[np.flatnonzero(labels == label)[1::_CALIBRATION_SHARE]] = True
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _fit(batches, languages, idf, optimizer)
+        yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
 
-    seen, renumbered = np.unique(ngrams.features, return_inverse=True)
-    vectors = (np.split(array, ngrams.bounds[1:-1]) for array in (renumbered, ngrams.tf_idf(idf)))
-    examples = [Example(*parts) for *parts, held in zip(*vectors, labels, held_back) if not held]
-    fitted = optimizer.fit(examples, len(seen), len(languages))
-
-    active = fitted.any(axis=1)
-    rows = np.zeros(_N_FEATURES, np.int32)
-    rows[seen[active]] = np.arange(1, active.sum() + 1)
-    weights = np.asfortranarray(np.pad(fitted[active], ((1, 0), (0, 0))))
-    model = LanguageModel(languages, idf, rows, weights)
-    return replace(
-        model, temperature=fit_temperature(model.logits(ngrams)[held_back], labels[held_back])
-    )
+    sample = _sample(labelled, sizes, max_examples)
+    (fitted,) = sample.coalesce(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted.model)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -195,10 +186,8 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
     return (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(
-    labelled: DataFrame, sizes: dict[str, int], max_examples: int
-) -> tuple[NgramCounts, list[str]]:
-    """The n-gram counts and the languages of the sample, in a reproducible order."""
+def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
+    """``lang``, n-gram ``features`` and their ``counts`` of the sample, in a reproducible order."""
     quota = max(1, max_examples // len(sizes))
     size = F.element_at(F.create_map(*map(F.lit, sum(sizes.items(), ()))), F.col("lang"))
     turn = uniform("doc_id", "text") * size
@@ -212,15 +201,42 @@ def _sample(
         ]
         return pa.StructArray.from_arrays(lists, ["features", "counts"])
 
-    table = (
+    return (
         labelled.withColumn("turn", turn)
         .where(F.col("turn") <= quota)
         .select("turn", "lang", counted("text").alias("ngrams"))
         .orderBy("turn", "lang")
         .limit(max_examples)
-        .toArrow()
+        .select("lang", "ngrams.*")
     )
-    features, counts = table["ngrams"].combine_chunks().flatten()
-    bounds = bounds_of(features.value_lengths().to_numpy())
-    ngrams = NgramCounts(bounds, features.flatten().to_numpy(), counts.flatten().to_numpy())
-    return ngrams, table["lang"].to_pylist()
+
+
+def _fit(
+    sample: Iterator[pa.RecordBatch], languages: tuple[str, ...], idf: np.ndarray, optimizer: Ftrl
+) -> LanguageModel:
+    """Fit the weights to most of each language's examples, and the temperature to the others."""
+    training, held_back, taken = [], [], Counter()
+    is_seen = np.zeros(_N_FEATURES, bool)
+    for batch in sample:
+        for name, *lists in zip(batch["lang"].to_pylist(), batch["features"], batch["counts"]):
+            features, counts = (numbers.values.to_numpy() for numbers in lists)
+            ngrams = NgramCounts(np.array([0, len(features)]), features, counts)
+            taken[name] += 1
+            if taken[name] % _CALIBRATION_SHARE == 2:
+                held_back.append((ngrams, languages.index(name)))
+            else:
+                training.append(Example(features, ngrams.tf_idf(idf), languages.index(name)))
+                is_seen[features] = True
+
+    seen, place = np.flatnonzero(is_seen), np.cumsum(is_seen, dtype=np.int32) - 1
+    training = [example._replace(features=place[example.features]) for example in training]
+    fitted = optimizer.fit(training, len(seen), len(languages))
+
+    active = fitted.any(axis=1)
+    rows = np.zeros(_N_FEATURES, np.int32)
+    rows[seen[active]] = np.arange(1, active.sum() + 1)
+    weights = np.asfortranarray(np.pad(fitted[active], ((1, 0), (0, 0))))
+    model = LanguageModel(languages, idf, rows, weights)
+    logits = np.array([model.logits(ngrams)[0] for ngrams, _ in held_back])
+    labels = np.array([label for _, label in held_back])
+    return replace(model, temperature=fit_temperature(logits, labels))
