@@ -22,7 +22,7 @@ from clicktide.llm.arrays import ngram_hashes, small_batches, split_words
 from clicktide.llm.chaining import PassageRule, shared_passages
 from clicktide.llm.frames import texts_of
 from clicktide.llm.text import replace_spans
-from clicktide.operators.joins import salted_lookup, with_group_totals
+from clicktide.operators.joins import broadcast_if_small, salted_lookup, with_group_totals
 from clicktide.storage.workspace import materialize
 
 _SEEDS = "doc_id long, position int, seed long"
@@ -58,11 +58,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     texts = materialize(texts_of(docs, involved))
     found = materialize(_compare(pairs, texts, rule))
 
-    to_explain = (
-        _word_ranges(stretches, "borrowed")
-        .join(_word_ranges(found, "explained"), "doc_id", "left")
-        .join(texts, "doc_id")
+    ranges = materialize(
+        _word_ranges(stretches, "borrowed").join(_word_ranges(found, "explained"), "doc_id", "left")
     )
+    to_explain = texts.join(broadcast_if_small(ranges), "doc_id")
     long_seeds = materialize(to_explain.mapInArrow(lambda rows: _long_seeds(rows, rule), _SEEDS))
     hidden = _borrowed(long_seeds).select(*_PAIR).distinct().join(pairs, _PAIR, "left_anti")
 
@@ -129,8 +128,9 @@ def _word_ranges(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    sources = texts.toDF("source_doc_id", "source_text")
-    both = salted_lookup(pairs.join(texts, "doc_id"), sources, "source_doc_id", spread_by="doc_id")
+    sources = texts_of(texts, pairs.select("source_doc_id")).toDF("source_doc_id", "source_text")
+    copies = texts.join(broadcast_if_small(pairs), "doc_id")
+    both = salted_lookup(copies, sources, "source_doc_id", spread_by="doc_id")
     schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
     return both.mapInArrow(lambda rows: _aligned(rows, rule), schema)
 
