@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clicktide.llm.arrays import bounds_of, small_batches
 from clicktide.llm.frames import broadcast_model, uniform
 from clicktide.llm.ftrl import Example, Ftrl, fit_temperature, softmax
+from clicktide.llm.text import decodable_text
 from clicktide.settings import require_positive
 
 UNDETERMINED = "und"
@@ -112,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = pa.array(known.languages).take(chances.argmax(axis=1))
             yield pa.StructArray.from_arrays([best, chances.max(axis=1)], ["language", "score"])
 
-    guess = predict("text")
+    guess = predict(decodable_text())
     return docs.withColumns(
         {
             "lang_pred": F.when(_has_letter(), guess.language).otherwise(UNDETERMINED),
@@ -179,7 +180,7 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
                 np.add.at(holders, ngrams.features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(holders), "n": holders[holders > 0]})
 
-    partial = labelled.select("text").mapInArrow(count, "feature long, n long")
+    partial = labelled.select(decodable_text()).mapInArrow(count, "feature long, n long")
     totals = partial.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(_N_FEATURES)
     frequencies[totals["feature"].to_numpy()] = totals["n"].to_numpy()
@@ -204,7 +205,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> Da
     return (
         labelled.withColumn("turn", turn)
         .where(F.col("turn") <= quota)
-        .select("turn", "lang", counted("text").alias("ngrams"))
+        .select("turn", "lang", counted(decodable_text()).alias("ngrams"))
         .orderBy("turn", "lang")
         .limit(max_examples)
         .select("lang", "ngrams.*")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicktide.llm.arrays import small_batches
 from clicktide.llm.frames import broadcast_model
+from clicktide.llm.text import decodable_text
 from clicktide.llm.tokens import TOKEN_ID, Encoder
 from clicktide.operators.joins import shuffle_partitions
 from clicktide.settings import require_positive
@@ -73,7 +74,7 @@ def pack_documents(
 
     lanes = docs.count() // docs_per_lane + 1
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), decodable_text())
         .withColumn("turn", F.xxhash64("doc_id", "text"))
         .withColumn("lane", F.pmod("turn", lanes).cast("int"))
         .repartitionById(min(lanes, shuffle_partitions(docs)), "lane")

@@ -6,7 +6,7 @@ million pairs and not their square. Where such borrowed seeds stretch far enough
 fetched, and their matches are chained and aligned (see :mod:`clicktide.llm.chaining`).
 
 Earlier documents that each quote a fragment of a passage can hold all its seeds and so hide its
-true source. A second round therefore seeds whatever is borrowed but still unexplained with every
+true source. A second pass therefore seeds whatever is borrowed but still unexplained with every
 run of ``min_words``. As a result, an exact repeat of that length is left unreported in at most one
 of its documents. A fuzzy one is found if it keeps seeds near both of its ends.
 """

@@ -24,7 +24,7 @@ from clicktide.llm.arrays import bounds_of, small_batches, split_words
 from clicktide.llm.crf import ChainModel, train_chain_model
 from clicktide.llm.frames import broadcast_model
 from clicktide.llm.pii_patterns import pattern_spans
-from clicktide.llm.text import replace_spans
+from clicktide.llm.text import decodable_text, replace_spans
 from clicktide.settings import require_positive
 
 _SPANS = pa.list_(
@@ -121,7 +121,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
         found = [spans for some in batches for spans in _find(some["text"], shared.value)]
         return pa.array(found, _SPANS)
 
-    return docs.withColumn("pii", spans_of("text"))
+    return docs.withColumn("pii", spans_of(decodable_text()))
 
 
 def redacted(text: Column, spans: Column) -> Column:

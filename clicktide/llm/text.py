@@ -16,6 +16,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``text`` with U+FFFD for any bytes that are not UTF-8, which Python could not read."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def words(text: Column) -> Column:
     """The words of the text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

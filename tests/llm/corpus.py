@@ -35,10 +35,15 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def documents(spark: SparkSession, values: Iterable[Sequence], extra: str = "") -> DataFrame:
-    """Rows of ``doc_id``, ``text`` and the ``extra`` columns, in several partitions."""
+    """Rows of ``doc_id``, ``text`` and the ``extra`` columns."""
     return frame(spark, ", ".join(filter(None, ["doc_id bigint, text string", extra])), values)
 
 
+def damaged_document(spark: SparkSession) -> DataFrame:
+    """One text that was damaged on purpose: "ab 1", then a byte that is not UTF-8."""
+    return spark.sql("SELECT 1L AS doc_id, string(X'61622031FF') AS text, 'aa' AS lang")
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(_CLASHING, F.lit("mine")))
 

@@ -8,7 +8,7 @@ from clicktide.llm import language
 from clicktide.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from clicktide.llm.language import identify_languages, keep_identified, train_language_model
 from clicktide.llm.queries import language_predictions, read_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, damaged_document, documents, prose, with_clashing_columns
 from tests.support import rows
 
 # Three made-up languages, told apart by their letters.
@@ -110,3 +110,9 @@ def test_calibration_undoes_overconfidence():
     labels = chance.multinomial(1, softmax(logits)).argmax(axis=1)
 
     assert fit_temperature(4 * logits, labels) == pytest.approx(4, rel=0.06)
+
+
+def test_a_damaged_text_is_learned_from_and_identified(spark):
+    docs = damaged_document(spark)
+
+    assert rows(identify_languages(docs, train_language_model(docs)), "lang_pred") == [("aa",)]

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from clicktide.llm.packing import Piece, assemble_sequences, best_level, pack_documents, pack_lane
 from clicktide.llm.queries import tokenizer_path
 from clicktide.llm.tokens import TOKEN_ID, Encoder
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, damaged_document, documents, prose, with_clashing_columns
 from tests.support import rows
 
 FRAGMENTS = [*"a Z7.,!'\n\t\xa0\x85\u2003é×日\U0001f600", "  ", " the", "'s", "...", "<|endoftext|>"]
@@ -121,3 +121,9 @@ def test_the_layout_of_the_input_does_not_matter(docs, pieces):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert rows(pack_documents(documents(spark, []), tokenizer_path())) == []
+
+
+def test_a_damaged_byte_is_packed_as_the_replacement_character(spark, tokenizer):
+    ((ids,),) = rows(pack_documents(damaged_document(spark), tokenizer_path()), "ids")
+
+    assert tokenizer.decode(np.frombuffer(ids, TOKEN_ID)[:-1].tolist()) == "ab 1\ufffd"

@@ -15,7 +15,7 @@ from clicktide.llm.pii import find_pii, redacted, train_pii_tagger
 from clicktide.llm.pii_examples import LABELLED_SCHEMA, starter_examples
 from clicktide.llm.pii_patterns import pattern_spans
 from clicktide.llm.queries import personal_data, read_table
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, damaged_document, documents, with_clashing_columns
 from tests.support import rows
 
 
@@ -148,3 +148,7 @@ def test_the_query_reports_all_pattern_spans_and_leaves_plain_prose_alone(spark,
         ]
         assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(spans or re.search("[0-9]{16}|[0-9a-fA-F]{40}", row.text))
+
+
+def test_a_damaged_text_is_searched(spark, tagger):
+    assert rows(find_pii(damaged_document(spark), tagger), "pii") == [([],)]

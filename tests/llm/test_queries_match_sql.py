@@ -3,6 +3,7 @@
 import pytest
 
 from clicktide.llm import queries, queries_sql
+from clicktide.llm.__main__ import main
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
@@ -21,3 +22,10 @@ def test_judging_quality_is_one_scan_inside_the_jvm(spark, sample_dir):
 
     assert plan.count("FileScan") == 1
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--data", sample_dir, "--output", str(tmp_path / "out")])
+
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(written, run_sql(sample_dir, queries_sql.URL_VERDICTS))
