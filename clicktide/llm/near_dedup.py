@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm import odd_sketch
-from clicktide.llm.arrays import small_batches
+from clicktide.llm.arrays import bounds_of, portions, ranges, small_batches
 from clicktide.llm.frames import texts_of
 from clicktide.llm.odd_sketch import Similarity
 from clicktide.operators.components import to_stars
@@ -32,10 +32,12 @@ _SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>, ske
 # A document weighs its shingles but at least this, which bounds a tile in documents and in bytes.
 _LEAST_WEIGHT = 2048
 _TILE = ["group", "left_block", "right_block"]
+_MEMBERSHIP = [*_TILE, "doc_id", "is_left", "label"]
+_PAIRS_AT_ONCE = 2**14
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 256
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 128
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable) and ``kept``.
 
@@ -161,40 +163,53 @@ def _tiles(sides: DataFrame, sketches: DataFrame, tile_side: int) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("group", "doc_id"), F.col(f"{side}_blocks")))
         every = F.sequence(F.lit(0).cast("long"), F.col(f"{side}_blocks") - 1)
         tiles = tiles.withColumn(f"{side}_block", F.explode(F.when(is_on, own).otherwise(every)))
-    earlier_bands = F.slice("bands", 1, F.col("band")).alias("earlier_bands")
-    return tiles.select(*_TILE, "doc_id", "is_left", "label", "sketch", earlier_bands)
+    return tiles.select(*_MEMBERSHIP, "band", "bands", "sketch")
 
 
 def _screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows whose odd sketch is close to that of an opposite row with another label.
-
-    A pair that also shares an earlier band is left to that band's bucket.
-    """
-    outcome = tiles.drop("sketch", "earlier_bands").schema
-
-    def screen(tile: pa.Table) -> pa.Table:
-        left, right = _sides_of(tile)
-        labels, sketches = tile["label"].to_numpy(), _matrix(tile["sketch"])
-        estimates = odd_sketch.estimate_similarities(
-            sketches[left], sketches[right], similarity.samples
-        )
-        plausible = estimates >= similarity.lowest_estimate
-        plausible &= labels[left, None] != labels[right]
-        for keys in _matrix(tile["earlier_bands"]).T:
-            if not plausible.any():
-                break
-            plausible &= keys[left, None] != keys[right]
-        survivors = np.concatenate([left[plausible.any(axis=1)], right[plausible.any(axis=0)]])
-        return tile.select(outcome.names).take(survivors)
-
-    return materialize(tiles.groupBy(*_TILE).applyInArrow(screen, outcome))
+    """The rows whose odd sketch is close to that of an opposite row with another label."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lefts, rights = batch.columns
+            pair_counts = lefts.value_lengths().to_numpy() * rights.value_lengths().to_numpy()
+            for some in portions(pair_counts, _PAIRS_AT_ONCE):
+                for rows in _plausible(lefts[some], rights[some], similarity):
+                    yield pa.RecordBatch.from_struct_array(rows).select(_MEMBERSHIP)
+
+    row, is_left = F.struct(*tiles.columns), F.col("is_left")
+    sides = [F.collect_list(F.when(is_on, row)) for is_on in (is_left, ~is_left)]
+    gathered = tiles.groupBy(*_TILE).agg(*sides).drop(*_TILE).toDF("lefts", "rights")
+    gathered = gathered.where("size(lefts) > 0 AND size(rights) > 0")
+    return materialize(gathered.mapInArrow(screen, tiles.select(*_MEMBERSHIP).schema))
+
+
+def _plausible(
+    lefts: pa.ListArray, rights: pa.ListArray, similarity: Similarity
+) -> tuple[pa.StructArray, pa.StructArray]:
+    """Screen several tiles at once. A pair that shares an earlier band is left to that band."""
+    left, right = lefts.flatten(), rights.flatten()
+    n_left, n_right = lefts.value_lengths().to_numpy(), rights.value_lengths().to_numpy()
+    partners = np.repeat(n_right, n_left)
+    ours = np.repeat(np.arange(len(left)), partners)
+    pairs = np.stack([ours, ranges(np.repeat(bounds_of(n_right)[:-1], n_left), partners)])
+
+    def both(field: str) -> list[np.ndarray]:
+        return [_numbers(side.field(field))[rows] for side, rows in zip((left, right), pairs)]
+
+    pairs = pairs[:, np.not_equal(*both("label"))]
+    estimates = odd_sketch.estimate_similarities(*both("sketch"), similarity.samples)
+    pairs = pairs[:, estimates >= similarity.lowest_estimate]
+    pairs = pairs[:, np.equal(*both("bands")).argmax(axis=1) >= both("band")[0]]
+    return left.take(np.unique(pairs[0])), right.take(np.unique(pairs[1]))
 
 
 def _confirm(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from a ``high`` to a ``low`` label that span what each tile's full sets connect."""
 
     def confirm(tile: pa.Table) -> pa.Table:
-        left, right = _sides_of(tile)
+        is_left = tile["is_left"].to_numpy()
+        left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
         sets = odd_sketch.shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
         sizes = np.array([len(members) for members in sets])
         shared = odd_sketch.intersection_sizes([sets[i] for i in left], [sets[i] for i in right])
@@ -208,13 +223,11 @@ def _confirm(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
     return with_texts.groupBy(*_TILE).applyInArrow(confirm, "high long, low long")
 
 
-def _sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    is_left = tile["is_left"].to_numpy()
-    return np.flatnonzero(is_left), np.flatnonzero(~is_left)
-
-
-def _matrix(equal_lists: pa.ChunkedArray) -> np.ndarray:
-    return equal_lists.combine_chunks().flatten().to_numpy().reshape(len(equal_lists), -1)
+def _numbers(column: pa.Array) -> np.ndarray:
+    """A column of numbers as a vector, or one of equally long lists as a matrix."""
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy().reshape(len(column), -1)
+    return column.to_numpy()
 
 
 def _smallest_reachable(n_nodes: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

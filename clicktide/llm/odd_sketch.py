@@ -121,11 +121,9 @@ def odd_sketches(signatures: np.ndarray, bits: int) -> np.ndarray:
 
 
 def estimate_similarities(left: np.ndarray, right: np.ndarray, samples: int) -> np.ndarray:
-    """The Jaccard similarity that each left and each right odd sketch suggest."""
-    bits = 64 * left.shape[1]
-    distance = np.zeros((len(left), len(right)), np.int32)
-    for ours, theirs in zip(left.view(np.uint64).T, right.view(np.uint64).T):
-        distance += np.bitwise_count(ours[:, None] ^ theirs)
+    """The Jaccard similarity that each pair of a left and a right odd sketch suggests."""
+    bits = 64 * left.shape[-1]
+    distance = np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=-1, dtype=np.int32)
     flips = -bits / 2 * np.log(np.maximum(1 - 2 * np.arange(bits + 1) / bits, 1e-9))
     return np.maximum(1 - flips / (2 * samples), 0)[distance]
 

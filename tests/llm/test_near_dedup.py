@@ -72,6 +72,14 @@ def test_groups_equal_those_from_comparing_all_pairs(
     assert rows(found) == grouped_by_hand(texts, percent)
 
 
+def test_tiles_of_single_documents_may_lack_a_side(spark):
+    words = prose(random.Random(0), 106)
+    texts = {start: " ".join(words[start : start + 100]) for start in range(6)}
+    found = near_duplicate_groups(documents(spark, texts.items()), tile_side=1)
+
+    assert rows(found) == grouped_by_hand(texts, 80)
+
+
 def test_repeated_rows_share_their_fate_and_rows_without_an_id_stay(spark):
     values = [(1, "a b"), (1, "a b"), (2, "A b"), (2, "A b"), (None, "a b"), (3, None), (4, None)]
     docs = with_clashing_columns(documents(spark, values))
@@ -93,7 +101,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketch(size):
     assert (ours == theirs).any(axis=1).all()
     assert (ours == theirs).mean() == pytest.approx(0.85**similarity.band_size, abs=0.01)
     sketches = [odd_sketch.odd_sketches(own, similarity.sketch_bits) for own in signatures]
-    estimates = odd_sketch.estimate_similarities(*sketches, 512)
+    estimates = odd_sketch.estimate_similarities(sketches[0][:, None], sketches[1], 512)
     assert estimates.diagonal().mean() == pytest.approx(0.85, abs=0.003)
     assert estimates.diagonal().std() < 0.02
     assert ((estimates >= similarity.lowest_estimate) == np.eye(1_000)).all()
