@@ -18,6 +18,10 @@ from clicktide.streaming.batches import batch_folder, read_output
 from clicktide.streaming.runtime import StreamJob, start, start_appending, unless_set, wait_for
 
 _DOCUMENTS = "doc_id bigint, text string"
+_VERDICTS = (
+    "doc_id bigint, location struct<file string, row bigint>, n_chars int, digest binary, "
+    "first_id bigint, is_copy boolean, variant string"
+)
 # Texts in up to this many files are fetched from just those; beyond it, the source is scanned.
 _MAX_NAMED_FILES = 10_000
 # RocksDB would otherwise reserve megabytes of disk for every state partition, however small.
@@ -68,7 +72,7 @@ class ExactDedup:
 
         ``variant`` holds the text of a document that hit a key without being equal, else nothing.
         """
-        return read_output(self._spark, self._checking.output)
+        return read_output(self._spark, self._checking.output, _VERDICTS)
 
     def groups(self) -> DataFrame:
         """Per document: ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``location``.

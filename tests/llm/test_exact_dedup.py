@@ -4,7 +4,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from clicktide.llm.exact_dedup import ExactDedup, drop_exact_duplicates
+from clicktide.llm.exact_dedup import ExactDedup, drop_exact_duplicates, duplicate_groups
 from clicktide.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.support import rows, table
@@ -78,3 +78,7 @@ def test_exactly_one_row_stays_of_repeated_and_anonymous_ones(spark):
     assert rows(kept, "doc_id", "text", "location") == [
         (None, "b", "mine"), (1, "a", "mine"), (3, " ", "mine")
     ]
+
+
+def test_a_folder_in_which_nothing_has_arrived_has_no_groups(spark, tmp_path):
+    assert rows(duplicate_groups(spark, str(tmp_path))) == []
