@@ -16,6 +16,7 @@ TOPIC_QUERIES = """
     stream_jobs_quarantine stream_open_sessions stream_abandoned_baskets stream_payments_after_burst
     decode_events rejected_records strict_decode_stop_points topic_quality_report topic_landing_job
     quarantine_recovery_job assigned_record_times approx_arrival_delay_quantiles approx_heavy_users
+    stream_running_count_from_archive
 """.split()
 ARCHIVE_QUERIES = """
     tumbling_user_counts sliding_click_counts click_burst_flags session_timeouts user_sessions

@@ -300,6 +300,14 @@ def test_sessions_time_out_by_the_wall_clock_while_the_topic_is_silent(rig):
     ]
 
 
+def test_the_wall_clock_closes_a_session_at_the_end_of_time(rig):
+    rig.deliver(Event("u", -(2**63)), Event("u", 2**63 - 1))
+    timeouts.run_until_silent(rig.spark, replace(rig.job, trigger_ms=200), gap_ms=500)
+
+    closed = rows(rig.output(), "timeout_ms", "closed_by")
+    assert closed == [(500 - 2**63, "event_time"), (2**63 - 1, "wall_clock")]
+
+
 def test_wall_clock_timeouts_refuse_a_job_that_only_catches_up(rig):
     with pytest.raises(ValueError, match="keeps running"):
         timeouts.start_idle_timeouts(rig.spark, rig.job)
