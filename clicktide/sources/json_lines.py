@@ -1,33 +1,75 @@
-"""Events as JSON-lines files in the message format, in one folder per UTC date of arrival."""
+"""Events as JSON-lines files in the message format, in one folder per UTC date of arrival.
 
-from pyspark.sql import DataFrame, SparkSession
+Exports are numbered, and a date consists of the last finished export that holds it::
+
+    export_date=2025-03-16/export_no=0/
+    export_date=2025-03-17/export_no=0/    replaced
+    export_date=2025-03-17/export_no=1/
+    _finished/0, _finished/1
+
+An export thus replaces all its dates at once or not at all, and takes no file from under a reader.
+Replaced folders are left to a retention rule.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.codec import MESSAGE_FIELDS, MESSAGE_SCHEMA, encode_event
 from clicktide.functions.time import received_ms, utc_date
+from clicktide.storage import files
 
-_LINE_SCHEMA = f"{MESSAGE_SCHEMA}, export_date date"
+_LINE_SCHEMA = f"{MESSAGE_SCHEMA}, export_date date, export_no int"
+_STARTED, _FINISHED = "_started", "_finished"
+# How Spark spells null in a folder name.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def export_json_lines(events: DataFrame, folder: str) -> None:
     """Write one line per event. Dates among the events are replaced; other dates stay.
 
     Rebalancing gathers a quiet date into few files and still splits a busy one over many tasks.
+    A folder takes one export at a time.
     """
-    export_date = utc_date(received_ms()).alias("export_date")
-    lines = events.select(encode_event().alias("value"), export_date)
+    spark = events.sparkSession
+    number = max(_numbers(spark, folder, _STARTED), default=-1) + 1
+    files.write_text(spark, files.child(folder, _STARTED, str(number)), "")
     (
-        lines.hint("rebalance", "export_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_date")
+        events.select(encode_event().alias("value"), utc_date(received_ms()).alias("export_date"))
+        .hint("rebalance", "export_date")
+        .withColumn("export_no", F.lit(number))
+        .write.mode("append")
+        .partitionBy("export_date", "export_no")
         .text(folder)
     )
+    files.write_text(spark, files.child(folder, _FINISHED, str(number)), "")
 
 
 def read_json_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The exported events with their ``export_date``. A damaged line fails the read."""
+    """The exported events with their ``export_date``. A damaged line fails the read.
+
+    A stream skips what was replaced before it started, and takes later exports as they appear.
+    """
     reader = spark.readStream if streaming else spark.read
     lines = reader.json(folder, schema=_LINE_SCHEMA, mode="FAILFAST")
+    number, current = F.coalesce("export_no", F.lit(-1)), _current_export(spark, folder)
     fields = [F.col(name).alias(column) for column, name in MESSAGE_FIELDS.items()]
-    return lines.select("export_date", *fields)
+    is_wanted = number >= current if streaming else number == current
+    return lines.where(is_wanted).select("export_date", *fields)
+
+
+def _current_export(spark: SparkSession, folder: str) -> Column:
+    """The number of the last finished export of a line's date; -1 if there is none."""
+    finished, latest = _numbers(spark, folder, _FINISHED), {_NO_DATE: -1}
+    for location in files.matching(spark, files.child(folder, "export_date=*", "export_no=*")):
+        day, number = re.search(r"export_date=([^/]+)/export_no=(\d+)$", location).groups()
+        if int(number) in finished:
+            latest[day] = max(latest.get(day, -1), int(number))
+    by_day = F.map_from_arrays(F.lit(list(latest)), F.lit(list(latest.values())))
+    day = F.coalesce(F.col("export_date").cast("string"), F.lit(_NO_DATE))
+    return F.coalesce(F.try_element_at(by_day, day), F.lit(-1))
+
+
+def _numbers(spark: SparkSession, folder: str, state: str) -> set[int]:
+    return set(map(int, files.list_names(spark, files.child(folder, state))))

@@ -55,9 +55,14 @@ def write_once(
 
 def completed(spark: SparkSession, pattern: str) -> list[str]:
     """Where :func:`write_once` has finished writing, inside the folders that match a pattern."""
-    file_system, markers = _resolve(spark, child(pattern, "*", COMPLETE_MARKER))
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
+    markers = matching(spark, child(pattern, "*", COMPLETE_MARKER))
+    return [marker.rpartition("/")[0] for marker in markers]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted locations of the files and folders that match a pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -129,8 +129,27 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path):
     assert found == [(date(2025, 3, 16), "kept"), (date(2025, 3, 17), "new")]
 
 
+def test_an_export_removes_nothing_and_counts_only_once_it_has_finished(spark, tmp_path):
+    def export(user: str) -> None:
+        json_lines.export_json_lines(archive(spark, [Event(user, 1)]), str(tmp_path))
+
+    def users() -> list[tuple]:
+        return rows(json_lines.read_json_lines(spark, str(tmp_path)), "user_id")
+
+    export("first")
+    opened_before = json_lines.read_json_lines(spark, str(tmp_path))
+    export("interrupted")
+    (tmp_path / "_finished" / "1").unlink()
+    assert users() == [("first",)]
+
+    export("last")
+    assert users() == [("last",)]
+    assert rows(opened_before, "user_id") == [("first",)]
+
+
 def test_exported_folders_can_be_read_as_a_stream(spark, tmp_path):
     events, folder = [Event("u", 1, None, "two\nlines"), Event("", 2)], str(tmp_path / "export")
+    json_lines.export_json_lines(archive(spark, [Event("replaced", 1)]), folder)
     json_lines.export_json_lines(archive(spark, events), folder)
     rig = StreamRig(spark, tmp_path)
     wait_for(start_appending(json_lines.read_json_lines(spark, folder, streaming=True), rig.job))
