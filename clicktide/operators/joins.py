@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.storage.workspace import materialize
+
 BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 32
 _MASK_BITS = 64
+# A Bloom filter this full lets two in five of the other rows through.
+_KEYS_PER_FILTER_WORD = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -65,3 +69,41 @@ def with_group_totals(
     present = F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), n -> bit_get(_salt, n) = 1)")
     copies = groups.withColumn("_salt", F.explode(present))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``keys``, and all others, moving as few rows as possible.
+
+    ``keys`` is a stored table whose one column is named like that of ``rows``. If it is too large
+    to broadcast, a Bloom filter of bounded size goes instead, and only the rows that pass it are
+    shuffled for the exact test. With so many keys that most would pass, all rows are shuffled.
+    """
+    (field,) = keys.schema
+    key, listed = rows[field.name].cast(field.dataType), keys[field.name]
+    n_words = BROADCAST_BYTES // _BYTES_PER_ROW
+    doubtful, unlisted = rows, rows.limit(0)
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    elif keys.count() <= n_words * _KEYS_PER_FILTER_WORD:
+        word, mask = _filter_place(listed, n_words)
+        bloom = materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+        word, mask = _filter_place(key, n_words)
+        passes = (word == bloom["word"]) & (mask.bitwiseAND(bloom["bits"]) == mask)
+        doubtful, unlisted = _split(rows, F.broadcast(bloom), key.isNotNull() & passes)
+    matching, mistaken = _split(doubtful, keys, key == listed)
+    return matching, unlisted.union(mistaken)
+
+
+def _split(rows: DataFrame, table: DataFrame, fits: Column) -> tuple[DataFrame, DataFrame]:
+    return rows.join(table, fits, "left_semi"), rows.join(table, fits, "left_anti")
+
+
+def _filter_place(key: Column, n_words: int) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that holds the key, and the key's two bits in it."""
+
+    def choice(number: int, among: int) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(number)), among).cast("int")
+
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, choice(n, _MASK_BITS)) for n in (1, 2))
+    return choice(0, n_words), first.bitwiseOR(second)

@@ -25,3 +25,17 @@ def test_a_table_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch, wi
 
     assert ("_salt" in physical_plan(joined)) == is_salted
     assert rows(joined, "value") == [(None,), ("1" * width,), *[("2" * width,)] * 598]
+
+
+@pytest.mark.parametrize(("limit", "is_screened"), [(2**20, False), (640, True), (64, False)])
+def test_rows_are_split_alike_however_many_keys_there_are(spark, monkeypatch, limit, is_screened):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    columns = ["id AS word", "int(nullif(id % 2000, 0)) AS key", "0 AS bits"]
+    table = spark.range(4_000).selectExpr(*columns)
+    matching, others = joins.split_by_keys(table, spark.range(0, 3_000, 10).toDF("key"))
+
+    listed = {n for n in range(0, 4_000, 10) if n % 2_000}
+    assert ("xxhash64" in physical_plan(others)) == is_screened
+    assert matching.dtypes == others.dtypes == table.dtypes
+    assert rows(matching, "word") == [(n,) for n in sorted(listed)]
+    assert rows(others, "word") == [(n,) for n in range(4_000) if n not in listed]
