@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.text import text_or_empty, without_white_space
-from clicktide.operators.joins import broadcast_if_small, salted_lookup, with_group_totals
+from clicktide.operators.joins import salted_lookup, split_by_keys, with_group_totals
 from clicktide.sources.topics import stream_files
 from clicktide.storage import files
 from clicktide.storage.workspace import materialize, new_folder
@@ -145,11 +145,8 @@ class ExactDedup:
         names = wanted.select("location.file").distinct().take(_MAX_NAMED_FILES + 1)
         if len(names) <= _MAX_NAMED_FILES:
             stored = stored.where(F.col("_metadata.file_path").isin([name for (name,) in names]))
-        return materialize(
-            stored.select(_location().alias("location"), "text")
-            .join(broadcast_if_small(wanted), "location", "left_semi")
-            .select("location", _content().alias("content"))
-        )
+        texts, _ = split_by_keys(stored.select(_location().alias("location"), "text"), wanted)
+        return materialize(texts.select("location", _content().alias("content")))
 
 
 def duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -166,11 +163,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     dropped = materialize(duplicate_groups(spark, landing).where("NOT kept").select("location"))
     landed = spark.read.parquet(landing)
     location = _location(landed.metadataColumn("_metadata"))
-    return (
-        landed.select(F.struct("*").alias("row"), location.alias("location"))
-        .join(broadcast_if_small(dropped), "location", "left_anti")
-        .select("row.*")
-    )
+    located = landed.select(F.struct("*").alias("row"), location.alias("location"))
+    _, kept = split_by_keys(located, dropped)
+    return kept.select("row.*")
 
 
 def _job(source: str, folder: str, name: str) -> StreamJob:

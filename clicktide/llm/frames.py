@@ -6,7 +6,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators.joins import broadcast_if_small
+from clicktide.operators.joins import split_by_keys
 from clicktide.storage.workspace import materialize
 
 
@@ -32,5 +32,6 @@ class _WithCode:
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents named in the one column of ``ids``."""
-    wanted = broadcast_if_small(materialize(ids.toDF("doc_id").distinct()))
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    wanted = materialize(ids.toDF("doc_id").distinct())
+    texts, _ = split_by_keys(docs.select("doc_id", "text"), wanted)
+    return texts

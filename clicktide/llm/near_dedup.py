@@ -25,7 +25,7 @@ from clicktide.llm.arrays import bounds_of, portions, ranges, small_batches
 from clicktide.llm.frames import texts_of
 from clicktide.llm.odd_sketch import Similarity
 from clicktide.operators.components import to_stars
-from clicktide.operators.joins import broadcast_if_small, lookup, with_group_totals
+from clicktide.operators.joins import lookup, split_by_keys, with_group_totals
 from clicktide.storage.workspace import materialize
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
@@ -83,8 +83,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with only the smallest id of each group of near copies."""
     groups = near_duplicate_groups(docs, similarity)
-    dropped = materialize(groups.where("NOT kept").select("doc_id"))
-    return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    _, kept = split_by_keys(docs, materialize(groups.where("NOT kept").select("doc_id")))
+    return kept
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

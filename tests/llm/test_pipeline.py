@@ -1,7 +1,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from clicktide.operators import joins
 from clicktide.storage.workspace import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows
@@ -9,7 +12,10 @@ from tests.support import rows
 EXTRA_COLUMNS = "lang string, source string"
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark):
+@pytest.mark.parametrize("tables_are_small", [True, False])
+def test_every_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, tables_are_small):
+    if not tables_are_small:
+        monkeypatch.setattr(joins, "fits_broadcast", lambda _: False)
     chance, alphabets = random.Random(0), {"aa": "abcdefg", "bb": "stuvwxyz"}
     names = ["aa", "bb"] * 30
     clean = [
