@@ -6,7 +6,9 @@ head of that ranking. Its size is fixed in words, so it misses the target by at
 document, which independent coin flips cannot promise.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,39 +90,59 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, weights: Weights, budget: float, limit: int) -> DataFrame:
-    """Share out the budget by weight, in one pass over the table of sources.
+    """Share out the budget by weight, giving no source more than ``limit`` times its size."""
+    weighted = materialize(_with_weights(sources, weights))
+    share = F.col("weight") * _words_per_weight(weighted, budget, limit)
+    target = F.least((F.col("source_size") * limit).cast("double"), share)
+    return weighted.select("group", "source_size", "mass", target.alias("target"))
 
-    Sources reach their cap in the order of cap per weight. If those before some source are capped,
-    the others share the rest; the true words per unit of weight are the greatest such share.
+
+def _words_per_weight(weighted: DataFrame, budget: float, limit: int) -> float:
+    """Reshare what capped sources cannot take, until no further source reaches its cap.
+
+    Each step collects at most two rows per distinct weight. It halves either the excess or the
+    weight that is still free, so few steps are needed even for millions of sources.
     """
-    cap = F.col("source_size") * limit
-    weighted = sources.withColumns({"weight": _weight(weights), "cap": cap})
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "group")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = Window.partitionBy()
-
-    def before(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    words_left = F.sum("source_size").over(everyone) * float(budget) - before("cap")
-    weight_left = F.sum("weight").over(everyone) - before("weight")
-    shares = weighted.withColumn("share", F.when(F.col("weight") > 0, words_left / weight_left))
-    level = F.coalesce(F.max("share").over(everyone), F.lit(0.0))
-    target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
-    return shares.select("group", "source_size", "mass", target.alias("target"))
-
-
-def _weight(weights: Weights) -> Column:
-    source = F.col("group.source")
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
+    level = 0.0
+    while True:
+        is_capped = F.col("source_size") * limit <= F.col("weight") * level
+        kinds = (
+            weighted.groupBy("weight", is_capped.alias("is_capped"))
+            .agg(F.count("*").alias("n_sources"), F.sum("source_size").alias("words"))
+            .collect()
+        )
+        capped_words = limit * sum(kind.words for kind in kinds if kind.is_capped)
+        free_words = budget * sum(kind.words for kind in kinds) - capped_words
+        free_weight = math.fsum(
+            kind.n_sources * kind.weight for kind in kinds if not kind.is_capped
+        )
+        if not free_weight or free_words / free_weight <= level:
+            return level
+        level = free_words / free_weight
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    values = list(map(float, weights.values() if isinstance(weights, Mapping) else weights))
     if not values or min(values) < 0:
         raise ValueError("weights must be given and must not be negative")
     if isinstance(weights, Mapping):
         names = F.array(*[F.struct(F.lit(name).cast("string").alias("source")) for name in weights])
-        place = F.array_position(names, F.col("group")).cast("int") - 1
+        place = F.array_position(names, F.col("group")) - 1
     else:
-        place = (F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1) % len(values)
-    return F.coalesce(F.get(F.lit([float(value) for value in values]), place), F.lit(0.0))
+        sources, place = _numbered(sources), F.col("number") % len(values)
+    weight = F.coalesce(F.get(F.lit(values), place.cast("int")), F.lit(0.0))
+    return sources.withColumn("weight", weight)
+
+
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Give the sources a ``number`` from 0, in order and null last. Each task sorts one range."""
+    order = F.col("group.source").asc_nulls_last()
+    in_ranges = sources.repartitionByRange(order)
+    parted = materialize(in_ranges.withColumn("part", F.spark_partition_id()))
+    sizes = dict(parted.groupBy("part").count().collect())
+    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    within = F.row_number().over(Window.partitionBy("part").orderBy(order)).cast("long") - 1
+    return parted.withColumn("number", F.get(F.lit(list(firsts)), "part") + within)
 
 
 def _pareto_rank(seed: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.frames import uniform
 from clicktide.llm.mixing import apply_mix, plan_mix
+from clicktide.streaming.runtime import unless_set
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.support import rows
 
@@ -60,6 +61,19 @@ def test_targets_are_those_of_resharing_until_no_source_is_above_its_cap(docs, p
     )
 
 
+@pytest.mark.parametrize("budget", [1.9, 2.5])
+def test_many_sources_spread_over_several_tasks_get_their_targets(spark, budget):
+    sizes = {f"site{n:04}": 1 + n * n % 97 for n in range(2_000)} | {None: 50_000}
+    values = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(documents(spark, values, "source string"), (3, 1, 2), budget)
+
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sizes)}
+    assert dict(rows(plan, "source", "target")) == pytest.approx(
+        reshared_targets(sizes, weights, budget, 2)
+    )
+
+
 def test_the_sample_is_the_head_of_the_pareto_ranking_that_comes_nearest(plan):
     by_source = defaultdict(list)
     for row in plan.where("size > 0").withColumn("u", uniform("doc_id", F.lit(0))).collect():
