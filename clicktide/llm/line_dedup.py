@@ -14,10 +14,11 @@ from clicktide.storage.workspace import materialize
 
 _LINES_PER_BLOCK = 64
 _KEEP_ALL = -1
+_TEXT_KEY = ["doc_id", "checksum"]
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``doc_id`` and ``keep_bitmap`` for each document that loses a line.
+    """``doc_id``, the text's ``checksum`` and ``keep_bitmap`` for each document that loses a line.
 
     Lines are compared without the white space around them and with A to Z lower-cased, and only if
     that leaves ``min_chars`` code points. Such a line stays only in the smallest ``doc_id`` that
@@ -25,15 +26,17 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     The bitmap maps the number of a block of 64 lines to a word whose bit ``n`` is set if line ``n``
     of the block stays. It is compressed by leaving out blocks, and documents, that keep everything.
-    Rows without an id take no part. Rows that share an id are taken to be copies of one document.
+    Rows without an id take no part. Rows that share an id count as one document, but each of their
+    texts has a bitmap of its own.
     """
     trimmed = F.btrim("line", F.lit(WHITE_SPACE))
     # Stored, because range partitioning reads its input twice.
     occurrences = materialize(
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(lines(text_or_empty())).alias("position", "line"))
+        .select("doc_id", _checksum(), "text")
+        .select(*_TEXT_KEY, F.posexplode(lines(text_or_empty())).alias("position", "line"))
         .where(F.length(trimmed) >= min_chars)
-        .select(_hash_128(ascii_lower(trimmed)).alias("hash"), "doc_id", "position")
+        .select(_hash_128(ascii_lower(trimmed)).alias("hash"), *_TEXT_KEY, "position")
     )
     # A line that is everywhere first competes within slices of the documents. One document per
     # slice goes on to the second sort, so no task sees all occurrences.
@@ -44,19 +47,20 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     return (
         in_slices.unionByName(overall)
         .where(~F.col("is_first"))
-        .repartition("doc_id")
-        .groupBy("doc_id", _block(F.col("position")).alias("block"))
+        .repartition(*_TEXT_KEY)
+        .groupBy(*_TEXT_KEY, _block(F.col("position")).alias("block"))
         .agg(F.expr(f"~bit_or(shiftleft(1L, position % {_LINES_PER_BLOCK})) AS bits"))
-        .groupBy("doc_id")
+        .groupBy(*_TEXT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("blocks"))
-        .select("doc_id", F.map_from_entries("blocks").alias("keep_bitmap"))
+        .select(*_TEXT_KEY, F.map_from_entries("blocks").alias("keep_bitmap"))
     )
 
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with only its kept lines as ``text``, plus ``n_lines`` (before) and ``n_dropped``.
 
-    A null or empty text is one empty line and comes back as the empty string.
+    A null or empty text is one empty line and comes back as the empty string. A text that has
+    changed since its bitmap was made keeps all its lines.
     """
 
     def stays(_: Column, position: Column) -> Column:
@@ -70,8 +74,8 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         .withField("n_dropped", (F.size("lines") - F.size("kept")).cast("long"))
     )
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(bitmaps, "doc_id", "left")
+        docs.select("doc_id", _checksum(), F.struct("*").alias("row"))
+        .join(bitmaps, _TEXT_KEY, "left")
         .withColumn("lines", lines(text_or_empty("row.text")))
         .withColumn("kept", F.filter("lines", stays))
         .select(cleaned.alias("row"))
@@ -93,6 +97,10 @@ def _mark_first(occurrences: DataFrame, *run: str) -> DataFrame:
     )
 
 
+def _checksum() -> Column:
+    return F.crc32(text_or_empty()).alias("checksum")
+
+
 def _hash_128(key: Column) -> Column:
     return F.unhex(F.substring(F.sha2(key, 256), 1, 32))
 

@@ -1,6 +1,9 @@
 import random
+import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clicktide.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, with_clashing_columns
 from tests.support import physical_plan, rows
@@ -65,7 +68,16 @@ def test_a_bitmap_holds_only_the_blocks_that_lose_a_line(spark):
 
     assert "rangepartitioning(hash" in physical_plan(bitmaps)
     assert "hashpartitioning(hash" not in physical_plan(bitmaps)
-    assert rows(bitmaps) == [(2, {2: 2**63 - 1 - 0b100})]
+    assert rows(bitmaps) == [(2, zlib.crc32(later.encode()), {2: 2**63 - 1 - 0b100})]
+
+
+def test_different_texts_under_one_id_lose_only_their_own_lines(spark):
+    footer = LINES[0]
+    values = [(1, footer), (2, f"{footer}\nthe first draft"), (2, f"the final text\n{footer}")]
+    docs = documents(spark, values).withColumn("checksum", F.lit("mine"))
+    cleaned = apply_keep_bitmaps(docs, keep_bitmaps(docs)).where("doc_id = 2")
+
+    assert rows(cleaned, "text", "n_dropped") == [("the final text", 1), ("the first draft", 1)]
 
 
 def test_an_empty_table(spark):
