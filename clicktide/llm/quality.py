@@ -3,6 +3,8 @@
 Statistics and rules are column expressions, so judging a corpus is one scan without a shuffle.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,18 @@ from clicktide.llm.decision_list import DecisionList, learn_decision_list
 from clicktide.llm.text import WORD, let, lines, text_or_empty, words
 from clicktide.settings import require_positive
 
-_SYMBOLS = "[#*$%&|<>]"
+Counts = dict[str, Column]
+
+_CHARACTERS = {
+    "n_symbols": "[#*$%&|<>]",
+    "n_capitals": r"\p{Lu}",
+    "n_digits": "[0-9]",
+    "n_sentence_marks": "[.!?]",
+}
+# Most of a text, and none of the characters above: deleted once, so that each count scans little.
+_PLAIN = "[a-z ]+"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 # What rules may test: each a count divided by another, so that it does not grow with the text.
 _RATIOS = {
@@ -35,23 +47,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     more than once in the text.
     """
     text = text_or_empty()
+    counted = _with_counts(docs, words(text), _word_counts)
+    counted = _with_counts(counted, F.regexp_replace(text, _PLAIN, ""), _character_counts)
     worded_lines = F.filter(lines(text), lambda line: line.rlike(WORD))
-
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    counts = {
-        "n_words": F.size(words(text)),
-        "word_chars": F.length(F.concat_ws("", words(text))),
-        "n_symbols": occurrences(_SYMBOLS),
-        "n_capitals": occurrences(r"\p{Lu}"),
-        "n_digits": occurrences("[0-9]"),
-        "n_sentence_marks": occurrences("[.!?]"),
-        "n_lines": F.size(worded_lines),
-        "n_dup_lines": let(worded_lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": let(words(text), _words_in_repeated_windows),
-    }
-    counted = docs.withColumns({name: count.cast("long") for name, count in counts.items()})
+    counted = _with_counts(counted, worded_lines, _line_counts)
     return counted.withColumns(
         {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
     )
@@ -103,27 +102,69 @@ def judge_quality(
     )
 
 
+def _with_counts(docs: DataFrame, parts: Column, counts: Callable[[Column], Counts]) -> DataFrame:
+    """Add the ``counts`` of the ``parts`` of each text, replacing columns of the same names.
+
+    They come out of a generator, so a filter on them cannot make Spark take the text apart again.
+    """
+
+    def as_row(bound: Column) -> Column:
+        return F.struct(*[count.cast("long").alias(name) for name, count in counts(bound).items()])
+
+    return docs.drop(*counts(parts)).select("*", F.inline(F.transform(F.array(parts), as_row)))
+
+
+def _word_counts(tokens: Column) -> Counts:
+    return {
+        "n_words": F.size(tokens),
+        "word_chars": F.length(F.concat_ws("", tokens)),
+        "n_repeat_words": _words_in_repeated_windows(tokens),
+    }
+
+
+def _character_counts(text: Column) -> Counts:
+    return {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTERS.items()}
+
+
+def _line_counts(worded_lines: Column) -> Counts:
+    n_lines = F.size(worded_lines)
+    return {"n_lines": n_lines, "n_dup_lines": n_lines - F.size(F.array_distinct(worded_lines))}
+
+
 def _words_in_repeated_windows(tokens: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words those cover."""
+    """Sort the windows, so that equal ones are neighbours, and count the words those cover.
+
+    All windows are sorted as numbers, a hash above the start. Only the few whose hash occurs twice
+    are then sorted and compared by their words, so a collision cannot change the count.
+    """
     n_windows = F.size(tokens) - (_WINDOW_WORDS - 1)
     shifts = range(_WINDOW_WORDS)
 
-    def window_at(start: Column) -> Column:
-        content = F.concat_ws(" ", *[tokens[start + shift] for shift in shifts])
+    def following(start: Column) -> list[Column]:
+        return [tokens[start + shift] for shift in shifts[1:]]
+
+    def hashed(first: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, *following(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        content = F.concat_ws(" ", tokens[start], *following(start))
         return F.struct(content.alias("content"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), n_windows - 1),
-            lambda at: windows[at].content == windows[at - 1].content,
-        )
-        positions = F.transform(
-            repeats,
-            lambda at: F.array(
-                *[windows[at - back].start + shift for back in (0, 1) for shift in shifts]
-            ),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
-
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window_at))
-    return F.when(n_windows > 1, let(in_order, covered)).otherwise(0)
+    numbers = F.transform(F.slice(tokens, 1, n_windows), hashed)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _recurring(F.transform(suspects, spelled), lambda window: window.content)
+    covered = F.transform(repeated, lambda window: F.array(*[window.start + n for n in shifts]))
+    return F.when(n_windows > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Items must sort by their key first."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), with_equal_neighbour)

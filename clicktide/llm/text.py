@@ -23,7 +23,10 @@ def decodable_text() -> Column:
 
 def words(text: Column) -> Column:
     """The words of the text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Cutting at one fixed character is faster than matching a pattern.
+    for other in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def lines(text: Column) -> Column:

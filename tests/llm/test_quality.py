@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.llm import quality
 from clicktide.llm.decision_list import DecisionList, Threshold, learn_decision_list
 from clicktide.llm.quality import judge_quality, learn_quality_rules
 from clicktide.llm.queries import read_table
+from clicktide.storage.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -32,7 +34,10 @@ def counted_by_hand(text: str) -> tuple:
     )
 
 
-def test_statistics_equal_those_counted_by_hand(spark):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_statistics_equal_those_counted_by_hand(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(quality, "_START_BITS", 60)
     chance = random.Random(0)
     parts = ["a ", "b ", "ab ", "A\t", "#é ", "<\U0001f600>\n", "a\n", " \n", "\r\n"]
     texts = [*ODD_TEXTS, "a a a", "a a a a", " ".join(prose(chance, 60_000, "ab"))]
@@ -47,6 +52,13 @@ def test_statistics_equal_those_counted_by_hand(spark):
     assert Counter(found) == Counter((*row, not row[-1]) for row in expected)
 
 
+def test_a_filter_on_the_verdict_does_not_split_the_text_again(spark):
+    docs = materialize(documents(spark, enumerate(ODD_TEXTS)))
+    rules = DecisionList(((Threshold("mean_word_length", True, 9),),))
+
+    assert physical_plan(judge_quality(docs, rules).where("kept")).count("array_remove(") == 1
+
+
 def test_covering_recovers_a_conjunction_and_a_second_rule_despite_wrong_labels():
     chance = np.random.default_rng(0)
     statistics = dict(zip("abcd", chance.random((4, 4_000))))
