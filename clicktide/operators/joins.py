@@ -10,6 +10,9 @@ from clicktide.storage.workspace import materialize
 BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 32
 _MASK_BITS = 64
+# Up to this many tasks, a 64th of a group with a third of all rows is about one task's share.
+_TASKS_PER_MASK = 4 * _MASK_BITS
+_PROBES_PER_TASK = 16
 # A Bloom filter this full lets two in five of the other rows through.
 _KEYS_PER_FILTER_WORD = 32
 
@@ -60,7 +63,8 @@ def with_group_totals(
     """Add aggregates over each group to its rows, like a window but without gathering the group.
 
     Rows are salted. The aggregate, combined before its shuffle, notes in a bit mask which salts
-    occur, and is copied to just those. Groups with a null key or that fail ``having`` are left out.
+    occur, and is copied to just those. Where there are many tasks, large groups get further salts.
+    Groups with a null key or that fail ``having`` are left out.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _MASK_BITS).cast("int"))
     groups = salted.groupBy(*keys).agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salt"))
@@ -68,6 +72,8 @@ def with_group_totals(
         groups = groups.where(having)
     present = F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), n -> bit_get(_salt, n) = 1)")
     copies = groups.withColumn("_salt", F.explode(present))
+    if shuffle_partitions(rows) > _TASKS_PER_MASK:
+        salted, copies = _with_further_salts(salted, copies, F.xxhash64(*keys), spread_by)
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
@@ -94,6 +100,32 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return matching, unlisted.union(mistaken)
 
 
+def _with_further_salts(
+    salted: DataFrame, copies: DataFrame, group: Column, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with a salt for every task that a group's share of the rows would fill.
+
+    Shares come from a sample, which decides only where rows go. The numbers of salts are multiples
+    of 64, so each salt of the mask stands for a known set of new ones. They add up to at most the
+    number of tasks, which bounds the broadcast.
+    """
+    tasks = shuffle_partitions(salted)
+    fraction = min(1.0, _PROBES_PER_TASK * tasks / max(salted.count(), 1))
+    probe = materialize(salted.select(group.alias("_group")).sample(fraction, seed=0))
+    masks = F.floor(F.count("*") * tasks / (max(probe.count(), 1) * _MASK_BITS)).cast("int")
+    large = probe.groupBy("_group").agg(masks.alias("_masks")).where("_masks > 1")
+    n_salts = F.coalesce("_masks", F.lit(1)) * _MASK_BITS
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = rows.withColumn("_group", group).join(F.broadcast(large), "_group", "left")
+        return sized.withColumn("_salt", salt).drop("_group", "_masks")
+
+    return (
+        with_salt(salted, F.pmod(F.xxhash64(spread_by), n_salts).cast("int")),
+        with_salt(copies, F.explode(F.sequence("_salt", n_salts - 1, F.lit(_MASK_BITS)))),
+    )
+
+
 def _split(rows: DataFrame, table: DataFrame, fits: Column) -> tuple[DataFrame, DataFrame]:
     return rows.join(table, fits, "left_semi"), rows.join(table, fits, "left_anti")
 

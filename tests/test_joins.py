@@ -17,6 +17,26 @@ def test_group_totals_reach_every_row_of_a_dominant_key(skewed):
     assert rows(totals, "id", "n") == [(n, 1 if n < 2 else 598) for n in range(600)]
 
 
+def test_a_dominant_group_is_spread_further_when_there_are_many_tasks(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 320)
+    wide.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = wide.range(8_000, numPartitions=2).withColumn("key", F.least("id", F.lit(500)))
+    totals = joins.with_group_totals(table, ["key"], [F.count("*").alias("n")], spread_by="id")
+
+    found = rows(totals.withColumn("task", F.spark_partition_id()), "id", "n", "task")
+    assert [row[:2] for row in found] == [(n, 1 if n < 500 else 7_500) for n in range(8_000)]
+    assert len({task for _, _, task in found[500:]}) > 128
+    assert totals.columns == ["key", "id", "n"]
+
+
+def test_group_totals_of_no_rows_are_none_however_many_tasks_there_are(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 100_000)
+
+    assert rows(joins.with_group_totals(skewed.limit(0), ["key"], [F.count("*")], "id")) == []
+
+
 @pytest.mark.parametrize(("width", "is_salted"), [(10, False), (1_000, True)])
 def test_a_table_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch, width, is_salted):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
