@@ -22,7 +22,12 @@ from clicktide.llm.arrays import ngram_hashes, small_batches, split_words
 from clicktide.llm.chaining import PassageRule, shared_passages
 from clicktide.llm.frames import texts_of
 from clicktide.llm.text import replace_spans
-from clicktide.operators.joins import broadcast_if_small, salted_lookup, with_group_totals
+from clicktide.operators.joins import (
+    broadcast_if_small,
+    salted_lookup,
+    split_by_keys,
+    with_group_totals,
+)
 from clicktide.storage.workspace import materialize
 
 _SEEDS = "doc_id long, position int, seed long"
@@ -71,14 +76,18 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with its passages cut out of ``text``."""
-    cuts = passages.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")
-    )
+    """Every row of ``docs`` with its passages cut out of ``text``.
+
+    Rows without a passage, which include those with a null id or text, stay as they are and are
+    kept out of the shuffle.
+    """
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    cuts = materialize(passages.groupBy("doc_id").agg(spans.alias("cuts")))
+    repeating, others = split_by_keys(docs, cuts.select("doc_id"))
     rest = replace_spans(F.col("row.text"), F.col("cuts"), lambda _: F.lit(""))
-    return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(cuts, "doc_id", "left")
+    return others.union(
+        repeating.select("doc_id", F.struct("*").alias("row"))
+        .join(broadcast_if_small(cuts), "doc_id")
         .select(F.col("row").withField("text", rest).alias("row"))
         .select("row.*")
     )
