@@ -25,13 +25,16 @@ class PassageRule:
     of more than ``max_gap`` unmatched ones. Documents are compared if they share a seed: of every
     ``seed_window`` consecutive runs of ``seed_words`` words, that with the smallest hash. Within a
     pair, matches start from ``anchor_words`` words, and a skipped word costs a chain ``gap_cost``.
+
+    By default every anchor is a seed, since 10 edits in 50 words may leave no longer run intact.
+    Longer or fewer seeds are cheaper, but miss edited copies.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 24
-    seed_words: int = 8
-    seed_window: int = 12
+    seed_words: int = 4
+    seed_window: int = 1
     anchor_words: int = 4
     gap_cost: float = 0.5
 

@@ -18,6 +18,15 @@ def hashed(numbers) -> np.ndarray:
     return scramble(np.array(list(numbers), np.uint64) + np.uint64(1))
 
 
+def replaced(words: list[str], places, by: str = "changed") -> list[str]:
+    return [by if place in places else word for place, word in enumerate(words)]
+
+
+def passages_among(spark, texts: list[list[str]]) -> list[tuple]:
+    found = repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    return rows(found, "doc_id", "source_doc_id", "start_word", "end_word", "n_edits")
+
+
 def test_the_tree_finds_as_good_a_chain_as_trying_every_predecessor():
     def step(before: Match, after: Match) -> float:
         skipped = after.start - before.end + after.source_start - before.source_end
@@ -74,7 +83,7 @@ def test_a_text_of_one_repeated_word_needs_no_quadratic_search():
 
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="whole window"):
-        PassageRule(min_words=10)
+        PassageRule(min_words=10, seed_words=8, seed_window=12)
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +157,11 @@ def test_after_removal_no_run_of_fifty_words_is_left_in_two_documents(docs, pass
 
 def test_an_empty_table_has_no_passages(spark):
     assert rows(repeated_passages(documents(spark, []))) == []
+
+
+def test_evenly_spread_edits_do_not_hide_a_copy(spark):
+    chance = random.Random(2)
+    long, short = prose(chance, 103), prose(chance, 54)
+    copies = [replaced(long, range(7, 103, 8)), replaced(short, range(4, 54, 5))]
+
+    assert passages_among(spark, [long, short, *copies]) == [(2, 0, 0, 103, 12), (3, 1, 0, 54, 10)]
