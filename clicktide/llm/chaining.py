@@ -13,8 +13,8 @@ import numpy as np
 
 from clicktide.llm.arrays import ngram_hashes, ranges
 
-# An anchor that occurs more often in the source is placed by its longer context instead.
-_MAX_OCCURRENCES = 8
+# An anchor that occurs more often in the source is placed only if the others leave words open.
+_FEW_OCCURRENCES = 8
 
 
 @dataclass(frozen=True)
@@ -87,41 +87,51 @@ class PrefixMaxima:
 
 
 def shared_passages(text: np.ndarray, source: np.ndarray, rule: PassageRule) -> list[Passage]:
-    """The passages of ``text`` that repeat ``source``, in order, none inside another."""
-    found = [
-        passage
-        for chain in chains(exact_matches(text, source, rule), rule)
-        for passage in _align(chain, text, source, rule)
-    ]
-    outermost: list[Passage] = []
-    found.sort(key=lambda one: (one.start, -one.end, one.edits, one.source_start))
-    for passage in found:
-        if not outermost or passage.end > outermost[-1].end:
-            outermost.append(passage)
-    return outermost
+    """The passages of ``text`` that repeat ``source``, in order, none inside another.
+
+    Repetitive texts have very many matches, so rare anchors and long runs are tried first. Unless
+    their passages already reach as far as any could, all matches are chained.
+    """
+    order, first, counts = _look_up(text, source, rule.anchor_words)
+    if not (possible := _possible_spans(np.flatnonzero(counts), rule)):
+        return []
+    is_common = counts > _FEW_OCCURRENCES
+    matches = _merged_hits(order, first, np.where(is_common, 0, counts), rule.anchor_words)
+    if not is_common.any():
+        return _passages(matches, text, source, rule)
+    found = _passages([*matches, *_long_matches(text, source, rule.min_words)], text, source, rule)
+    if [one[:2] for one in found] == possible:
+        return found
+    return _passages(exact_matches(text, source, rule), text, source, rule)
 
 
 def exact_matches(text: np.ndarray, source: np.ndarray, rule: PassageRule) -> list[Match]:
-    """Join the texts on their anchors and merge consecutive hits. The result is sorted.
+    """Every shared run of an anchor or more that cannot be extended. The result is sorted.
 
-    Repetitive text would give a quadratic number of hits. There, only runs of ``min_words`` are
-    looked up, which still covers every exact repeat that is long enough to be a passage.
+    Only the first and the last anchor of a run are joined, those where the neighbouring words
+    differ. The cost thus follows the number of runs and not their lengths.
     """
-    order, first, counts = _look_up(text, source, rule.anchor_words)
-    is_common = counts > _MAX_OCCURRENCES
-    counts[is_common] = 0
-    here = np.repeat(np.arange(len(counts)), counts)
-    # Hits that follow each other on one diagonal get consecutive numbers.
-    stride = len(text) + 1
-    hits = np.sort((order[ranges(first, counts)] - here) * stride + here)
-    opens = np.flatnonzero(np.diff(hits, prepend=hits[:1]) != 1)
-    shifts, starts = np.divmod(hits[opens], stride)
-    ends = starts + np.diff(opens, append=len(hits)) + rule.anchor_words - 1
-    corners = np.stack([starts, ends, starts + shifts, ends + shifts], axis=1)
-    matches = [Match(*one) for one in corners.tolist()]
-    if is_common.any():
-        matches.extend(_long_matches(text, source, rule.min_words))
-    return sorted(set(matches))
+    size, stride = rule.anchor_words, len(text) + 1
+    if min(len(text), len(source)) < size:
+        return []
+    wanted, offered = _ranks(ngram_hashes(text, size), ngram_hashes(source, size))
+    ours, theirs = _ranks(text, source)
+    # Each text gets a word of its own beyond its ends.
+    n_words = len(text) + len(source) + 2
+    ours = np.pad(ours, 1, constant_values=n_words - 2)
+    theirs = np.pad(theirs, 1, constant_values=n_words - 1)
+
+    def edges(neighbour: int) -> np.ndarray:
+        keys = offered * n_words + theirs[neighbour:][: len(offered)]
+        order = np.argsort(keys)
+        low, word = wanted * n_words, ours[neighbour:][: len(wanted)]
+        first = keys[order].searchsorted(np.concatenate([low, low + word + 1]))
+        counts = keys[order].searchsorted(np.concatenate([low + word, low + n_words])) - first
+        here = np.repeat(np.tile(np.arange(len(wanted)), 2), counts)
+        return np.sort((order[ranges(first, counts)] - here) * stride + here)
+
+    opening, closing = edges(0), edges(size + 1)
+    return sorted(_matches(*np.divmod(opening, stride), closing - opening + size))
 
 
 def chains(matches: list[Match], rule: PassageRule) -> Iterator[list[Match]]:
@@ -179,6 +189,38 @@ def _look_up(text: np.ndarray, source: np.ndarray, size: int) -> tuple[np.ndarra
     return order, first, offered.searchsorted(wanted, "right") - first
 
 
+def _ranks(ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
+    """Both arrays with each hash replaced by its rank among the distinct ones."""
+    return np.split(np.unique(np.concatenate([ours, theirs]), return_inverse=True)[1], [len(ours)])
+
+
+def _possible_spans(anchors: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
+    """The longest spans that passages with anchors at these positions could have."""
+    if not len(anchors):
+        return []
+    breaks = np.flatnonzero(np.diff(anchors) > rule.max_gap + rule.anchor_words)
+    starts = [anchors[0], *anchors[breaks + 1]]
+    ends = np.append(anchors[breaks], anchors[-1]) + rule.anchor_words
+    return [(start, end) for start, end in zip(starts, ends) if end - start >= rule.min_words]
+
+
+def _merged_hits(
+    order: np.ndarray, first: np.ndarray, counts: np.ndarray, size: int
+) -> list[Match]:
+    here = np.repeat(np.arange(len(counts)), counts)
+    # Hits that follow each other on one diagonal get consecutive numbers.
+    stride = len(counts) + 1
+    hits = np.sort((order[ranges(first, counts)] - here) * stride + here)
+    opens = np.flatnonzero(np.diff(hits, prepend=hits[:1]) != 1)
+    return _matches(*np.divmod(hits[opens], stride), np.diff(opens, append=len(hits)) + size - 1)
+
+
+def _matches(shifts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[Match]:
+    ends = starts + lengths
+    corners = np.stack([starts, ends, starts + shifts, ends + shifts], axis=1)
+    return [Match(*one) for one in corners.tolist()]
+
+
 def _long_matches(text: np.ndarray, source: np.ndarray, size: int) -> Iterator[Match]:
     """Matches that cover every shared run of ``size`` words, each extended as far as it goes."""
     order, first, counts = _look_up(text, source, size)
@@ -195,6 +237,22 @@ def _long_matches(text: np.ndarray, source: np.ndarray, size: int) -> Iterator[M
         at = shared.searchsorted(start + length - size, "right")
 
 
+def _passages(
+    matches: list[Match], text: np.ndarray, source: np.ndarray, rule: PassageRule
+) -> list[Passage]:
+    found = [
+        passage
+        for chain in chains(sorted(set(matches)), rule)
+        for passage in _align(chain, text, source, rule)
+    ]
+    outermost: list[Passage] = []
+    found.sort(key=lambda one: (one.start, -one.end, one.edits, one.source_start))
+    for passage in found:
+        if not outermost or passage.end > outermost[-1].end:
+            outermost.append(passage)
+    return outermost
+
+
 def _align(
     chain: list[Match], text: np.ndarray, source: np.ndarray, rule: PassageRule
 ) -> Iterator[Passage]:

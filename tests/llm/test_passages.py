@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -81,6 +81,26 @@ def test_a_text_of_one_repeated_word_needs_no_quadratic_search():
     assert shared_passages(same, same, RULE) == [Passage(0, 200_000, 0, 200_000, 0)]
 
 
+@pytest.mark.parametrize("times", [8, 9, 40])
+def test_an_edited_copy_is_found_however_often_the_source_holds_the_passage(times):
+    copy = hashed([*range(45), 900, *range(46, 90)])
+
+    assert shared_passages(copy, hashed([*range(90)] * times), RULE) == [Passage(0, 90, 0, 90, 1)]
+
+
+def test_the_matches_of_repetitive_texts_are_those_of_trying_every_offset():
+    chance = random.Random(3)
+    for _ in range(60):
+        ours, theirs = (chance.choices([0, 0, 0, 1], k=chance.randrange(70)) for _ in range(2))
+        wanted = []
+        for x, y in product(range(len(ours)), range(len(theirs))):
+            n = [*(one == other for one, other in zip(ours[x:], theirs[y:])), False].index(False)
+            if n >= RULE.anchor_words and not (x and y and ours[x - 1] == theirs[y - 1]):
+                wanted.append(Match(x, x + n, y, y + n))
+
+        assert chaining.exact_matches(hashed(ours), hashed(theirs), RULE) == sorted(wanted)
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="whole window"):
         PassageRule(min_words=10, seed_words=8, seed_window=12)
