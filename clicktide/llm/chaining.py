@@ -22,7 +22,7 @@ class PassageRule:
     """What counts as a repeated passage, and how it is searched for.
 
     A passage has at least ``min_words`` words, of which ``min_identity`` need no edit, and no run
-    of more than ``max_gap`` unmatched ones. Documents are compared if they share a seed: of every
+    of more than ``max_gap`` unmatched ones. Documents are compared if they share seeds: of every
     ``seed_window`` consecutive runs of ``seed_words`` words, that with the smallest hash. Within a
     pair, matches start from ``anchor_words`` words, and a skipped word costs a chain ``gap_cost``.
 
@@ -90,7 +90,7 @@ def shared_passages(text: np.ndarray, source: np.ndarray, rule: PassageRule) ->
     """The passages of ``text`` that repeat ``source``, in order, none inside another.
 
     Repetitive texts have very many matches, so rare anchors and long runs are tried first. Unless
-    their passages already reach as far as any could, all matches are chained.
+    their passages already cover every word that any could, all matches are chained.
     """
     order, first, counts = _look_up(text, source, rule.anchor_words)
     if not (possible := _possible_spans(np.flatnonzero(counts), rule)):
@@ -100,7 +100,10 @@ def shared_passages(text: np.ndarray, source: np.ndarray, rule: PassageRule) ->
     if not is_common.any():
         return _passages(matches, text, source, rule)
     found = _passages([*matches, *_long_matches(text, source, rule.min_words)], text, source, rule)
-    if [one[:2] for one in found] == possible:
+    covered = np.zeros(len(text), bool)
+    for passage in found:
+        covered[passage.start : passage.end] = True
+    if all(covered[start:end].all() for start, end in possible):
         return found
     return _passages(exact_matches(text, source, rule), text, source, rule)
 
@@ -249,6 +252,9 @@ def _passages(
     found.sort(key=lambda one: (one.start, -one.end, one.edits, one.source_start))
     for passage in found:
         if not outermost or passage.end > outermost[-1].end:
+            # A repeated word matches at every offset. A passage that its neighbours cover can go.
+            if len(outermost) > 1 and passage.start <= outermost[-2].end:
+                outermost.pop()
             outermost.append(passage)
     return outermost
 

@@ -1,14 +1,14 @@
 """Find and remove passages that repeat an earlier document, exactly or with small edits.
 
-Documents are reduced to seeds, a content-defined sample of their word k-mers. Each seed is joined
-to its *holder*, the smallest document that has it, so a passage in a million documents gives a
-million pairs and not their square. Where such borrowed seeds stretch far enough, the two texts are
+Documents are reduced to the seeds, short runs of words, that they share with others (see
+:mod:`clicktide.llm.seeds`). A first pass joins each seed to the smallest document that has it, so a
+passage in a million documents gives a million pairs and not their square. The two texts are
 fetched, and their matches are chained and aligned (see :mod:`clicktide.llm.chaining`).
 
 Earlier documents that each quote a fragment of a passage can hold all its seeds and so hide its
-true source. A second pass therefore seeds whatever is borrowed but still unexplained with every
-run of ``min_words``. As a result, an exact repeat of that length is left unreported in at most one
-of its documents. A fuzzy one is found if it keeps seeds near both of its ends.
+true source. Further passes therefore look up every *bracket*, two seeds a passage's length apart,
+that is not yet all covered: in its first holder, then in a few, and at last in all earlier ones.
+Only documents that share a bracket without sharing a passage are thus compared each with each.
 """
 
 from collections.abc import Iterator
@@ -18,19 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.arrays import ngram_hashes, small_batches, split_words
+from clicktide.llm.arrays import small_batches, split_words
 from clicktide.llm.chaining import PassageRule, shared_passages
 from clicktide.llm.frames import texts_of
+from clicktide.llm.seeds import borrowed_brackets, held_brackets, likely_sources, shared_segments
 from clicktide.llm.text import replace_spans
 from clicktide.operators.joins import (
     broadcast_if_small,
+    lookup,
     salted_lookup,
+    shuffle_partitions,
     split_by_keys,
-    with_group_totals,
 )
 from clicktide.storage.workspace import materialize
 
-_SEEDS = "doc_id long, position int, seed long"
 _PASSAGE_COLUMNS = (
     "doc_id",
     "source_doc_id",
@@ -43,6 +44,11 @@ _PASSAGE_COLUMNS = (
     "n_edits",
 )
 _PAIR = ["doc_id", "source_doc_id"]
+_STRETCHES = ["stretch", "source_stretch"]
+# The code points and the words that come before a compared text, and the words before its source.
+_OFFSETS = ["offset", "word_offset", "source_word_offset"]
+# How many of a bracket's holders each pass tries. The last takes all.
+_HOLDERS_PER_PASS = (1, 16, None)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -56,21 +62,29 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     id, and null or short texts give no rows. Rows that share an id are copies of one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    seeds = materialize(docs.mapInArrow(lambda rows: _sampled_seeds(rows, rule), _SEEDS))
-    stretches = materialize(_long_stretches(_borrowed(seeds), rule))
-    pairs = materialize(stretches.select("doc_id", F.explode("holders").alias(_PAIR[1])).distinct())
-    involved = pairs.select("doc_id").union(pairs.select("source_doc_id"))
-    texts = materialize(texts_of(docs, involved))
-    found = materialize(_compare(pairs, texts, rule))
-
-    ranges = materialize(
-        _word_ranges(stretches, "borrowed").join(_word_ranges(found, "explained"), "doc_id", "left")
-    )
-    to_explain = texts.join(broadcast_if_small(ranges), "doc_id")
-    long_seeds = materialize(to_explain.mapInArrow(lambda rows: _long_seeds(rows, rule), _SEEDS))
-    hidden = _borrowed(long_seeds).select(*_PAIR).distinct().join(pairs, _PAIR, "left_anti")
-
-    passages = _outermost(found.union(_compare(materialize(hidden), texts, rule)))
+    segments = materialize(shared_segments(docs, rule))
+    likely = materialize(likely_sources(segments, rule))
+    found = materialize(_compare(_whole_texts(likely, docs), rule))
+
+    wanted = materialize(_unexplained(borrowed_brackets(segments, rule), found))
+    held = materialize(_with_keys(held_brackets(segments, rule), wanted).distinct())
+    wanted, tried = _with_earlier_holder(wanted, held), []
+    for n_holders in _HOLDERS_PER_PASS:
+        wanted = materialize(wanted)
+        if wanted.isEmpty():
+            break
+        holders = materialize(_some_holders(_with_keys(held, wanted), n_holders))
+        offers = lookup(wanted.repartition("stretch"), holders, "key", spread_by="stretch")
+        pairs = offers.where("source_doc_id < doc_id").select(*_PAIR, *_STRETCHES).distinct()
+        for earlier in [likely, *tried]:
+            pairs = pairs.join(broadcast_if_small(earlier), earlier.columns, "left_anti")
+        tried.append(materialize(pairs.select(*_STRETCHES)))
+        if not tried[-1].isEmpty():
+            found = found.union(materialize(_compare(_excerpts(tried[-1], docs), rule)))
+            if n_holders:
+                wanted = _unexplained(wanted, found)
+
+    passages = _outermost(found)
     length = F.expr("greatest(end_word - start_word, source_end_word - source_start_word)")
     return passages.withColumn("identity", 1 - F.col("n_edits") / length)
 
@@ -93,32 +107,43 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _borrowed(seeds: DataFrame) -> DataFrame:
-    """The seeds that a smaller document has too, with the smallest as ``source_doc_id``."""
-    ends = [F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id")]
-    is_shared = F.col("source_doc_id") < F.col("last_doc_id")
-    shared = with_group_totals(seeds, ["seed"], ends, spread_by="doc_id", having=is_shared)
-    return shared.where("source_doc_id < doc_id")
-
-
-def _long_stretches(borrowed: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of a document's borrowed seeds that could lie in a passage, with their ``holders``."""
-    in_order = Window.partitionBy("doc_id").orderBy("position")
-    step = F.col("position") - F.lag("position").over(in_order)
-    opens = F.coalesce(step > rule.min_words, F.lit(True))
-    # A passage may reach this far beyond its outermost seeds.
-    margin = rule.seed_window - 1
-    return (
-        borrowed.withColumn("opens", opens)
-        .withColumn("stretch", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "stretch")
-        .agg(
-            (F.min("position") - margin).alias("start_word"),
-            (F.max("position") + rule.seed_words + margin).alias("end_word"),
-            F.collect_set("source_doc_id").alias("holders"),
-        )
-        .where(F.col("end_word") - F.col("start_word") >= rule.min_words)
+def _unexplained(brackets: DataFrame, passages: DataFrame) -> DataFrame:
+    """The brackets with a word that lies in none of their document's passages."""
+    in_order = Window.partitionBy("doc_id").orderBy("start_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    covered = (
+        passages.withColumn("opens", F.col("start_word") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "run")
+        .agg(F.array(F.min("start_word"), F.max("end_word")).alias("span"))
     )
+    spans = F.collect_list("span").alias("spans")
+    explained = broadcast_if_small(materialize(covered.groupBy("doc_id").agg(spans)))
+    inside = F.expr("exists(spans, span -> span[0] <= start_word AND end_word <= span[1])")
+    joined = brackets.join(explained, "doc_id", "left")
+    return joined.where(F.col("spans").isNull() | ~inside).drop("spans")
+
+
+def _with_keys(rows: DataFrame, others: DataFrame) -> DataFrame:
+    matching, _ = split_by_keys(rows, materialize(others.select("key").distinct()))
+    return matching
+
+
+def _with_earlier_holder(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    ends = [F.min("source_doc_id").alias("earliest"), F.max("source_doc_id").alias("latest")]
+    shared = materialize(held.groupBy("key").agg(*ends).where("earliest < latest").drop("latest"))
+    wanted, _ = split_by_keys(wanted, shared.select("key"))
+    joined = lookup(wanted, shared, "key", spread_by="doc_id")
+    return joined.where("earliest < doc_id").drop("earliest")
+
+
+def _some_holders(held: DataFrame, count: int | None) -> DataFrame:
+    """Per key, the first holder in each of ``count`` classes of documents; all for ``None``."""
+    if count is None:
+        return held
+    classes = held.groupBy("key", F.pmod(F.xxhash64("source_doc_id"), count).alias("class"))
+    firsts = classes.agg(F.min("source_stretch").alias("source_stretch"))
+    return firsts.selectExpr("key", "source_stretch", "source_stretch.doc_id AS source_doc_id")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -132,14 +157,52 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("reach", reach).where("end_word > reach").drop("reach")
 
 
-def _word_ranges(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("doc_id").agg(F.collect_set(F.array("start_word", "end_word")).alias(name))
+def _whole_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    sources = texts_of(docs, pairs.select("source_doc_id")).toDF("source_doc_id", "source_text")
+    copies = texts_of(docs, pairs.select("doc_id")).join(broadcast_if_small(pairs), "doc_id")
+    both = salted_lookup(copies, sources, "source_doc_id", spread_by="doc_id")
+    return both.withColumns(dict.fromkeys(_OFFSETS, F.lit(0)))
+
+
+def _excerpts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of both stretches, so that a long document does not travel once per partner."""
+    stretches = pairs.select(F.explode(F.array(*_STRETCHES)).alias("stretch")).distinct()
+    by_doc = stretches.groupBy(F.col("stretch.doc_id").alias("doc_id"))
+    cuts = materialize(by_doc.agg(F.collect_list("stretch").alias("stretches")))
+    texts = texts_of(docs, cuts.select("doc_id")).join(broadcast_if_small(cuts), "doc_id")
+    schema = "stretch struct<doc_id long, start int, end int>, text string, offset long"
+    excerpts = materialize(texts.mapInArrow(_cut, schema))
+    sources = excerpts.selectExpr("stretch AS source_stretch", "text AS source_text")
+    pairs = pairs.repartition(shuffle_partitions(pairs))
+    copies = lookup(pairs, excerpts, "stretch", spread_by="source_stretch")
+    return lookup(copies, sources, "source_stretch", spread_by="stretch").selectExpr(
+        "stretch.doc_id AS doc_id",
+        "source_stretch.doc_id AS source_doc_id",
+        "text",
+        "source_text",
+        "offset",
+        "stretch.start AS word_offset",
+        "source_stretch.start AS source_word_offset",
+    )
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    sources = texts_of(texts, pairs.select("source_doc_id")).toDF("source_doc_id", "source_text")
-    copies = texts.join(broadcast_if_small(pairs), "doc_id")
-    both = salted_lookup(copies, sources, "source_doc_id", spread_by="doc_id")
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        words, stretches = split_words(batch["text"]), batch["stretches"].flatten()
+        rows = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths())
+        first, stop = (words.bounds[rows] + stretches.field(n).to_numpy() for n in ("start", "end"))
+        starts, ends = words.starts[first], words.ends[np.minimum(stop, words.bounds[rows + 1]) - 1]
+        texts = [words.data[start:end].tobytes() for start, end in zip(starts, ends)]
+        yield pa.record_batch(
+            {
+                "stretch": stretches,
+                "text": pa.array(texts, pa.binary()).view(pa.string()),
+                "offset": words.code_points_before(rows, starts),
+            }
+        )
+
+
+def _compare(both: DataFrame, rule: PassageRule) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
     return both.mapInArrow(lambda rows: _aligned(rows, rule), schema)
 
@@ -154,60 +217,14 @@ def _aligned(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
                 ours.hashes[ours.of_text(row)], theirs.hashes[theirs.of_text(row)], rule
             )
         ]
-        rows, starts, ends, *others = np.array(found, np.int64).reshape(-1, 6).T
+        rows, starts, ends, *in_source, edits = np.array(found, np.int64).reshape(-1, 6).T
         ids = [batch[name].take(rows) for name in _PAIR]
-        code_points = [
-            ours.code_points_before(rows, ours.starts[ours.bounds[rows] + starts]),
-            ours.code_points_before(rows, ours.ends[ours.bounds[rows] + ends - 1]),
+        offset, word_offset, source_offset = (batch[name].to_numpy()[rows] for name in _OFFSETS)
+        places = [
+            offset + ours.code_points_before(rows, ours.starts[ours.bounds[rows] + starts]),
+            offset + ours.code_points_before(rows, ours.ends[ours.bounds[rows] + ends - 1]),
+            word_offset + starts,
+            word_offset + ends,
+            *(source_offset + place for place in in_source),
         ]
-        yield pa.record_batch([*ids, *code_points, starts, ends, *others], _PASSAGE_COLUMNS)
-
-
-def _sampled_seeds(
-    batches: Iterator[pa.RecordBatch], rule: PassageRule
-) -> Iterator[pa.RecordBatch]:
-    """The k-mers that have the smallest hash of some window within their text."""
-    window = rule.seed_window
-    for batch in small_batches(batches, "text"):
-        words = split_words(batch["text"])
-        kmers = ngram_hashes(words.hashes, rule.seed_words) | np.uint64(1)
-        if len(kmers) < window:
-            continue
-        minima = _sliding(np.minimum, kmers, window)
-        minima[words.remaining()[: len(minima)] < rule.seed_words + window - 1] = 0
-        chosen = np.flatnonzero(kmers == _sliding(np.maximum, np.pad(minima, window - 1), window))
-        rows = np.searchsorted(words.bounds, chosen, "right") - 1
-        yield _seed_batch(batch["doc_id"].take(rows), chosen - words.bounds[rows], kmers[chosen])
-
-
-def _long_seeds(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Every run of ``min_words`` that is all ``borrowed`` but not all ``explained``."""
-    for batch in small_batches(batches, "text"):
-        words = split_words(batch["text"])
-        runs = {}
-        for name in ("borrowed", "explained"):
-            inside = np.zeros(len(words.hashes), bool)
-            for row, spans in enumerate(batch[name].to_pylist()):
-                for start, end in spans or ():
-                    inside[words.of_text(row)][max(start, 0) : end] = True
-            runs[name] = _sliding(np.logical_and, inside, rule.min_words)
-        chosen = np.flatnonzero(runs["borrowed"] & ~runs["explained"])
-        chosen = chosen[words.remaining()[chosen] >= rule.min_words]
-        rows = np.searchsorted(words.bounds, chosen, "right") - 1
-        seeds = ngram_hashes(words.hashes, rule.min_words)[chosen]
-        yield _seed_batch(batch["doc_id"].take(rows), chosen - words.bounds[rows], seeds)
-
-
-def _seed_batch(doc_ids: pa.Array, positions: np.ndarray, seeds: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"doc_id": doc_ids, "position": positions.astype(np.int32), "seed": seeds.view(np.int64)}
-    )
-
-
-def _sliding(combine: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
-    """Combine every ``size`` consecutive values, by an operation that ignores repeats."""
-    if size == 1:
-        return values
-    half = size // 2
-    halves = _sliding(combine, values, size - half)
-    return combine(halves[:-half], halves[half:])
+        yield pa.record_batch([*ids, *places, edits], _PASSAGE_COLUMNS)

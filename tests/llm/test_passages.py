@@ -1,10 +1,10 @@
 import random
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 
-from clicktide.llm import chaining
+from clicktide.llm import chaining, seeds
 from clicktide.llm.arrays import scramble
 from clicktide.llm.chaining import Match, Passage, PassageRule, shared_passages
 from clicktide.llm.passages import remove_passages, repeated_passages
@@ -185,3 +185,57 @@ def test_evenly_spread_edits_do_not_hide_a_copy(spark):
     copies = [replaced(long, range(7, 103, 8)), replaced(short, range(4, 54, 5))]
 
     assert passages_among(spark, [long, short, *copies]) == [(2, 0, 0, 103, 12), (3, 1, 0, 54, 10)]
+
+
+def test_fragments_in_earlier_documents_do_not_hide_the_source_of_an_edited_copy(spark):
+    whole = prose(random.Random(4), 64)
+    texts = [whole[:45], whole[19:], whole, replaced(whole, [32])]
+
+    assert passages_among(spark, texts) == [(3, 2, 0, 64, 1)]
+
+
+def test_a_hidden_passage_is_placed_within_its_whole_texts(spark):
+    chance = random.Random(8)
+    whole, lead = prose(chance, 64), prose(chance, 70)
+    copy = replaced(whole, [32])
+    texts = [whole[:45], whole[19:], [*prose(chance, 40), *whole], [*lead, *copy, "end"]]
+    (found,) = repeated_passages(documents(spark, list(enumerate(map(" ".join, texts))))).collect()
+
+    assert " ".join(texts[3])[found.start : found.end] == " ".join(copy)
+    assert (found.start_word, found.source_start_word, found.source_end_word) == (70, 40, 104)
+
+
+def test_a_source_is_found_behind_many_documents_with_the_same_opening_and_ending(spark):
+    chance = random.Random(5)
+    opening, middle, ending = (prose(chance, 20) for _ in range(3))
+    decoys = [[*opening, *prose(chance, 20), *ending] for _ in range(100)]
+    whole = [*opening, *middle, *ending]
+    texts = [*decoys, whole[5:50], whole, replaced(whole, [20, 30, 39])]
+
+    assert passages_among(spark, texts) == [(102, 101, 0, 60, 3)]
+
+
+@pytest.mark.parametrize("crowded_count", [6, 10**6])
+def test_the_same_words_are_covered_as_by_comparing_all_pairs(spark, monkeypatch, crowded_count):
+    monkeypatch.setattr(seeds, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(seeds, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(seeds, "_CROWDED_COUNT", crowded_count)
+    chance = random.Random(6)
+    texts = [chance.sample(range(10**6), 200) for _ in range(8)]
+    for _ in range(200):
+        copy = chance.choice(texts[:30])[chance.randrange(40) :][: chance.randint(30, 150)]
+        for _ in range(int(len(copy) * chance.choice([0.05, 0.1, 0.2]))):
+            at, inserted = chance.randrange(len(copy)), chance.choice([0, 1, 1, 2])
+            copy[at : at + 1] = chance.sample(range(10**6), inserted)
+        texts.append(copy)
+    chance.shuffle(texts)
+
+    wanted = {
+        (doc_id, word)
+        for (_, source), (doc_id, text) in combinations(enumerate(map(hashed, texts)), 2)
+        for one in shared_passages(text, source, RULE)
+        for word in range(one.start, one.end)
+    }
+    found = passages_among(spark, [list(map(str, text)) for text in texts])
+    assert {(one[0], word) for one in found for word in range(*one[2:4])} == wanted
+    assert len(wanted) > 5_000
