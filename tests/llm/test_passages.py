@@ -239,3 +239,10 @@ def test_the_same_words_are_covered_as_by_comparing_all_pairs(spark, monkeypatch
     found = passages_among(spark, [list(map(str, text)) for text in texts])
     assert {(one[0], word) for one in found for word in range(*one[2:4])} == wanted
     assert len(wanted) > 5_000
+
+
+def test_a_document_that_is_all_borrowed_can_be_a_source_itself(spark):
+    whole = prose(random.Random(7), 100)
+    found = passages_among(spark, [whole[:60], whole[40:], whole, whole[15:85]])
+
+    assert found == [(2, 0, 0, 60, 0), (2, 1, 40, 100, 0), (3, 2, 0, 70, 0)]
