@@ -12,6 +12,8 @@ import numpy as np
 
 from clicktide.llm.arrays import bounds_of
 
+_ROUNDING = 1e-3
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -30,7 +32,27 @@ class ChainModel:
 
     def decode(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The best label of each token, by the Viterbi algorithm."""
-        scores, steps = self.emissions(tokens), _steps(lengths)
+        return self.best_labels(self.emissions(tokens), lengths)
+
+    def gains(self, emissions: np.ndarray) -> np.ndarray:
+        """The most that each token can add to a path's score by not having label 0."""
+        entering = self.transitions[:, 1:].max(axis=0) - self.transitions[0, 0]
+        return (emissions[:, 1:] + entering).max(axis=1) - emissions[:, 0]
+
+    def undecided(self, gains: np.ndarray) -> np.ndarray:
+        """The tokens that the best path may give a label other than 0.
+
+        A run of such labels must score as much as zeros in its place would. A token that lies in
+        no run with enough :meth:`gains` therefore has label 0, and needs no decoding.
+        """
+        leaving = self.transitions[1:, 0].max() - self.transitions[0, 0]
+        totals = np.append(0, np.cumsum(gains))
+        best_run = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        return np.flatnonzero(best_run + leaving >= -_ROUNDING)
+
+    def best_labels(self, emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Like :meth:`decode`, for tokens whose emissions are known."""
+        scores, steps = emissions.copy(), _steps(lengths)
         came_from = np.zeros(scores.shape, np.uint8)
         scores[steps[0]] += self.transitions[0]
         for here in steps[1:]:

@@ -4,9 +4,9 @@ The tagger is a conditional random field over the shapes of words. It finds nati
 spelled-out addresses, mistyped cards, account numbers and keys, and learns other formats from a
 small table of labelled texts.
 
-Every such value has a *cue*: a digit, an ``@`` or an opening bracket. Words more than three away
-from any cue are fixed to the label "outside". That cuts a text's chain into short independent
-stretches, and those of many texts are decoded together.
+It learns from and labels every word. Most words score so clearly as "outside" that no best path can
+label them otherwise. They cut a text's chain into short independent stretches, and those of many
+texts are decoded together, with the same result as decoding each text whole.
 """
 
 import re
@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from clicktide.llm.arrays import bounds_of, small_batches, split_words
+from clicktide.llm.arrays import Words, small_batches, split_words
 from clicktide.llm.crf import ChainModel, train_chain_model
 from clicktide.llm.frames import broadcast_model
 from clicktide.llm.pii_patterns import pattern_spans
@@ -30,8 +31,9 @@ from clicktide.settings import require_positive
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "tagged": pa.bool_()})
 )
-_CUES = b"0123456789@[("
-_REACH = 3
+# Every match of a fixed pattern has one of these.
+_PATTERN_CUE = "[0-9@]"
+_WORDS_PER_PORTION = 2**12
 # Punctuation around a value that does not belong to it.
 _OPENING, _CLOSING = "\"'<", "\"'>.,;:!?#$%&*|"
 # The only words that are features by their spelling.
@@ -46,13 +48,21 @@ _SHOWN_FEATURES = 3
 _NEIGHBOURS = (-2, -1, 1, 2)
 
 
-class _Stretches(NamedTuple):
-    """The words near cues in a portion of texts, and the lengths of their unbroken runs."""
+class _Shapes(NamedTuple):
+    """The feature numbers of each distinct word shape, and the shapes along a portion of texts.
 
-    words: list[str]
-    texts: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
+    Shape 0 has only unknown features and fills the space between texts.
+    """
+
+    features: np.ndarray
+    sequence: np.ndarray
+    places: np.ndarray
+
+    def blocks(self, vocabulary: dict[str, int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each distance, with the features that a shape so far away gives a word."""
+        yield 0, self.features
+        for block, distance in enumerate(_NEIGHBOURS, 1):
+            yield distance, self.features[:, :_SHOWN_FEATURES] + block * (1 + len(vocabulary))
 
 
 @dataclass(frozen=True)
@@ -63,19 +73,37 @@ class PiiTagger:
     vocabulary: dict[str, int]
     chain: ChainModel
 
-    def tag(self, stretches: _Stretches) -> Iterator[tuple[int, str, int, int]]:
+    def label(self, words: Words) -> np.ndarray:
+        """The label of every word on the best path through its text."""
+        labels = np.zeros(len(words.hashes), np.int64)
+        if not (self.kinds and len(labels)):
+            return labels
+        shapes = _shapes(words, self.vocabulary)
+        scores = {away: self.chain.emissions(own) for away, own in shapes.blocks(self.vocabulary)}
+
+        def emissions(places: np.ndarray) -> np.ndarray:
+            return sum(own.take(shapes.sequence[places + away], 0) for away, own in scores.items())
+
+        parts = np.array_split(shapes.places, len(labels) // _WORDS_PER_PORTION + 1)
+        gains = np.concatenate([self.chain.gains(emissions(part)) for part in parts])
+        if len(undecided := self.chain.undecided(gains)):
+            places = shapes.places[undecided]
+            lengths = np.diff(np.flatnonzero(np.diff(places, prepend=-2) > 1), append=len(places))
+            labels[undecided] = self.chain.best_labels(emissions(places), lengths)
+        return labels
+
+    def tag(self, words: Words) -> Iterator[tuple[int, str, int, int]]:
         """The text, kind, start and end of every value."""
-        if not stretches.words:
-            return
-        labels = self.chain.decode(_tokens(stretches, self.vocabulary), stretches.lengths)
+        labels = self.label(words)
+        firsts = np.flatnonzero(labels % 2 == 1)
         stops = np.flatnonzero(np.append((labels == 0) | (labels % 2 == 1), True))
-        for first in np.flatnonzero(labels % 2 == 1):
-            last = stops[stops.searchsorted(first, "right")] - 1
-            opening, closing = stretches.words[first], stretches.words[last]
-            start = stretches.starts[first] + len(opening) - len(opening.lstrip(_OPENING))
-            end = stretches.starts[last] + len(closing.rstrip(_CLOSING))
+        lasts = stops[stops.searchsorted(firsts, "right")] - 1
+        values = zip(labels[firsts], _located(words, firsts), _located(words, lasts))
+        for label, (opening, text, start), (closing, _, last_start) in values:
+            start += len(opening) - len(opening.lstrip(_OPENING))
+            end = last_start + len(closing.rstrip(_CLOSING))
             if start < end:
-                yield stretches.texts[first], self.kinds[labels[first] // 2], int(start), int(end)
+                yield text, self.kinds[label // 2], start, end
 
 
 def train_pii_tagger(labelled: DataFrame, max_examples: int = 5_000) -> PiiTagger:
@@ -89,18 +117,19 @@ def train_pii_tagger(labelled: DataFrame, max_examples: int = 5_000) -> PiiTagge
     table = chosen.limit(max_examples).toArrow()
     spans = [own or [] for own in table["spans"].to_pylist()]
     kinds = tuple(sorted({span["kind"] for own in spans for span in own}))
-    stretches = _stretches(table["text"].combine_chunks())
+    words = split_words(table["text"].combine_chunks())
 
-    names = sorted({name for word in set(stretches.words) for name in word_features(word)})
+    spellings = set(_spellings(words, np.arange(len(words.hashes))))
+    names = sorted({name for word in spellings for name in word_features(word)})
     vocabulary = {name: number for number, name in enumerate(names, 1)}
     labels = np.arange(1 + 2 * len(kinds))
     same_kind = (labels[:, None] + 1) // 2 == labels // 2
     allowed = (labels == 0) | (labels % 2 == 1) | same_kind
 
     sequences = []
-    if stretches.words:
-        cuts = bounds_of(stretches.lengths)[1:-1]
-        tokens, gold = _tokens(stretches, vocabulary), _gold_labels(stretches, spans, kinds)
+    if spellings:
+        cuts = np.unique(words.bounds)[1:-1]
+        tokens, gold = word_tokens(words, vocabulary), _gold_labels(words, spans, kinds)
         sequences = list(zip(np.split(tokens, cuts), np.split(gold, cuts)))
     n_features = (1 + len(_NEIGHBOURS)) * (1 + len(vocabulary))
     return PiiTagger(kinds, vocabulary, train_chain_model(sequences, n_features, allowed))
@@ -150,14 +179,20 @@ def word_features(word: str) -> tuple[str, ...]:
     )
 
 
+def word_tokens(words: Words, vocabulary: dict[str, int]) -> np.ndarray:
+    """Feature numbers per word: its own, then its neighbours'. Unknown ones are 0."""
+    shapes = _shapes(words, vocabulary)
+    blocks = shapes.blocks(vocabulary)
+    return np.hstack([own[shapes.sequence[shapes.places + away]] for away, own in blocks])
+
+
 def _find(texts: pa.Array, tagger: PiiTagger) -> Iterator[list[tuple]]:
-    stretches = _stretches(texts)
-    # What a pattern matches has a cue too, so texts without any need no search.
-    cued = {row: [] for row in np.unique(stretches.texts).tolist()}
-    for row, *span in tagger.tag(stretches):
-        cued[row].append(span)
+    cued = pc.indices_nonzero(pc.match_substring_regex(texts, _PATTERN_CUE))
+    tagged = {row: [] for row in cued.to_pylist()}
+    for row, *span in tagger.tag(split_words(texts)):
+        tagged.setdefault(row, []).append(span)
     for row in range(len(texts)):
-        yield _merge(texts[row].as_py(), cued[row]) if row in cued else []
+        yield _merge(texts[row].as_py(), tagged[row]) if row in tagged else []
 
 
 def _merge(text: str, tagged: list[list]) -> list[tuple]:
@@ -170,53 +205,46 @@ def _merge(text: str, tagged: list[list]) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
-def _stretches(texts: pa.Array) -> _Stretches:
-    words = split_words(texts)
-    is_cue = np.zeros(256, bool)
-    is_cue[list(_CUES)] = True
-    cued = np.unique(words.starts.searchsorted(np.flatnonzero(is_cue[words.data]), "right") - 1)
-    owners = words.bounds.searchsorted(cued, "right") - 1
-    around = cued[:, None] + np.arange(-_REACH, _REACH + 1)
-    near = np.unique(around.clip(words.bounds[owners, None], words.bounds[owners + 1, None] - 1))
-
-    owners = words.bounds.searchsorted(near, "right") - 1
-    # Adding the text's number makes a change of text look like a gap between words.
-    opens = np.flatnonzero(np.diff(near + owners, prepend=-2) > 1)
-    data = words.data.tobytes()
-    return _Stretches(
-        [data[start:end].decode() for start, end in zip(words.starts[near], words.ends[near])],
-        owners,
-        words.code_points_before(owners, words.starts[near]),
-        np.diff(opens, append=len(near)),
-    )
+def _spellings(words: Words, chosen: np.ndarray) -> list[str]:
+    data, edges = words.data.tobytes(), (words.starts[chosen].tolist(), words.ends[chosen].tolist())
+    return [data[start:end].decode() for start, end in zip(*edges)]
 
 
-def _tokens(stretches: _Stretches, vocabulary: dict[str, int]) -> np.ndarray:
-    """Feature numbers per word: its own, then its neighbours'. Unknown ones are 0."""
-    distinct = pa.array(stretches.words).dictionary_encode()
-    described = [word_features(word) for word in distinct.dictionary.to_pylist()]
+def _located(words: Words, chosen: np.ndarray) -> Iterator[tuple[str, int, int]]:
+    """The spelling, the text and the start in code points of each chosen word."""
+    texts = words.bounds.searchsorted(chosen, "right") - 1
+    starts = words.code_points_before(texts, words.starts[chosen])
+    return zip(_spellings(words, chosen), texts.tolist(), starts.tolist())
+
+
+def _stand_in(word: str) -> str:
+    """A word with the same features. Nearly all words of prose share a few dozen of these."""
+    core = word.rstrip(_CLOSING)
+    if not core.isalpha() or core.lower() in _TELLING_WORDS or _HEX.fullmatch(core):
+        return word
+    return "xX"[core.isupper()] * len(core) + word[len(core) :]
+
+
+def _shapes(words: Words, vocabulary: dict[str, int]) -> _Shapes:
+    distinct, here = pa.array(words.hashes).dictionary_encode(), np.arange(len(words.hashes))
+    examples = np.empty(len(distinct.dictionary), np.int64)
+    examples[distinct.indices.to_numpy()] = here
+    shapes = pa.array(map(_stand_in, _spellings(words, examples)), pa.string()).dictionary_encode()
+    described = [word_features(word) for word in shapes.dictionary.to_pylist()]
     numbers = [[vocabulary.get(name, 0) for name in names] for names in described]
-    own = np.array(numbers, np.int32)[distinct.indices.to_numpy()]
 
-    stretch = np.repeat(np.arange(len(stretches.lengths)), stretches.lengths)
-    columns, here = [own], np.arange(len(own))
-    for block, distance in enumerate(_NEIGHBOURS, 1):
-        there = np.clip(here + distance, 0, len(own) - 1)
-        present = (there == here + distance) & (stretch[there] == stretch)
-        shown = own[there, :_SHOWN_FEATURES] * present[:, None]
-        columns.append(shown + block * (1 + len(vocabulary)))
-    return np.hstack(columns)
+    reach, n_texts = max(_NEIGHBOURS), len(words.bounds) - 1
+    places = here + reach * np.repeat(np.arange(1, n_texts + 1), np.diff(words.bounds))
+    sequence = np.zeros(len(here) + reach * (n_texts + 1), np.int64)
+    sequence[places] = shapes.indices.take(distinct.indices).to_numpy() + 1
+    return _Shapes(np.array([[0] * len(word_features("")), *numbers], np.int32), sequence, places)
 
 
-def _gold_labels(
-    stretches: _Stretches, spans: Sequence[Sequence[dict]], kinds: Sequence[str]
-) -> np.ndarray:
+def _gold_labels(words: Words, spans: Sequence[Sequence[dict]], kinds: Sequence[str]) -> np.ndarray:
     labels, previous = [], None
-    opens = set(bounds_of(stretches.lengths).tolist())
-    for at, (word, text, start) in enumerate(zip(*stretches[:3])):
+    for word, text, start in _located(words, np.arange(len(words.hashes))):
         end = start + len(word)
         span = next((one for one in spans[text] if start < one["end"] and one["start"] < end), None)
-        continues = span is previous and at not in opens
-        labels.append(2 * kinds.index(span["kind"]) + 1 + continues if span else 0)
+        labels.append(2 * kinds.index(span["kind"]) + 1 + (span is previous) if span else 0)
         previous = span
     return np.array(labels)

@@ -104,12 +104,18 @@ _HARMLESS = (
     "<x8>-<x4>-<x4>-<x4>-<x12>",
     "https://<l4-9>.<l3>/<l2-8>/<d2-6>",
 )
+# Words that may lead or be part of a value, but mostly stand in ordinary prose.
+_EVERYDAY = "at At dot key password secret token call phone card account contact mail host".split()
 
 
 def starter_examples(spark: SparkSession, size: int = 3_000, seed: int = 0) -> DataFrame:
     """``size`` short texts with their ``spans``. Half of their values are harmless."""
     chance = random.Random(seed)
     examples = [_example(chance) for _ in range(size)]
+    for example in examples[::5]:
+        for _ in range(2):
+            example["text"] += f"{chance.choice(_EVERYDAY)} " * chance.randint(1, 3)
+            example["text"] += _words(chance)
     return spark.createDataFrame(pa.Table.from_pylist(examples), LABELLED_SCHEMA)
 
 

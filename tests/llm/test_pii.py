@@ -5,13 +5,15 @@ import re
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clicktide.llm.arrays import split_words
 from clicktide.llm.crf import ChainModel
-from clicktide.llm.pii import find_pii, redacted, train_pii_tagger
+from clicktide.llm.pii import find_pii, redacted, train_pii_tagger, word_tokens
 from clicktide.llm.pii_examples import LABELLED_SCHEMA, starter_examples
 from clicktide.llm.pii_patterns import pattern_spans
 from clicktide.llm.queries import personal_data, read_table
@@ -128,6 +130,27 @@ def test_a_new_kind_is_learned_from_a_few_examples(spark):
     assert [tuple(span) for span in row.pii] == [("badge", 11, 16, True)]
 
 
+def test_values_of_letters_alone_are_learned_and_found(spark):
+    values = [f"{name} at example dot org" for name in ("jo", "ann", "kim", "robin", "sam")]
+    examples = [
+        (f"{'please ' * n}{value} or else come by soon", [("email", 7 * n, 7 * n + len(value))])
+        for value, n in product(values, range(6))
+    ]
+    tagger = train_pii_tagger(spark.createDataFrame(examples, LABELLED_SCHEMA))
+
+    text = "café " * 500 + "jane at example dot com" + " word" * 500
+    (row,) = find_pii(documents(spark, [(1, text)]), tagger).collect()
+    assert [tuple(span) for span in row.pii] == [("email", 2500, 2523, True)]
+
+
+def test_skipping_clear_words_gives_the_labels_of_decoding_whole_texts(spark, tagger):
+    short = starter_examples(spark, 600, seed=2).toArrow()["text"].to_pylist()
+    words = split_words(pa.array([*short, *ODD_TEXTS, (" plain words" * 9 + " ").join(short)]))
+
+    tokens, lengths = word_tokens(words, tagger.vocabulary), np.diff(np.unique(words.bounds))
+    assert tagger.label(words).tolist() == tagger.chain.decode(tokens, lengths).tolist()
+
+
 def test_empty_tables(spark, tagger):
     untrained = train_pii_tagger(spark.createDataFrame([], LABELLED_SCHEMA))
     (row,) = find_pii(documents(spark, [(1, "1 a@b.c 555-010-4477")]), untrained).collect()
