@@ -11,6 +11,7 @@ Replaying it after a failure therefore gives the same rows, and writes only what
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
@@ -158,7 +159,10 @@ def start_batches(
 
     def run(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
-            cleanup.callback(rows.persist().unpersist)
+            if "result" in rows.columns:
+                rows = _stored(rows, job, own_folders, cleanup)
+            else:
+                cleanup.callback(rows.persist().unpersist)
             partitions = rows.groupBy("topic_partition").agg(*tally).collect()
             before = Progress(latest_times=[None] * len(times))
             if number > 0:
@@ -219,6 +223,20 @@ def _is_event() -> Column:
     return F.col("arrival_seq").isNotNull() & F.col("rejected").isNull()
 
 
+def _stored(
+    rows: DataFrame, job: StreamJob, own_folders: files.OwnFolders, cleanup: ExitStack
+) -> DataFrame:
+    """The rows of a stateful stream, read from a copy that lasts until the batch ends.
+
+    A cache would keep their lineage. Every later task would then receive, and send back to the
+    driver, the metrics of all state partitions, which adds up to the square of their number.
+    """
+    folder = own_folders.claim(files.child(job.checkpoint, "in_progress", uuid.uuid4().hex))
+    cleanup.callback(own_folders.discard, folder)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _interleaved(batch: MicroBatch) -> DataFrame:
     """A broker's events numbered on from the last batch: by time, but never against their offsets.
 

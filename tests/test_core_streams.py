@@ -17,7 +17,13 @@ from clicktide.plans.core_jobs_sql import ALL_JOBS_MESSAGE_LOG
 from clicktide.settings import BurstRule
 from clicktide.sources.topics import BrokerDump, FolderTopic
 from clicktide.streaming import message_log
-from clicktide.streaming.batches import batch_folder, read_for_batches, read_output, start_batches
+from clicktide.streaming.batches import (
+    batch_folder,
+    read_for_batches,
+    read_output,
+    start_batches,
+    with_results,
+)
 from clicktide.streaming.running_counts import start_offset_count, start_running_count
 from clicktide.streaming.runtime import rejected_counts, wait_for
 from clicktide.streaming.timeouts import start_session_timers
@@ -281,3 +287,25 @@ def test_jobs_that_share_a_log_keep_their_own_positions(rig):
         ("running_count_job", "User: u, Event Count: 1"),
         ("running_count_job", "User: u, Event Count: 2"),
     ]
+
+
+def test_work_on_a_stateful_batch_does_not_take_a_task_per_state_partition(rig):
+    seen = []
+
+    def note(batch):
+        seen.append((batch.events.rdd.getNumPartitions(), rows(batch.results)))
+
+    def start_job(spark, job):
+        job = replace(job, state_partitions=12)
+        records = read_for_batches(spark, job, ["user_id"])
+        keep = records["user_id"].isNotNull()
+        both = with_results(records, job, lambda events: events.groupBy("user_id").count(), keep)
+        return start_batches(both, job, note, output_mode="update")
+
+    rig.deliver(Event("u", 1), Event("u", 2))
+    rig.run(start_job)
+
+    ((tasks, totals),) = seen
+    assert totals == [("u", 2)]
+    assert tasks <= 4
+    assert not list(Path(rig.job.checkpoint).glob("in_progress/*"))
