@@ -163,6 +163,11 @@ def record_offset() -> Column:
     return F.expr(f"arrival_seq div {_MAX_BROKER_PARTITIONS} AS record_offset")
 
 
+def offset_of(arrival_seq: int) -> int:
+    """The :func:`record_offset` of a single record."""
+    return arrival_seq // _MAX_BROKER_PARTITIONS
+
+
 def to_broker_waves(records: DataFrame, wave_size: int) -> Iterator[DataFrame]:
     """Keys and values for Spark's Kafka sink, to be sent one DataFrame after the other.
 

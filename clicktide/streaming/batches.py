@@ -18,7 +18,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from clicktide import schemas
 from clicktide.functions.time import received_ms
 from clicktide.operators.decoding import REJECT_COLUMNS, is_valid
 from clicktide.operators.timeline import Timeline, in_arrival_order, max_before, running_sum
-from clicktide.sources.topics import open_topic
+from clicktide.sources.topics import offset_of, open_topic, record_offset
 from clicktide.storage import files
 from clicktide.streaming.progress import Clock, Progress
 from clicktide.streaming.runtime import StreamJob, read_records, start, state_partitions
@@ -139,12 +139,14 @@ def start_batches(
     times: Sequence[Column] = (),
     in_order: bool = False,
     output_mode: str = "append",
+    numbered: bool = True,
 ) -> StreamingQuery:
     """Set each micro-batch's invalid records aside and pass its events to ``process``.
 
     The batch has a clock for each of the ``times``, which invalid records do not move. A job that
     needs its events ``in_order`` fails on a record that belongs before one it has processed, and
     gets an ``arrival_seq`` that orders the events across partitions even if the topic has none.
+    If that need not be ``numbered`` on from batch to batch, one sort of the events is saved.
     """
     own_folders = files.OwnFolders(records.sparkSession)
     must_interleave = in_order and not open_topic(job.source).has_total_order
@@ -156,6 +158,8 @@ def start_batches(
         F.max("arrival_seq").alias("last_seq"),
         F.array(*latest).alias("times"),
     ]
+    if must_interleave and not numbered:
+        tally += [F.min("broker_time_ms").alias("from_ms"), F.max("broker_time_ms").alias("to_ms")]
 
     def run(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
@@ -179,7 +183,10 @@ def start_batches(
                 rejected = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
                 batch.write(rejected, batch_folder(job.quarantine, number))
                 log.info("Batch %d: %d records go to %s", number, rejected_count, job.quarantine)
-            process(replace(batch, events=_interleaved(batch)) if must_interleave else batch)
+            if must_interleave:
+                place = None if numbered else _place_in_batch(partitions)
+                batch = replace(batch, events=_interleaved(batch, place))
+            process(batch)
             saved = files.child(batch.new_state_folder(_PROGRESS), _PROGRESS_FILE)
             files.write_text(rows.sparkSession, saved, json.dumps(vars(after)))
 
@@ -237,18 +244,38 @@ def _stored(
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _interleaved(batch: MicroBatch) -> DataFrame:
+def _place_in_batch(partitions: Sequence[Row]) -> Column | None:
+    """One number that sorts like ``turn_ms``, offset and partition, if 63 bits can hold them."""
+    partitions = [one for one in partitions if one.event_count]
+    times = [time for one in partitions for time in (one.from_ms, one.to_ms) if time is not None]
+    if not times:
+        return None
+    first = offset_of(min(one.first_seq for one in partitions))
+    n_offsets = offset_of(max(one.last_seq for one in partitions)) - first + 1
+    n_partitions = max(one.topic_partition for one in partitions) + 1
+    if (max(times) - min(times) + 2) * n_offsets * n_partitions >= 2**63:
+        return None
+    moment = F.zeroifnull(F.col("turn_ms") - min(times) + 1)
+    place = moment * n_offsets + (record_offset() - first)
+    return place * n_partitions + F.col("topic_partition")
+
+
+def _interleaved(batch: MicroBatch, place: Column | None = None) -> DataFrame:
     """A broker's events numbered on from the last batch: by time, but never against their offsets.
 
-    Each event counts as no older than any before it in its partition.
+    Each event counts as no older than any before it in its partition. A ``place`` that gives the
+    same order stands in for the number.
     """
-    stamped = batch.cache(
+    stamped = (
         in_arrival_order(batch.events, "topic_partition", row_count=batch.size)
         .scan(earlier_ms=max_before("broker_time_ms"))
         .rows.withColumn("turn_ms", F.greatest("earlier_ms", "broker_time_ms"))
+        .drop("earlier_ms")
     )
+    if place is not None:
+        return batch.cache(stamped.withColumn("arrival_seq", place).select(*batch.events.columns))
     return batch.cache(
-        Timeline.of(stamped, [], ["turn_ms", "arrival_seq"], batch.size)
+        Timeline.of(batch.cache(stamped), [], ["turn_ms", "arrival_seq"], batch.size)
         .scan(turn=running_sum(F.lit(1)))
         .rows.withColumn("arrival_seq", F.col("turn") + batch.before.event_count)
         .select(*batch.events.columns)

@@ -14,10 +14,16 @@ from clicktide.streaming.runtime import StreamJob, wait_for
 _DELIVERY = "delivery_ms"
 
 
-def spool(rows: DataFrame, batches: int = 3) -> tuple[str, dict[str, str]]:
-    """Write sorted rows to a new folder. Return it with options that stream it in ``batches``."""
+def spool(
+    rows: DataFrame, batches: int = 3, row_count: int | None = None
+) -> tuple[str, dict[str, str]]:
+    """Write sorted rows to a new folder. Return it with options that stream it in ``batches``.
+
+    A caller who knows how many rows there are saves computing them twice by saying so.
+    """
+    row_count = rows.count() if row_count is None else row_count
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "spool")
-    staging, per_file = files.child(folder, "_staging"), rows.count() // batches + 1
+    staging, per_file = files.child(folder, "_staging"), row_count // batches + 1
     written = ordered_files.write_files(rows, staging, maxRecordsPerFile=per_file)
     ordered_files.release(spark, written, folder)
     return folder, ordered_files.in_batches(spark, folder, batches)

@@ -170,4 +170,4 @@ def _start_counting(
 
     columns = ["user_id", "event_time_ms", is_counted.alias("is_counted")]
     records, times = read_for_batches(spark, job, columns), lateness.followed_times(partitions)
-    return start_batches(records, job, count_batch, times, in_order=True)
+    return start_batches(records, job, count_batch, times, in_order=True, numbered=False)

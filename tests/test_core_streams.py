@@ -309,3 +309,24 @@ def test_work_on_a_stateful_batch_does_not_take_a_task_per_state_partition(rig):
     assert totals == [("u", 2)]
     assert tasks <= 4
     assert not list(Path(rig.job.checkpoint).glob("in_progress/*"))
+
+
+@pytest.mark.parametrize(("far", "is_sorted_again"), [(900, False), (2**45, True)])
+def test_events_that_need_no_numbers_get_the_same_order(rig, broker, far, is_sorted_again):
+    in_order = [(1, far, 10), (0, 0, 30), (2, 0, 30), (1, far + 1, 30), (1, far + 2, 5), (0, 1, T0)]
+    seen = []
+
+    def note(batch):
+        seen.extend(rows(batch.events, "arrival_seq", "user_id"))
+
+    def start_job(spark, job):
+        records = read_for_batches(spark, job, ["user_id"])
+        return start_batches(records, job, note, in_order=True, numbered=False)
+
+    broker([(*place, Event(str(turn), 1)) for turn, place in enumerate(in_order)])
+    rig.run(start_job)
+
+    places, users = zip(*sorted(seen))
+    assert users == tuple("012345")
+    assert len(set(places)) == 6
+    assert (places == (1, 2, 3, 4, 5, 6)) == is_sorted_again
