@@ -4,7 +4,8 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pytest
 
-from clicktide.llm import chaining, seeds
+from clicktide.llm import chaining, crowds, seeds
+from clicktide.llm import passages as search
 from clicktide.llm.arrays import scramble
 from clicktide.llm.chaining import Match, Passage, PassageRule, shared_passages
 from clicktide.llm.passages import remove_passages, repeated_passages
@@ -246,3 +247,36 @@ def test_a_document_that_is_all_borrowed_can_be_a_source_itself(spark):
     found = passages_among(spark, [whole[:60], whole[40:], whole, whole[15:85]])
 
     assert found == [(2, 0, 0, 60, 0), (2, 1, 40, 100, 0), (3, 2, 0, 70, 0)]
+
+
+def test_documents_with_the_same_opening_and_ending_are_not_stored_in_pairs(spark, monkeypatch):
+    sizes, store = [], search.materialize
+
+    def counting(table):
+        stored = store(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(search, "materialize", counting)
+    monkeypatch.setattr(search, "_KEYS_PER_PART", 1)
+    monkeypatch.setattr(search, "_MOST_PARTS", 3)
+    monkeypatch.setattr(crowds, "_BLOCK_BYTES", 20_000)
+    chance = random.Random(9)
+    opening, middle, ending = (prose(chance, n) for n in (22, 20, 22))
+    decoys = [[*opening, *prose(chance, 20), *ending] for _ in range(300)]
+    whole = [*opening, *middle, *ending]
+    texts = [*decoys, whole, replaced(whole, [*range(22, 42, 3), 41])]
+
+    assert passages_among(spark, texts) == [(301, 300, 0, 64, 8)]
+    assert max(sizes) < 20 * len(texts)
+
+
+@pytest.mark.parametrize(("step", "is_possible"), [(5, True), (16, False)])
+def test_seeds_too_sparse_for_a_passage_give_no_brackets(spark, step, is_possible):
+    source = [f"word{number}" for number in range(100)]
+    copy = replaced(source, [place for place in range(100) if place % step >= RULE.seed_words])
+    docs = documents(spark, [(0, " ".join(source)), (1, " ".join(copy))])
+    segments = seeds.shared_segments(docs.select("doc_id", "text"), RULE)
+
+    assert bool(seeds.borrowed_brackets(segments, RULE).count()) == is_possible
+    assert bool(seeds.held_brackets(segments, RULE).count()) == is_possible
