@@ -13,7 +13,8 @@ progress. A page with no path to payment keeps exactly 0.
 
 from collections import deque
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import ExitStack
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.enrichment import PAYMENT, with_section
+from clicktide.operators.joins import shuffle_partitions
 from clicktide.operators.journeys import with_successor
 from clicktide.settings import SESSION_GAP_MS
-from clicktide.storage.workspace import materialize
+from clicktide.storage.files import OwnFolders
+from clicktide.storage.workspace import materialize, new_folder
 
-# Up to this size a chain's vectors are arrays, beyond it tables. The steps taken are the same.
+# Links or vectors up to this size are arrays, larger ones tables. The steps taken are the same.
 IN_MEMORY_CHAIN_BYTES = 64 * 2**20
 
 _TOLERANCE = 1e-11
 _KEPT_DIRECTIONS = 30
 _FIXED_BYTES_PER_LINK = 40
+_FIXED_BYTES_PER_PAGE = 8 * (2 * _KEPT_DIRECTIONS + 6)
 
 
 def payment_reach(
@@ -68,11 +72,16 @@ def reach_chances(
     paying = goals.select(F.col("page_id").alias("successor"), F.lit(1.0).alias("pays"))
     links = materialize(links.join(paying, "successor", "left").fillna({"pays": 0.0}))
 
-    link_bytes = F.octet_length("page_id") + F.octet_length("successor") + _FIXED_BYTES_PER_LINK
-    is_small = (links.agg(F.sum(link_bytes)).first()[0] or 0) <= in_memory_bytes
-    chain = ArrayChain(links) if is_small else TableChain(links)
-    chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0))
-    return chain.to_table(_solve(chain)).select("page_id", chance.alias("chance"))
+    with ExitStack() as cleanup:
+        if _memory_bytes(links, ["page_id", "successor"], _FIXED_BYTES_PER_LINK) <= in_memory_bytes:
+            chain = ArrayChain(links)
+        else:
+            direct = F.expr("sum(share * pays) AS direct")
+            pages = materialize(links.groupBy("page_id", "departures").agg(direct))
+            are_few = _memory_bytes(pages, ["page_id"], _FIXED_BYTES_PER_PAGE) <= in_memory_bytes
+            chain = SpreadChain(links, pages) if are_few else TableChain(links, pages, cleanup)
+        chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0))
+        return chain.to_table(_solve(chain)).select("page_id", chance.alias("chance"))
 
 
 class ArrayChain:
@@ -90,6 +99,9 @@ class ArrayChain:
         self.total_weight = self._weights.sum()
         self.direct = self._sum_by_page(chain["pays"].to_numpy())
 
+    def keep(self, vectors: Sequence[np.ndarray]) -> None:
+        """Forget all other vectors. Arrays go by themselves."""
+
     def minus_onward(self, vector: np.ndarray) -> np.ndarray:
         """``x - Qx``."""
         return vector - self._sum_by_page(np.append(vector, 0)[self._target])
@@ -110,49 +122,94 @@ class ArrayChain:
         return np.bincount(self._source, self._share * at_successor, len(self._page_ids))
 
 
-class TableChain:
-    """The same operations on vectors that are stored tables of ``page_id`` and ``value``."""
+class SpreadChain(ArrayChain):
+    """A chain with few pages but many links. Only the vectors are in memory; tasks sum the links.
 
-    def __init__(self, links: DataFrame) -> None:
-        self._links = links
-        self._weights = materialize(links.select("page_id", "departures").distinct())
-        self.total_weight = self._weights.agg(F.sum("departures")).first()[0]
-        self.direct = self._sum_by_page(links.selectExpr("page_id", "share * pays AS value"))
+    The links are stored once, by page, so a step shuffles nothing and returns one sum per page.
+    """
 
-    def minus_onward(self, vector: DataFrame) -> DataFrame:
+    def __init__(self, links: DataFrame, pages: DataFrame) -> None:
+        self._spark, listed = links.sparkSession, pages.toArrow()
+        self._page_ids = listed["page_id"]
+        self._weights = listed["departures"].to_numpy().astype(float)
+        self.total_weight, self.direct = self._weights.sum(), listed["direct"].to_numpy()
+        numbers = self.to_table(np.arange(len(listed))).withColumnRenamed("value", "page")
+        numbered = _numbered(links, F.broadcast(numbers))
+        self._links = materialize(numbered.repartition(shuffle_partitions(links), "page"))
+
+    def minus_onward(self, vector: np.ndarray) -> np.ndarray:
         """``x - Qx``."""
-        onward = self._links.join(vector.withColumnRenamed("page_id", "successor"), "successor")
-        return self._sum_by_page(vector.union(onward.selectExpr("page_id", "-share * value")))
+        values = pa.table({"target": np.arange(len(vector)), "value": vector})
+        joined = self._links.join(F.broadcast(self._spark.createDataFrame(values)), "target")
+        sums = joined.groupBy("page").agg(F.expr("sum(share * value) AS onward")).toArrow()
+        return vector - np.bincount(sums["page"], sums["onward"], len(vector))
 
-    def combine(self, factors: Sequence[float], vectors: Sequence[DataFrame]) -> DataFrame:
+
+class TableChain:
+    """The same operations on vectors that are named columns of one table with a row per page.
+
+    A step stores that table once, in place of the one before. The links stay where they are.
+    """
+
+    def __init__(self, links: DataFrame, pages: DataFrame, cleanup: ExitStack) -> None:
+        self._pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()))
+        numbered = materialize(_numbered(links, self._pages))
+        self._links = numbered.repartition(shuffle_partitions(links), "target").persist()
+        cleanup.callback(self._links.unpersist)
+        self._table, self.direct = self._pages.drop("page_id"), "direct"
+        self.total_weight = self._table.agg(F.sum("departures")).first()[0]
+        self._names = (f"vector_{number}" for number in count())
+        self._own_folders, self._folder = OwnFolders(links.sparkSession), None
+
+    def keep(self, vectors: Sequence[str]) -> None:
+        """Forget all other vectors."""
+        self._table = self._table.selectExpr("page", "departures", *vectors)
+
+    def minus_onward(self, vector: str) -> str:
+        """``x - Qx``."""
+        spark, name = self._table.sparkSession, next(self._names)
+        values = self._table.selectExpr("page AS target", f"{vector} AS value")
+        joined = self._links.join(values.hint("shuffle_hash"), "target")
+        sums = joined.groupBy("page").agg(F.expr(f"sum(share * value) AS {name}"))
+        table = self._table.join(sums.hint("shuffle_hash"), "page", "left")
+        table = table.withColumn(name, F.col(vector) - F.zeroifnull(name))
+        folder = self._own_folders.claim(new_folder(spark, "vectors"))
+        table.write.option("parquet.enable.dictionary", False).parquet(folder)
+        self._own_folders.discard(self._folder)
+        self._table, self._folder = spark.read.schema(table.schema).parquet(folder), folder
+        return name
+
+    def combine(self, factors: Sequence[float], vectors: Sequence[str]) -> str:
         """A linear combination."""
-        scaled = F.lit(list(map(float, factors)))[F.col("number")] * F.col("value")
-        return self._sum_by_page(self._stacked(vectors).withColumn("value", scaled))
+        terms = [f"{factor:.17e}D * {vector}" for factor, vector in zip(factors, vectors)]
+        name = next(self._names)
+        self._table = self._table.withColumn(name, F.expr(" + ".join(terms)))
+        return name
 
-    def products(self, vector: DataFrame, others: Sequence[DataFrame]) -> np.ndarray:
+    def products(self, vector: str, others: Sequence[str]) -> np.ndarray:
         """The weighted inner product of one vector with each of the others."""
-        weighted = vector.join(self._weights, "page_id").selectExpr(
-            "page_id", "departures * value AS weighted"
-        )
-        pairs = self._stacked(others).join(weighted, "page_id")
-        sums = pairs.groupBy("number").agg(F.sum(F.col("weighted") * F.col("value"))).collect()
-        return np.array([total for _, total in sorted(sums)])
-
-    def to_table(self, vector: DataFrame) -> DataFrame:
+        sums = [f"sum(departures * {vector} * {other})" for other in others]
+        return np.array(self._table.selectExpr(*sums).first()[:])
+
+    def to_table(self, vector: str) -> DataFrame:
         """``page_id`` and ``value``."""
-        return vector
+        values = self._table.selectExpr("page", f"{vector} AS value")
+        return self._pages.join(values, "page").select("page_id", "value")
+
+
+def _memory_bytes(rows: DataFrame, columns: Sequence[str], fixed_bytes: int) -> int:
+    """The memory that the rows would take, given what each needs besides these page names."""
+    return rows.agg(F.sum(sum(map(F.octet_length, columns)) + fixed_bytes)).first()[0] or 0
 
-    @staticmethod
-    def _stacked(vectors: Sequence[DataFrame]) -> DataFrame:
-        numbered = [one.withColumn("number", F.lit(number)) for number, one in enumerate(vectors)]
-        return reduce(lambda one, other: one.union(other), numbered)
 
-    @staticmethod
-    def _sum_by_page(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("page_id").agg(F.sum("value").alias("value")))
+def _numbered(links: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``page``, ``target`` and ``share`` of the links between pages that have a number."""
+    targets = numbers.selectExpr("page_id AS successor", "page AS target")
+    joined = links.join(targets, "successor").join(numbers.select("page_id", "page"), "page_id")
+    return joined.select("page", "target", "share")
 
 
-def _solve(chain: ArrayChain | TableChain) -> np.ndarray | DataFrame:
+def _solve(chain: ArrayChain | TableChain) -> np.ndarray | str:
     """Each step moves along the residual, less what it shares with the recent directions.
 
     No visitor is expected on a page more often than it was ever left. So the residuals, weighed by
@@ -161,6 +218,7 @@ def _solve(chain: ArrayChain | TableChain) -> np.ndarray | DataFrame:
     residual, chances = chain.direct, chain.combine([0.0], [chain.direct])
     directions, effects = deque(maxlen=_KEPT_DIRECTIONS), deque(maxlen=_KEPT_DIRECTIONS)
     while chain.total_weight * chain.products(residual, [residual])[0] > _TOLERANCE**2:
+        chain.keep([chances, residual, *directions, *effects])
         whole = chain.minus_onward(residual)
         whole_size, *shared = chain.products(whole, [whole, *effects])
         factors = np.array([1.0, *np.negative(shared)])

@@ -15,6 +15,7 @@ from clicktide.operators.enrichment import user_labels
 from clicktide.plans import models
 from clicktide.plans.common_sql import ARCHIVE_EVENTS
 from clicktide.sources import tables
+from clicktide.storage import workspace
 from tests.support import T0, Event, archive, frame, rows, run_sql
 
 CUTOFF_MS = models.EVENT_CUTOFF.timestamp() * 1_000
@@ -195,3 +196,20 @@ def test_a_long_loop_between_two_pages_needs_no_more_steps_than_a_short_one(
 
     assert dict(rows(chances)) == pytest.approx({"a": 1, "b": 1}, abs=1e-8)
     assert len(steps) <= 6
+
+
+@pytest.mark.parametrize("in_memory_bytes", [0, 20_000])
+def test_a_large_chain_leaves_no_stored_tables_per_step(
+    spark, monkeypatch, tmp_path, in_memory_bytes
+):
+    rng, names = random.Random(1), [f"page{number}" for number in range(30)]
+    counts = [(page, to, rng.randint(1, 9)) for page in names for to in [*names, "pay"]]
+    counts += [(page, None, 3_000) for page in names]
+    moves = frame(spark, "page_id string, successor string, count bigint", counts)
+    goals = frame(spark, "page_id string", [("pay",)])
+    in_memory = dict(rows(payment_reach.reach_chances(moves, goals)))
+
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    found = dict(rows(payment_reach.reach_chances(moves, goals, in_memory_bytes)))
+    assert found == pytest.approx(in_memory, abs=1e-11)
+    assert len(list(tmp_path.glob("clicktide/*"))) <= 5
