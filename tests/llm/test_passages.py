@@ -8,6 +8,7 @@ from clicktide.llm import chaining, crowds, seeds
 from clicktide.llm import passages as search
 from clicktide.llm.arrays import scramble
 from clicktide.llm.chaining import Match, Passage, PassageRule, shared_passages
+from clicktide.llm.key_filter import KeyFilter
 from clicktide.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import rows
@@ -271,6 +272,69 @@ def test_documents_with_the_same_opening_and_ending_are_not_stored_in_pairs(spar
     assert max(sizes) < 20 * len(texts)
 
 
+def test_near_copies_are_not_stored_once_for_each_bracket_they_hold(spark, monkeypatch):
+    sizes, store = [], search.materialize
+
+    def counting(table):
+        stored = store(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(search, "materialize", counting)
+    # The texts and their edits are made up for the test.
+    whole = [f"word{number}" for number in range(64)]
+    copies = [replaced(whole, [4 + number % 56], f"edit{number}") for number in range(300)]
+    # The last text has its brackets in common with the whole group, but a passage with one only.
+    source = replaced(whole, range(22, 32))
+    texts = [whole, *copies, source, replaced(source, range(32, 42), "other")]
+
+    assert passages_among(spark, texts) == [
+        *[(doc_id, 0, 0, 64, 1) for doc_id in range(1, 301)],
+        (301, 0, 0, 64, 10),
+        (302, 301, 0, 64, 10),
+    ]
+    assert max(sizes) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("n_docs", [16, 17, 200])
+def test_few_holders_are_all_listed_and_many_by_the_first_of_each_class(spark, monkeypatch, n_docs):
+    monkeypatch.setattr(seeds, "_SEGMENTS_PER_PORTION", 3)
+    monkeypatch.setattr(seeds, "_HOLDERS_AT_ONCE", 40)
+    text = " ".join(prose(random.Random(10), 60))
+    docs = documents(spark, [(doc_id, text) for doc_id in range(n_docs)]).select("doc_id", "text")
+    classes = {}
+    for doc_id, number in docs.select("doc_id", seeds.holder_class("doc_id", 16)).collect():
+        classes.setdefault(number if n_docs > 16 else doc_id, []).append(doc_id)
+
+    held = seeds.held_brackets(seeds.shared_segments(docs, RULE).repartition(3), RULE)
+    assert rows(held, "source_doc_id", "n_holders") == sorted(
+        (min(members), len(members)) for members in classes.values()
+    )
+
+
+def test_only_brackets_inside_an_explained_span_are_left_out(spark):
+    text = " ".join(f"word{number}" for number in range(60))
+    docs = documents(spark, [(doc_id, text) for doc_id in range(6)]).select("doc_id", "text")
+    spans = [(1, [[0, 60]]), (2, [[1, 60]]), (3, [[0, 59]]), (4, [[0, 30], [31, 60]])]
+    explained = spark.createDataFrame(spans, "doc_id long, spans array<array<long>>")
+
+    brackets = seeds.borrowed_brackets(seeds.shared_segments(docs, RULE), RULE, explained)
+    assert rows(brackets, "doc_id") == [(2,), (3,), (4,), (5,)]
+
+
+def test_a_key_filter_passes_every_listed_key_and_hardly_any_other(spark):
+    keys = hashed(range(40_000)).view(np.int64)
+    seekers = np.arange(40_000) - 10_000
+    listed = zip(keys[:20_000].tolist(), seekers.tolist())
+    sought = KeyFilter(spark.createDataFrame(list(listed), "key long, doc_id long"))
+
+    passing = sought.passing(keys, seekers - 1).tolist()
+    assert passing[:20_000] == list(range(20_000))
+    assert len(passing) < 20_010
+    # No document is a source for itself or an earlier one.
+    assert len(sought.passing(keys, seekers)) < 400
+
+
 @pytest.mark.parametrize(("step", "is_possible"), [(5, True), (16, False)])
 def test_seeds_too_sparse_for_a_passage_give_no_brackets(spark, step, is_possible):
     source = [f"word{number}" for number in range(100)]
